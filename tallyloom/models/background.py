@@ -1,0 +1,70 @@
+"""The chance that a professional developer has a computing major: a logistic regression."""
+
+from collections.abc import Sequence
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tallyloom.functions.text import in_set
+from tallyloom.layout import COMPUTING_MAJORS, MISSING, PROFESSIONAL_DEVELOPER
+from tallyloom.models.training import (
+    ANSWER_COLUMNS,
+    TrainingRun,
+    answer_tokens,
+    report_quality,
+    split_by_label,
+    training_vectors,
+)
+from tallyloom.operators.cleaning import filter_equals
+from tallyloom.operators.responses import distinct_responses
+from tallyloom.workspace import materialize
+
+# The precision of the normal prior on each coefficient; the data outweigh it as they grow.
+_PRIOR_PRECISION = 10.0
+
+
+def train_background_model(
+    responses: DataFrame, output: str, cohort: str = PROFESSIONAL_DEVELOPER, majors: Sequence[str] = COMPUTING_MAJORS
+) -> TrainingRun:
+    """Store a new model in ``<output>/model``, and give every response of the cohort a ``probability``."""
+    members = distinct_responses(filter_equals(responses, "professional", cohort), *ANSWER_COLUMNS)
+    labelled = members.withColumn("label", F.when(F.col("major") != MISSING, in_set("major", majors).cast("double")))
+    examples = materialize(
+        labelled.select(
+            "response_id", "label", split_by_label().alias("split"), answer_tokens(without="major").alias("tokens")
+        )
+    )
+    with training_vectors(examples) as (vocabulary, vectors, size):
+        logistic = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-4)
+        model = PipelineModel([vocabulary, logistic.fit(vectors)])
+    model.save(f"{output}/model")
+    scored = materialize(_predict(model, examples))
+    quality = _quality(scored.where(F.col("split") == "test"))
+    return TrainingRun(scored.select("response_id", "split", "probability"), report_quality(quality, output))
+
+
+def predict_backgrounds(responses: DataFrame, model_dir: str, cohort: str = PROFESSIONAL_DEVELOPER) -> DataFrame:
+    """Score the cohort's new responses with a stored model."""
+    members = filter_equals(responses, "professional", cohort)
+    examples = members.select("response_id", answer_tokens(without="major").alias("tokens"))
+    return _predict(PipelineModel.load(f"{model_dir}/model"), examples).distinct()
+
+
+def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    chance = F.get(vector_to_array(F.col("probability")), 1)
+    return model.transform(examples).select(*examples.drop("tokens").columns, chance.alias("probability"))
+
+
+def _quality(test: DataFrame) -> DataFrame:
+    """How well the model ranks (area under the ROC curve), and whether its mean chance is right."""
+    area = BinaryClassificationEvaluator(rawPredictionCol="probability").evaluate(test)
+    return test.agg(
+        F.count("*").alias("n_test"),
+        F.lit(area).alias("roc_area"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg("label").alias("positive_share"),
+    )

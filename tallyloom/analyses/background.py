@@ -62,5 +62,5 @@ def education_mobility(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) ->
         )
     )
     origins = cells.groupBy("parents_education").agg(F.sum("n").alias("base"))
-    share = F.col("n") / F.col("base")
-    return cells.join(origins, "parents_education").select(*answers, "n", share.alias("share"), "n_salaries", "avg_salary")
+    shares = cells.join(origins, "parents_education").withColumn("share", F.col("n") / F.col("base"))
+    return shares.select(*answers, "n", "share", "n_salaries", "avg_salary")

@@ -80,6 +80,6 @@ def language_reach(responses: DataFrame, steps: int = 10) -> DataFrame:
 
 
 def _distinct_stacks(responses: DataFrame) -> DataFrame:
-    """Each non-empty set of ``languages``, with the number ``n`` of rows that have it."""
-    lists = with_item_sets(responses, ["languages"])
-    return lists.groupBy(F.sort_array("languages").alias("languages")).agg(F.count("*").alias("n"))
+    """Each non-empty set of ``languages``, with the number ``n`` of rows that have it. Equal texts are split once."""
+    lists = with_item_sets(responses.groupBy("languages").count(), ["languages"])
+    return lists.groupBy(F.sort_array("languages").alias("languages")).agg(F.sum("count").alias("n"))

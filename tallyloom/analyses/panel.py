@@ -1,6 +1,6 @@
 """What changes for respondents who come back a year later. Only a wave's last submission counts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import decimal_number
@@ -34,3 +34,11 @@ def panel_salary_growth(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -
         F.sum(F.when(F.col("ratio") > 1, F.col("ties")).otherwise(0)).alias("n_raised"),
         quantile("ratio", 0.5).alias("median_ratio"),
     )
+
+
+def panel_retention(responses: DataFrame) -> DataFrame:
+    """Of the accounts that first answered in each wave, how many answered in that and each later one."""
+    accounts = responses.select("respondent_id", "wave").dropna().distinct()
+    joined = accounts.withColumn("first_wave", F.min("wave").over(Window.partitionBy("respondent_id")))
+    counts = joined.groupBy("first_wave", "wave").agg(F.count("*").alias("accounts"))
+    return counts.withColumn("retention", F.col("accounts") / F.max("accounts").over(Window.partitionBy("first_wave")))

@@ -38,7 +38,8 @@ def top_ides_by_language(responses: DataFrame, k: int = TOP_IDES, min_count: int
     """The development environments that each language's users use most."""
     users = with_item_sets(responses, ["languages", "ides"]).select(F.explode("languages").alias("language"), "ides")
     tallies = tally_sets(users, "ides", "ide", ["language"], users=F.count("*")).withColumnRenamed("base_users", "base")
-    leaders = top_k_per_group(min_group_size(tallies, "base", min_count), ["language"], highest_first("users", "ide"), k)
+    established = min_group_size(tallies, "base", min_count)
+    leaders = top_k_per_group(established, ["language"], highest_first("users", "ide"), k)
     return leaders.select("language", "place", "ide", "users", "base", (F.col("users") / F.col("base")).alias("share"))
 
 
@@ -53,11 +54,12 @@ def language_trend(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> Dat
         .where(F.col("n") >= min_count)
     )
     share = F.col("users") / F.col("base_users")
+    previous_share = F.lag(share).over(Window.partitionBy("language").orderBy("wave"))
     series = checkpoint(
         established.withColumn("waves", waves)
         .select("language", "by_wave", F.inline("waves"))
         .select("language", "wave", "base_users", F.zeroifnull(F.try_element_at("by_wave", "wave")).alias("users"))
-        .withColumns({"share": share, "share_change": share - F.lag(share).over(Window.partitionBy("language").orderBy("wave"))})
+        .withColumns({"share": share, "share_change": share - previous_share})
     )
     # Ranked over distinct user counts: m mentions allow at most sqrt(2m) of them, however many languages.
     ahead = Window.partitionBy("wave").orderBy(F.desc("users")).rowsBetween(Window.unboundedPreceding, -1)

@@ -10,38 +10,27 @@ from tallyloom.functions.csv import field_at
 from tallyloom.functions.text import trim
 from tallyloom.layout import FIELD_POSITIONS, MISSING
 from tallyloom.operators.aggregates import tally_sets
-from tallyloom.operators.codebook import (
-    CLOSED_KINDS,
-    cell_answers,
-    cell_text,
-    count_cells,
-    explode_line_answers,
-    of_kind,
-    offered,
-)
-from tallyloom.operators.records import explode_cells
-from tallyloom.workspace import checkpoint
+from tallyloom.operators.cleaning import compute_once
+from tallyloom.operators.codebook import CLOSED_KINDS, cell_answers, cell_text, explode_line_answers, of_kind, offered
+from tallyloom.operators.records import count_cells
 
 
 def question_profile(lines: DataFrame, fields: DataFrame) -> DataFrame:
     """Per field: how often it is answered, ``NA`` or empty, and how varied and long the answers are."""
-    cells = explode_cells(lines).groupBy("field_no", "cell").count()
-    texts = cells.groupBy("field_no", cell_text().alias("text")).agg(F.sum("count").alias("n"))
-    answered = ~F.col("text").isin("", MISSING)
-    positions = checkpoint(
-        texts.groupBy("field_no").agg(
-            F.sum("n").alias("n_present"),
-            F.sum(F.when(answered, F.col("n"))).alias("n_answered"),
-            F.sum(F.when(F.col("text") == MISSING, F.col("n"))).alias("n_missing"),
-            F.count_if(answered).alias("n_distinct"),
-            F.max(F.when(answered, F.length("text"))).alias("max_length"),
-        )
+    texts = count_cells(lines, fields).groupBy("field_name", cell_text().alias("text")).agg(F.sum("n").alias("n"))
+    text, n = F.col("text"), F.col("n")
+    answered = ~text.isin("", MISSING)
+    counts = {
+        "n_answered": F.sum(F.when(answered, n)),
+        "n_missing": F.sum(F.when(text == MISSING, n)),
+        "n_empty": F.sum(F.when(text == "", n)),
+        "n_distinct": F.count_if(answered),
+    }
+    profiles = texts.groupBy("field_name").agg(
+        *[count.alias(name) for name, count in counts.items()],
+        F.max(F.when(answered, F.length(text))).alias("max_length"),
     )
-    # Every record has a first field; a field beyond the end of a short line counts as empty.
-    records = F.zeroifnull(positions.select(F.max("n_present")).scalar())
-    profile = fields.join(positions, "field_no", "left").fillna(0, ["n_answered", "n_missing", "n_distinct"])
-    n_empty = records - F.col("n_answered") - F.col("n_missing")
-    return profile.select("field_name", "n_answered", "n_missing", n_empty.alias("n_empty"), "n_distinct", "max_length")
+    return fields.select("field_name").join(profiles, "field_name", "left").fillna(0, list(counts))
 
 
 def topline_frequencies(lines: DataFrame, fields: DataFrame) -> DataFrame:
@@ -107,7 +96,7 @@ def _contingency_tables(lines: DataFrame, fields: DataFrame, choices: DataFrame)
     questions = of_kind(fields, "single", "rating").where(F.col("field_no") != banner)
     cohorts = offered(choices, "professional").select(F.col("choice").alias("cohort"))
     counts = (
-        count_cells(lines.withColumn("cohort", trim(field_at("line", banner))), questions, by=["cohort"])
+        count_cells(compute_once(lines, cohort=trim(field_at("line", banner))), questions, by=["cohort"])
         .groupBy("field_name", "cohort", cell_text().alias("answer"))
         .agg(F.sum("n").alias("n"))
         .join(cohorts, "cohort")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions import csv
 from tallyloom.functions.text import trim
 from tallyloom.operators.codebook import of_kind
+from tallyloom.operators.records import with_cells
 from tallyloom.sources.tables import small_table
 from tallyloom.workspace import collect_bounded
 
@@ -31,9 +32,12 @@ def with_ratings(lines: DataFrame, battery: list[Row]) -> DataFrame:
     """The records with an array of ``ratings``, one per field of the battery and 0 where it has none."""
     positions = sorted({field.field_no for field in battery})
     indexes = F.lit([positions.index(field.field_no) for field in battery]).cast("array<int>")
-    records = lines.where(csv.is_record("line")).withColumn("_cells", csv.raw_fields(csv.keep_fields("line", positions)))
-    ratings = F.transform(indexes, lambda index: F.array_position(F.lit(SCALE), trim(csv.unquote(F.get("_cells", index)))))
-    return records.withColumn("ratings", ratings.cast("array<tinyint>")).drop("_cells", "line")
+    records = with_cells(lines, positions).where(F.col("line_kind") == "record")
+
+    def rating(index: Column) -> Column:
+        return F.array_position(F.lit(SCALE), trim(csv.unquote(F.get("cells", index)))).cast("tinyint")
+
+    return records.withColumn("ratings", F.transform(indexes, rating)).drop("cells", "line", "line_kind")
 
 
 def rating_correlations(lines: DataFrame, fields: DataFrame) -> DataFrame:

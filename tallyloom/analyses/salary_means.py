@@ -1,6 +1,6 @@
 """Mean salaries by language, by stack, by region and by combinations of background answers."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import item_set, set_label
@@ -8,7 +8,7 @@ from tallyloom.functions.numbers import is_finite
 from tallyloom.functions.statistics import publishable_mean, sample_variance
 from tallyloom.functions.text import category, known
 from tallyloom.layout import MIN_GROUP_SIZE
-from tallyloom.operators.aggregates import min_group_size, tally_sets
+from tallyloom.operators.aggregates import group_mean, min_group_size, tally_sets
 from tallyloom.operators.cleaning import parse_number, with_item_sets
 from tallyloom.operators.least_squares import fit_additive
 from tallyloom.operators.ordering import sort_by_value
@@ -86,7 +86,8 @@ def language_salary_premium(responses: DataFrame, min_count: int = MIN_GROUP_SIZ
     In logarithms that is a difference of sums, so one pass serves both the users and their peers.
     """
     rows = with_salary(responses, ["country"], positive=True).withColumn("languages", item_set("languages"))
-    tallies = tally_sets(rows, "languages", "language", ["wave", "country"], users=F.count("*"), logs=F.sum(F.log("salary")))
+    measures = {"users": F.count("*"), "logs": F.sum(F.log("salary"))}
+    tallies = tally_sets(rows, "languages", "language", ["wave", "country"], **measures)
     excess = F.col("logs") - F.col("users") * F.col("base_logs") / F.col("base_users")
     languages = (
         min_group_size(tallies, "base_users", min_count)
@@ -107,3 +108,28 @@ def salary_additive_fit(responses: DataFrame) -> DataFrame:
     cells = checkpoint(rows.groupBy(*factors).agg(F.count("*").alias("n"), F.avg(F.log("salary")).alias("mean")))
     fitted = fit_additive(cells, factors).predict(cells)
     return fitted.select(*factors, "n", F.exp("mean").alias("observed_salary"), F.exp("fitted").alias("fitted_salary"))
+
+
+def salary_change_decomposition(responses: DataFrame) -> DataFrame:
+    """Split the change of the world mean from each wave to the next into a ``pay_effect`` and a ``mix_effect``.
+
+    The first is what pay did within countries, weighted by their average share of the two waves
+    (Kitagawa, 1955). The rest comes from who answered, including countries in one wave only.
+    """
+    countries = checkpoint(group_mean(with_salary(responses, ["country"]), ["wave", "country"], "salary"))
+    waves = countries.groupBy("wave").agg(F.sum("n").alias("total"))
+    shares = countries.join(waves, "wave").withColumn("share", F.col("n") / F.col("total"))
+    history = Window.partitionBy("country").orderBy("wave")
+    stayed = F.lag("wave").over(history) == F.col("wave") - 1
+    average_share = (F.col("share") + F.lag("share").over(history)) / 2
+    within = average_share * (F.col("avg_salary") - F.lag("avg_salary").over(history))
+    means = checkpoint(
+        shares.withColumn("within", F.when(stayed, within).otherwise(0))
+        .groupBy("wave")
+        .agg(F.sum(F.col("share") * F.col("avg_salary")).alias("avg_salary"), F.sum("within").alias("pay_effect"))
+    )
+    before = means.select((F.col("wave") + 1).alias("wave"), F.col("avg_salary").alias("before"))
+    change = F.col("avg_salary") - F.col("before")
+    return means.join(before, "wave").select(
+        "wave", "avg_salary", change.alias("change"), "pay_effect", (change - F.col("pay_effect")).alias("mix_effect")
+    )

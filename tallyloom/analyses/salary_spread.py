@@ -27,22 +27,38 @@ def salary_quantiles_by_country(responses: DataFrame, min_count: int = MIN_GROUP
     )
 
 
+def salary_inequality(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Per country, the exact Gini coefficient of positive salaries and the share of pay that the top tenth gets."""
+    ranked = rank_values(with_salary(responses, ["country"], positive=True), ["country"], "salary")
+    salary, ties = F.col("salary"), F.col("ties")
+    in_top_tenth = F.greatest(F.least(F.col("below") + ties - 0.9 * F.col("n"), ties), F.lit(0))
+    return (
+        min_group_size(ranked, "n", min_count)
+        .groupBy("country", "n")
+        .agg(
+            (F.sum(ties * salary * (2 * percentile_rank() - 1)) / F.sum(ties * salary)).alias("gini"),
+            (F.sum(in_top_tenth * salary) / F.sum(ties * salary)).alias("top_tenth_share"),
+        )
+    )
+
+
 def salary_histogram(
     responses: DataFrame, width: int = 10_000, bands: int = 31, min_count: int = MIN_GROUP_SIZE
 ) -> DataFrame:
     """Each country's salaries from zero up in ``bands`` bands, empty ones included. The last is open."""
     salaries = with_salary(responses, ["country"]).where(F.col("salary") >= 0)
     band = F.floor(F.least(F.col("salary") / width, F.lit(bands - 1))).cast("int")
-    countries = (
-        salaries.groupBy("country", band.alias("band"))
-        .count()
-        .groupBy("country")
-        .agg(F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("counts"))
+    counts = salaries.groupBy("country", band.alias("band")).count()
+    countries = counts.groupBy("country").agg(
+        F.sum("count").alias("total"), F.map_from_entries(F.collect_list(F.struct("band", "count"))).alias("counts")
     )
-    grid = min_group_size(countries, "total", min_count).withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
-    n = F.zeroifnull(F.try_element_at("counts", "band"))
-    share = F.sum(n).over(Window.partitionBy("country").orderBy("band")) / F.col("total")
-    return grid.select("country", (F.col("band") * width).alias("band_start"), n.alias("n"), share.alias("cumulative_share"))
+    grid = (
+        min_group_size(countries, "total", min_count)
+        .withColumn("band", F.explode(F.sequence(F.lit(0), F.lit(bands - 1))))
+        .withColumns({"band_start": F.col("band") * width, "n": F.zeroifnull(F.try_element_at("counts", "band"))})
+    )
+    share = F.sum("n").over(Window.partitionBy("country").orderBy("band")) / F.col("total")
+    return grid.select("country", "band_start", "n", share.alias("cumulative_share"))
 
 
 def salary_outliers(responses: DataFrame, reach: float = 1.5, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
@@ -66,7 +82,9 @@ def salary_percentile_ranks(responses: DataFrame, min_count: int = MIN_GROUP_SIZ
     national = min_group_size(national, "n", min_count).select(
         "wave", "country", "salary", percentile_rank().alias("country_percentile")
     )
-    world = rank_values(salaries, ["wave"], "salary").select("wave", "salary", percentile_rank().alias("world_percentile"))
+    world = rank_values(salaries, ["wave"], "salary").select(
+        "wave", "salary", percentile_rank().alias("world_percentile")
+    )
     return (
         salaries.join(materialize(world), ["wave", "salary"])
         .join(materialize(national), ["wave", "country", "salary"], "left")

@@ -1,7 +1,5 @@
 """Random samples and resampling. The seed alone fixes the result, whatever the order of the rows."""
 
-from functools import partial
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,7 +34,8 @@ def bootstrap_salary_intervals(
     This is the Poisson bootstrap: a salary given k times is drawn Poisson(k) times, independently
     of all others. So a country can be resampled in chunks on many executors, and the sums added.
     """
-    values = checkpoint(with_salary(responses, ["country"]).groupBy("country", "salary").agg(F.count("*").alias("ties")))
+    salaries = with_salary(responses, ["country"])
+    values = checkpoint(salaries.groupBy("country", "salary").agg(F.count("*").alias("ties")))
     mean = F.sum(F.col("ties") * F.col("salary")) / F.sum("ties")
     countries = values.groupBy("country").agg(
         F.sum("ties").alias("n"),
@@ -51,18 +50,18 @@ def bootstrap_salary_intervals(
         "ties",
     )
     sums = chunks.groupBy("country", "chunk_seed").applyInPandas(
-        partial(_resample, resamples), "country string, resample int, drawn bigint, total double"
+        lambda chunk: _resample(chunk, resamples), "country string, resample int, drawn bigint, total double"
     )
     shifts = sums.groupBy("country", "resample").agg(F.try_divide(F.sum("total"), F.sum("drawn")).alias("shift"))
     spread = shifts.groupBy("country").agg(
         F.stddev("shift").alias("std_error"), F.percentile("shift", [0.025, 0.975]).alias("ends")
     )
-    low, high = (F.col("avg_salary") + F.get("ends", end) for end in (0, 1))
-    return countries.join(spread, "country").select("country", "n", "avg_salary", "std_error", low.alias("low"), high.alias("high"))
+    ends = [(F.col("avg_salary") + F.get("ends", index)).alias(name) for index, name in enumerate(["low", "high"])]
+    return countries.join(spread, "country").select("country", "n", "avg_salary", "std_error", *ends)
 
 
-def _resample(resamples: int, key: tuple, chunk: pd.DataFrame) -> pd.DataFrame:
-    country, chunk_seed = key
+def _resample(chunk: pd.DataFrame, resamples: int) -> pd.DataFrame:
+    country, chunk_seed = chunk["country"].iloc[0], chunk["chunk_seed"].iloc[0]
     chunk = chunk.sort_values(["offset", "ties"])
     draws = np.random.default_rng(abs(int(chunk_seed))).poisson(chunk["ties"].to_numpy(), (resamples, len(chunk)))
     totals = draws @ chunk["offset"].to_numpy()

@@ -20,10 +20,13 @@ _SEAM = LIST_SEPARATOR * 2
 _MERGE_GROUPS = 64
 
 
-def approx_salary_quantiles(responses: DataFrame, rank_error: float = 0.002, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
+def approx_salary_quantiles(
+    responses: DataFrame, rank_error: float = 0.002, min_count: int = MIN_GROUP_SIZE
+) -> DataFrame:
     """Salary quantiles per country and worldwide, each a real salary within ``rank_error * n`` of its rank."""
     quantiles = F.percentile_approx("salary", [percent / 100 for percent in _PERCENTILES], math.ceil(1 / rank_error))
-    groups = with_salary(responses, ["country"]).rollup("country").agg(F.count("*").alias("n"), quantiles.alias("found"))
+    salaries = with_salary(responses, ["country"])
+    groups = salaries.rollup("country").agg(F.count("*").alias("n"), quantiles.alias("found"))
     return min_group_size(groups, "n", min_count).select(
         F.when(F.col("country").isNull(), "world").otherwise("country").alias("scope"),
         F.coalesce("country", F.lit("")).alias("country"),
@@ -47,7 +50,10 @@ def approx_language_users(sketches: DataFrame) -> DataFrame:
     merged = sketches.groupBy("wave", "language").agg(F.hll_union_agg("sketch").alias("sketch"))
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("language").orderBy("wave"))
     return merged.select(
-        "wave", "language", F.hll_sketch_estimate("sketch").alias("users"), F.hll_sketch_estimate(so_far).alias("users_so_far")
+        "wave",
+        "language",
+        F.hll_sketch_estimate("sketch").alias("users"),
+        F.hll_sketch_estimate(so_far).alias("users_so_far"),
     )
 
 
@@ -67,7 +73,8 @@ def approx_frequent_stacks(responses: DataFrame, share: float = 0.001) -> DataFr
     partials = stacks.groupBy("merge_group").agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "stack", F.lit(counters)).alias("sketch")
     )
-    merged = partials.agg(
+    # Spark cannot combine zero sketches; with a grouping key, no input gives no row instead.
+    merged = partials.groupBy(F.lit("all")).agg(
         F.sum("rows").alias("rows"), F.call_function("approx_top_k_combine", "sketch", F.lit(counters)).alias("sketch")
     )
     found = merged.select("rows", F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(most))))

@@ -1,13 +1,13 @@
 """Weighting the sample to outside estimates of the developer population."""
 
 from collections.abc import Sequence
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import decimal_number
 from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.operators.aggregates import min_group_size, tally_sets
 from tallyloom.operators.cleaning import keep_known, trim_fields, with_item_sets
@@ -48,13 +48,36 @@ def raking_weights(
     that the margins do not know get null. The fit runs on the counts of each combination of known
     answers, a table that the margins bound and that does not grow with the responses.
     """
-    rows = materialize(trim_fields(distinct_responses(responses, "wave", *fields), fields))
+    rows = distinct_responses(responses, "wave", *fields)
+    return _with_weights(rows, margins, fields, sweeps).select("response_id", "wave", "weight")
+
+
+def weighted_salary_by_wave(
+    responses: DataFrame, margins: DataFrame, fields: Sequence[str] = RAKING_FIELDS, sweeps: int = 20
+) -> DataFrame:
+    """Each wave's mean salary before and after raking, and what the weights cost in precision.
+
+    ``effective_n`` is the size of an unweighted sample that would be as precise (Kish, 1965).
+    """
+    rows = distinct_responses(responses, "wave", *fields, decimal_number("salary").alias("salary"))
+    weighted = _with_weights(rows, margins, fields, sweeps).dropna(subset=["weight", "salary"])
+    weight = F.col("weight")
+    return weighted.groupBy("wave").agg(
+        F.count("*").alias("n"),
+        (F.sum(weight) ** 2 / F.sum(weight**2)).alias("effective_n"),
+        F.avg("salary").alias("avg_salary"),
+        (F.sum(weight * F.col("salary")) / F.sum(weight)).alias("weighted_salary"),
+    )
+
+
+def _with_weights(rows: DataFrame, margins: DataFrame, fields: Sequence[str], sweeps: int) -> DataFrame:
+    rows = materialize(trim_fields(rows, fields))
     cells = rows.groupBy("wave", *fields).agg(F.count("*").alias("n"))
     for field in fields:
         cells = cells.join(_population(margins, field, f"{field}_developers"), field)
     schema = rows.select("wave", *fields).schema.add("weight", "double")
-    weights = materialize(cells.groupBy("wave").applyInPandas(partial(_rake, fields, sweeps), schema))
-    return rows.join(weights, ["wave", *fields], "left").select("response_id", "wave", "weight")
+    weights = materialize(cells.groupBy("wave").applyInPandas(lambda wave: _rake(wave, fields, sweeps), schema))
+    return rows.join(weights, ["wave", *fields], "left")
 
 
 def _population(margins: DataFrame, field: str, name: str) -> DataFrame:
@@ -62,7 +85,7 @@ def _population(margins: DataFrame, field: str, name: str) -> DataFrame:
     return known.select(F.col("choice").alias(field), F.col("developers").cast("double").alias(name))
 
 
-def _rake(fields: Sequence[str], sweeps: int, cells: pd.DataFrame) -> pd.DataFrame:
+def _rake(cells: pd.DataFrame, fields: Sequence[str], sweeps: int) -> pd.DataFrame:
     n = cells["n"].to_numpy()
     margins = []
     for field in fields:

@@ -21,7 +21,8 @@ def write_in_matches(
     counts = responses.select(F.explode(item_set(question)).alias("item")).groupBy("item").agg(F.count("*").alias("n"))
     write_ins = counts.join(options, F.col("item") == F.col("choice"), "left_anti")
     lengths = F.sequence(F.length("choice") - max_distance, F.length("choice") + max_distance)
-    candidates = write_ins.join(options.withColumn("length", F.explode(lengths)), F.length("item") == F.col("length"), "left")
+    by_length = options.withColumn("length", F.explode(lengths))
+    candidates = write_ins.join(by_length, F.length("item") == F.col("length"), "left")
     scored = candidates.withColumn("distance", F.levenshtein(_fold_case("item"), _fold_case("choice")))
     nearest = F.min(F.when(F.col("distance") <= max_distance, F.struct("distance", "choice_no", "choice")))
     return scored.groupBy("item", "n").agg(nearest.alias("match")).select("item", "n", "match.choice", "match.distance")

@@ -16,10 +16,11 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import ColumnOrName, as_column, trim
 from tallyloom.layout import HEADER_TEXTS
 
-# RFC 4180. A doubled quote closes and reopens the field, so a quoted field is a run of "..." parts.
-_QUOTED = r'(?:"[^"]*")++'
-_WELL_QUOTED = rf'\A(?>[^"]*)(?:(?<![^,]){_QUOTED}(?![^,])[^"]*)*+\z'
-_FIELD = r'[^",]*(?:"[^"]*")*+'
+# RFC 4180. A doubled quote closes and reopens its field, so a quoted field is a run of "..." parts,
+# and quoting is right if every part borders only on commas, other parts and the ends of the line.
+_PART = r'"(?<![^,"]")(?>[^"]*)"(?![^,"])'
+_FIELD = rf'[^",]*(?:{_PART})*+'
+_REST = rf'(?>[^"]*)(?:{_PART}[^"]*)*+\z'
 
 # The same, where a backslash may also escape a quote or a backslash.
 _ESCAPED_FIELD = r'(?>"(?:[^"\\]+|""|\\["\\]?)*+"|[^",]*)'
@@ -32,7 +33,7 @@ def is_blank(line: ColumnOrName) -> Column:
 
 def is_well_quoted(line: ColumnOrName) -> Column:
     """Whether each field is free of quotes, or stands wholly in quotes with inner ones doubled."""
-    return as_column(line).rlike(_WELL_QUOTED)
+    return as_column(line).rlike(rf"\A{_REST}")
 
 
 def is_header(line: ColumnOrName, header_texts: Mapping[int, str] = HEADER_TEXTS) -> Column:
@@ -55,34 +56,38 @@ def field_count(line: ColumnOrName) -> Column:
 
 def field_at(line: ColumnOrName, position: int) -> Column:
     """The value of one field, counted from 0; empty if the line ends before it."""
-    return unquote(F.regexp_extract(line, rf"\A{_skip(position)}({_FIELD})", 1))
+    return _without_quotes(F.regexp_extract(line, rf"\A{_skip(position)}({_FIELD})", 1))
 
 
 def keep_fields(line: ColumnOrName, positions: Iterable[int]) -> Column:
-    """A shorter CSV line of just these fields, in ascending position, made in one pass."""
+    """A shorter CSV line of just these fields, in ascending position; absent ones are empty.
+
+    The same pass checks the quoting of the whole line. If that is wrong, the result is too.
+    """
     wanted = sorted(set(positions))
     gaps = [position - before - 1 for before, position in zip([-1, *wanted], wanted)]
-    pattern = "".join(f"{_skip(gap)}({_FIELD}),?+" for gap in gaps)
-    kept = ",".join(f"${group}" for group in range(1, len(wanted) + 1))
-    return F.regexp_replace(line, rf"(?s)\A{pattern}.*", kept)
+    fields = "".join(f"{_skip(gap)}((?>{_FIELD})),?+" for gap in gaps)
+    kept, stray_quote = ",".join(f"${group}" for group in range(1, len(wanted) + 1)), f"${len(wanted) + 1}"
+    return F.regexp_replace(line, rf'(?s)\A(?:{fields}{_REST}|[^"]*(").*)', kept + stray_quote)
 
 
-def raw_fields(line: ColumnOrName) -> Column:
-    """All fields as written, quotes included, so that callers unquote only those they need."""
-    return _split(line, _FIELD)
+def raw_fields(line: ColumnOrName, run_length: int = 1) -> Column:
+    """All fields as written, quotes included: one by one, or in runs that are short CSV lines themselves."""
+    more = rf"(?:,(?!\z){_FIELD}){{0,{run_length - 1}}}+" if run_length > 1 else ""
+    return _split(line, _FIELD + more)
 
 
 def unquote(field: ColumnOrName) -> Column:
     """The value of a raw field."""
     field = as_column(field)
-    return F.when(field.startswith('"'), F.replace(_inside(field), F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.when(field.startswith('"'), _without_quotes(field)).otherwise(field)
 
 
 def escaped_fields(line: ColumnOrName) -> Column:
     """The values of a line whose inner quotes are doubled or backslash-escaped; null if unreadable."""
 
     def value(field: Column) -> Column:
-        unescaped = F.regexp_replace(_inside(field), r'"(")|\\(["\\])', "$1$2")
+        unescaped = F.regexp_replace(field, r'\A"|"("?)|\\(["\\])', "$1$2")
         return F.when(field.startswith('"'), unescaped).otherwise(field)
 
     readable = as_column(line).rlike(rf"\A{_ESCAPED_FIELD}(?:,{_ESCAPED_FIELD})*+\z")
@@ -97,5 +102,5 @@ def _split(line: ColumnOrName, field_pattern: str) -> Column:
     return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({field_pattern}),"), 1)
 
 
-def _inside(quoted: Column) -> Column:
-    return F.substring(quoted, 2, F.length(quoted) - 2)
+def _without_quotes(field: Column) -> Column:
+    return F.regexp_replace(field, r'\A"|"("?)', "$1")

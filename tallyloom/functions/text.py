@@ -9,8 +9,8 @@ from tallyloom.layout import MISSING
 
 ColumnOrName = Column | str
 
-# Space and every control character below it. No-break and ideographic spaces are not padding.
-PADDING = "".join(map(chr, range(0x21)))
+# From the first character above U+0020 to the last. No-break and ideographic spaces are not padding.
+_UNPADDED = r"(?s)[^\x00-\x20](?:.*[^\x00-\x20])?"
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -19,7 +19,7 @@ def as_column(column: ColumnOrName) -> Column:
 
 def trim(text: ColumnOrName) -> Column:
     """Strip outer characters up to U+0020. Spark's own ``trim`` would leave tabs."""
-    return F.btrim(text, F.lit(PADDING))
+    return F.regexp_extract(text, _UNPADDED, 0)
 
 
 def known(answer: ColumnOrName) -> Column:

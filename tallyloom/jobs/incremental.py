@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.dates import utc_date
-from tallyloom.layout import FIELD_POSITIONS, MIN_GROUP_SIZE
+from tallyloom.layout import MIN_GROUP_SIZE, positions_of
 from tallyloom.operators.records import parse_records
 from tallyloom.operators.responses import latest_responses, with_salary
 from tallyloom.sources.snapshots import SnapshotTable
@@ -31,29 +31,29 @@ def yearly_batches(lines: DataFrame, after: int | None = None) -> list[tuple[int
     ]
 
 
-def merge_salary_totals(lines: DataFrame, path: str, batch_id: int | None) -> None:
+def merge_salary_totals(lines: DataFrame, output: str, batch_id: int | None) -> None:
     """Add a batch's salaries to the stored count and sum of each country, unless it is loaded already."""
-    records = parse_records(lines, {FIELD_POSITIONS[name]: name for name in ("country", "salary")})
+    records = parse_records(lines, positions_of("country", "salary"))
     salaries = with_salary(records, ["country"])
     batch = salaries.select("country", F.lit(1).cast("bigint").alias("n"), F.col("salary").alias("salary_sum"))
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("country").agg(F.sum("n").alias("n"), F.sum("salary_sum").alias("salary_sum"))
 
-    SnapshotTable(lines.sparkSession, path).merge(batch, add_up, batch_id)
+    SnapshotTable(lines.sparkSession, output).merge(batch, add_up, batch_id)
 
 
-def update_salary_totals(lines: DataFrame, path: str) -> list[tuple[int, DataFrame]]:
+def update_salary_totals(lines: DataFrame, output: str) -> list[tuple[int, DataFrame]]:
     """Merge all lines that landed since the last loaded batch, and return those batches.
 
     After a stop, this resumes with the first batch that was not committed.
     """
-    table = SnapshotTable(lines.sparkSession, path)
+    table = SnapshotTable(lines.sparkSession, output)
     batches = yearly_batches(lines, max(table.loaded_batches(), default=None))
     for batch_id, batch in batches:
-        merge_salary_totals(batch, path, batch_id)
+        merge_salary_totals(batch, output, batch_id)
     if not table.exists():
-        merge_salary_totals(lines.where(F.lit(False)), path, None)
+        merge_salary_totals(lines.where(F.lit(False)), output, None)
     return batches
 
 
@@ -63,13 +63,13 @@ def read_salary_totals(spark: SparkSession, path: str, min_count: int = MIN_GROU
     return SnapshotTable(spark, path).read().withColumn("avg_salary", mean)
 
 
-def upsert_responses(batch: DataFrame, path: str) -> None:
+def upsert_responses(responses: DataFrame, output: str) -> None:
     """Merge responses into the snapshot table of current ones.
 
     A resubmission replaces the earlier response and never the other way round, so batches may come
     in any order, and more than once. Only the waves that occur in the batch are rewritten.
     """
-    SnapshotTable(batch.sparkSession, path, partition_by="wave").merge(batch, latest_responses)
+    SnapshotTable(responses.sparkSession, output, partition_by="wave").merge(responses, latest_responses)
 
 
 def arrival_batches(responses: DataFrame, count: int) -> list[DataFrame]:

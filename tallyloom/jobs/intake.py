@@ -10,11 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions import csv
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
-from tallyloom.operators.cleaning import compute_once
 from tallyloom.operators.codebook import explode_line_answers
-from tallyloom.operators.records import FAULT_STATUSES, SOUND_STATUSES, classify_lines, with_fields
+from tallyloom.operators.records import FAULT_STATUSES, SOUND_STATUSES, classify_lines, with_digest, with_fields
 from tallyloom.sources.filesystem import require_apart
 from tallyloom.sources.tables import write_table
 from tallyloom.sources.text_files import write_text_lines
@@ -46,11 +44,11 @@ def route_lines(lines: DataFrame, names: Mapping[int, str] = FIELD_NAMES) -> Dat
 
     Blank lines and headers have neither and are dropped. Works on streams too.
     """
-    outcome = F.when(csv.is_record("line"), "loaded").when(~csv.is_well_quoted("line"), "quarantined")
-    routed = compute_once(lines.select(*LINE_KEY, "line"), outcome=outcome).where(F.col("outcome").isNotNull())
-    loaded = F.col("outcome") == "loaded"
-    texts = {"line": F.when(loaded, F.col("line")), "bad_line": F.when(~loaded, F.col("line"))}
-    return with_fields(routed.withColumns(texts), names).drop("line")
+    parsed = with_fields(lines, names).where(F.col("line_kind").isin("record", "bad_quoting"))
+    loaded = F.col("line_kind") == "record"
+    outcome = F.when(loaded, "loaded").otherwise("quarantined")
+    bad_line = F.when(~loaded, F.col("line"))
+    return parsed.select(*LINE_KEY, *names.values(), bad_line.alias("bad_line"), outcome.alias("outcome"))
 
 
 def split_outcomes(stored: DataFrame) -> LoadedSurvey:
@@ -91,14 +89,14 @@ def quarantine_bad_lines(lines: DataFrame, accepted: str, quarantine: str, width
 def drop_resent_lines(lines: DataFrame, output: str) -> DataFrame:
     """Write the first delivery of each record to the CSV folder ``output``, and report its copies.
 
-    Copies are found by the SHA-256 of their text, a twentieth of its size. The text itself is only
-    joined to the originals' unique keys, so even a line sent a billion times makes no hot key.
+    Copies are found by their digest. The text itself is only joined to the originals' unique keys,
+    so even a line sent a billion times makes no hot key.
     """
-    arrival = F.struct("landed_at", *LINE_KEY)
-    copies = (
-        lines.where(csv.is_record("line"))
-        .groupBy(F.unhex(F.sha2("line", 256)).alias("digest"))
-        .agg(F.min(arrival).alias("first"), F.count("*").alias("n_copies"), F.count_distinct("file_name").alias("n_files"))
+    records = with_digest(lines)
+    copies = records.groupBy("digest").agg(
+        F.min(F.struct("landed_at", *LINE_KEY)).alias("first"),
+        F.count("*").alias("n_copies"),
+        F.count_distinct("file_name").alias("n_files"),
     )
     originals = materialize(copies.select("first.file_name", "first.line_no", "n_copies", "n_files"))
     write_text_lines(lines.join(originals, LINE_KEY, "left_semi"), output)

@@ -62,7 +62,9 @@ ANALYSES = {
     ),
     "salary_by_education": Analysis(
         ("country", "education", "salary"),
-        lambda survey, options: headline.salary_by_education(survey, options.country, options.min_count, options.strict),
+        lambda survey, options: headline.salary_by_education(
+            survey, options.country, options.min_count, options.strict
+        ),
     ),
     "salary_by_country_all": Analysis(
         ("country", "salary"),
@@ -76,7 +78,7 @@ ANALYSES = {
 
 
 def run_analysis(
-    spark: SparkSession, name: str, source: str, output: str, options: ReportOptions = ReportOptions()
+    name: str, spark: SparkSession, source: str, output: str, options: ReportOptions = ReportOptions()
 ) -> DataFrame:
     """Write one analysis of the CSV folder ``source`` as one text file in ``output``, and return its rows.
 
@@ -114,7 +116,7 @@ def run_report(
 
 
 def _read(spark: SparkSession, source: str, analyses: Sequence[str], options: ReportOptions) -> DataFrame:
-    names = {layout.FIELD_POSITIONS[field]: field for name in analyses for field in ANALYSES[name].fields}
+    names = layout.positions_of(*[field for name in analyses for field in ANALYSES[name].fields])
     return read_survey(spark, source, names, strict=options.strict, width=options.width, line_end=options.line_end)
 
 

@@ -37,3 +37,8 @@ COMPUTING_MAJORS = (
 
 # Figures that rest on fewer answers than this are not published.
 MIN_GROUP_SIZE = 10
+
+
+def positions_of(*names: str) -> dict[int, str]:
+    """The part of ``FIELD_NAMES`` with these names."""
+    return {FIELD_POSITIONS[name]: name for name in names}

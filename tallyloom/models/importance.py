@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallyloom.functions import csv
 from tallyloom.functions.numbers import decimal_number
-from tallyloom.layout import FIELD_POSITIONS, MISSING
+from tallyloom.layout import MISSING, positions_of
 from tallyloom.operators.cleaning import trim_fields
 from tallyloom.operators.codebook import cell_answers, cell_text
 from tallyloom.operators.least_squares import fit_additive
@@ -19,8 +18,8 @@ CONTROLS = ("country", "education")
 # Log residuals are cut off here, so that pay given per month or in cents does not drown the rest.
 _MAX_RESIDUAL = 1.5
 
-# An answer's effect is shrunk as if this many more records had given it and earned as expected.
-_SHRINKAGE = 20
+# An answer's effect counts only as far as it stands out by more than this many standard errors.
+_NOISE_LEVEL = 2
 
 
 def salary_drivers(lines: DataFrame, fields: DataFrame, folds: int = 5) -> DataFrame:
@@ -31,7 +30,7 @@ def salary_drivers(lines: DataFrame, fields: DataFrame, folds: int = 5) -> DataF
     Being cross-validated, it does not reward a question for having many answers. Copies of a line
     share a fold. Records with the same cell share a prediction, so all this runs on cell totals.
     """
-    used = [FIELD_POSITIONS[name] for name in (*CONTROLS, "salary")]
+    used = list(positions_of(*CONTROLS, "salary"))
     questions = fields.where((F.col("kind") != "id") & ~F.col("field_no").isin(used))
     records = _residuals(lines).withColumn("fold", F.pmod(F.xxhash64("line"), F.lit(folds)))
     totals = (
@@ -46,14 +45,14 @@ def salary_drivers(lines: DataFrame, fields: DataFrame, folds: int = 5) -> DataF
             "cell_id", F.monotonically_increasing_id()
         )
     )
-    scores = questions.join(_explained(_predict(cells)), "field_name", "left").fillna(0, ["n_answered", "explained_share"])
+    scores = questions.join(_explained(_predict(cells)), "field_name", "left").fillna(0)
     ranked = scores.select("field_name", "section_name", "kind", "n_answered", "explained_share")
     return sort_by_value(ranked, "explained_share", "field_name")
 
 
 def _residuals(lines: DataFrame) -> DataFrame:
-    records = with_fields(lines.where(csv.is_record("line")), {FIELD_POSITIONS[name]: name for name in (*CONTROLS, "salary")})
-    paid = trim_fields(with_salary(records, positive=True), CONTROLS)
+    parsed = with_fields(lines, positions_of(*CONTROLS, "salary"))
+    paid = trim_fields(with_salary(parsed.where(F.col("line_kind") == "record"), positive=True), CONTROLS)
     cells = checkpoint(paid.groupBy(*CONTROLS).agg(F.count("*").alias("n"), F.avg(F.log("salary")).alias("mean")))
     residual = F.greatest(F.least(F.log("salary") - F.col("fitted"), F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
     return fit_additive(cells, CONTROLS).predict(paid).select("line", residual.alias("residual"))
@@ -63,18 +62,24 @@ def _levels() -> Column:
     """A cell's distinct answers. A number counts by its half octave, and no answer is a level too."""
     number = decimal_number(cell_text())
     band = (F.signum(number) * F.floor(2 * F.log2(1 + F.abs(number)))).cast("string")
-    answers = F.when(F.col("kind") == "number", F.array_compact(F.array(band))).otherwise(F.array_distinct(cell_answers()))
-    return F.when(F.size(answers) > 0, answers).otherwise(F.lit([MISSING]))
+    bands, answers = F.array_compact(F.array(band)), F.array_distinct(cell_answers())
+    levels = F.when(F.col("kind") == "number", bands).otherwise(answers)
+    return F.when(F.size(levels) > 0, levels).otherwise(F.lit([MISSING]))
 
 
 def _predict(cells: DataFrame) -> DataFrame:
     """Add each cell's ``prediction``, learned from the other folds."""
     keys = ["field_name", "level", "fold"]
     members = cells.withColumn("level", F.explode("levels"))
-    by_fold = members.groupBy(*keys).agg(F.sum("n").alias("n"), F.sum("total").alias("total"))
-    n, total = (F.sum(name).over(Window.partitionBy("field_name", "level")) - F.col(name) for name in ("n", "total"))
-    effects = materialize(by_fold.select(*keys, (total / (n + _SHRINKAGE)).alias("effect")))
-    return cells.join(members.join(effects, keys).groupBy("cell_id").agg(F.sum("effect").alias("prediction")), "cell_id")
+    sums = ("n", "total", "squares")
+    by_fold = members.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in sums])
+    n, total, squares = (F.sum(name).over(Window.partitionBy("field_name", "level")) - F.col(name) for name in sums)
+    # The non-negative garrote. Without it, the chance effects of a long list's items bury the real ones.
+    signal = total**2 - _NOISE_LEVEL**2 * squares
+    effect = F.zeroifnull(F.when(signal > 0, F.try_divide(signal, total * n)))
+    effects = materialize(by_fold.select(*keys, effect.alias("effect")))
+    predictions = members.join(effects, keys).groupBy("cell_id").agg(F.sum("effect").alias("prediction"))
+    return cells.join(predictions, "cell_id")
 
 
 def _explained(cells: DataFrame) -> DataFrame:

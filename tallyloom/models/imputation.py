@@ -9,7 +9,7 @@ The models are fitted on counts and means per combination of answers. Only the r
 a salary are copied per imputation, and they are added up in the task that draws them.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.draws import gamma, normal, uniform
@@ -20,7 +20,7 @@ from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.models.training import experience_band
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.operators.cleaning import keep_known
-from tallyloom.operators.least_squares import fit_additive
+from tallyloom.operators.least_squares import AdditiveModel, fit_additive
 from tallyloom.operators.responses import distinct_responses
 from tallyloom.workspace import collect_bounded, materialize
 
@@ -31,8 +31,8 @@ FACTORS = ("period", "country", *BACKGROUND)
 _RARE = 200
 _OTHER = "(other)"
 
-# Residuals are drawn from this many quantiles of the observed ones, which keeps their heavy tails.
-_RESIDUAL_POINTS = 1_000
+# Residuals are drawn from this many quantiles of the country's own, which keeps their spread and shape.
+_RESIDUAL_POINTS = 200
 
 
 def salary_multiple_imputation(
@@ -47,27 +47,17 @@ def salary_multiple_imputation(
         raise ValueError("pooling needs at least two imputations")
     rows = _pool_rare_answers(materialize(_typed(responses)))
     copies = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
-
-    complete = rows.dropna().withColumn("log_salary", F.log("salary"))
-    cells = materialize(complete.groupBy(*FACTORS).agg(F.count("*").alias("n"), F.avg("log_salary").alias("mean")))
-    residual = F.col("log_salary") - F.col("fitted")
-    points = F.expr(f"array({', '.join(f'{(point + 0.5) / _RESIDUAL_POINTS}D' for point in range(_RESIDUAL_POINTS))})")
-    errors = materialize(
-        fit_additive(cells, FACTORS)
-        .predict(complete)
-        .agg(F.stddev_pop(residual).alias("sigma"), F.percentile_approx(residual, points).alias("residuals"))
-    )
-
-    # Refitting to cell means shaken by their standard errors draws the effects from their posterior.
-    shake = errors.select("sigma").scalar() / F.sqrt("n") * normal(seed, "imputation", *FACTORS)
-    shaken = cells.withColumn("imputation", copies).withColumn("mean", F.col("mean") + shake)
-    models = fit_additive(shaken, FACTORS, by=["imputation"])
+    models, residuals = _draw_salary_models(rows.dropna(), copies, seed)
 
     withheld = rows.where(F.col("salary").isNull())
     patterns = materialize(withheld.groupBy(*BACKGROUND).agg(F.count("*").alias("n"))).withColumn("imputation", copies)
     filled = _draw_background(withheld.withColumn("imputation", copies), patterns, seed)
-    point = F.floor(uniform(seed, "imputation", "response_id") * _RESIDUAL_POINTS).cast("int")
-    drawn = models.predict(filled).withColumn("salary", F.exp(F.col("fitted") + F.get(errors.select("residuals").scalar(), point)))
+    drawn = (
+        models.predict(filled)
+        .withColumn("point", F.floor(uniform(seed, "imputation", "response_id") * _RESIDUAL_POINTS))
+        .join(residuals, ["country", "point"], "left")
+        .withColumn("salary", F.exp(F.col("fitted") + F.zeroifnull("residual")))
+    )
 
     given = min_group_size(_moments(rows, ["country"], "given"), "n_given", min_count).withColumn("imputation", copies)
     completed = given.join(_moments(drawn, ["country", "imputation"], "drawn"), ["country", "imputation"], "left")
@@ -99,6 +89,29 @@ def _pool_rare_answers(rows: DataFrame) -> DataFrame:
     return rows
 
 
+def _draw_salary_models(complete: DataFrame, copies: Column, seed: int) -> tuple[AdditiveModel, DataFrame]:
+    """One model of log salary per imputation, and each country's ``residual`` at each ``point`` of its distribution."""
+    cells = materialize(complete.groupBy(*FACTORS).agg(F.count("*").alias("n"), F.avg(F.log("salary")).alias("mean")))
+    residual = F.log("salary") - F.col("fitted")
+    levels = F.expr(f"array({', '.join(str((point + 0.5) / _RESIDUAL_POINTS) for point in range(_RESIDUAL_POINTS))})")
+    countries = materialize(
+        fit_additive(cells, FACTORS)
+        .predict(complete)
+        .groupBy("country")
+        .agg(
+            F.count("*").alias("n"),
+            F.sum(residual**2).alias("squares"),
+            F.percentile_approx(residual, levels).alias("residuals"),
+        )
+    )
+    # Refitting to cell means shaken by their standard errors draws the effects from their posterior.
+    sigma = countries.select(F.sqrt(F.sum("squares") / F.sum("n"))).scalar()
+    shake = sigma / F.sqrt("n") * normal(seed, "imputation", *FACTORS)
+    shaken = cells.withColumn("imputation", copies).withColumn("mean", F.col("mean") + shake)
+    residuals = countries.select("country", F.posexplode("residuals").alias("point", "residual"))
+    return fit_additive(shaken, FACTORS, by=["imputation"]), residuals
+
+
 def _draw_background(copies: DataFrame, patterns: DataFrame, seed: int) -> DataFrame:
     """Draw each missing answer given those before it, with Dirichlet chances from the counted ``patterns``."""
     for position, question in enumerate(BACKGROUND):
@@ -114,13 +127,15 @@ def _draw_background(copies: DataFrame, patterns: DataFrame, seed: int) -> DataF
         )
         lots = copies.withColumn("lot", uniform(seed, "imputation", "response_id", F.lit(question)))
         pick = F.get(F.filter("ladder", lambda rung: rung["upto"] >= F.col("lot")), 0)["answer"]
-        copies = lots.join(materialize(ladders), given, "left").withColumn(question, F.coalesce(question, pick)).drop("ladder")
+        copies = lots.join(ladders, given, "left").withColumn(question, F.coalesce(question, pick)).drop("ladder")
     return copies
 
 
 def _moments(rows: DataFrame, by: list[str], part: str) -> DataFrame:
     return rows.groupBy(*by).agg(
-        F.count("salary").alias(f"n_{part}"), F.avg("salary").alias(f"mean_{part}"), F.var_pop("salary").alias(f"var_{part}")
+        F.count("salary").alias(f"n_{part}"),
+        F.avg("salary").alias(f"mean_{part}"),
+        F.var_pop("salary").alias(f"var_{part}"),
     )
 
 

@@ -23,11 +23,11 @@ from tallyloom.operators.cleaning import filter_equals
 from tallyloom.operators.responses import distinct_responses
 from tallyloom.workspace import materialize
 
-# The precision of the normal prior on each coefficient; the data outweigh it as they grow.
-_PRIOR_PRECISION = 10.0
+# The precision of the normal prior on each standardized coefficient; the data outweigh it as they grow.
+_PRIOR_PRECISION = 300.0
 
 
-def train_background_model(
+def train_major_model(
     responses: DataFrame, output: str, cohort: str = PROFESSIONAL_DEVELOPER, majors: Sequence[str] = COMPUTING_MAJORS
 ) -> TrainingRun:
     """Store a new model in ``<output>/model``, and give every response of the cohort a ``probability``."""
@@ -38,8 +38,8 @@ def train_background_model(
             "response_id", "label", split_by_label().alias("split"), answer_tokens(without="major").alias("tokens")
         )
     )
-    with training_vectors(examples) as (vocabulary, vectors, size):
-        logistic = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, tol=1e-4)
+    with training_vectors(examples, neutral_labels=[0.0, 1.0]) as (vocabulary, vectors, size):
+        logistic = LogisticRegression(regParam=_PRIOR_PRECISION / size, maxIter=30, tol=1e-3)
         model = PipelineModel([vocabulary, logistic.fit(vectors)])
     model.save(f"{output}/model")
     scored = materialize(_predict(model, examples))
@@ -47,7 +47,7 @@ def train_background_model(
     return TrainingRun(scored.select("response_id", "split", "probability"), report_quality(quality, output))
 
 
-def predict_backgrounds(responses: DataFrame, model_dir: str, cohort: str = PROFESSIONAL_DEVELOPER) -> DataFrame:
+def predict_majors(responses: DataFrame, model_dir: str, cohort: str = PROFESSIONAL_DEVELOPER) -> DataFrame:
     """Score the cohort's new responses with a stored model."""
     members = filter_equals(responses, "professional", cohort)
     examples = members.select("response_id", answer_tokens(without="major").alias("tokens"))

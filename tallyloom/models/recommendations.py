@@ -48,7 +48,8 @@ def train_recommender(
 def recommend_languages(responses: DataFrame, model_dir: str, k: int = 3) -> DataFrame:
     """Suggest languages for new responses with a stored model."""
     stored = responses.sparkSession.read.schema(_MODEL_SCHEMA).parquet(f"{model_dir}/model")
-    entries = {(used, language): weight for used, language, weight in collect_bounded(stored, (MAX_LANGUAGES + 1) ** 2, "weights")}
+    rows = collect_bounded(stored, (MAX_LANGUAGES + 1) * MAX_LANGUAGES, "weights")
+    entries = {(used, language): weight for used, language, weight in rows}
     languages = sorted({language for _, language in entries})
     weights = np.array([[entries[used, language] for language in languages] for used in [*languages, None]])
     return _listed(with_item_sets(distinct_responses(responses, "languages"), ["languages"]), languages, weights, k)
@@ -73,8 +74,9 @@ def _sum_products(languages: list[str], batches: Iterator[pa.RecordBatch]) -> It
 
 def _listed(users: DataFrame, languages: list[str], weights: np.ndarray, k: int) -> DataFrame:
     suggested = _with_suggestions(users, languages, weights, k)
+    # A plain explode would have Spark add a filter that runs the scoring a second time.
     ranked = suggested.select("response_id", F.posexplode_outer("suggestions").alias("index", "language"))
-    return ranked.where(F.col("language").isNotNull()).select("response_id", (F.col("index") + 1).alias("place"), "language")
+    return ranked.dropna(subset="language").select("response_id", (F.col("index") + 1).alias("place"), "language")
 
 
 def _with_suggestions(users: DataFrame, languages: list[str], weights: np.ndarray, k: int) -> DataFrame:

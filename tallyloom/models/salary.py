@@ -37,7 +37,8 @@ def train_salary_model(responses: DataFrame, output: str) -> TrainingRun:
     model = _fit(examples)
     model.save(f"{output}/model")
     scored = materialize(_predict(model, examples))
-    return TrainingRun(scored.select("response_id", "split", "predicted_salary"), report_quality(_quality(scored), output))
+    quality = report_quality(_quality(scored), output)
+    return TrainingRun(scored.select("response_id", "split", "predicted_salary"), quality)
 
 
 def predict_salaries(responses: DataFrame, model_dir: str) -> DataFrame:
@@ -48,7 +49,7 @@ def predict_salaries(responses: DataFrame, model_dir: str) -> DataFrame:
 
 def _fit(examples: DataFrame) -> PipelineModel:
     """Fit twice: salaries given per month or in cents lie far off the first fit, and get Huber weights."""
-    with training_vectors(examples) as (vocabulary, vectors, size):
+    with training_vectors(examples, neutral_labels=[0.0]) as (vocabulary, vectors, size):
         ridge = LinearRegression(solver="normal", regParam=0.25 / size, standardization=False)
         rough = ridge.fit(vectors)
         typical = max(rough.summary.meanAbsoluteError, 1e-9)

@@ -1,7 +1,7 @@
 """What the supervised models share: the held-out split, the features and the shape of a run."""
 
 import logging
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.lists import item_set, prefixed
 from tallyloom.functions.text import category
 from tallyloom.layout import LIST_QUESTIONS, SINGLE_QUESTIONS
-from tallyloom.sources.tables import write_table
+from tallyloom.sources.tables import small_table, write_table
 
 LOGGER = logging.getLogger(__name__)
 
@@ -23,6 +23,9 @@ MAX_YEARS_CODING = 70
 VOCABULARY_SIZE = 1024
 MIN_ANSWER_COUNT = 3
 
+# Every response holds this token, so that the vocabulary is never empty.
+_COMMON_TOKEN = "response"
+
 
 class TrainingRun(NamedTuple):
     """The scores of all rows, and the stored one-row report of the model's quality on the test rows."""
@@ -50,21 +53,26 @@ def answer_tokens(without: str | None = None) -> Column:
     """A response's background and tools as ``question=answer`` tokens. Not answering is a token too."""
     singles = {question: category(question) for question in SINGLE_QUESTIONS if question != without}
     singles |= {"wave": F.col("wave").cast("string"), "experience": category(experience_band())}
-    # The first token is held by every response, so that the vocabulary is never empty.
-    tokens = F.array(F.lit("response"), *[F.concat(F.lit(f"{name}="), answer) for name, answer in singles.items()])
+    tokens = F.array(F.lit(_COMMON_TOKEN), *[F.concat(F.lit(f"{name}="), answer) for name, answer in singles.items()])
     return F.concat(tokens, *[prefixed(f"{question}=", item_set(question)) for question in LIST_QUESTIONS])
 
 
 @contextmanager
-def training_vectors(examples: DataFrame) -> Iterator[tuple[CountVectorizerModel, DataFrame, int]]:
-    """The vocabulary of the train rows, their cached ``features`` and ``label``, and their number."""
+def training_vectors(
+    examples: DataFrame, neutral_labels: Sequence[float]
+) -> Iterator[tuple[CountVectorizerModel, DataFrame, int]]:
+    """The vocabulary of the train rows, their cached ``features`` and ``label``, and their number.
+
+    Before any response is labelled, ``neutral_labels`` stand in, which gives everyone the same score.
+    """
     train = examples.where(F.col("split") == "train")
     size = train.count()
     if not size:
-        raise ValueError("there are no labelled responses to learn from")
-    vocabulary = CountVectorizer(
-        inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, minDF=min(MIN_ANSWER_COUNT, size), binary=True
-    ).fit(train)
+        LOGGER.warning("there are no labelled responses to learn from; the model's scores mean nothing")
+        rows = [([_COMMON_TOKEN], label) for label in neutral_labels]
+        train, size = small_table(examples.sparkSession, rows, "tokens array<string>, label double"), len(rows)
+    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
+    vocabulary = encoder.setMinDF(min(MIN_ANSWER_COUNT, size)).fit(train)
     vectors = vocabulary.transform(train).select("features", "label").persist()
     try:
         yield vocabulary, vectors, size

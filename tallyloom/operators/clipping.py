@@ -1,6 +1,6 @@
 """Sigma clipping: a mean taken after repeatedly discarding the values far from it."""
 
-from functools import partial, reduce
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,12 +30,13 @@ def sigma_clip(
     Groups of up to ``task_limit`` distinct values finish in a task. Larger ones are never gathered:
     each of their passes is an aggregation, and all that a group carries over is an interval.
     """
-    values = checkpoint(df.groupBy(F.col(key).alias("key"), F.col(value).alias("value")).agg(F.count("*").alias("ties")))
+    named = df.select(F.col(key).alias("key"), F.col(value).alias("value"))
+    values = checkpoint(named.groupBy("key", "value").agg(F.count("*").alias("ties")))
     groups = values.groupBy("key").agg(F.sum("ties").alias("n"), (F.count("*") > task_limit).alias("large"))
     groups = materialize(min_group_size(groups, "n", min_count))
     small = values.join(groups.where(~F.col("large")), "key", "left_semi")
-    clip = partial(_clip_in_task, deviations, max_passes)
-    results = [small.groupBy("key").applyInPandas(clip, "key string, n bigint, n_kept bigint, passes int, mean double")]
+    schema = "key string, n bigint, n_kept bigint, passes int, mean double"
+    results = [small.groupBy("key").applyInPandas(lambda group: _clip_in_task(group, deviations, max_passes), schema)]
     if not groups.where("large").isEmpty():
         results += _clip_by_passes(values.join(groups.where("large"), "key", "left_semi"), deviations, max_passes)
     return reduce(DataFrame.unionByName, results).withColumnRenamed("key", key)
@@ -61,7 +62,8 @@ def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int) -> li
         state = materialize(remaining.groupBy("key", "n").agg(F.first("n_kept").alias("before"), *extent, *moments))
         idle = (F.col("n_kept") == F.col("before")) & F.lit(done > 0)
         settled = idle | (F.col("low") == F.col("high")) | F.lit(done == max_passes)
-        finished.append(state.where(settled).select("key", "n", "n_kept", (done - idle.cast("int")).alias("passes"), "mean"))
+        passes = done - idle.cast("int")
+        finished.append(state.where(settled).select("key", "n", "n_kept", passes.alias("passes"), "mean"))
         interval = {
             "low": F.greatest("low", F.col("mean") - F.col("reach")),
             "high": F.least("high", F.col("mean") + F.col("reach")),
@@ -72,7 +74,7 @@ def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int) -> li
     return finished
 
 
-def _clip_in_task(deviations: float, max_passes: int, group: pd.DataFrame) -> pd.DataFrame:
+def _clip_in_task(group: pd.DataFrame, deviations: float, max_passes: int) -> pd.DataFrame:
     values, ties = group["value"].to_numpy(), group["ties"].to_numpy()
     passes = 0
     while passes < max_passes and len(values) > 1:

@@ -38,22 +38,8 @@ def cell_answers() -> Column:
     return F.when(F.col("kind") == "multi", items(unquote("cell"))).otherwise(whole)
 
 
-def count_cells(lines: DataFrame, fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """The number ``n`` of records per ``by``, field and raw ``cell``, with the field's codebook row.
-
-    Counting first leaves unquoting, trimming and splitting to the distinct cells, which are few.
-    Cells that are plainly ``NA``, about half of all, are left out.
-    """
-    cells = _filled_cells(lines, by).join(fields, "field_no", "left_semi")
-    return cells.groupBy(*by, "field_no", "cell").agg(F.count("*").alias("n")).join(fields, "field_no")
-
-
 def explode_line_answers(lines: DataFrame, fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``answer`` of every record, with ``keep``, the codebook row and an ``item_no`` from 1."""
-    cells = _filled_cells(lines, keep).join(fields, "field_no")
+    cells = explode_cells(lines, keep).where(F.col("cell") != MISSING).join(fields, "field_no")
     answers = cells.select(*keep, *fields.columns, F.posexplode(cell_answers()).alias("item_no", "answer"))
     return answers.withColumn("item_no", F.col("item_no") + 1)
-
-
-def _filled_cells(lines: DataFrame, keep: Sequence[str]) -> DataFrame:
-    return explode_cells(lines, keep).where(F.col("cell") != MISSING)

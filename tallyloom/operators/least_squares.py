@@ -7,7 +7,6 @@ conjugate gradients, preconditioned by the level counts, on one row per combinat
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -35,7 +34,7 @@ class AdditiveModel:
         """Add ``fitted``. Effects are centred, so a level that was never seen counts as average."""
         df = df.withColumn("fitted", F.lit(self.intercept))
         for factor in self.factors:
-            levels = self.effects.where(F.col("factor") == factor).select(*self.by, F.col("level").alias(factor), "effect")
+            levels = self.effects.where(F.col("factor") == factor).drop("factor").withColumnRenamed("level", factor)
             df = df.join(levels, [*self.by, factor], "left")
             df = df.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect")
         return df
@@ -55,7 +54,7 @@ def fit_additive(
         effects = _solve_by_joins(centred, factors, by)
     else:
         schema = cells.select(*by).schema.add("factor", "string").add("level", "string").add("effect", "double")
-        effects = centred.groupBy(*by).applyInPandas(partial(_solve_in_task, factors, by), schema)
+        effects = centred.groupBy(*by).applyInPandas(lambda group: _solve_in_task(group, factors, by), schema)
     return AdditiveModel(intercept, materialize(effects), factors, by)
 
 
@@ -81,7 +80,7 @@ def _solve_by_joins(cells: DataFrame, factors: Sequence[str], by: Sequence[str])
     raise RuntimeError(_NOT_CONVERGED)
 
 
-def _solve_in_task(factors: Sequence[str], by: Sequence[str], cells: pd.DataFrame) -> pd.DataFrame:
+def _solve_in_task(cells: pd.DataFrame, factors: Sequence[str], by: Sequence[str]) -> pd.DataFrame:
     levels, indexes = [], []
     for factor in factors:
         names, codes = np.unique(cells[factor].to_numpy(), return_inverse=True)

@@ -57,6 +57,6 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     ranged = checkpoint(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
     partition = F.shiftright("_id", _INDEX_BITS).cast("int")
     index = F.col("_id").bitwiseAND((1 << _INDEX_BITS) - 1)
-    sizes = dict(ranged.groupBy(partition).count().collect())
+    sizes = dict(ranged.groupBy(partition).count().collect()) if ranged.rdd.getNumPartitions() > 1 else {}
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
     return ranged.select((F.get(F.lit(list(starts)), partition) + index).cast("int").alias("place"), *df.columns)

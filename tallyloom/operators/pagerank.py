@@ -1,14 +1,13 @@
 """PageRank over a weighted graph, by power iteration."""
 
 import math
-from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.workspace import TASK_ROW_LIMIT, checkpoint, materialize
+from tallyloom.workspace import TASK_ROW_LIMIT, materialize
 
 
 def pagerank(
@@ -32,8 +31,10 @@ def pagerank(
     steps = math.ceil(math.log(tolerance / 2, damping))
     if edges.count() > task_limit:
         return _iterate_by_joins(edges, materialize(nodes), damping, tolerance, steps)
-    iterate = partial(_iterate_in_task, damping, tolerance, steps)
-    return nodes.join(edges.groupBy().applyInPandas(iterate, "node string, score double"), "node")
+    scores = edges.groupBy().applyInPandas(
+        lambda graph: _iterate_in_task(graph, damping, tolerance, steps), "node string, score double"
+    )
+    return nodes.join(scores, "node")
 
 
 def _iterate_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
@@ -45,7 +46,7 @@ def _iterate_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, tolera
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(damping * F.col("score") * F.col("weight") / F.col("out_weight")).alias("inflow"))
         )
-        moved = checkpoint(ranked.join(inflows, "node", "left").fillna(0.0, ["inflow"]))
+        moved = materialize(ranked.join(inflows, "node", "left").fillna(0.0, ["inflow"]))
         # What did not follow an edge is shared equally.
         score = F.col("inflow") + (1 - moved.select(F.sum("inflow")).first()[0]) / size
         ranked = moved.select(*nodes.columns, score.alias("score"))
@@ -54,7 +55,7 @@ def _iterate_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, tolera
     return ranked
 
 
-def _iterate_in_task(damping: float, tolerance: float, steps: int, edges: pd.DataFrame) -> pd.DataFrame:
+def _iterate_in_task(edges: pd.DataFrame, damping: float, tolerance: float, steps: int) -> pd.DataFrame:
     nodes, ends = np.unique(edges[["source", "target"]].to_numpy(), return_inverse=True)
     source, target = ends.reshape(-1, 2).T
     weight = edges["weight"].to_numpy()

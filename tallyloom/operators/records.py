@@ -1,19 +1,24 @@
 """From a ``line`` column of CSV text to named fields, single cells or a verdict on the line."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions import csv
 from tallyloom.functions.numbers import decimal_number
-from tallyloom.functions.text import ColumnOrName, trim
+from tallyloom.functions.text import trim
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES, FIELD_POSITIONS, HEADER_TEXTS, MISSING
 from tallyloom.operators.cleaning import compute_once
 
 SOUND_STATUSES = ("ok", "header")
 FAULT_STATUSES = ("blank", "bad_quoting", "too_short", "too_long", "bad_salary")
 
+_RUN_LENGTH = 3
+
+# A text that no field of a line can be.
+_END_MARK = "\n"
+
 
 def parse_records(
     lines: DataFrame,
@@ -28,35 +33,85 @@ def parse_records(
     Headers are dropped wherever they stand. Blank and wrongly quoted lines are skipped and the
     absent fields of a short line are empty, unless ``strict`` makes all three fail the job.
     """
-    if strict:
-        lines = compute_once(lines, line=_sound_or_error(F.col("line"), width))
-    return with_fields(lines.where(csv.is_record("line", header_texts)), names).drop("line")
+    parsed = with_fields(_require_sound(lines, width) if strict else lines, names, header_texts)
+    return parsed.where(F.col("line_kind") == "record").drop("line", "line_kind")
+
+
+def parse_all_fields(lines: DataFrame, width: int = FIELD_COUNT, strict: bool = False) -> DataFrame:
+    """Like :func:`parse_records`, but with headers, and with the first ``width`` fields as ``c0``, ``c1``, ..."""
+    readable = (_require_sound(lines, width) if strict else lines).where(csv.is_record("line", header_texts={}))
+    split = compute_once(readable, cells=F.transform(csv.raw_fields("line"), csv.unquote))
+    return split.selectExpr(*[f"coalesce(get(cells, {position}), '') AS c{position}" for position in range(width)])
 
 
-def with_fields(lines: DataFrame, names: Mapping[int, str]) -> DataFrame:
-    """Add the verbatim value of each position in ``names``, walking through the wide line once."""
+def with_cells(
+    lines: DataFrame, positions: Collection[int], header_texts: Mapping[int, str] = HEADER_TEXTS
+) -> DataFrame:
+    """Add the raw ``cells`` at ``positions``, in ascending order, walking through the wide line once.
+
+    Also adds ``line_kind``: ``record``, ``header``, ``blank`` or ``bad_quoting``.
+    """
+    narrowed = compute_once(lines, cells=csv.keep_fields("line", positions))
+    kind = (
+        F.when(~csv.is_well_quoted("cells"), "bad_quoting")
+        .when(csv.is_blank("line"), "blank")
+        .when(csv.is_header("line", header_texts), "header")
+        .otherwise("record")
+    )
+    return compute_once(narrowed, line_kind=kind, cells=csv.raw_fields("cells"))
+
+
+def with_fields(
+    lines: DataFrame, names: Mapping[int, str], header_texts: Mapping[int, str] = HEADER_TEXTS
+) -> DataFrame:
+    """Add ``line_kind``, and the verbatim value of each position in ``names``."""
     index = {position: number for number, position in enumerate(sorted(names))}
-    picked = compute_once(lines, _picked=csv.raw_fields(csv.keep_fields("line", names)))
-    values = {name: csv.unquote(F.get("_picked", index[position])) for position, name in names.items()}
-    return picked.withColumns(values).drop("_picked")
+    values = {name: csv.unquote(F.get("cells", index[position])) for position, name in names.items()}
+    return with_cells(lines, names, header_texts).withColumns(values).drop("cells")
+
+
+def with_digest(lines: DataFrame) -> DataFrame:
+    """The records with the SHA-256 ``digest`` of their text, which tells copies at a twentieth of the size."""
+    digest = F.when(csv.is_record("line"), F.unhex(F.sha2("line", 256)))
+    return compute_once(lines, digest=digest).where(F.col("digest").isNotNull())
+
+
+def explode_cells(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per field of every record: ``keep``, ``field_no`` and the ``cell``, still in its quotes."""
+    cells = F.when(csv.is_record("line"), csv.raw_fields("line"))
+    return lines.select(*keep, F.posexplode(cells).alias("field_no", "cell"))
 
 
-def explode_cells(lines: DataFrame, keep: Sequence[ColumnOrName] = ()) -> DataFrame:
-    """One row per field of every record: ``keep``, ``field_no`` and the ``cell``, still in its quotes.
+def count_cells(lines: DataFrame, fields: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The number ``n`` of records per ``by``, codebook row of ``fields`` and raw ``cell``; absent cells are empty.
 
-    Callers that count can group by the raw cell first, and clean only the few distinct ones.
+    Closed questions have so few answers that even runs of adjacent cells repeat often. Counting the
+    runs, and splitting only the distinct ones, divides the rows that are made and hashed by their length.
     """
-    records = lines.where(csv.is_record("line")).select(*keep, "line")
-    return records.select("*", F.posexplode(csv.raw_fields("line")).alias("field_no", "cell")).drop("line")
+    needed = fields.select(F.ceil((F.max("field_no") + 1) / _RUN_LENGTH).cast("int")).scalar()
+    written = F.when(csv.is_record("line"), csv.raw_fields("line", _RUN_LENGTH))
+    padded = F.slice(F.concat(written, F.array_repeat(F.lit(""), "needed")), 1, "needed")
+    runs = lines.withColumn("needed", needed).select(*by, F.posexplode(padded).alias("run_no", "run"))
+    counted = runs.groupBy(*by, "run_no", "run").count()
+    full_run = csv.raw_fields(csv.keep_fields("run", range(_RUN_LENGTH)))
+    cells = counted.select(*by, "run_no", "count", F.posexplode(full_run).alias("offset", "cell"))
+    field_no = F.col("run_no") * _RUN_LENGTH + F.col("offset")
+    counts = cells.groupBy(*by, field_no.alias("field_no"), "cell").agg(F.sum("count").alias("n"))
+    return counts.join(fields, "field_no")
 
 
 def classify_lines(lines: DataFrame, width: int = FIELD_COUNT) -> DataFrame:
     """Add ``n_fields`` (null if the line cannot be read) and ``status``, the first fault that applies."""
-    readable = ~csv.is_blank("line") & csv.is_well_quoted("line")
+    # An end mark that turns up at position ``width`` shows the right width within the one pass that
+    # reads the salary. Only the few other lines have their fields counted.
+    positions = sorted({FIELD_POSITIONS["salary"], width})
+    narrowed = compute_once(lines, kept=csv.keep_fields(F.concat("line", F.lit(f",{_END_MARK}")), positions))
+    has_width = csv.field_at("kept", positions.index(width)) == _END_MARK
+    readable = ~csv.is_blank("line") & csv.is_well_quoted("kept")
     measured = compute_once(
-        lines,
-        n_fields=F.when(readable, csv.field_count("line")),
-        _salary=trim(csv.field_at("line", FIELD_POSITIONS["salary"])),
+        narrowed,
+        n_fields=F.when(readable, F.when(has_width, width).otherwise(csv.field_count("line"))),
+        salary=trim(csv.field_at("kept", positions.index(FIELD_POSITIONS["salary"]))),
     )
     status = (
         F.when(csv.is_blank("line"), "blank")
@@ -64,10 +119,10 @@ def classify_lines(lines: DataFrame, width: int = FIELD_COUNT) -> DataFrame:
         .when(csv.is_header("line"), "header")
         .when(F.col("n_fields") < width, "too_short")
         .when(F.col("n_fields") > width, "too_long")
-        .when((F.col("_salary") != MISSING) & decimal_number("_salary").isNull(), "bad_salary")
+        .when((F.col("salary") != MISSING) & decimal_number("salary").isNull(), "bad_salary")
         .otherwise("ok")
     )
-    return compute_once(measured, status=status).drop("_salary")
+    return compute_once(measured, status=status).drop("kept", "salary")
 
 
 def scan_escaped_csv(lines: DataFrame) -> DataFrame:
@@ -78,10 +133,11 @@ def scan_escaped_csv(lines: DataFrame) -> DataFrame:
     return lines.where(~csv.is_blank("line")).withColumn("cells", csv.escaped_fields("line")).drop("line")
 
 
-def _sound_or_error(line: Column, width: int) -> Column:
+def _require_sound(lines: DataFrame, width: int) -> DataFrame:
+    line = F.col("line")
     fault = (
         F.when(csv.is_blank(line), "blank line")
         .when(~csv.is_well_quoted(line), F.concat(F.lit("wrongly quoted line: "), line))
         .when(csv.field_count(line) < width, F.concat(F.lit(f"line with fewer than {width} fields: "), line))
     )
-    return F.when(fault.isNull(), line).otherwise(F.raise_error(fault))
+    return compute_once(lines, line=F.when(fault.isNull(), line).otherwise(F.raise_error(fault)))

@@ -59,4 +59,4 @@ def survey_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _publish(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return run_analysis(spark, name, restore_csv_folder(spark, data_dir), scratch_folder(spark, name), _OPTIONS)
+    return run_analysis(name, spark, restore_csv_folder(spark, data_dir), scratch_folder(spark, name), _OPTIONS)

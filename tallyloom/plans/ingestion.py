@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.jobs import exports, incremental, intake
+from tallyloom.analyses import quality
+from tallyloom.jobs import disclosure, exports, incremental, intake
 from tallyloom.operators import records
 from tallyloom.sources.results import read_results
 from tallyloom.sources.snapshots import SnapshotTable
@@ -39,8 +40,8 @@ def drop_resent_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def answers_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV records, stored with one row per answer."""
-    output = scratch_folder(spark, "answers")
-    return intake.answers_long_table(read_lines(spark, data_dir), read_fields(spark, data_dir), output).drop("section_name")
+    lines, fields = read_lines(spark, data_dir), read_fields(spark, data_dir)
+    return intake.answers_long_table(lines, fields, scratch_folder(spark, "answers")).drop("section_name")
 
 
 def incremental_salary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +79,13 @@ def export_salary_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_results(spark, output).select(
         "place", F.col("key").cast("bigint").alias("response_id"), F.col("value").alias("salary_text")
     )
+
+
+def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files that mostly repeat an earlier one under a new name."""
+    return quality.resent_files(read_lines(spark, data_dir))
+
+
+def public_use_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses without ids or rare combinations of answers, stored for release."""
+    return disclosure.public_use_file(read_responses(spark, data_dir), scratch_folder(spark, "public-use"))

@@ -3,34 +3,34 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.analyses import combinations, panel, popularity, sketches, weighting, write_ins
-from tallyloom.sources.tables import read_choices, read_responses, read_table, write_table
+from tallyloom.sources.tables import read_choices, read_lists, read_responses, read_table, write_table
 from tallyloom.workspace import scratch_folder
 
 
 def mention_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The full ranking of each list question, down to the rarest write-in."""
-    return popularity.mention_ranking(read_responses(spark, data_dir))
+    return popularity.mention_ranking(read_lists(spark, data_dir))
 
 
 def write_in_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Misspelled or differently cased languages, mapped to the nearest offered choice."""
-    return write_ins.write_in_matches(read_responses(spark, data_dir), read_choices(spark, data_dir))
+    return write_ins.write_in_matches(read_lists(spark, data_dir), read_choices(spark, data_dir))
 
 
 def weighted_language_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language shares per wave, with each country counting by its developer population."""
     margins = read_table(spark, data_dir, "population_margins")
-    return weighting.weighted_language_shares(read_responses(spark, data_dir), margins)
+    return weighting.weighted_language_shares(read_lists(spark, data_dir), margins)
 
 
 def top_languages_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty most mentioned languages of every country."""
-    return popularity.top_languages_by_country(read_responses(spark, data_dir))
+    return popularity.top_languages_by_country(read_lists(spark, data_dir))
 
 
 def top_ides_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten development environments most used by each language's users."""
-    return popularity.top_ides_by_language(read_responses(spark, data_dir))
+    return popularity.top_ides_by_language(read_lists(spark, data_dir))
 
 
 def language_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,12 +40,12 @@ def language_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each language's share and place from wave to wave."""
-    return popularity.language_trend(read_responses(spark, data_dir))
+    return popularity.language_trend(read_lists(spark, data_dir))
 
 
 def language_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many users want to keep each language, and how many others want to start."""
-    return popularity.language_loyalty(read_responses(spark, data_dir))
+    return popularity.language_loyalty(read_lists(spark, data_dir))
 
 
 def panel_language_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ def panel_language_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def frequent_tool_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """All combinations of languages and editors that one respondent in a hundred uses."""
-    return combinations.frequent_tool_sets(read_responses(spark, data_dir))
+    return combinations.frequent_tool_sets(read_lists(spark, data_dir))
 
 
 def language_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +65,15 @@ def language_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def language_pull_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages ranked by where developers want to move."""
-    return popularity.language_pull_rank(read_responses(spark, data_dir))
+    return popularity.language_pull_rank(read_lists(spark, data_dir))
 
 
 def approx_language_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated users of each language per wave and so far, from stored sketches."""
-    summaries = sketches.language_user_sketches(read_responses(spark, data_dir))
+    summaries = sketches.language_user_sketches(read_lists(spark, data_dir))
     return sketches.approx_language_users(write_table(summaries, scratch_folder(spark, "language-sketches")))
 
 
 def approx_frequent_stacks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most common complete tool stacks, found in bounded memory."""
-    return sketches.approx_frequent_stacks(read_responses(spark, data_dir))
+    return sketches.approx_frequent_stacks(read_lists(spark, data_dir))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.models import hot_deck, importance, imputation, segments
-from tallyloom.models.background import train_background_model
+from tallyloom.models.major import train_major_model
 from tallyloom.models.recommendations import train_recommender
 from tallyloom.models.salary import train_salary_model
 from tallyloom.sources.tables import read_choices, read_fields, read_lines, read_responses
@@ -17,7 +17,7 @@ def salary_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cs_background_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every professional developer's chance of having a computing major."""
-    return train_background_model(read_responses(spark, data_dir), scratch_folder(spark, "background-model")).scores
+    return train_major_model(read_responses(spark, data_dir), scratch_folder(spark, "major-model")).scores
 
 
 def developer_segments(spark: SparkSession, data_dir: str) -> DataFrame:

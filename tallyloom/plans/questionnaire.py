@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.analyses import questions, ratings
+from tallyloom.analyses import quality, questions, ratings
 from tallyloom.sources.tables import read_choices, read_fields, read_lines
 
 
@@ -42,3 +42,13 @@ def rating_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
 def rating_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three main attitude dimensions behind the rating questions."""
     return ratings.rating_components(read_lines(spark, data_dir), read_fields(spark, data_dir))
+
+
+def questionnaire_dropoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many respondents reach, answer and stop at each section of the form."""
+    return quality.questionnaire_dropoff(read_lines(spark, data_dir), read_fields(spark, data_dir))
+
+
+def straightlining_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each record repeats one rating, flagged where that is nearly always."""
+    return quality.straightlining_scores(read_lines(spark, data_dir), read_fields(spark, data_dir))

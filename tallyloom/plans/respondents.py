@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.analyses import background, sampling, weighting
-from tallyloom.sources.tables import read_responses, read_table, write_table
+from tallyloom.analyses import background, panel, quality, sampling, weighting
+from tallyloom.sources.tables import read_lines, read_responses, read_table, write_table
 from tallyloom.workspace import scratch_folder
 
 
@@ -27,3 +27,13 @@ def raking_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random sample of up to 100 responses per country, with design weights."""
     return sampling.stratified_sample(read_responses(spark, data_dir))
+
+
+def panel_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each wave's new accounts come back in later waves."""
+    return panel.panel_retention(read_responses(spark, data_dir))
+
+
+def channel_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the background answers differ between the CSV files and the online form."""
+    return quality.channel_comparison(read_lines(spark, data_dir), read_responses(spark, data_dir))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.analyses import background, panel, salary_means, salary_spread, sampling, sketches
+from tallyloom.analyses import background, panel, salary_means, salary_spread, sampling, sketches, weighting
 from tallyloom.sources.tables import read_responses, read_table, write_table
 from tallyloom.workspace import scratch_folder
 
@@ -81,3 +81,19 @@ def approx_salary_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def bootstrap_salary_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resampling error bars on each country's mean salary."""
     return sampling.bootstrap_salary_intervals(read_responses(spark, data_dir))
+
+
+def salary_inequality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's Gini coefficient, and the share of pay that its top tenth gets."""
+    return salary_spread.salary_inequality(read_responses(spark, data_dir))
+
+
+def salary_change_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the yearly change in mean salary is pay, and how much is who answered."""
+    return salary_means.salary_change_decomposition(read_responses(spark, data_dir))
+
+
+def weighted_salary_by_wave(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each wave's mean salary, weighted to the population, with its effective sample size."""
+    margins = read_table(spark, data_dir, "population_margins")
+    return weighting.weighted_salary_by_wave(read_responses(spark, data_dir), margins)

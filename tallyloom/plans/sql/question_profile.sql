@@ -1,7 +1,7 @@
 SELECT f.field_name,
   count(*) FILTER (cell NOT IN ('', 'NA')) AS n_answered,
   count(*) FILTER (cell = 'NA') AS n_missing,
-  (SELECT count(*) FROM records) - count(*) FILTER (cell <> '') AS n_empty,
+  count(*) FILTER (cell = '') AS n_empty,
   count(DISTINCT cell) FILTER (cell NOT IN ('', 'NA')) AS n_distinct,
   (max(length(cell)) FILTER (cell NOT IN ('', 'NA')))::INT AS max_length
 FROM survey_fields f LEFT JOIN record_cells c ON c.field_name = f.field_name

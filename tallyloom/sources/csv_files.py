@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
-from tallyloom.operators.records import parse_records
+from tallyloom.operators.records import parse_all_fields, parse_records
 from tallyloom.sources.tables import replacing
 from tallyloom.sources.text_files import read_numbered_lines, read_text_lines
 
@@ -14,6 +14,7 @@ from tallyloom.sources.text_files import read_numbered_lines, read_text_lines
 _EXTRACT_OPTIONS = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -24,8 +25,7 @@ def scan_csv(
     spark: SparkSession, path: str, width: int = FIELD_COUNT, *, strict: bool = False, line_end: str | None = None
 ) -> DataFrame:
     """The first ``width`` fields of every line, headers included, as text columns ``c0``, ``c1``, ..."""
-    names = {position: f"c{position}" for position in range(width)}
-    return parse_records(read_text_lines(spark, path, line_end), names, strict=strict, width=width, header_texts={})
+    return parse_all_fields(read_text_lines(spark, path, line_end), width, strict)
 
 
 def read_survey(

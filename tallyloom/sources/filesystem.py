@@ -3,17 +3,27 @@
 import uuid
 from urllib.parse import unquote, urlsplit
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+# Data files, partition folders, markers and hidden files, from a finished or a stopped job.
+_JOB_FILES = "{part-*,*=*,_*,.*}"
+
+
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop ``FileSystem`` and ``Path`` for a path."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files; none if it does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -21,7 +31,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -31,8 +41,8 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
     """Create a small file that appears whole or not at all. Fails if the name is taken."""
-    system, target = _locate(spark, f"{folder}/{name}")
-    _, draft = _locate(spark, f"{folder}/.{uuid.uuid4().hex}")
+    system, target = locate(spark, f"{folder}/{name}")
+    _, draft = locate(spark, f"{folder}/.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
         stream.write(text.encode())
@@ -49,23 +59,25 @@ def require_apart(spark: SparkSession, first: str, second: str) -> None:
         raise ValueError(f"the paths {first} and {second} overlap")
 
 
-def require_not_read_by(df: DataFrame, output: str) -> None:
-    """Fail if ``df`` reads a file that writing to ``output`` would replace."""
-    prefix = _as_prefix(df.sparkSession, output)
+def require_replaceable(df: DataFrame, output: str) -> None:
+    """Fail unless ``output`` is new, or holds only what a Spark job leaves and nothing that ``df`` reads."""
+    spark = df.sparkSession
+    system, location = locate(spark, output)
+    if not system.exists(location):
+        return
+    _, job_files = locate(spark, f"{output}/{_JOB_FILES}")
+    if not system.isDirectory(location) or len(system.globStatus(job_files)) < len(system.listStatus(location)):
+        raise FileExistsError(f"{output} holds something other than earlier output, and will not be replaced")
+    prefix = _as_prefix(spark, output)
     if any(_normalized(uri).startswith(prefix) for uri in df.inputFiles()):
         raise ValueError(f"the output {output} and the input overlap")
 
 
 def _as_prefix(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return _normalized(system.makeQualified(location).toUri().toString())
 
 
 def _normalized(uri: str) -> str:
     parts = urlsplit(uri)
     return f"{parts.scheme}://{parts.netloc}{unquote(parts.path).rstrip('/')}/"
-
-
-def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.filesystem import require_not_read_by
+from tallyloom.sources.filesystem import require_replaceable
 
 SCHEMAS = {
     "survey_lines": "file_name string, line_no bigint, landed_at timestamp, line string",
@@ -23,9 +23,14 @@ SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies, as one file or as a folder of them."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, a file or a folder. Declaring the schema saves a job."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema, which saves the job that would infer it."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +38,11 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_responses")
 
 
+def read_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The responses, spread over the cores that will split their lists."""
+    return spread(read_responses(spark, data_dir), "response_id")
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV lines, spread over the cores that will parse them."""
     return spread(read_table(spark, data_dir, "survey_lines"), "file_name", "line_no")
@@ -65,7 +75,7 @@ def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFra
 
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer whose output replaces that of earlier runs at ``path``, finished or not."""
-    require_not_read_by(df, path)
+    require_replaceable(df, path)
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.sources.tables import read_table, replacing
-from tallyloom.workspace import checkpoint, scratch_folder
+from tallyloom.workspace import materialize, scratch_folder
 
 # In a restored folder only a line feed ends a line; a carriage return is part of the archived text.
 ARCHIVE_LINE_END = "\n"
@@ -38,7 +38,7 @@ def read_numbered_lines(
     are still read in parallel: each split counts its own lines, and starts after the splits before.
     """
     text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    lines = checkpoint(
+    lines = materialize(
         text.select(
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -48,7 +48,7 @@ def read_numbered_lines(
         )
     )
     earlier = Window.partitionBy(per).orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = (
+    splits = materialize(
         lines.groupBy("file", "split")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
         .withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))

@@ -6,11 +6,11 @@ values, never increments, so committing it again after a stop changes nothing. T
 watermark: uploads come weeks late, and they must still count.
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.analyses.headline import TOP_IDES, TOP_LANGUAGES
 from tallyloom.functions.dates import utc_date
@@ -22,7 +22,7 @@ from tallyloom.operators.cleaning import explode_questions, filter_equals
 from tallyloom.operators.ordering import highest_first, sort_by_value, top_k_per_group
 from tallyloom.operators.responses import SUBMISSION_COLUMNS, latest_responses, with_salary
 from tallyloom.sources.snapshots import SnapshotTable
-from tallyloom.streaming.runner import start, start_with_disk_state
+from tallyloom.streaming.runner import publish_batches
 
 LIST_LENGTHS = {"ides": TOP_IDES, "languages": TOP_LANGUAGES}
 _MICROS_PER_HOUR = 60 * 60 * 1_000_000
@@ -39,11 +39,15 @@ def cs_background_ratio(
     """Each wave's share of the cohort with a computing major."""
     shares = conditional_share(filter_equals(responses, "professional", cohort), in_set("major", majors), by=["wave"])
     table = SnapshotTable(responses.sparkSession, output)
-    return start(_each_batch(shares, "complete", table.replace), checkpoint, every)
+    return publish_batches(shares, "complete", table.replace, checkpoint, every)
 
 
 def top_answers(
-    responses: DataFrame, output: str, checkpoint: str, lengths: Mapping[str, int] = LIST_LENGTHS, every: str | None = None
+    responses: DataFrame,
+    output: str,
+    checkpoint: str,
+    lengths: Mapping[str, int] = LIST_LENGTHS,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Each wave's leaderboard for each list question, with exact counts.
 
@@ -56,13 +60,14 @@ def top_answers(
 
     def rank(contenders: DataFrame) -> DataFrame:
         current = contenders.groupBy("wave", "question", "item").agg(F.max("mentions").alias("mentions"))
-        boards = top_k_per_group(current, ["wave", "question"], highest_first("mentions", "item"), max(lengths.values()))
+        order = highest_first("mentions", "item")
+        boards = top_k_per_group(current, ["wave", "question"], order, max(lengths.values()))
         return boards.where(F.col("place") <= length).select("wave", "question", "place", "item", "mentions")
 
     def publish(changed: DataFrame) -> None:
         table.merge(changed.withColumn("place", F.lit(None).cast("int")), rank)
 
-    return start_with_disk_state(responses.sparkSession, _each_batch(counts, "update", publish), checkpoint, every)
+    return publish_batches(counts, "update", publish, checkpoint, every)
 
 
 def salary_by_country(
@@ -76,8 +81,7 @@ def salary_by_country(
     def publish(current: DataFrame) -> None:
         table.replace(sort_by_value(current, "avg_salary", "country"))
 
-    writer = _each_batch(min_group_size(means, "n", min_count), "complete", publish)
-    return start_with_disk_state(responses.sparkSession, writer, checkpoint, every)
+    return publish_batches(min_group_size(means, "n", min_count), "complete", publish, checkpoint, every, stage=True)
 
 
 def revised_salary_by_education(
@@ -104,8 +108,7 @@ def revised_salary_by_education(
         means = group_mean(counted.read(waves), ["wave", "education"], "salary")
         table.replace(min_group_size(means, "n", min_count), waves)
 
-    writer = _each_batch(latest_responses(answers), "update", publish)
-    return start_with_disk_state(responses.sparkSession, writer, checkpoint, every)
+    return publish_batches(latest_responses(answers), "update", publish, checkpoint, every, stage=True)
 
 
 def daily_fieldwork(
@@ -134,18 +137,4 @@ def daily_fieldwork(
     def newest(rows: DataFrame) -> DataFrame:
         return rows.groupBy("day", "country").agg(*[F.max(name).alias(name) for name in counters])
 
-    writer = _each_batch(days, "update", lambda changed: table.merge(changed, newest))
-    return start_with_disk_state(responses.sparkSession, writer, checkpoint, every)
-
-
-def _each_batch(result: DataFrame, mode: str, publish: Callable[[DataFrame], object]) -> DataStreamWriter:
-    """Publishing reads a batch more than once; the cache keeps that from running its state update again."""
-
-    def run(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            publish(batch)
-        finally:
-            batch.unpersist()
-
-    return result.writeStream.outputMode(mode).foreachBatch(run)
+    return publish_batches(days, "update", lambda changed: table.merge(changed, newest), checkpoint, every, stage=True)

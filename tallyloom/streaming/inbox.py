@@ -1,10 +1,8 @@
 """An inbox: a folder in which Parquet files of lines or responses land."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.sources.tables import SCHEMAS, read_table
+from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.workspace import scratch_folder
 
 
@@ -18,9 +16,13 @@ def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, for backfills and rehearsals."""
-    rows = read_table(spark, data_dir, table)
-    inbox = scratch_folder(spark, "inbox")
-    rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(inbox)
-    files = len(spark.read.schema(rows.schema).parquet(inbox).inputFiles())
-    return read_inbox(spark, inbox, table, max(1, files // batches))
+    """A stored table as a stream of at least ``batches`` batches, for backfills and rehearsals.
+
+    Its files are streamed where they lie. Only a table with too few of them is first cut into more.
+    """
+    rows, inbox = read_table(spark, data_dir, table), table_path(data_dir, table)
+    files = len(rows.inputFiles())
+    if files < max(batches, 2):
+        inbox, files = scratch_folder(spark, "inbox"), batches * max(1, rows.rdd.getNumPartitions())
+        rows.repartition(files).write.parquet(inbox)
+    return read_inbox(spark, inbox, table, files // batches)

@@ -1,10 +1,20 @@
 """Starting a stream the same way for every job."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-_PROVIDER_SETTING = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+from tallyloom.workspace import scratch_folder
+
+# State grows with the responses, so it is kept on disk and only its changes are uploaded per batch.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -16,13 +26,41 @@ def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> Strea
     return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
-def start_with_disk_state(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
-    """Like :func:`start`, for state that grows with the input: kept in RocksDB unless the session chose a store."""
-    if spark.conf.get(_PROVIDER_SETTING, None):
-        return start(writer, checkpoint, every)
-    # A stream copies the session's settings as it starts, so the caller's can be put back at once.
-    spark.conf.set(_PROVIDER_SETTING, _ROCKSDB)
+def publish_batches(
+    result: DataFrame,
+    mode: str,
+    publish: Callable[[DataFrame], object],
+    checkpoint: str,
+    every: str | None,
+    stage: bool = False,
+) -> StreamingQuery:
+    """Start a stateful stream that hands each batch of ``result`` to ``publish``.
+
+    Every read of a batch runs its state update again. If ``publish`` reads it more than once,
+    ``stage`` first writes it to a scratch folder, which each batch of this run reuses.
+    """
+    spark = result.sparkSession
+    staging = scratch_folder(spark, "batch") if stage else None
+
+    def run(batch: DataFrame, _batch_id: int) -> None:
+        if staging:
+            batch.write.mode("overwrite").parquet(staging)
+            # Read by the caller's session, which unlike the stream's own plans adaptively.
+            batch = spark.read.schema(batch.schema).parquet(staging)
+        publish(batch)
+
+    with _default_settings(spark, _STATE_SETTINGS):
+        return start(result.writeStream.outputMode(mode).foreachBatch(run), checkpoint, every)
+
+
+@contextmanager
+def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply the settings that the session has not chosen itself. A stream copies them as it starts."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
-        return start(writer, checkpoint, every)
+        yield
     finally:
-        spark.conf.unset(_PROVIDER_SETTING)
+        for key in unset:
+            spark.conf.unset(key)

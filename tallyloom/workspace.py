@@ -9,11 +9,16 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallyloom.sources.filesystem import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 # The most aggregated rows that an iterative operator hands to one task. Beyond it, it iterates by joins.
 TASK_ROW_LIMIT = 500_000
 
+# All scratch folders of this process, and nothing else, lie in a folder of this name.
+_RUN_FOLDER = f"tallyloom-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
@@ -30,7 +35,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex}"
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Remove the scratch folders that this process made. DataFrames that read them become unusable."""
+    system, location = locate(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    system.delete(location, True)
 
 
 def checkpoint(df: DataFrame) -> DataFrame:

@@ -1,19 +1,32 @@
 """Comparing results, and building small inputs."""
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
+from pathlib import Path
+from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.layout import FIELD_COUNT, FIELD_POSITIONS, HEADER_TEXTS
+from tallyloom.sources import filesystem
 from tallyloom.sources.tables import SCHEMAS, small_table
 
 START = datetime(2024, 2, 1, tzinfo=UTC)
 HEADER = ",".join(HEADER_TEXTS.get(position, f"col{position}") for position in range(FIELD_COUNT))
 RESPONSE_COLUMNS = [column.split()[0] for column in SCHEMAS["survey_responses"].split(", ")]
 
+# The DuckDB types that Spark calls by another name.
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
 
 def csv_line(at: dict[int, str] | None = None, width: int = FIELD_COUNT, **named: str) -> str:
     """A well-quoted record with the given fields, and ``NA`` in all others."""
@@ -25,6 +38,18 @@ def quoted(value: str) -> str:
     return '"' + value.replace('"', '""') + '"' if "," in value or '"' in value else value
 
 
+def csv_folder(folder: Path, files: dict[str, list[str]]) -> str:
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, lines in files.items():
+        (folder / name).write_text("".join(line + "\n" for line in lines))
+    return str(folder)
+
+
+def result_lines(folder: Path) -> list[str]:
+    """The lines of all data files below ``folder``, in name order."""
+    return [line for path in sorted(folder.rglob("part-*")) for line in path.read_text().splitlines()]
+
+
 def lines_frame(spark: SparkSession, lines: Iterable[str], file_name: str = "a.csv", landed_at: datetime = START):
     rows = [(file_name, number, landed_at, line) for number, line in enumerate(lines, start=1)]
     return small_table(spark, rows, SCHEMAS["survey_lines"])
@@ -60,20 +85,47 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         for table in SCHEMAS:
             database.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
         result = database.sql(sql)
-        columns = [(name, _SPARK_TYPES.get(str(kind), str(kind).lower())) for name, kind in zip(result.columns, result.types)]
+        types = [_SPARK_TYPES.get(kind, kind.lower()) for kind in map(str, result.types)]
+        columns = list(zip(result.columns, types))
         assert df.dtypes == columns, f"{df.dtypes} != {columns}"
         assert_same_rows(df, result.fetchall())
 
 
-def physical_plan(df: DataFrame) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+@contextmanager
+def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
-_SPARK_TYPES = {"VARCHAR": "string", "VARCHAR[]": "array<string>", "INTEGER": "int", "TIMESTAMP WITH TIME ZONE": "timestamp"}
+@contextmanager
+def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
+    """Stop the job just before, or just after, it publishes its ``number``-th manifest."""
+    publish, commits = filesystem.publish_text, count(1)
+
+    def publish_or_stop(*arguments) -> None:
+        stopping = next(commits) == number
+        if after or not stopping:
+            publish(*arguments)
+        if stopping:
+            raise InterruptedError("stopped by the test")
+
+    with mock.patch.object(filesystem, "publish_text", publish_or_stop):
+        yield
+
+
+def physical_plan(df: DataFrame) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
 
 
 def _sort_key(row: tuple) -> tuple:
-    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in row if not isinstance(value, float)]
+    others = [value for value in row if not isinstance(value, float)]
+    exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in others]
     return exact, [value for value in row if isinstance(value, float)]
 
 

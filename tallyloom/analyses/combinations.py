@@ -10,6 +10,7 @@ from tallyloom.functions.lists import set_label, tool_set
 from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.operators.cleaning import compute_once, with_item_sets
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ordering import highest_first
 from tallyloom.sources.tables import small_table
 from tallyloom.workspace import checkpoint, materialize
@@ -25,7 +26,7 @@ def language_pairs(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> Dat
     members = stacks.select("stack_id", "n", F.explode("languages").alias("language"))
     common = materialize(min_group_size(members.groupBy("language").agg(F.sum("n").alias("users")), "users", min_count))
     pruned = (
-        members.join(common, "language")
+        join_lookup(members, common, ["language"], weight="users")
         .groupBy("stack_id", "n")
         .agg(F.sort_array(F.collect_list(F.struct("language", "users"))).alias("members"))
     )

@@ -10,6 +10,7 @@ from tallyloom.functions import csv
 from tallyloom.functions.text import trim
 from tallyloom.layout import MIN_GROUP_SIZE, MISSING, SINGLE_QUESTIONS, positions_of
 from tallyloom.operators.cleaning import compute_once, keep_known
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.records import parse_records, with_digest
 from tallyloom.workspace import checkpoint, materialize
 
@@ -65,7 +66,8 @@ def resent_files(lines: DataFrame, min_percent: int = 50) -> DataFrame:
         .agg(F.min(F.struct("landed_at", "file_name"))["file_name"].alias("source_file"), F.count("*").alias("files"))
         .where(F.col("files") > 1)
     )
-    repeats = deliveries.join(materialize(firsts), "digest").where(F.col("file_name") != F.col("source_file"))
+    traced = join_lookup(deliveries, materialize(firsts), ["digest"], weight="files")
+    repeats = traced.where(F.col("file_name") != F.col("source_file"))
     shared = repeats.groupBy("file_name", "source_file").agg(F.count("*").alias("n_shared"))
     sizes = deliveries.groupBy("file_name").agg(F.count("*").alias("n_records"))
     return shared.join(sizes, "file_name").where(100 * F.col("n_shared") >= min_percent * F.col("n_records"))

@@ -12,6 +12,7 @@ from tallyloom.layout import FIELD_POSITIONS, MISSING
 from tallyloom.operators.aggregates import tally_sets
 from tallyloom.operators.cleaning import compute_once
 from tallyloom.operators.codebook import CLOSED_KINDS, cell_answers, cell_text, explode_line_answers, of_kind, offered
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.records import count_cells
 
 
@@ -44,7 +45,8 @@ def topline_frequencies(lines: DataFrame, fields: DataFrame) -> DataFrame:
 def off_codebook_answers(lines: DataFrame, fields: DataFrame, choices: DataFrame) -> DataFrame:
     """The answers to closed questions that were never offered, with their mentions and files."""
     answers = explode_line_answers(lines, of_kind(fields, *CLOSED_KINDS), keep=["file_name"])
-    strays = answers.join(choices.withColumnRenamed("choice", "answer"), ["field_name", "answer"], "left_anti")
+    listed = broadcast_if_small(choices.withColumnRenamed("choice", "answer"))
+    strays = answers.join(listed, ["field_name", "answer"], "left_anti")
     return strays.groupBy("field_name", "answer").agg(
         F.count("*").alias("mentions"), F.count_distinct("file_name").alias("n_files")
     )

@@ -7,6 +7,7 @@ from tallyloom.functions.text import category
 from tallyloom.layout import MIN_GROUP_SIZE, MISSING
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.operators.clipping import sigma_clip
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.quantiles import percentile_rank, quantile, rank_values, trimmed_mean
 from tallyloom.operators.responses import distinct_responses, with_salary
 from tallyloom.workspace import materialize
@@ -66,10 +67,11 @@ def salary_outliers(responses: DataFrame, reach: float = 1.5, min_count: int = M
     group = ["wave", "country"]
     salaries = materialize(distinct_responses(with_salary(responses, ["country"]), *group, "salary"))
     ranked = min_group_size(rank_values(salaries, group, "salary"), "n", min_count)
-    quartiles = ranked.groupBy(*group).agg(quantile("salary", 0.25).alias("q1"), quantile("salary", 0.75).alias("q3"))
+    ends = [quantile("salary", 0.25).alias("q1"), quantile("salary", 0.75).alias("q3")]
+    quartiles = materialize(ranked.groupBy(*group, "n").agg(*ends))
     salary, margin = F.col("salary"), reach * (F.col("q3") - F.col("q1"))
     side = F.when(salary < F.col("q1") - margin, "low").when(salary > F.col("q3") + margin, "high")
-    judged = salaries.join(materialize(quartiles), group).withColumn("side", side)
+    judged = join_lookup(salaries, quartiles, group, weight="n").withColumn("side", side)
     return judged.where(F.col("side").isNotNull()).select("response_id", *group, "salary", "q1", "q3", "side")
 
 
@@ -78,18 +80,16 @@ def salary_percentile_ranks(responses: DataFrame, min_count: int = MIN_GROUP_SIZ
     salaries = materialize(
         distinct_responses(with_salary(responses), "wave", category("country").alias("country"), "salary")
     )
-    national = rank_values(salaries.where(F.col("country") != MISSING), ["wave", "country"], "salary")
-    national = min_group_size(national, "n", min_count).select(
-        "wave", "country", "salary", percentile_rank().alias("country_percentile")
-    )
-    world = rank_values(salaries, ["wave"], "salary").select(
-        "wave", "salary", percentile_rank().alias("world_percentile")
-    )
-    return (
-        salaries.join(materialize(world), ["wave", "salary"])
-        .join(materialize(national), ["wave", "country", "salary"], "left")
-        .select("response_id", "salary", "world_percentile", "country_percentile")
-    )
+    scopes = {
+        "world_percentile": (salaries, ["wave"], 1),
+        "country_percentile": (salaries.where(F.col("country") != MISSING), ["wave", "country"], min_count),
+    }
+    placed = salaries
+    for name, (members, group, minimum) in scopes.items():
+        ranked = min_group_size(rank_values(members, group, "salary"), "n", minimum)
+        percentiles = materialize(ranked.select(*group, "salary", "ties", percentile_rank().alias(name)))
+        placed = join_lookup(placed, percentiles, [*group, "salary"], weight="ties", how="left").drop("ties")
+    return placed.select("response_id", "salary", *scopes)
 
 
 def clipped_salary_means(

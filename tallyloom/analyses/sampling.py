@@ -9,6 +9,7 @@ from tallyloom.functions.draws import uniform
 from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.operators.cleaning import keep_known
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.ordering import top_k_per_group
 from tallyloom.operators.responses import distinct_responses, with_salary
 from tallyloom.workspace import checkpoint, materialize
@@ -31,8 +32,9 @@ def bootstrap_salary_intervals(
 ) -> DataFrame:
     """The standard error and 95% percentile interval of each country's mean salary.
 
-    This is the Poisson bootstrap: a salary given k times is drawn Poisson(k) times, independently
-    of all others. So a country can be resampled in chunks on many executors, and the sums added.
+    A large country gets the Poisson bootstrap: a salary given k times is drawn Poisson(k) times,
+    independently of all others. So it can be resampled in chunks on many executors, and the sums
+    added. A country that fits one chunk is resampled to exactly its size.
     """
     salaries = with_salary(responses, ["country"])
     values = checkpoint(salaries.groupBy("country", "salary").agg(F.count("*").alias("ties")))
@@ -43,11 +45,12 @@ def bootstrap_salary_intervals(
         F.ceil(F.count("*") / _CHUNK_SIZE).alias("chunks"),
     )
     countries = materialize(min_group_size(countries, "n", min_count))
-    chunks = values.join(countries, "country").select(
+    chunks = join_lookup(values, countries, ["country"], weight="n").select(
         "country",
         F.xxhash64(F.lit(seed), "country", F.pmod(F.xxhash64("salary"), "chunks")).alias("chunk_seed"),
         (F.col("salary") - F.col("avg_salary")).alias("offset"),
         "ties",
+        "chunks",
     )
     sums = chunks.groupBy("country", "chunk_seed").applyInPandas(
         lambda chunk: _resample(chunk, resamples), "country string, resample int, drawn bigint, total double"
@@ -61,8 +64,12 @@ def bootstrap_salary_intervals(
 
 
 def _resample(chunk: pd.DataFrame, resamples: int) -> pd.DataFrame:
-    country, chunk_seed = chunk["country"].iloc[0], chunk["chunk_seed"].iloc[0]
     chunk = chunk.sort_values(["offset", "ties"])
-    draws = np.random.default_rng(abs(int(chunk_seed))).poisson(chunk["ties"].to_numpy(), (resamples, len(chunk)))
-    totals = draws @ chunk["offset"].to_numpy()
-    return pd.DataFrame({"country": country, "resample": range(resamples), "drawn": draws.sum(axis=1), "total": totals})
+    first, ties = chunk.iloc[0], chunk["ties"].to_numpy()
+    generator = np.random.default_rng(abs(int(first["chunk_seed"])))
+    if first["chunks"] == 1:
+        draws = generator.multinomial(ties.sum(), ties / ties.sum(), resamples)
+    else:
+        draws = generator.poisson(ties, (resamples, len(ties)))
+    sums = {"drawn": draws.sum(axis=1), "total": draws @ chunk["offset"].to_numpy()}
+    return pd.DataFrame({"country": first["country"], "resample": range(resamples), **sums})

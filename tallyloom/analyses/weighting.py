@@ -11,6 +11,7 @@ from tallyloom.functions.numbers import decimal_number
 from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.operators.aggregates import min_group_size, tally_sets
 from tallyloom.operators.cleaning import keep_known, trim_fields, with_item_sets
+from tallyloom.operators.joins import broadcast_if_small, join_lookup
 from tallyloom.operators.responses import distinct_responses
 from tallyloom.workspace import materialize
 
@@ -75,14 +76,15 @@ def _with_weights(rows: DataFrame, margins: DataFrame, fields: Sequence[str], sw
     cells = rows.groupBy("wave", *fields).agg(F.count("*").alias("n"))
     for field in fields:
         cells = cells.join(_population(margins, field, f"{field}_developers"), field)
-    schema = rows.select("wave", *fields).schema.add("weight", "double")
+    schema = cells.select("wave", *fields, "n").schema.add("weight", "double")
     weights = materialize(cells.groupBy("wave").applyInPandas(lambda wave: _rake(wave, fields, sweeps), schema))
-    return rows.join(weights, ["wave", *fields], "left")
+    return join_lookup(rows, weights, ["wave", *fields], weight="n", how="left").drop("n")
 
 
 def _population(margins: DataFrame, field: str, name: str) -> DataFrame:
     known = margins.where((F.col("field_name") == field) & (F.col("developers") > 0))
-    return known.select(F.col("choice").alias(field), F.col("developers").cast("double").alias(name))
+    sizes = known.select(F.col("choice").alias(field), F.col("developers").cast("double").alias(name))
+    return broadcast_if_small(sizes)
 
 
 def _rake(cells: pd.DataFrame, fields: Sequence[str], sweeps: int) -> pd.DataFrame:
@@ -96,4 +98,4 @@ def _rake(cells: pd.DataFrame, fields: Sequence[str], sweeps: int) -> pd.DataFra
     for _ in range(sweeps):
         for choice, target in margins:
             weight *= (target / np.bincount(choice, n * weight))[choice]
-    return cells[["wave", *fields]].assign(weight=weight)
+    return cells[["wave", *fields, "n"]].assign(weight=weight)

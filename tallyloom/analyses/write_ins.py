@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import item_set
 from tallyloom.operators.codebook import offered
+from tallyloom.operators.joins import broadcast_if_small
 
 
 def write_in_matches(
@@ -21,7 +22,7 @@ def write_in_matches(
     counts = responses.select(F.explode(item_set(question)).alias("item")).groupBy("item").agg(F.count("*").alias("n"))
     write_ins = counts.join(options, F.col("item") == F.col("choice"), "left_anti")
     lengths = F.sequence(F.length("choice") - max_distance, F.length("choice") + max_distance)
-    by_length = options.withColumn("length", F.explode(lengths))
+    by_length = broadcast_if_small(options.withColumn("length", F.explode(lengths)))
     candidates = write_ins.join(by_length, F.length("item") == F.col("length"), "left")
     scored = candidates.withColumn("distance", F.levenshtein(_fold_case("item"), _fold_case("choice")))
     nearest = F.min(F.when(F.col("distance") <= max_distance, F.struct("distance", "choice_no", "choice")))

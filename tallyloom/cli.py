@@ -14,7 +14,7 @@ from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyloom.commands import BATCH_JOBS, STREAMING_JOBS
+from tallyloom.commands import BATCH_JOBS, JOBS_WITH_LINE_NUMBERS, STREAMING_JOBS
 from tallyloom.session import build_session
 from tallyloom.sources.csv_files import read_delivered_lines
 from tallyloom.sources.filesystem import require_apart
@@ -56,22 +56,22 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
         about = inspect.getdoc(getattr(job, "func", job)).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
-        _add_arguments(command, job, streaming=name in STREAMING_JOBS)
+        _add_arguments(command, job)
         if _only_returns(job):
             command.add_argument("output", help="the Parquet table to write")
     return parser
 
 
-def _add_arguments(command: argparse.ArgumentParser, job: Callable, streaming: bool) -> None:
+def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         kind, flag = parameter.annotation, "--" + name.replace("_", "-")
         option = {"default": argparse.SUPPRESS, "help": f"default: {parameter.default}"}
         if kind is SparkSession:
             continue
         if is_dataclass(kind):
-            _add_arguments(command, kind, streaming)
+            _add_arguments(command, kind)
         elif kind is DataFrame:
-            table = "a folder in which Parquet files land" if streaming else _INPUT_HELP.get(name, "a Parquet table")
+            table = "a folder where Parquet files land" if _is_stream(job) else _INPUT_HELP.get(name, "a Parquet table")
             command.add_argument(name, help=table)
         elif parameter.default is parameter.empty:
             command.add_argument(name, help=_INPUT_HELP.get(name, "a folder"))
@@ -86,29 +86,28 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable, streaming: b
 
 
 def _run(spark: SparkSession, arguments: dict) -> None:
-    streaming = arguments["job"] in STREAMING_JOBS
-    job = (STREAMING_JOBS if streaming else BATCH_JOBS)[arguments["job"]]
+    job = (BATCH_JOBS | STREAMING_JOBS)[arguments["job"]]
     parameters = inspect.signature(job).parameters
     inputs = [name for name, parameter in parameters.items() if parameter.annotation is DataFrame]
     for source, target in product(inputs, _outputs(arguments)):
         require_apart(spark, arguments[source], arguments[target])
-    result = _call(job, spark, arguments, streaming)
-    if streaming:
+    result = _call(job, spark, arguments)
+    if _is_stream(job):
         result.awaitTermination()
     elif _only_returns(job):
         write_table(result, arguments["output"])
 
 
-def _call(job: Callable, spark: SparkSession, arguments: dict, streaming: bool):
+def _call(job: Callable, spark: SparkSession, arguments: dict):
     values = {}
     for name, parameter in inspect.signature(job).parameters.items():
         kind = parameter.annotation
         if kind is SparkSession:
             values[name] = spark
         elif is_dataclass(kind):
-            values[name] = _call(kind, spark, arguments, streaming)
+            values[name] = _call(kind, spark, arguments)
         elif kind is DataFrame:
-            values[name] = _read(spark, name, arguments[name], streaming)
+            values[name] = _read(job, spark, name, arguments[name])
         elif name in arguments and get_origin(kind) is Mapping:
             as_key, as_value = get_args(kind)
             pairs = (pair.split("=", 1) for pair in arguments[name])
@@ -118,14 +117,18 @@ def _call(job: Callable, spark: SparkSession, arguments: dict, streaming: bool):
     return job(**values)
 
 
-def _read(spark: SparkSession, name: str, path: str, streaming: bool) -> DataFrame:
-    if streaming:
+def _read(job: Callable, spark: SparkSession, name: str, path: str) -> DataFrame:
+    if _is_stream(job):
         return read_inbox(spark, path, f"survey_{name}")
     if name == "lines" and not path.rstrip("/").endswith(".parquet"):
-        return read_delivered_lines(spark, path)
+        return read_delivered_lines(spark, path, numbered=job in JOBS_WITH_LINE_NUMBERS)
     return spark.read.parquet(path)
 
 
+def _is_stream(job: Callable) -> bool:
+    return job in STREAMING_JOBS.values()
+
+
 def _outputs(names: Mapping) -> list[str]:
     return [name for name in ("output", "accepted", "quarantine", "checkpoint") if name in names]
 

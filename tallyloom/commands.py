@@ -23,13 +23,20 @@ from tallyloom.models import hot_deck, importance, imputation, major, recommenda
 from tallyloom.operators import records
 from tallyloom.streaming import dashboards, loading
 
-_NAMED_AFTER_THEIR_FUNCTION = (
+# These report the place of a line, so a CSV folder is numbered for them. The others scan it directly.
+JOBS_WITH_LINE_NUMBERS = (
+    intake.archive_lines,
     intake.validate_survey_files,
     intake.quarantine_bad_lines,
     intake.drop_resent_lines,
     intake.load_survey_table,
     intake.answers_long_table,
     records.scan_escaped_csv,
+    quality.straightlining_scores,
+)
+
+_NAMED_AFTER_THEIR_FUNCTION = (
+    *JOBS_WITH_LINE_NUMBERS,
     incremental.update_salary_totals,
     incremental.upsert_responses,
     exports.clean_responses,
@@ -37,7 +44,6 @@ _NAMED_AFTER_THEIR_FUNCTION = (
     exports.export_salary_ranking,
     disclosure.public_use_file,
     quality.questionnaire_dropoff,
-    quality.straightlining_scores,
     quality.resent_files,
     quality.channel_comparison,
     questions.question_profile,

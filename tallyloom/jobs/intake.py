@@ -30,6 +30,11 @@ class LoadedSurvey(NamedTuple):
     quarantine: DataFrame
 
 
+def archive_lines(lines: DataFrame, output: str) -> DataFrame:
+    """Store delivered lines as a lines table, so that they are numbered once for all later jobs."""
+    return write_table(lines.select(*LINE_KEY, "landed_at", "line"), output)
+
+
 def load_survey_table(lines: DataFrame, output: str, names: Mapping[int, str] = FIELD_NAMES) -> LoadedSurvey:
     """Store the records with named columns, and the wrongly quoted lines beside them.
 

@@ -7,6 +7,7 @@ from tallyloom.functions.numbers import decimal_number
 from tallyloom.layout import MISSING, positions_of
 from tallyloom.operators.cleaning import trim_fields
 from tallyloom.operators.codebook import cell_answers, cell_text
+from tallyloom.operators.joins import broadcast_if_small, join_lookup
 from tallyloom.operators.least_squares import fit_additive
 from tallyloom.operators.ordering import sort_by_value
 from tallyloom.operators.records import explode_cells, with_fields
@@ -35,10 +36,10 @@ def salary_drivers(lines: DataFrame, fields: DataFrame, folds: int = 5) -> DataF
     records = _residuals(lines).withColumn("fold", F.pmod(F.xxhash64("line"), F.lit(folds)))
     totals = (
         explode_cells(records, ["fold", "residual"])
-        .join(questions, "field_no", "left_semi")
+        .join(broadcast_if_small(questions), "field_no", "left_semi")
         .groupBy("field_no", "cell", "fold")
         .agg(F.count("*").alias("n"), F.sum("residual").alias("total"), F.sum(F.col("residual") ** 2).alias("squares"))
-        .join(questions, "field_no")
+        .join(broadcast_if_small(questions), "field_no")
     )
     cells = materialize(
         totals.select("field_name", "fold", "n", "total", "squares", _levels().alias("levels")).withColumn(
@@ -77,8 +78,9 @@ def _predict(cells: DataFrame) -> DataFrame:
     # The non-negative garrote. Without it, the chance effects of a long list's items bury the real ones.
     signal = total**2 - _NOISE_LEVEL**2 * squares
     effect = F.zeroifnull(F.when(signal > 0, F.try_divide(signal, total * n)))
-    effects = materialize(by_fold.select(*keys, effect.alias("effect")))
-    predictions = members.join(effects, keys).groupBy("cell_id").agg(F.sum("effect").alias("prediction"))
+    effects = materialize(by_fold.select(*keys, F.col("n").alias("records"), effect.alias("effect")))
+    scored = join_lookup(members, effects, keys, weight="records")
+    predictions = scored.groupBy("cell_id").agg(F.sum("effect").alias("prediction"))
     return cells.join(predictions, "cell_id")
 
 

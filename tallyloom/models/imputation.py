@@ -20,6 +20,7 @@ from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.models.training import experience_band
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.operators.cleaning import keep_known
+from tallyloom.operators.joins import broadcast_if_small, join_lookup
 from tallyloom.operators.least_squares import AdditiveModel, fit_additive
 from tallyloom.operators.responses import distinct_responses
 from tallyloom.workspace import collect_bounded, materialize
@@ -52,12 +53,10 @@ def salary_multiple_imputation(
     withheld = rows.where(F.col("salary").isNull())
     patterns = materialize(withheld.groupBy(*BACKGROUND).agg(F.count("*").alias("n"))).withColumn("imputation", copies)
     filled = _draw_background(withheld.withColumn("imputation", copies), patterns, seed)
-    drawn = (
-        models.predict(filled)
-        .withColumn("point", F.floor(uniform(seed, "imputation", "response_id") * _RESIDUAL_POINTS))
-        .join(residuals, ["country", "point"], "left")
-        .withColumn("salary", F.exp(F.col("fitted") + F.zeroifnull("residual")))
-    )
+    point = F.floor(uniform(seed, "imputation", "response_id") * _RESIDUAL_POINTS)
+    expected = models.predict(filled).withColumn("point", point)
+    drawn = join_lookup(expected, residuals, ["country", "point"], weight="n", how="left")
+    drawn = drawn.withColumn("salary", F.exp(F.col("fitted") + F.zeroifnull("residual")))
 
     given = min_group_size(_moments(rows, ["country"], "given"), "n_given", min_count).withColumn("imputation", copies)
     completed = given.join(_moments(drawn, ["country", "imputation"], "drawn"), ["country", "imputation"], "left")
@@ -101,14 +100,14 @@ def _draw_salary_models(complete: DataFrame, copies: Column, seed: int) -> tuple
         .agg(
             F.count("*").alias("n"),
             F.sum(residual**2).alias("squares"),
-            F.percentile_approx(residual, levels).alias("residuals"),
+            F.percentile_approx(residual, levels, 5 * _RESIDUAL_POINTS).alias("residuals"),
         )
     )
     # Refitting to cell means shaken by their standard errors draws the effects from their posterior.
     sigma = countries.select(F.sqrt(F.sum("squares") / F.sum("n"))).scalar()
     shake = sigma / F.sqrt("n") * normal(seed, "imputation", *FACTORS)
     shaken = cells.withColumn("imputation", copies).withColumn("mean", F.col("mean") + shake)
-    residuals = countries.select("country", F.posexplode("residuals").alias("point", "residual"))
+    residuals = materialize(countries.select("country", "n", F.posexplode("residuals").alias("point", "residual")))
     return fit_additive(shaken, FACTORS, by=["imputation"]), residuals
 
 
@@ -127,7 +126,8 @@ def _draw_background(copies: DataFrame, patterns: DataFrame, seed: int) -> DataF
         )
         lots = copies.withColumn("lot", uniform(seed, "imputation", "response_id", F.lit(question)))
         pick = F.get(F.filter("ladder", lambda rung: rung["upto"] >= F.col("lot")), 0)["answer"]
-        copies = lots.join(ladders, given, "left").withColumn(question, F.coalesce(question, pick)).drop("ladder")
+        joined = lots.join(broadcast_if_small(ladders), given, "left")
+        copies = joined.withColumn(question, F.coalesce(question, pick)).drop("ladder")
     return copies
 
 

@@ -9,12 +9,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import item_set
 from tallyloom.models.training import TrainingRun, is_held_out, report_quality
+from tallyloom.models.vectors import indicators
 from tallyloom.operators.cleaning import with_item_sets
 from tallyloom.operators.codebook import offered
 from tallyloom.operators.responses import distinct_responses
@@ -67,8 +67,8 @@ def _normal_equations(train: DataFrame, languages: list[str]) -> tuple[np.ndarra
 def _sum_products(languages: list[str], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     products = np.zeros((len(languages) + 1, 2 * len(languages) + 1))
     for batch in batches:
-        used = np.c_[_indicators(batch["languages"], languages), np.ones(batch.num_rows)]
-        products += used.T @ np.c_[used, _indicators(batch["wanted_languages"], languages)]
+        used = np.c_[indicators(batch["languages"], languages), np.ones(batch.num_rows)]
+        products += used.T @ np.c_[used, indicators(batch["wanted_languages"], languages)]
     yield pa.record_batch({"cell": np.arange(products.size), "n": products.ravel().astype(np.int64)})
 
 
@@ -82,7 +82,7 @@ def _listed(users: DataFrame, languages: list[str], weights: np.ndarray, k: int)
 def _with_suggestions(users: DataFrame, languages: list[str], weights: np.ndarray, k: int) -> DataFrame:
     @F.arrow_udf("array<string>")
     def suggest(lists: pa.Array) -> pa.Array:
-        used = _indicators(lists, languages)
+        used = indicators(lists, languages)
         scores = np.where(used > 0, -np.inf, used @ weights[:-1] + weights[-1])
         best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
         unused = np.take_along_axis(used, best, axis=1) == 0
@@ -92,15 +92,6 @@ def _with_suggestions(users: DataFrame, languages: list[str], weights: np.ndarra
     return users.withColumn("suggestions", suggest("languages"))
 
 
-def _indicators(lists: pa.ListArray, languages: list[str]) -> np.ndarray:
-    """One row per list and one column per offered language. Write-ins have no column."""
-    columns = pc.index_in(lists.flatten(), pa.array(languages, pa.string())).fill_null(-1).to_numpy()
-    rows = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
-    matrix = np.zeros((len(lists), len(languages)))
-    matrix[rows[columns >= 0], columns[columns >= 0]] = 1
-    return matrix
-
-
 def _quality(test: DataFrame, most_wanted: list[str], k: int) -> DataFrame:
     """Suggestions that were indeed wanted, beside those of suggesting the most wanted languages to everyone."""
     popular = F.slice(F.array_except(F.lit(most_wanted).cast("array<string>"), "languages"), 1, k)

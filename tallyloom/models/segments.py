@@ -1,18 +1,18 @@
 """Segments of developers with similar tools, by k-means."""
 
 import numpy as np
-from pyspark.ml import PipelineModel
+import pyarrow as pa
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import tool_set
-from tallyloom.operators.aggregates import tally_sets
+from tallyloom.models.vectors import indicators
 from tallyloom.operators.cleaning import compute_once
 from tallyloom.operators.responses import distinct_responses
 from tallyloom.sources.tables import write_table
-from tallyloom.workspace import collect_bounded, materialize
+from tallyloom.workspace import checkpoint, collect_bounded, materialize
 
 MAX_FEATURES = 20_000
 
@@ -22,22 +22,30 @@ def developer_segments(
 ) -> DataFrame:
     """Each response's ``segment`` and its squared ``distance`` from that segment's mean.
 
-    The features are the tools that ``min_percent`` of the responses hold. Each segment's size and
-    its share of users for every feature are stored in ``output``. Clustering runs on the distinct
-    feature sets, weighted by their responses, and keeps the best of ``restarts`` attempts.
+    The features are the tools that ``min_percent`` of the responses hold. Clustering runs on the
+    distinct feature sets, weighted by their responses, and keeps the best of ``restarts`` attempts.
+    The result is stored in ``<output>/members``, and each segment's size and share of users for every
+    feature in ``<output>/profiles``.
     """
     rows = compute_once(distinct_responses(responses, "languages", "ides"), tools=tool_set("languages", "ides"))
     rows = materialize(rows.where(F.size("tools") > 0).select("response_id", "tools"))
     features = _common_tools(rows, min_percent)
-    held = rows.select("response_id", F.array_intersect(_literal(features), "tools").alias("tools"))
-    stacks = materialize(held.groupBy("tools").agg(F.count("*").alias("n")))
-    if features:
-        model = _cluster(stacks, features, segments, restarts, seed)
-        stacks, held = model.transform(stacks), model.transform(held)
-    else:
-        stacks, held = stacks.withColumn("segment", F.lit(0)), held.withColumn("segment", F.lit(0))
-    profiles = write_table(_profiles(stacks, features), output)
-    return held.select("response_id", "segment", _distance(profiles, features, segments).alias("distance"))
+    all_features = F.lit(features).cast("array<string>")
+    stacks = materialize(rows.groupBy(F.array_intersect(all_features, "tools").alias("tools")).count())
+    centres = _cluster(stacks, features, segments, restarts, seed) if features else np.zeros((1, 0))
+
+    assigned = checkpoint(_assign(stacks, features, centres, centres))
+    sizes = assigned.groupBy("segment").agg(F.sum("count").alias("size"))
+    holders = assigned.withColumn("feature", F.explode("tools"))
+    users = holders.groupBy("segment", "feature").agg(F.sum("count").alias("users"))
+    grid = sizes.withColumn("feature", F.explode(all_features)).join(users, ["segment", "feature"], "left")
+    shares = grid.select("segment", "size", "feature", (F.zeroifnull("users") / F.col("size")).alias("share"))
+
+    # K-means stops just short of its fixed point, so distances are taken from the members' exact means.
+    means, column = np.zeros_like(centres), {feature: index for index, feature in enumerate(features)}
+    for row in collect_bounded(write_table(shares, f"{output}/profiles"), means.size, "segment shares"):
+        means[row.segment, column[row.feature]] = row.share
+    return write_table(_assign(rows, features, centres, means).drop("tools"), f"{output}/members")
 
 
 def _common_tools(rows: DataFrame, min_percent: float) -> list[str]:
@@ -46,37 +54,23 @@ def _common_tools(rows: DataFrame, min_percent: float) -> list[str]:
     return sorted(row.tool for row in collect_bounded(common, MAX_FEATURES, "common tools"))
 
 
-def _cluster(stacks: DataFrame, features: list[str], segments: int, restarts: int, seed: int) -> PipelineModel:
-    encoder = CountVectorizerModel.from_vocabulary(features, inputCol="tools", outputCol="features")
-    vectors = encoder.transform(stacks)
+def _cluster(stacks: DataFrame, features: list[str], segments: int, restarts: int, seed: int) -> np.ndarray:
+    vectors = CountVectorizerModel.from_vocabulary(features, inputCol="tools", outputCol="features").transform(stacks)
     attempts = [
-        KMeans(k=segments, weightCol="n", predictionCol="segment", tol=0.01, seed=seed + attempt).fit(vectors)
-        for attempt in range(restarts)
+        KMeans(k=segments, weightCol="count", tol=0.01, seed=seed + attempt).fit(vectors) for attempt in range(restarts)
     ]
-    return PipelineModel([encoder, min(attempts, key=lambda attempt: attempt.summary.trainingCost)])
-
-
-def _profiles(stacks: DataFrame, features: list[str]) -> DataFrame:
-    """One row per segment and feature, also where nobody in the segment uses it."""
-    used = tally_sets(stacks, "tools", "feature", ["segment"], users=F.sum("n")).drop("base_users")
-    sizes = stacks.groupBy("segment").agg(F.sum("n").alias("size"))
-    grid = sizes.withColumn("feature", F.explode(_literal(features))).join(used, ["segment", "feature"], "left")
-    return grid.select("segment", "size", "feature", (F.zeroifnull("users") / F.col("size")).alias("share"))
-
-
-def _distance(profiles: DataFrame, features: list[str], segments: int) -> Column:
-    """For a 0/1 vector, the squared distance to a mean m is Σm² plus 1 − 2m for each feature it holds."""
-    index = {feature: number for number, feature in enumerate(features)}
-    means = np.zeros((segments, len(features)))
-    for row in collect_bounded(profiles, means.size, "segment shares"):
-        means[row.segment, index[row.feature]] = row.share
-    shares, first = F.lit(means.ravel()), F.col("segment") * len(features)
+    return np.array(min(attempts, key=lambda attempt: attempt.summary.trainingCost).clusterCenters())
 
-    def add_tool(total: Column, tool: Column) -> Column:
-        return total + 1 - 2 * F.element_at(shares, (first + F.array_position(_literal(features), tool)).cast("int"))
 
-    return F.greatest(F.aggregate("tools", F.get(F.lit((means**2).sum(axis=1)), "segment"), add_tool), F.lit(0.0))
+def _assign(rows: DataFrame, features: list[str], centres: np.ndarray, means: np.ndarray) -> DataFrame:
+    """Add the ``segment`` of the nearest centre, and the squared ``distance`` from that segment's row of ``means``."""
 
+    @F.arrow_udf("segment int, distance double")
+    def place(tools: pa.Array) -> pa.Array:
+        vectors = indicators(tools, features)
+        # Cut to nine decimals, so that a tie falls the same way in every batch.
+        nearest = ((centres**2).sum(axis=1) - 2 * vectors @ centres.T).round(9).argmin(axis=1)
+        distances = ((vectors - means[nearest]) ** 2).sum(axis=1)
+        return pa.StructArray.from_arrays([nearest.astype(np.int32), distances], ["segment", "distance"])
 
-def _literal(features: list[str]) -> Column:
-    return F.lit(features).cast("array<string>")
+    return rows.withColumn("placed", place("tools")).select(*rows.columns, "placed.*")

@@ -4,9 +4,10 @@ from functools import reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.numbers import is_finite
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.workspace import TASK_ROW_LIMIT, checkpoint, materialize
 
@@ -34,11 +35,13 @@ def sigma_clip(
     values = checkpoint(named.groupBy("key", "value").agg(F.count("*").alias("ties")))
     groups = values.groupBy("key").agg(F.sum("ties").alias("n"), (F.count("*") > task_limit).alias("large"))
     groups = materialize(min_group_size(groups, "n", min_count))
-    small = values.join(groups.where(~F.col("large")), "key", "left_semi")
+    # There is at most one large group for every ``task_limit`` values, so their keys can be broadcast.
+    large = F.broadcast(groups.where("large").select("key"))
+    small = values.join(large, "key", "left_anti").join(groups, "key", "left_semi")
     schema = "key string, n bigint, n_kept bigint, passes int, mean double"
     results = [small.groupBy("key").applyInPandas(lambda group: _clip_in_task(group, deviations, max_passes), schema)]
-    if not groups.where("large").isEmpty():
-        results += _clip_by_passes(values.join(groups.where("large"), "key", "left_semi"), deviations, max_passes)
+    if not large.isEmpty():
+        results += _clip_by_passes(values.join(large, "key", "left_semi"), deviations, max_passes)
     return reduce(DataFrame.unionByName, results).withColumnRenamed("key", key)
 
 
@@ -52,13 +55,19 @@ def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int) -> li
     ]
     ties, offset = F.col("ties"), F.col("value") - F.col("pivot")
     shift = F.sum(ties * offset) / F.sum(ties)
-    variance = F.greatest(F.sum(ties * offset * offset) / F.sum(ties) - shift * shift, F.lit(0.0))
-    moments = [(F.first("pivot") + shift).alias("mean"), (deviations * _SLACK * F.sqrt(variance)).alias("reach")]
+
+    def deviation_in(unit: float) -> Column:
+        variance = F.sum(ties * (offset / unit) ** 2) / F.sum(ties) - (shift / unit) ** 2
+        return unit * F.sqrt(F.greatest(variance, F.lit(0.0)))
+
+    # The square of an absurd value overflows unless it is taken in larger units.
+    deviation = F.when(is_finite(deviation_in(1.0)), deviation_in(1.0)).otherwise(deviation_in(1e200))
+    moments = [(F.first("pivot") + shift).alias("mean"), (deviations * _SLACK * deviation).alias("reach")]
 
     active = values.groupBy("key").agg(*extent).withColumn("n", F.col("n_kept"))
     finished = []
     for done in range(max_passes + 1):
-        remaining = values.join(active, "key").where(F.col("value").between(F.col("low"), F.col("high")))
+        remaining = values.join(F.broadcast(active), "key").where(F.col("value").between(F.col("low"), F.col("high")))
         state = materialize(remaining.groupBy("key", "n").agg(F.first("n_kept").alias("before"), *extent, *moments))
         idle = (F.col("n_kept") == F.col("before")) & F.lit(done > 0)
         settled = idle | (F.col("low") == F.col("high")) | F.lit(done == max_passes)
@@ -79,6 +88,8 @@ def _clip_in_task(group: pd.DataFrame, deviations: float, max_passes: int) -> pd
     passes = 0
     while passes < max_passes and len(values) > 1:
         distances = np.abs(values - np.average(values, weights=ties))
+        # Scaled to at most 1, so that the square of an absurd value cannot overflow.
+        distances /= distances.max()
         far = distances > deviations * _SLACK * np.sqrt(np.average(distances**2, weights=ties))
         if not far.any():
             break

@@ -13,6 +13,7 @@ from tallyloom.functions.csv import unquote
 from tallyloom.functions.lists import items
 from tallyloom.functions.text import trim
 from tallyloom.layout import MISSING
+from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.operators.records import explode_cells
 
 CLOSED_KINDS = ("single", "multi", "rating")
@@ -40,6 +41,6 @@ def cell_answers() -> Column:
 
 def explode_line_answers(lines: DataFrame, fields: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One row per ``answer`` of every record, with ``keep``, the codebook row and an ``item_no`` from 1."""
-    cells = explode_cells(lines, keep).where(F.col("cell") != MISSING).join(fields, "field_no")
+    cells = explode_cells(lines, keep).where(F.col("cell") != MISSING).join(broadcast_if_small(fields), "field_no")
     answers = cells.select(*keep, *fields.columns, F.posexplode(cell_answers()).alias("item_no", "answer"))
     return answers.withColumn("item_no", F.col("item_no") + 1)

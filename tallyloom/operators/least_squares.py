@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import join_lookup
 from tallyloom.workspace import TASK_ROW_LIMIT, materialize
 
 # The fit is done when no level's mean residual exceeds the tolerance.
@@ -23,7 +24,7 @@ _NOT_CONVERGED = f"the additive fit did not converge in {MAX_ITERATIONS} iterati
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept and a table of ``by`` columns, ``factor``, ``level`` and ``effect``."""
+    """An intercept, and a table of the ``by`` columns, ``factor``, ``level``, ``effect`` and ``support`` (a count)."""
 
     intercept: float
     effects: DataFrame
@@ -35,8 +36,8 @@ class AdditiveModel:
         df = df.withColumn("fitted", F.lit(self.intercept))
         for factor in self.factors:
             levels = self.effects.where(F.col("factor") == factor).drop("factor").withColumnRenamed("level", factor)
-            df = df.join(levels, [*self.by, factor], "left")
-            df = df.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect")
+            df = join_lookup(df, levels, [*self.by, factor], weight="support", how="left")
+            df = df.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect", "support")
         return df
 
 
@@ -53,7 +54,8 @@ def fit_additive(
     if size > task_limit:
         effects = _solve_by_joins(centred, factors, by)
     else:
-        schema = cells.select(*by).schema.add("factor", "string").add("level", "string").add("effect", "double")
+        kinds = [f"{name} {kind}" for name, kind in cells.select(*by).dtypes]
+        schema = ", ".join([*kinds, "factor string, level string, effect double, support bigint"])
         effects = centred.groupBy(*by).applyInPandas(lambda group: _solve_in_task(group, factors, by), schema)
     return AdditiveModel(intercept, materialize(effects), factors, by)
 
@@ -70,9 +72,10 @@ def _solve_by_joins(cells: DataFrame, factors: Sequence[str], by: Sequence[str])
     for _ in range(MAX_ITERATIONS):
         norm, worst = state.select(F.sum(residual * residual / n), F.max(F.abs(residual / n))).first()
         if worst < TOLERANCE:
-            return state.select(*keys, "effect")
+            return state.select(*keys, "effect", n.alias("support"))
         state, previous = state.withColumn("direction", residual / n + norm / previous * direction), norm
-        trial = AdditiveModel(0.0, state.select(*keys, direction.alias("effect")), factors, by).predict(cells)
+        directions = state.select(*keys, direction.alias("effect"), n.alias("support"))
+        trial = AdditiveModel(0.0, directions, factors, by).predict(cells)
         state = materialize(state.join(per_level(trial, "fitted", F.sum(n * F.col("fitted")).alias("image")), keys))
         step = norm / state.select(F.sum(direction * F.col("image"))).first()[0]
         moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("image")}
@@ -95,8 +98,8 @@ def _solve_in_task(cells: pd.DataFrame, factors: Sequence[str], by: Sequence[str
     effect, direction, previous = np.zeros(len(levels)), np.zeros(len(levels)), 1.0
     for _ in range(MAX_ITERATIONS):
         if np.abs(residual / counts).max() < TOLERANCE:
-            group = {key: cells[key].iloc[0] for key in by}
-            return pd.DataFrame(levels, columns=["factor", "level"]).assign(effect=effect, **group)
+            solution = {"effect": effect, "support": counts.astype(np.int64)} | {key: cells[key].iloc[0] for key in by}
+            return pd.DataFrame(levels, columns=["factor", "level"]).assign(**solution)
         norm = residual @ (residual / counts)
         direction, previous = residual / counts + norm / previous * direction, norm
         image = per_level(n * sum(direction[index] for index in indexes))

@@ -7,6 +7,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.operators.joins import join_lookup
 from tallyloom.workspace import TASK_ROW_LIMIT, materialize
 
 
@@ -42,7 +43,7 @@ def _iterate_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, tolera
     ranked = nodes.withColumn("score", F.lit(1 / size))
     for _ in range(steps):
         inflows = (
-            edges.join(ranked, F.col("source") == F.col("node"))
+            join_lookup(edges, ranked.withColumnRenamed("node", "source"), ["source"], weight="out_weight")
             .groupBy(F.col("target").alias("node"))
             .agg(F.sum(damping * F.col("score") * F.col("weight") / F.col("out_weight")).alias("inflow"))
         )

@@ -10,6 +10,7 @@ from tallyloom.functions.numbers import decimal_number
 from tallyloom.functions.text import trim
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES, FIELD_POSITIONS, HEADER_TEXTS, MISSING
 from tallyloom.operators.cleaning import compute_once
+from tallyloom.operators.joins import broadcast_if_small
 
 SOUND_STATUSES = ("ok", "header")
 FAULT_STATUSES = ("blank", "bad_quoting", "too_short", "too_long", "bad_salary")
@@ -97,7 +98,7 @@ def count_cells(lines: DataFrame, fields: DataFrame, by: Sequence[str] = ()) ->
     cells = counted.select(*by, "run_no", "count", F.posexplode(full_run).alias("offset", "cell"))
     field_no = F.col("run_no") * _RUN_LENGTH + F.col("offset")
     counts = cells.groupBy(*by, field_no.alias("field_no"), "cell").agg(F.sum("count").alias("n"))
-    return counts.join(fields, "field_no")
+    return counts.join(broadcast_if_small(fields), "field_no")
 
 
 def classify_lines(lines: DataFrame, width: int = FIELD_COUNT) -> DataFrame:

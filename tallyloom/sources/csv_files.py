@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
 from tallyloom.operators.records import parse_all_fields, parse_records
 from tallyloom.sources.tables import replacing
-from tallyloom.sources.text_files import read_numbered_lines, read_text_lines
+from tallyloom.sources.text_files import read_located_lines, read_numbered_lines, read_text_lines
 
 # RFC 4180 with a header. Spark's defaults would trim values and escape quotes with a backslash.
 _EXTRACT_OPTIONS = {
@@ -41,12 +41,18 @@ def read_survey(
     return parse_records(read_text_lines(spark, path, line_end), names, strict=strict, width=width)
 
 
-def read_delivered_lines(spark: SparkSession, path: str) -> DataFrame:
-    """A flat folder of CSV files in the shape of the lines table. A file landed when it was last modified."""
+def read_delivered_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
+    """A flat folder of CSV files in the shape of the lines table. A file landed when it was last modified.
+
+    Numbering the lines takes a copy of them. Without ``line_no`` this is a plain scan, in which a
+    filter on ``landed_at`` skips whole files.
+    """
     # The name is part of a URI, where "+" is itself; url_decode would read it as a space.
-    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
-    numbered = read_numbered_lines(spark, path, per="file")
-    return numbered.select(name.alias("file_name"), "line_no", F.col("modified_at").alias("landed_at"), "line")
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+    landed_at = F.col("modified_at").alias("landed_at")
+    if numbered:
+        return read_numbered_lines(spark, path, per="file").select(name, "line_no", landed_at, "line")
+    return read_located_lines(spark, path).select(name, landed_at, "line")
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

@@ -28,6 +28,7 @@ class SnapshotTable:
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
+        self._version = 0
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -72,10 +73,16 @@ class SnapshotTable:
         return [f"{data}/{name}" for name in filesystem.list_names(self.spark, data) if name not in used]
 
     def _manifest(self) -> dict:
-        names = filesystem.list_names(self.spark, f"{self.path}/manifests")
-        if not names:
+        """The newest manifest. A stream leaves many, so they are listed once and then only probed for newer ones."""
+        folder = f"{self.path}/manifests"
+        if not self._version:
+            names = filesystem.list_names(self.spark, folder)
+            self._version = int(names[-1].removesuffix(".json")) if names else 0
+        while filesystem.exists(self.spark, f"{folder}/{_manifest_name(self._version + 1)}"):
+            self._version += 1
+        if not self._version:
             return {"version": 0, "folders": {}, "batches": []}
-        return json.loads(filesystem.read_text(self.spark, f"{self.path}/manifests/{names[-1]}"))
+        return json.loads(filesystem.read_text(self.spark, f"{folder}/{_manifest_name(self._version)}"))
 
     def _partitions_of(self, batch: DataFrame) -> list[int] | None:
         if self.partition_by is None:
@@ -111,4 +118,8 @@ class SnapshotTable:
             if partitions is not None and int(partition) not in partitions
         }
         manifest = {**manifest, "version": version, "schema": rows.schema.jsonValue(), "folders": untouched | written}
-        filesystem.publish_text(self.spark, f"{self.path}/manifests", f"{version:010d}.json", json.dumps(manifest))
+        filesystem.publish_text(self.spark, f"{self.path}/manifests", _manifest_name(version), json.dumps(manifest))
+
+
+def _manifest_name(version: int) -> str:
+    return f"{version:010d}.json"

@@ -29,6 +29,16 @@ def restore_csv_folder(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
+def read_located_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    """Every ``line`` below a folder, with its ``file`` (a URI), ``modified_at`` and the offset of its ``split``."""
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_numbered_lines(
     spark: SparkSession, path: str, per: Literal["file", "folder"], line_end: str | None = None
 ) -> DataFrame:
@@ -37,16 +47,7 @@ def read_numbered_lines(
     Lines count from 1 in each file, or through the files of each folder in name order. Large files
     are still read in parallel: each split counts its own lines, and starts after the splits before.
     """
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    lines = materialize(
-        text.select(
-            F.col("_metadata.file_path").alias("file"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.col("_metadata.file_modification_time").alias("modified_at"),
-            F.monotonically_increasing_id().alias("id"),
-            F.col("value").alias("line"),
-        )
-    )
+    lines = materialize(read_located_lines(spark, path, line_end).withColumn("id", F.monotonically_increasing_id()))
     earlier = Window.partitionBy(per).orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
     splits = materialize(
         lines.groupBy("file", "split")

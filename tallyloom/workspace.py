@@ -53,9 +53,8 @@ def checkpoint(df: DataFrame) -> DataFrame:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, as a Parquet table.
 
-    Unlike a checkpoint, the table has a measured size and can be read column by column. Spark
-    broadcasts it in a join if that size is under ``spark.sql.autoBroadcastJoinThreshold``, and
-    otherwise shuffles both sides, in the plan shape whose hot keys adaptive execution splits.
+    Unlike a checkpoint, the table can be read column by column, and has a measured size by which a
+    join can decide whether to broadcast it.
     """
     path = scratch_folder(df.sparkSession, "stage")
     df.write.parquet(path)

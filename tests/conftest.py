@@ -4,6 +4,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tallyloom.operators.joins import BROADCAST_SETTING
 from tallyloom.session import build_session
 from tests import awkward
 from tests.support import session_settings
@@ -28,7 +29,11 @@ def spark() -> Iterator[SparkSession]:
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
     """Keep small inputs in many partitions and join them by shuffle, as large ones would be."""
-    settings = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_SETTING: "-1",
+    }
     with session_settings(spark, settings):
         yield
 

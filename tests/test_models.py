@@ -134,7 +134,7 @@ def test_segments_are_tight_and_their_distances_exact(spark, data_dir, small_dir
         assert sum(distances) <= 0.72 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     sizes = Counter(labels)
     profiles = [(segment, sizes[segment], features[f], float(share)) for (segment, f), share in np.ndenumerate(means)]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), profiles)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "profiles")), profiles)
 
 
 @pytest.mark.parametrize("lists", [["Go"] * 3, [f"own{n}" for n in range(150)]], ids=["all alike", "none common"])

@@ -133,7 +133,7 @@ def test_sigma_clip_at_its_edges(spark, task_limit):
         "all equal": [0.1] * 30,
         "exactly three deviations out": [0.3] * 9 + [70000.7],
         "nothing far": [1.0, 2.0, 3.0] * 4,
-        "one after another": [1.0, 3.0] * 10 + [1e3, 1e100],
+        "one after another": [1.0, 3.0] * 10 + [1e3, 1e300],
         "out of passes": [1.0, 3.0] * 10 + [65.0, 1e6, 1e9, 1e12],
         "equal once clipped": [5.0] * 20 + [-900.0],
         "too few": [1.0] * 9,

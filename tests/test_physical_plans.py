@@ -1,20 +1,22 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.analyses import headline
-from tallyloom.jobs.incremental import yearly_batches
+from tallyloom.jobs.incremental import read_salary_totals, update_salary_totals, yearly_batches
 from tallyloom.layout import positions_of
+from tallyloom.operators.joins import BROADCAST_SETTING, join_lookup
 from tallyloom.operators.responses import latest_responses
 from tallyloom.operators.scans import running_totals
 from tallyloom.plans import basics, languages, respondents, salaries
-from tallyloom.sources.csv_files import read_survey
+from tallyloom.sources.csv_files import read_delivered_lines, read_survey
 from tallyloom.sources.tables import read_responses, read_table, spread
 from tallyloom.workspace import materialize
-from tests.support import csv_folder, csv_line, physical_plan, session_settings
+from tests.support import assert_same_rows, csv_folder, csv_line, physical_plan, rows_of, session_settings
 
 
 @pytest.mark.parametrize(
@@ -66,20 +68,27 @@ def test_one_huge_group_is_scanned_by_many_tasks(spark, as_if_large):
     assert max(row.rows for row in sizes) < 4000
 
 
-def test_a_stored_lookup_is_broadcast_while_small_and_skew_joined_beyond(spark):
-    rows = spark.range(60_000, numPartitions=6)
-    facts = materialize(rows.selectExpr("if(id % 3 > 0, 0, id) as key", "md5(string(id)) as payload"))
-    lookup = materialize(facts.groupBy("key").count())
-    assert "BroadcastHashJoin" in physical_plan(facts.join(lookup, "key"))
-    tiny_thresholds = {
-        "spark.sql.autoBroadcastJoinThreshold": "1k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-    }
-    with session_settings(spark, tiny_thresholds):
-        joined = facts.join(lookup, "key")
-        assert joined.toArrow().num_rows == 60_000
-        assert "skew=true" in physical_plan(joined)
+def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark):
+    rows = spark.range(12_000, numPartitions=60).selectExpr("id", "if(id % 3 > 0, 0, nullif(id, 3)) as key")
+    lookup = materialize(rows.where("key < 9000").groupBy("key").count())
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}):
+        assert "Exchange hashpartitioning" not in physical_plan(join_lookup(rows, lookup, ["key"], "count"))
+        with session_settings(spark, {BROADCAST_SETTING: "1000", "spark.sql.shuffle.partitions": "40"}):
+            salted = join_lookup(rows, lookup, ["key"], "count", "left")
+            assert "SortMergeJoin" in physical_plan(salted)
+            assert_same_rows(salted, rows_of(rows.join(lookup, "key", "left")))
+            assert max(size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()) < 2000
+
+
+def test_salary_totals_do_not_open_csv_files_that_are_loaded_already(spark, tmp_path):
+    source = csv_folder(tmp_path / "in", {"old.csv": [csv_line(country="X", salary="1")]})
+    os.utime(tmp_path / "in" / "old.csv", (1e9, 1e9))
+    update_salary_totals(read_delivered_lines(spark, source, numbered=False), str(tmp_path / "totals"))
+    # A made-up broken archive of the same age, which would fail any job that opened it.
+    csv_folder(tmp_path / "in", {"old.csv.gz": ["not gzip"], "new.csv": [csv_line(country="X", salary="2")]})
+    os.utime(tmp_path / "in" / "old.csv.gz", (1e9, 1e9))
+    update_salary_totals(read_delivered_lines(spark, source, numbered=False), str(tmp_path / "totals"))
+    assert_same_rows(read_salary_totals(spark, str(tmp_path / "totals")), [("X", 2, 3.0, None)])
 
 
 def test_a_scan_with_enough_splits_is_not_spread(spark):

@@ -9,6 +9,7 @@ from tallyloom.functions.numbers import decimal_number
 from tallyloom.functions.text import category
 from tallyloom.layout import MIN_GROUP_SIZE
 from tallyloom.operators.responses import distinct_responses
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import materialize
 
@@ -42,6 +43,6 @@ def public_use_file(
 
 def _repeat(cells: DataFrame, chunk: int = 100_000) -> DataFrame:
     """Each row ``count`` times. A large count is cut into chunks, which are spread over the tasks."""
-    partitions = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(cells.sparkSession)
     chunks = cells.withColumn("first", F.explode(F.sequence(F.lit(1), "count", F.lit(chunk)))).repartition(partitions)
     return chunks.withColumn("copy", F.explode(F.sequence("first", F.least(F.col("first") + chunk - 1, "count"))))

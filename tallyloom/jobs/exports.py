@@ -11,6 +11,7 @@ from tallyloom.layout import COMPUTING_MAJORS, MISSING, PROFESSIONAL_DEVELOPER,
 from tallyloom.operators.cleaning import drop_missing, filter_equals, parse_number
 from tallyloom.operators.ordering import highest_first
 from tallyloom.operators.responses import distinct_responses, with_salary
+from tallyloom.session import shuffle_partitions
 from tallyloom.sources.csv_files import write_csv
 from tallyloom.sources.results import write_results
 from tallyloom.sources.tables import write_table
@@ -60,6 +61,6 @@ def export_salary_ranking(responses: DataFrame, output: str, files: int | None =
 
     By default there is one file per shuffle partition, and never just one.
     """
-    files = files or max(2, int(responses.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    files = files or max(2, shuffle_partitions(responses.sparkSession))
     salaries = with_salary(responses).select("response_id", "salary")
     write_results(salaries.dropDuplicates(["response_id"]), output, highest_first("salary", "response_id"), files)

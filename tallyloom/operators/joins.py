@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.session import shuffle_partitions
+
 # The largest stored table, in bytes, that is copied to every executor. The session can set another.
 BROADCAST_SETTING = "spark.tallyloom.broadcastBytes"
 BROADCAST_BYTES = 10 * 1024 * 1024
@@ -31,7 +33,7 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     keys = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     shards = F.ceil(F.col(weight) / lookup.select(F.sum(weight)).scalar() * partitions).cast("int")
     hot = F.broadcast(lookup.select(*keys, shards.alias("_shards")).where(F.col("_shards") > 1))
     count = F.coalesce("_shards", F.lit(1))

@@ -5,7 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tallyloom.session import session_settings, shuffle_partitions
 from tallyloom.sources.snapshots import SnapshotTable
+from tallyloom.sources.tables import read_table
 from tallyloom.streaming import dashboards, loading
 from tallyloom.streaming.inbox import replay_table
 from tallyloom.workspace import scratch_folder
@@ -47,5 +49,10 @@ def _dashboard(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQ
 
 def _catch_up(spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery]) -> str:
     folder = scratch_folder(spark, job.__name__)
-    job(replay_table(spark, data_dir, table), f"{folder}/output", f"{folder}/checkpoint").awaitTermination()
+    rows = replay_table(spark, data_dir, table)
+    # Spark does not merge the partitions of a stream's state, so a small table gets no more than it has splits.
+    splits = max(1, read_table(spark, data_dir, table).rdd.getNumPartitions())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": str(min(splits, shuffle_partitions(spark)))}):
+        stream = job(rows, f"{folder}/output", f"{folder}/checkpoint")
+    stream.awaitTermination()
     return f"{folder}/output"

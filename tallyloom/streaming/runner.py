@@ -1,14 +1,15 @@
 """Starting a stream the same way for every job."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tallyloom.session import session_settings
 from tallyloom.workspace import scratch_folder
 
-# State grows with the responses, so it is kept on disk and only its changes are uploaded per batch.
+# State grows with the responses. Unless the session says otherwise, it is kept on disk, and only its
+# changes are uploaded after a batch.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -49,18 +50,6 @@ def publish_batches(
             batch = spark.read.schema(batch.schema).parquet(staging)
         publish(batch)
 
-    with _default_settings(spark, _STATE_SETTINGS):
+    defaults = {key: value for key, value in _STATE_SETTINGS.items() if spark.conf.get(key, None) is None}
+    with session_settings(spark, defaults):
         return start(result.writeStream.outputMode(mode).foreachBatch(run), checkpoint, every)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session has not chosen itself. A stream copies them as it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -5,9 +5,8 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tallyloom.operators.joins import BROADCAST_SETTING
-from tallyloom.session import build_session
+from tallyloom.session import build_session, session_settings
 from tests import awkward
-from tests.support import session_settings
 
 
 @pytest.fixture(scope="session")

@@ -91,18 +91,6 @@ def assert_matches_sql(df: DataFrame, sql: str, data_dir: str) -> None:
         assert_same_rows(df, result.fetchall())
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 @contextmanager
 def stop_at_commit(number: int, after: bool = False) -> Iterator[None]:
     """Stop the job just before, or just after, it publishes its ``number``-th manifest."""

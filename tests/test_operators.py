@@ -12,8 +12,9 @@ from tallyloom.operators import aggregates, cleaning, ordering, quantiles, scans
 from tallyloom.operators.clipping import sigma_clip
 from tallyloom.operators.least_squares import fit_additive
 from tallyloom.operators.pagerank import pagerank
+from tallyloom.session import session_settings
 from tallyloom.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of, session_settings
+from tests.support import assert_same_rows, rows_of
 
 in_a_task_and_by_joins = pytest.mark.parametrize("task_limit", [10_000, 0], ids=["in a task", "by joins"])
 

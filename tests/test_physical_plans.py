@@ -13,10 +13,11 @@ from tallyloom.operators.joins import BROADCAST_SETTING, join_lookup
 from tallyloom.operators.responses import latest_responses
 from tallyloom.operators.scans import running_totals
 from tallyloom.plans import basics, languages, respondents, salaries
+from tallyloom.session import session_settings
 from tallyloom.sources.csv_files import read_delivered_lines, read_survey
 from tallyloom.sources.tables import read_responses, read_table, spread
 from tallyloom.workspace import materialize
-from tests.support import assert_same_rows, csv_folder, csv_line, physical_plan, rows_of, session_settings
+from tests.support import assert_same_rows, csv_folder, csv_line, physical_plan, rows_of
 
 
 @pytest.mark.parametrize(

@@ -9,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tallyloom.plans import basics
+from tallyloom.session import session_settings
 from tallyloom.sources.csv_files import read_delivered_lines, scan_csv, write_csv
 from tallyloom.sources.filesystem import publish_text, read_text
 from tallyloom.sources.results import read_results, write_results
@@ -16,7 +17,7 @@ from tallyloom.sources.snapshots import SnapshotTable
 from tallyloom.sources.tables import small_table, write_table
 from tallyloom.workspace import collect_bounded, shared_folder
 from tests import plain
-from tests.support import assert_same_rows, csv_folder, result_lines, session_settings
+from tests.support import assert_same_rows, csv_folder, result_lines
 
 
 def test_scan_csv_reads_every_field(spark, data_dir):

@@ -120,7 +120,7 @@ def salary_change_decomposition(responses: DataFrame) -> DataFrame:
     waves = countries.groupBy("wave").agg(F.sum("n").alias("total"))
     shares = countries.join(waves, "wave").withColumn("share", F.col("n") / F.col("total"))
     history = Window.partitionBy("country").orderBy("wave")
-    stayed = F.lag("wave").over(history) == F.col("wave") - 1
+    stayed = F.lag("wave").over(history) + 1 == F.col("wave")
     average_share = (F.col("share") + F.lag("share").over(history)) / 2
     within = average_share * (F.col("avg_salary") - F.lag("avg_salary").over(history))
     means = checkpoint(
@@ -128,7 +128,7 @@ def salary_change_decomposition(responses: DataFrame) -> DataFrame:
         .groupBy("wave")
         .agg(F.sum(F.col("share") * F.col("avg_salary")).alias("avg_salary"), F.sum("within").alias("pay_effect"))
     )
-    before = means.select((F.col("wave") + 1).alias("wave"), F.col("avg_salary").alias("before"))
+    before = means.select(F.try_add("wave", F.lit(1)).alias("wave"), F.col("avg_salary").alias("before"))
     change = F.col("avg_salary") - F.col("before")
     return means.join(before, "wave").select(
         "wave", "avg_salary", change.alias("change"), "pay_effect", (change - F.col("pay_effect")).alias("mix_effect")

@@ -2,7 +2,7 @@
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import item_set, set_label
@@ -20,13 +20,19 @@ _SEAM = LIST_SEPARATOR * 2
 _MERGE_GROUPS = 64
 
 
-def approx_salary_quantiles(
-    responses: DataFrame, rank_error: float = 0.002, min_count: int = MIN_GROUP_SIZE
-) -> DataFrame:
-    """Salary quantiles per country and worldwide, each a real salary within ``rank_error * n`` of its rank."""
-    quantiles = F.percentile_approx("salary", [percent / 100 for percent in _PERCENTILES], math.ceil(1 / rank_error))
-    salaries = with_salary(responses, ["country"])
-    groups = salaries.rollup("country").agg(F.count("*").alias("n"), quantiles.alias("found"))
+def approx_salary_quantiles(responses: DataFrame, size: int = 1_000, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Salary quantiles per country and worldwide, from KLL sketches.
+
+    Each is a salary that was given. With the default ``size``, its rank is off by 0.3% of the group at worst
+    in 99 runs of 100, and a smaller group is exact.
+    """
+    scopes = with_salary(responses, ["country"]).withColumn("country", F.explode(F.array("country", F.lit(None))))
+    partials = _per_merge_group(scopes, "country").agg(F.kll_sketch_agg_double("salary", size).alias("sketch"))
+    merged = partials.groupBy("country").agg(F.kll_merge_agg_double("sketch", size).alias("sketch"))
+    levels = F.lit([percent / 100 for percent in _PERCENTILES])
+    groups = merged.withColumns(
+        {"n": F.kll_sketch_get_n_double("sketch"), "found": F.kll_sketch_get_quantile_double("sketch", levels)}
+    )
     return min_group_size(groups, "n", min_count).select(
         F.when(F.col("country").isNull(), "world").otherwise("country").alias("scope"),
         F.coalesce("country", F.lit("")).alias("country"),
@@ -39,7 +45,8 @@ def language_user_sketches(responses: DataFrame, precision: int = 14) -> DataFra
     """A HyperLogLog ``sketch`` of the accounts per wave and language. Precision 14 errs by about 0.8%."""
     identified = responses.where(F.col("respondent_id").isNotNull())
     users = identified.select("wave", F.explode(item_set("languages")).alias("language"), "respondent_id")
-    return users.groupBy("wave", "language").agg(F.hll_sketch_agg("respondent_id", precision).alias("sketch"))
+    sketch = F.hll_sketch_agg("respondent_id", precision)
+    return _one_sketch_each(_per_merge_group(users, "wave", "language").agg(sketch.alias("sketch")))
 
 
 def approx_language_users(sketches: DataFrame) -> DataFrame:
@@ -47,9 +54,8 @@ def approx_language_users(sketches: DataFrame) -> DataFrame:
 
     A wave may have several sketches, for instance one per load. An account in more than one counts once.
     """
-    merged = sketches.groupBy("wave", "language").agg(F.hll_union_agg("sketch").alias("sketch"))
     so_far = F.hll_union_agg("sketch").over(Window.partitionBy("language").orderBy("wave"))
-    return merged.select(
+    return _one_sketch_each(sketches).select(
         "wave",
         "language",
         F.hll_sketch_estimate("sketch").alias("users"),
@@ -66,11 +72,8 @@ def approx_frequent_stacks(responses: DataFrame, share: float = 0.001) -> DataFr
     """
     counters, most = math.ceil(16 / share), math.ceil(2 / share)
     lists = with_item_sets(responses, ["languages", "ides"])
-    stacks = lists.select(
-        F.concat_ws(_SEAM, set_label("languages"), set_label("ides")).alias("stack"),
-        F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)).alias("merge_group"),
-    )
-    partials = stacks.groupBy("merge_group").agg(
+    stacks = lists.select(F.concat_ws(_SEAM, set_label("languages"), set_label("ides")).alias("stack"))
+    partials = _per_merge_group(stacks).agg(
         F.count("*").alias("rows"), F.call_function("approx_top_k_accumulate", "stack", F.lit(counters)).alias("sketch")
     )
     # Spark cannot combine zero sketches; with a grouping key, no input gives no row instead.
@@ -83,3 +86,11 @@ def approx_frequent_stacks(responses: DataFrame, share: float = 0.001) -> DataFr
         F.substring_index("item", _SEAM, -1).alias("ides"),
         F.col("count").alias("n"),
     )
+
+
+def _per_merge_group(rows: DataFrame, *keys: str) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy(*keys, "merge_group")
+
+
+def _one_sketch_each(sketches: DataFrame) -> DataFrame:
+    return sketches.groupBy("wave", "language").agg(F.hll_union_agg("sketch").alias("sketch"))

@@ -42,6 +42,7 @@ _NAMED_AFTER_THEIR_FUNCTION = (
     exports.clean_responses,
     exports.cohort_extract,
     exports.export_salary_ranking,
+    exports.salary_cube,
     disclosure.public_use_file,
     quality.questionnaire_dropoff,
     quality.resent_files,
@@ -71,7 +72,6 @@ _NAMED_AFTER_THEIR_FUNCTION = (
     panel.panel_retention,
     salary_means.salary_by_language,
     salary_means.salary_by_language_stack,
-    salary_means.salary_cube,
     salary_means.real_salary_by_region,
     salary_means.language_salary_premium,
     salary_means.salary_additive_fit,

@@ -1,13 +1,14 @@
-"""Copies and extracts of the responses for other teams. A rerun replaces the earlier output."""
+"""Copies and extracts of the responses for other teams. A rerun replaces an extract; a copy needs a new path."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.analyses import salary_means
 from tallyloom.functions.lists import items
 from tallyloom.functions.text import in_set, known
-from tallyloom.layout import COMPUTING_MAJORS, MISSING, PROFESSIONAL_DEVELOPER, SINGLE_QUESTIONS
+from tallyloom.layout import COMPUTING_MAJORS, MIN_GROUP_SIZE, MISSING, PROFESSIONAL_DEVELOPER, SINGLE_QUESTIONS
 from tallyloom.operators.cleaning import drop_missing, filter_equals, parse_number
 from tallyloom.operators.ordering import highest_first
 from tallyloom.operators.responses import distinct_responses, with_salary
@@ -64,3 +65,8 @@ def export_salary_ranking(responses: DataFrame, output: str, files: int | None =
     files = files or max(2, shuffle_partitions(responses.sparkSession))
     salaries = with_salary(responses).select("response_id", "salary")
     write_results(salaries.dropDuplicates(["response_id"]), output, highest_first("salary", "response_id"), files)
+
+
+def salary_cube(responses: DataFrame, output: str, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
+    """Publish mean salary by every subset of wave, country and education as a table."""
+    return write_table(salary_means.salary_cube(responses, min_count), output, replace=True)

@@ -1,7 +1,7 @@
 """Taking in delivered CSV lines: checking them, setting faults aside and loading the rest.
 
-Each job takes the lines as ``file_name``, ``line_no``, ``landed_at`` and ``line``, and a rerun
-replaces its outputs.
+Each job takes the lines as ``file_name``, ``line_no``, ``landed_at`` and ``line``. A rerun replaces
+what was derived from them, but never an archive or a validation report, which need a new path.
 """
 
 from collections.abc import Mapping
@@ -41,7 +41,7 @@ def load_survey_table(lines: DataFrame, output: str, names: Mapping[int, str] =
     The two are the partitions ``outcome=loaded`` and ``outcome=quarantined`` of one write, so the
     input is parsed once and table and quarantine always come from the same run.
     """
-    return split_outcomes(write_table(route_lines(lines, names), output, ["outcome"]))
+    return split_outcomes(write_table(route_lines(lines, names), output, ["outcome"], replace=True))
 
 
 def route_lines(lines: DataFrame, names: Mapping[int, str] = FIELD_NAMES) -> DataFrame:
@@ -88,7 +88,8 @@ def quarantine_bad_lines(lines: DataFrame, accepted: str, quarantine: str, width
     classified = classify_lines(lines, width)
     write_text_lines(classified.where(F.col("status") == "ok"), accepted)
     faults = classified.where(F.col("status").isin(*FAULT_STATUSES))
-    return write_table(faults.select(*LINE_KEY, F.col("status").alias("reason"), "n_fields", "line"), quarantine)
+    reasons = faults.select(*LINE_KEY, F.col("status").alias("reason"), "n_fields", "line")
+    return write_table(reasons, quarantine, replace=True)
 
 
 def drop_resent_lines(lines: DataFrame, output: str) -> DataFrame:
@@ -111,6 +112,5 @@ def drop_resent_lines(lines: DataFrame, output: str) -> DataFrame:
 def answers_long_table(lines: DataFrame, fields: DataFrame, output: str) -> DataFrame:
     """Store one row per answer, named by the codebook and partitioned by ``section_name``."""
     answers = explode_line_answers(lines, fields, keep=LINE_KEY)
-    return write_table(
-        answers.select(*LINE_KEY, "field_name", "item_no", "answer", "section_name"), output, ["section_name"]
-    )
+    columns = [*LINE_KEY, "field_name", "item_no", "answer", "section_name"]
+    return write_table(answers.select(*columns), output, ["section_name"], replace=True)

@@ -44,8 +44,8 @@ def salary_multiple_imputation(
     ``low`` and ``high`` are its 95% interval, and ``missing_information`` is the share of its
     variance that is due to non-response.
     """
-    if imputations < 2:
-        raise ValueError("pooling needs at least two imputations")
+    if min(imputations, min_count) < 2:
+        raise ValueError("variances need at least two imputations, and two salaries per country")
     rows = _pool_rare_answers(materialize(_typed(responses)))
     copies = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
     models, residuals = _draw_salary_models(rows.dropna(), copies, seed)

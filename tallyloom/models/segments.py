@@ -56,9 +56,9 @@ def _common_tools(rows: DataFrame, min_percent: float) -> list[str]:
 
 def _cluster(stacks: DataFrame, features: list[str], segments: int, restarts: int, seed: int) -> np.ndarray:
     vectors = CountVectorizerModel.from_vocabulary(features, inputCol="tools", outputCol="features").transform(stacks)
-    attempts = [
-        KMeans(k=segments, weightCol="count", tol=0.01, seed=seed + attempt).fit(vectors) for attempt in range(restarts)
-    ]
+    # The block solver fails if there are fewer distinct vectors than segments.
+    k_means = KMeans(k=segments, weightCol="count", tol=0.01, solver="row")
+    attempts = [k_means.setSeed(seed + attempt).fit(vectors) for attempt in range(restarts)]
     return np.array(min(attempts, key=lambda attempt: attempt.summary.trainingCost).clusterCenters())
 
 

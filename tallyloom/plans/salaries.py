@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.analyses import background, panel, salary_means, salary_spread, sampling, sketches, weighting
-from tallyloom.sources.tables import read_responses, read_table, write_table
+from tallyloom.jobs import exports
+from tallyloom.sources.tables import read_responses, read_table
 from tallyloom.workspace import scratch_folder
 
 
@@ -19,7 +20,7 @@ def salary_by_language_stack(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def salary_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean salary by wave, country and education with all subtotals, stored as a table."""
-    return write_table(salary_means.salary_cube(read_responses(spark, data_dir)), scratch_folder(spark, "salary-cube"))
+    return exports.salary_cube(read_responses(spark, data_dir), scratch_folder(spark, "salary-cube"))
 
 
 def salary_quantiles_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

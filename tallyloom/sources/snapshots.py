@@ -3,12 +3,12 @@
 Overwriting plain Parquet in place is neither. So each commit writes the partitions it changes to a
 new folder under ``data/``, and then publishes a small JSON manifest under ``manifests/`` that names
 the current folder of every partition. Readers follow the newest manifest; data that no manifest
-names is never read. One job writes a table at a time, and nothing is deleted: see
-:meth:`SnapshotTable.unused_folders` for retention.
+names is never read. One job writes a table at a time.
 """
 
 import json
 import uuid
+from collections import deque
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +22,19 @@ MAX_PARTITIONS = 10_000
 
 
 class SnapshotTable:
-    """The table at ``path``. ``partition_by`` is a SQL expression that gives each row an integer."""
+    """The table at ``path``. ``partition_by`` is a SQL expression that gives each row an integer.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    A long-running writer removes the data that it wrote itself once its last ``keep_versions``
+    versions no longer use it. What other runs left stays; see :meth:`unused_folders`.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None, keep_versions: int = 10):
         self.spark = spark
         self.path = path
         self.partition_by = partition_by
         self._version = 0
+        self._own_folders: set[str] = set()
+        self._recently_used: deque[set[str]] = deque(maxlen=max(1, keep_versions))
 
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
@@ -68,7 +74,7 @@ class SnapshotTable:
 
     def unused_folders(self) -> list[str]:
         """Data that the current version does not use: safe to remove once no reader or writer is running."""
-        used = {folder.split("/")[0] for folder in self._manifest()["folders"].values()}
+        used = _data_folders(self._manifest())
         data = f"{self.path}/data"
         return [f"{data}/{name}" for name in filesystem.list_names(self.spark, data) if name not in used]
 
@@ -119,6 +125,16 @@ class SnapshotTable:
         }
         manifest = {**manifest, "version": version, "schema": rows.schema.jsonValue(), "folders": untouched | written}
         filesystem.publish_text(self.spark, f"{self.path}/manifests", _manifest_name(version), json.dumps(manifest))
+        self._own_folders.add(folder)
+        self._recently_used.append(_data_folders(manifest))
+        for superseded in self._own_folders.difference(*self._recently_used):
+            system, location = filesystem.locate(self.spark, f"{self.path}/data/{superseded}")
+            system.delete(location, True)
+            self._own_folders.remove(superseded)
+
+
+def _data_folders(manifest: dict) -> set[str]:
+    return {folder.split("/")[0] for folder in manifest["folders"].values()}
 
 
 def _manifest_name(version: int) -> str:

@@ -40,12 +40,12 @@ def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses, spread over the cores that will split their lists."""
-    return spread(read_responses(spark, data_dir), "response_id")
+    return spread(read_responses(spark, data_dir))
 
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived CSV lines, spread over the cores that will parse them."""
-    return spread(read_table(spark, data_dir, "survey_lines"), "file_name", "line_no")
+    return spread(read_table(spark, data_dir, "survey_lines"))
 
 
 def read_fields(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,13 +58,13 @@ def read_choices(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "survey_choices")
 
 
-def spread(scan: DataFrame, *keys: str) -> DataFrame:
+def spread(scan: DataFrame) -> DataFrame:
     """Repartition a scan that would leave most cores idle. A larger one is returned as it is.
 
     Spark sizes splits by compressed bytes, which understates the work in well-compressed text.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, *keys) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], ddl: str) -> DataFrame:
@@ -79,7 +79,8 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     return df.write.mode("overwrite").option("partitionOverwriteMode", "static").option("path", path)
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Store ``df`` as a Parquet table in place of the earlier one, and return the stored rows."""
-    replacing(df, path).partitionBy(*partition_by).format("parquet").save()
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
+    """Store ``df`` as a Parquet table and return the stored rows. Without ``replace``, the path must be new."""
+    writer = replacing(df, path) if replace else df.write.option("path", path)
+    writer.partitionBy(*partition_by).format("parquet").save()
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

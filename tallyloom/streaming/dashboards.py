@@ -22,6 +22,7 @@ from tallyloom.operators.cleaning import explode_questions, filter_equals
 from tallyloom.operators.ordering import highest_first, sort_by_value, top_k_per_group
 from tallyloom.operators.responses import SUBMISSION_COLUMNS, latest_responses, with_salary
 from tallyloom.sources.snapshots import SnapshotTable
+from tallyloom.streaming.inbox import drop_redeliveries
 from tallyloom.streaming.runner import publish_batches
 
 LIST_LENGTHS = {"ides": TOP_IDES, "languages": TOP_LANGUAGES}
@@ -75,7 +76,7 @@ def salary_by_country(
 ) -> StreamingQuery:
     """The ranking of countries by mean salary, with a redelivered response counting once."""
     salaries = with_salary(responses, ["country"]).select("response_id", "country", "salary")
-    means = group_mean(salaries.dropDuplicates(["response_id"]), ["country"], "salary")
+    means = group_mean(drop_redeliveries(salaries), ["country"], "salary")
     table = SnapshotTable(responses.sparkSession, output)
 
     def publish(current: DataFrame) -> None:
@@ -128,7 +129,7 @@ def daily_fieldwork(
     )
     counters = {"n_responses": F.count("*"), "n_late": F.count_if("late"), "n_salaries": F.count_if("paid")}
     days = (
-        arrivals.dropDuplicates(["response_id"])
+        drop_redeliveries(arrivals)
         .groupBy("day", "country")
         .agg(*[count.alias(name) for name, count in counters.items()])
     )

@@ -1,5 +1,8 @@
 """An inbox: a folder in which Parquet files of lines or responses land."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
@@ -26,3 +29,17 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int =
         inbox, files = scratch_folder(spark, "inbox"), batches * max(1, rows.rdd.getNumPartitions())
         rows.repartition(files).write.parquet(inbox)
     return read_inbox(spark, inbox, table, files // batches)
+
+
+def drop_redeliveries(responses: DataFrame) -> DataFrame:
+    """Each ``response_id`` of a stream once, however late its copies arrive.
+
+    A streaming ``dropDuplicates`` has no map-side step, so a storm of copies would all meet in one
+    task. They are first thinned out within each Arrow batch.
+    """
+    return responses.mapInArrow(_distinct_per_batch, responses.schema).dropDuplicates(["response_id"])
+
+
+def _distinct_per_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()

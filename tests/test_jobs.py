@@ -39,10 +39,10 @@ def test_load_quarantines_and_a_rerun_replaces_both_parts(spark, tmp_path):
 
 def test_strict_validation_fails_after_writing_its_report(spark, tmp_path):
     lines = lines_frame(spark, [HEADER, csv_line(width=160)])
-    assert intake.validate_survey_files(lines, str(tmp_path), width=160, strict=True).first().passed
+    assert intake.validate_survey_files(lines, str(tmp_path / "wide"), width=160, strict=True).first().passed
     with pytest.raises(intake.ValidationError):
-        intake.validate_survey_files(lines, str(tmp_path), strict=True)
-    assert_same_rows(spark.read.parquet(str(tmp_path)).select("n_too_long", "first_bad_line"), [(1, 2)])
+        intake.validate_survey_files(lines, str(tmp_path / "usual"), strict=True)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "usual")).select("n_too_long", "first_bad_line"), [(1, 2)])
 
 
 def test_every_line_is_accepted_a_header_or_quarantined(spark, tmp_path):
@@ -111,10 +111,11 @@ def test_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
 
 def test_clean_responses_by_wave_and_strictly(spark, tmp_path):
     sound = [response(1, salary=" 5 "), response(2, wave=2025, salary=" NA")]
-    exports.clean_responses(responses_frame(spark, sound), str(tmp_path), strict=True)
-    assert_same_rows(spark.read.parquet(str(tmp_path / "wave=2025")).select("salary_status"), [("missing",)])
+    exports.clean_responses(responses_frame(spark, sound), str(tmp_path / "a"), strict=True)
+    assert_same_rows(spark.read.parquet(str(tmp_path / "a" / "wave=2025")).select("salary_status"), [("missing",)])
+    unsound = responses_frame(spark, [*sound, response(3, salary="45k")])
     with pytest.raises(PySparkException, match="unreadable salary: '45k'"):
-        exports.clean_responses(responses_frame(spark, [*sound, response(3, salary="45k")]), str(tmp_path), strict=True)
+        exports.clean_responses(unsound, str(tmp_path / "b"), strict=True)
 
 
 def test_cohort_extract_takes_its_parameters(spark, tmp_path):

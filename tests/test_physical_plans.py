@@ -94,4 +94,4 @@ def test_salary_totals_do_not_open_csv_files_that_are_loaded_already(spark, tmp_
 
 def test_a_scan_with_enough_splits_is_not_spread(spark):
     wide = spark.range(100, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(wide, "id") is wide
+    assert spread(wide) is wide

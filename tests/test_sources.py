@@ -53,17 +53,19 @@ def test_results_over_several_files_are_ordered_by_file_name(spark, tmp_path):
     assert_same_rows(read_results(spark, str(tmp_path)), [("", 500 - n, f" k\t{n}", str(2 * n)) for n in range(500)])
 
 
-def test_a_table_is_not_replaced_by_a_job_that_reads_it(spark, tmp_path):
+def test_a_table_is_replaced_neither_unasked_nor_by_a_job_that_reads_it(spark, tmp_path):
     stored = write_table(spark.range(3), str(tmp_path / "a table"))
     with pytest.raises(ValueError, match="overlap"):
-        write_table(stored.where("id > 0"), str(tmp_path / "a table"))
+        write_table(stored.where("id > 0"), str(tmp_path / "a table"), replace=True)
+    with pytest.raises(PySparkException, match="already exists"):
+        write_table(spark.range(1), str(tmp_path / "a table"))
     assert stored.count() == 3
 
 
 def test_rerun_drops_old_partitions_even_if_the_session_overwrites_dynamically(spark, tmp_path):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for wave in (1, 2):
-            stored = write_table(spark.range(1).withColumn("wave", F.lit(wave)), str(tmp_path), ["wave"])
+            stored = write_table(spark.range(1).withColumn("wave", F.lit(wave)), str(tmp_path), ["wave"], replace=True)
     assert_same_rows(stored, [(0, 2)])
 
 
@@ -91,6 +93,16 @@ def test_snapshot_survives_a_failed_commit(spark, tmp_path):
     assert len(table.unused_folders()) == 2
 
 
+def test_snapshot_removes_only_its_own_old_versions(spark, tmp_path):
+    SnapshotTable(spark, str(tmp_path)).replace(spark.range(1))
+    table = SnapshotTable(spark, str(tmp_path), keep_versions=2)
+    for size in range(2, 6):
+        previous = table.read()
+        table.replace(spark.range(size))
+    assert (previous.count(), table.read().count()) == (4, 5)
+    assert sorted(int(folder.name.split("-")[0]) for folder in (tmp_path / "data").iterdir()) == [1, 4, 5]
+
+
 def test_a_published_file_is_never_overwritten(spark, tmp_path):
     publish_text(spark, str(tmp_path), "1.json", "first")
     with pytest.raises(FileExistsError):

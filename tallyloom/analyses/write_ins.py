@@ -22,11 +22,14 @@ def write_in_matches(
     counts = responses.select(F.explode(item_set(question)).alias("item")).groupBy("item").agg(F.count("*").alias("n"))
     write_ins = counts.join(options, F.col("item") == F.col("choice"), "left_anti")
     lengths = F.sequence(F.length("choice") - max_distance, F.length("choice") + max_distance)
-    by_length = broadcast_if_small(options.withColumn("length", F.explode(lengths)))
-    candidates = write_ins.join(by_length, F.length("item") == F.col("length"), "left")
-    scored = candidates.withColumn("distance", F.levenshtein(_fold_case("item"), _fold_case("choice")))
-    nearest = F.min(F.when(F.col("distance") <= max_distance, F.struct("distance", "choice_no", "choice")))
-    return scored.groupBy("item", "n").agg(nearest.alias("match")).select("item", "n", "match.choice", "match.distance")
+    by_length = options.withColumn("folded_choice", _fold_case("choice")).withColumn("length", F.explode(lengths))
+    # With a threshold, the comparison stops early and gives -1 for texts that are further apart.
+    distance = F.levenshtein("folded_item", "folded_choice", max_distance)
+    is_near = (F.length("item") == F.col("length")) & (distance >= 0)
+    folded = write_ins.withColumn("folded_item", _fold_case("item"))
+    matches = folded.join(broadcast_if_small(by_length), is_near, "left")
+    nearest = F.min(F.struct(distance.alias("distance"), "choice_no", "choice"))
+    return matches.groupBy("item", "n").agg(nearest.alias("best")).select("item", "n", "best.choice", "best.distance")
 
 
 def _fold_case(column: str) -> Column:

@@ -54,7 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tallyloom", description="Survey analytics on Spark.")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in (BATCH_JOBS | STREAMING_JOBS).items():
-        about = inspect.getdoc(getattr(job, "func", job)).replace("``", "")
+        about = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _add_arguments(command, job)
         if _only_returns(job):

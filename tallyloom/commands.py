@@ -103,8 +103,15 @@ _NAMED_AFTER_THEIR_FUNCTION = (
     importance.salary_drivers,
 )
 
+
+def _headline_job(name: str) -> Callable:
+    job = partial(report.run_analysis, name)
+    job.__doc__ = report.ANALYSES[name].function.__doc__
+    return job
+
+
 BATCH_JOBS: dict[str, Callable] = {
-    **{name: partial(report.run_analysis, name) for name in report.ANALYSES},
+    **{name: _headline_job(name) for name in report.ANALYSES},
     "survey_report": report.run_report,
     **{job.__name__: job for job in _NAMED_AFTER_THEIR_FUNCTION},
 }

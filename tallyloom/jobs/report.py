@@ -37,43 +37,36 @@ class ReportOptions:
 
 @dataclass(frozen=True)
 class Analysis:
-    """The fields that an analysis needs, so that no others are extracted, and how to compute it."""
+    """A headline function, the fields that it needs, and the options that are its further arguments.
 
-    fields: tuple[str, ...]
-    compute: Callable[[DataFrame, ReportOptions], DataFrame]
+    If it looks only at records with a certain answer, ``selects`` names the option that holds it.
+    """
+
+    function: Callable[..., DataFrame]
+    fields: Sequence[str]
+    arguments: Sequence[str]
+    selects: str | None = None
+
+    def compute(self, survey: DataFrame, options: ReportOptions) -> DataFrame:
+        return checkpoint(self.function(survey, *[getattr(options, name) for name in self.arguments]))
 
 
 ANALYSES = {
-    "cs_background_ratio": Analysis(
-        ("professional", "major"),
-        lambda survey, options: headline.cs_background_ratio(survey, options.cohort, options.majors),
-    ),
-    "top_ides": Analysis(
-        ("ides",),
-        lambda survey, options: headline.top_ides(survey, options.top_ides),
-    ),
-    "top_languages": Analysis(
-        ("languages",),
-        lambda survey, options: headline.top_languages(survey, options.top_languages),
-    ),
-    "salary_by_country": Analysis(
-        ("country", "salary"),
-        lambda survey, options: headline.salary_by_country(survey, options.min_count, options.strict),
-    ),
-    "salary_by_education": Analysis(
-        ("country", "education", "salary"),
-        lambda survey, options: headline.salary_by_education(
-            survey, options.country, options.min_count, options.strict
+    analysis.function.__name__: analysis
+    for analysis in (
+        Analysis(headline.cs_background_ratio, ["professional", "major"], ["cohort", "majors"], selects="cohort"),
+        Analysis(headline.top_ides, ["ides"], ["top_ides"]),
+        Analysis(headline.top_languages, ["languages"], ["top_languages"]),
+        Analysis(headline.salary_by_country, ["country", "salary"], ["min_count", "strict"]),
+        Analysis(
+            headline.salary_by_education,
+            ["country", "education", "salary"],
+            ["country", "min_count", "strict"],
+            selects="country",
         ),
-    ),
-    "salary_by_country_all": Analysis(
-        ("country", "salary"),
-        lambda survey, options: headline.salary_by_country_all(survey, options.strict),
-    ),
-    "salary_by_parents_education": Analysis(
-        ("parents_education", "salary"),
-        lambda survey, options: headline.salary_by_parents_education(survey, options.strict),
-    ),
+        Analysis(headline.salary_by_country_all, ["country", "salary"], ["strict"]),
+        Analysis(headline.salary_by_parents_education, ["parents_education", "salary"], ["strict"]),
+    )
 }
 
 
@@ -85,7 +78,9 @@ def run_analysis(
     The result is complete before earlier output is touched, so bad input leaves that in place.
     """
     require_apart(spark, source, output)
-    result = checkpoint(ANALYSES[name].compute(_read(spark, source, [name], options), options))
+    analysis = ANALYSES[name]
+    selected = getattr(options, analysis.selects) if analysis.selects else None
+    result = analysis.compute(_read(spark, source, [name], options, selected), options)
     write_results(_placed(result), output, ["place"])
     return result
 
@@ -108,16 +103,26 @@ def run_report(
     survey = materialize(_read(spark, source, analyses, options))
 
     def compute(name: str) -> DataFrame:
-        return _placed(checkpoint(ANALYSES[name].compute(survey, options)))
+        return _placed(ANALYSES[name].compute(survey, options))
 
     with ThreadPoolExecutor(len(analyses)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(compute), name) for name in analyses}
     write_result_set({name: future.result() for name, future in running.items()}, output)
 
 
-def _read(spark: SparkSession, source: str, analyses: Sequence[str], options: ReportOptions) -> DataFrame:
+def _read(
+    spark: SparkSession, source: str, analyses: Sequence[str], options: ReportOptions, containing: str | None = None
+) -> DataFrame:
     names = layout.positions_of(*[field for name in analyses for field in ANALYSES[name].fields])
-    return read_survey(spark, source, names, strict=options.strict, width=options.width, line_end=options.line_end)
+    return read_survey(
+        spark,
+        source,
+        names,
+        strict=options.strict,
+        width=options.width,
+        line_end=options.line_end,
+        containing=None if options.strict else containing,
+    )
 
 
 def _placed(result: DataFrame) -> DataFrame:

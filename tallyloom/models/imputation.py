@@ -46,7 +46,9 @@ def salary_multiple_imputation(
     """
     if min(imputations, min_count) < 2:
         raise ValueError("variances need at least two imputations, and two salaries per country")
-    rows = _pool_rare_answers(materialize(_typed(responses)))
+    rows = materialize(_typed(responses))
+    given = materialize(min_group_size(_moments(rows, ["country"], "given"), "n_given", min_count))
+    rows = _pool_rare_answers(join_lookup(rows, given.select("country", "n_given"), ["country"], weight="n_given"))
     copies = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
     models, residuals = _draw_salary_models(rows.dropna(), copies, seed)
 
@@ -58,8 +60,8 @@ def salary_multiple_imputation(
     drawn = join_lookup(expected, residuals, ["country", "point"], weight="n", how="left")
     drawn = drawn.withColumn("salary", F.exp(F.col("fitted") + F.zeroifnull("residual")))
 
-    given = min_group_size(_moments(rows, ["country"], "given"), "n_given", min_count).withColumn("imputation", copies)
-    completed = given.join(_moments(drawn, ["country", "imputation"], "drawn"), ["country", "imputation"], "left")
+    keys = ["country", "imputation"]
+    completed = given.withColumn("imputation", copies).join(_moments(drawn, keys, "drawn"), keys, "left")
     return _pool(completed.fillna(0), imputations)
 
 

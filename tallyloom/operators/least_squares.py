@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,17 +46,20 @@ def fit_additive(
 ) -> AdditiveModel:
     """Fit cells that have non-null text ``factors``, a count ``n`` and a ``mean``; one model per ``by``.
 
-    The cells are read many times, so pass a stored table. They are counted first: up to
-    ``task_limit`` are solved in a task, and more by joins.
+    The cells are read many times, so pass a stored table. They are counted first: if no model has
+    more than ``task_limit``, each is solved in a task of its own, and otherwise all by joins.
     """
-    size, intercept = cells.select(F.count("*"), F.sum(F.col("n") * F.col("mean")) / F.sum("n")).first()
+    models = cells.groupBy(*by).agg(
+        F.count("*").alias("cells"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("mean")).alias("total")
+    )
+    size, intercept = models.select(F.zeroifnull(F.max("cells")), F.sum("total") / F.sum("n")).first()
     centred = cells.select(*by, *factors, "n", (F.col("mean") - intercept).alias("mean"))
     if size > task_limit:
         effects = _solve_by_joins(centred, factors, by)
     else:
         kinds = [f"{name} {kind}" for name, kind in cells.select(*by).dtypes]
         schema = ", ".join([*kinds, "factor string, level string, effect double, support bigint"])
-        effects = centred.groupBy(*by).applyInPandas(lambda group: _solve_in_task(group, factors, by), schema)
+        effects = centred.groupBy(*by).applyInArrow(lambda group: _solve_in_task(group, factors, by), schema)
     return AdditiveModel(intercept, materialize(effects), factors, by)
 
 
@@ -83,12 +86,13 @@ def _solve_by_joins(cells: DataFrame, factors: Sequence[str], by: Sequence[str])
     raise RuntimeError(_NOT_CONVERGED)
 
 
-def _solve_in_task(cells: pd.DataFrame, factors: Sequence[str], by: Sequence[str]) -> pd.DataFrame:
-    levels, indexes = [], []
+def _solve_in_task(cells: pa.Table, factors: Sequence[str], by: Sequence[str]) -> pa.Table:
+    owners, levels, indexes = [], [], []
     for factor in factors:
-        names, codes = np.unique(cells[factor].to_numpy(), return_inverse=True)
-        indexes.append(codes + len(levels))
-        levels += [(factor, name) for name in names]
+        encoded = cells[factor].combine_chunks().dictionary_encode()
+        indexes.append(encoded.indices.to_numpy() + len(levels))
+        levels += encoded.dictionary.to_pylist()
+        owners += [factor] * len(encoded.dictionary)
 
     def per_level(values: np.ndarray) -> np.ndarray:
         return sum(np.bincount(index, values, len(levels)) for index in indexes)
@@ -98,8 +102,8 @@ def _solve_in_task(cells: pd.DataFrame, factors: Sequence[str], by: Sequence[str
     effect, direction, previous = np.zeros(len(levels)), np.zeros(len(levels)), 1.0
     for _ in range(MAX_ITERATIONS):
         if np.abs(residual / counts).max() < TOLERANCE:
-            solution = {"effect": effect, "support": counts.astype(np.int64)} | {key: cells[key].iloc[0] for key in by}
-            return pd.DataFrame(levels, columns=["factor", "level"]).assign(**solution)
+            solution = {"factor": owners, "level": levels, "effect": effect, "support": counts.astype(np.int64)}
+            return pa.table({key: pa.repeat(cells[key][0], len(levels)) for key in by} | solution)
         norm = residual @ (residual / counts)
         direction, previous = residual / counts + norm / previous * direction, norm
         image = per_level(n * sum(direction[index] for index in indexes))

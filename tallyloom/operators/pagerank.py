@@ -3,7 +3,7 @@
 import math
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +12,7 @@ from tallyloom.workspace import TASK_ROW_LIMIT, materialize
 
 
 def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_limit: int = TASK_ROW_LIMIT
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, task_limit: int = TASK_ROW_LIMIT
 ) -> DataFrame:
     """``node``, ``in_weight``, ``out_weight`` and ``score``, from ``source``, ``target`` and a positive ``weight``.
 
@@ -32,33 +32,48 @@ def pagerank(
     steps = math.ceil(math.log(tolerance / 2, damping))
     if edges.count() > task_limit:
         return _iterate_by_joins(edges, materialize(nodes), damping, tolerance, steps)
-    scores = edges.groupBy().applyInPandas(
+    scores = edges.groupBy().applyInArrow(
         lambda graph: _iterate_in_task(graph, damping, tolerance, steps), "node string, score double"
     )
     return nodes.join(scores, "node")
 
 
 def _iterate_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    size = nodes.count()
-    ranked = nodes.withColumn("score", F.lit(1 / size))
+    """Nodes are numbered first, so that each step joins and shuffles integers instead of texts."""
+    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
+    sources = numbered.select(F.col("node").alias("source"), "id", "out_weight")
+    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("next_id"), "in_weight")
+    linked = join_lookup(join_lookup(edges, sources, ["source"], "out_weight"), targets, ["target"], "in_weight")
+    chance = damping * F.col("weight") / F.col("out_weight")
+    links = materialize(linked.select("id", "next_id", chance.alias("chance")))
+
+    size = numbered.count()
+    score = F.col("score")
+    jumping = 1 - damping * F.sum(F.when(F.col("out_weight") > 0, score))
+    state = numbered.select("id", "out_weight", F.lit(1 / size).alias("score"))
+    (jumps,) = state.select(jumping).first()
     for _ in range(steps):
-        inflows = (
-            join_lookup(edges, ranked.withColumnRenamed("node", "source"), ["source"], weight="out_weight")
-            .groupBy(F.col("target").alias("node"))
-            .agg(F.sum(damping * F.col("score") * F.col("weight") / F.col("out_weight")).alias("inflow"))
+        followed = join_lookup(links, state, ["id"], "out_weight")
+        inflows = followed.select(F.col("next_id").alias("id"), (score * F.col("chance")).alias("inflow"))
+        moved = materialize(
+            inflows.unionByName(state, allowMissingColumns=True)
+            .groupBy("id")
+            .agg(
+                F.max("out_weight").alias("out_weight"),
+                (F.zeroifnull(F.sum("inflow")) + jumps / size).alias("score"),
+                F.max(score).alias("previous"),
+            )
         )
-        moved = materialize(ranked.join(inflows, "node", "left").fillna(0.0, ["inflow"]))
-        # What did not follow an edge is shared equally.
-        score = F.col("inflow") + (1 - moved.select(F.sum("inflow")).first()[0]) / size
-        ranked = moved.select(*nodes.columns, score.alias("score"))
-        if moved.select(F.sum(F.abs(score - F.col("score")))).first()[0] < tolerance:
+        state = moved.drop("previous")
+        jumps, change = moved.select(jumping, F.sum(F.abs(score - F.col("previous")))).first()
+        if change < tolerance:
             break
-    return ranked
+    return numbered.join(state.drop("out_weight"), "id").drop("id")
 
 
-def _iterate_in_task(edges: pd.DataFrame, damping: float, tolerance: float, steps: int) -> pd.DataFrame:
-    nodes, ends = np.unique(edges[["source", "target"]].to_numpy(), return_inverse=True)
-    source, target = ends.reshape(-1, 2).T
+def _iterate_in_task(edges: pa.Table, damping: float, tolerance: float, steps: int) -> pa.Table:
+    ends = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks]).dictionary_encode()
+    nodes, (source, target) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
     weight = edges["weight"].to_numpy()
     chance = damping * weight / np.bincount(source, weight)[source]
     scores = np.full(len(nodes), 1 / len(nodes))
@@ -67,4 +82,4 @@ def _iterate_in_task(edges: pd.DataFrame, damping: float, tolerance: float, step
         previous, scores = scores, inflow + (1 - inflow.sum()) / len(nodes)
         if np.abs(scores - previous).sum() < tolerance:
             break
-    return pd.DataFrame({"node": nodes, "score": scores})
+    return pa.table({"node": nodes, "score": scores})

@@ -36,9 +36,17 @@ def read_survey(
     strict: bool = False,
     width: int = FIELD_COUNT,
     line_end: str | None = None,
+    containing: str | None = None,
 ) -> DataFrame:
-    """One row per respondent. ``names`` is the schema: a text column for each position wanted."""
-    return parse_records(read_text_lines(spark, path, line_end), names, strict=strict, width=width)
+    """One row per respondent. ``names`` is the schema: a text column for each position wanted.
+
+    A caller that will keep only the records with some answer can pass it as ``containing``. Lines in
+    which that text occurs nowhere are then skipped unparsed, and so also unchecked.
+    """
+    lines = read_text_lines(spark, path, line_end)
+    if containing:
+        lines = lines.where(F.col("line").contains(containing.replace('"', '""')))
+    return parse_records(lines, names, strict=strict, width=width)
 
 
 def read_delivered_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:

@@ -4,9 +4,9 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyloom.operators.joins import BROADCAST_SETTING
 from tallyloom.session import build_session, session_settings
 from tests import awkward
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,8 @@ def spark() -> Iterator[SparkSession]:
     settings = {
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
+        # Nothing here runs long enough to repay the optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.shuffle.partitions": "8",
         # Far from UTC, so that any dependence on the session's zone shows.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
@@ -27,13 +29,7 @@ def spark() -> Iterator[SparkSession]:
 
 @pytest.fixture
 def as_if_large(spark: SparkSession) -> Iterator[None]:
-    """Keep small inputs in many partitions and join them by shuffle, as large ones would be."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        BROADCAST_SETTING: "-1",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

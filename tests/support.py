@@ -12,6 +12,7 @@ import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.layout import FIELD_COUNT, FIELD_POSITIONS, HEADER_TEXTS
+from tallyloom.operators.joins import BROADCAST_SETTING
 from tallyloom.sources import filesystem
 from tallyloom.sources.tables import SCHEMAS, small_table
 
@@ -19,6 +20,13 @@ START = datetime(2024, 2, 1, tzinfo=UTC)
 HEADER = ",".join(HEADER_TEXTS.get(position, f"col{position}") for position in range(FIELD_COUNT))
 RESPONSE_COLUMNS = [column.split()[0] for column in SCHEMAS["survey_responses"].split(", ")]
 
+# Keep small inputs in many partitions and join them by shuffle, as large ones would be.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    BROADCAST_SETTING: "-1",
+}
+
 # The DuckDB types that Spark calls by another name.
 _SPARK_TYPES = {
     "VARCHAR": "string",

@@ -1,5 +1,6 @@
 """Queries without a SQL statement, against brute-force versions or their promised error bounds."""
 
+import itertools
 import math
 import statistics
 from bisect import bisect_left, bisect_right
@@ -9,9 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallyloom.analyses import sampling, sketches
+from tallyloom.analyses import sampling, sketches, write_ins
 from tallyloom.plans import ingestion, languages, questionnaire, respondents, salaries
-from tallyloom.sources.tables import read_responses
+from tallyloom.sources.tables import SCHEMAS, read_responses, small_table
 from tests import plain
 from tests.support import assert_same_rows, response, responses_frame, rows_of
 
@@ -36,6 +37,16 @@ def test_write_in_matches(spark, data_dir):
     assert_same_rows(languages.write_in_matches(spark, data_dir), expected)
 
 
+def test_write_in_distances_count_code_points_of_any_width(spark):
+    texts = ["".join(chars) for size in range(1, 6) for chars in itertools.product("aAžＺ😀", repeat=size)]
+    typed = responses_frame(spark, [response(1, languages=";".join(texts))])
+    for choice in ("a😀ž", "ＺＺaž😀", "A", ""):
+        offered = small_table(spark, [("languages", choice, 1)], SCHEMAS["survey_choices"])
+        distances = {text: edit_distance(text, choice) for text in texts if text != choice}
+        expected = [(text, distance if distance <= 2 else None) for text, distance in distances.items()]
+        assert_same_rows(write_ins.write_in_matches(typed, offered).select("item", "distance"), expected)
+
+
 def test_export_salary_ranking(spark, data_dir):
     paid = [(plain.number(row.salary), row.response_id) for row in plain.distinct_responses(data_dir)]
     ranking = sorted((pair for pair in paid if pair[0] is not None), key=lambda pair: (-pair[0], pair[1]))

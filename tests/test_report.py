@@ -124,6 +124,15 @@ def test_mean_is_over_salaries_and_keys_are_verbatim(spark, tmp_path):
     assert result_lines(tmp_path / "out") == ["\t1.0", ' a "q", #\t1.0E7', "A_B\t40.0"]
 
 
+def test_a_selected_answer_may_hold_quotes_or_occur_in_other_fields(spark, tmp_path):
+    country = 'The "Isles"'
+    lines = [csv_line(country=country, salary="1"), csv_line(country="Elsewhere", major=country, salary="9")]
+    source = csv_folder(tmp_path / "in", {"a.csv": lines})
+    options = ReportOptions(country=country, min_count=1)
+    run_analysis("salary_by_education", spark, source, str(tmp_path / "out"), options)
+    assert result_lines(tmp_path / "out") == ["NA\t1.0"]
+
+
 def test_ties_at_the_cut_go_by_name(spark, tmp_path):
     source = csv_folder(tmp_path / "in", {"a.csv": [csv_line(ides=";".join("lkjihgfedcba"))]})
     run_analysis("top_ides", spark, source, str(tmp_path / "out"))

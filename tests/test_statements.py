@@ -2,8 +2,11 @@
 
 import inspect
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
 from tallyloom.plans import (
     basics,
@@ -17,7 +20,8 @@ from tallyloom.plans import (
     statements,
     streams,
 )
-from tests.support import assert_matches_sql, physical_plan
+from tallyloom.session import session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, physical_plan
 
 QUERIES = {
     name: function
@@ -27,19 +31,37 @@ QUERIES = {
 }
 
 
+def check(spark: SparkSession, name: str, data_dir: str, settings: dict[str, str]) -> None:
+    session = spark.newSession()
+    with session_settings(session, settings):
+        result = QUERIES[name](session, data_dir)
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+        assert_matches_sql(result, statements.statement(name), data_dir)
+
+
+@pytest.fixture(scope="module")
+def running_checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict[tuple, Future]]:
+    """Start all selected checks, a few at a time: one small query leaves most cores idle."""
+    cases = [item.callspec.params for item in request.session.items if "running_checks" in item.fixturenames]
+    pool, futures = ThreadPoolExecutor(6), {}
+    for case in cases:
+        name, survey = case["name"], case["survey"]
+        settings = AS_IF_LARGE if survey == "awkward" else {}
+        futures[name, survey] = pool.submit(check, spark, name, request.getfixturevalue(f"{survey}_dir"), settings)
+    yield futures
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("survey", ["small", "awkward", "empty"])
 @pytest.mark.parametrize("name", statements.names())
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
-    assert_matches_sql(result, statements.statement(name), data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_an_unanswered_survey(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir)
-    if name in statements.names():
-        assert_matches_sql(result, statements.statement(name), empty_dir)
-    elif name == "salary_drivers":
-        assert {row.explained_share for row in result.collect()} == {0}
-    else:
-        assert result.collect() == []
+def test_query_matches_its_statement(running_checks, name, survey):
+    running_checks[name, survey].result()
+
+
+@pytest.mark.parametrize("name", sorted(set(QUERIES) - set(statements.names()) - {"salary_drivers"}))
+def test_other_queries_return_nothing_for_an_unanswered_survey(spark, empty_dir, name):
+    assert QUERIES[name](spark, empty_dir).collect() == []
+
+
+def test_no_question_explains_salary_in_an_unanswered_survey(spark, empty_dir):
+    assert {row.explained_share for row in modelling.salary_drivers(spark, empty_dir).collect()} == {0}

@@ -21,6 +21,7 @@ from tallyloom.analyses import (
 from tallyloom.jobs import disclosure, exports, incremental, intake, report
 from tallyloom.models import hot_deck, importance, imputation, major, recommendations, salary, segments
 from tallyloom.operators import records
+from tallyloom.sources import snapshots
 from tallyloom.streaming import dashboards, loading
 
 # These report the place of a line, so a CSV folder is numbered for them. The others scan it directly.
@@ -38,7 +39,9 @@ JOBS_WITH_LINE_NUMBERS = (
 _NAMED_AFTER_THEIR_FUNCTION = (
     *JOBS_WITH_LINE_NUMBERS,
     incremental.update_salary_totals,
+    incremental.read_salary_totals,
     incremental.upsert_responses,
+    snapshots.read_snapshot,
     exports.clean_responses,
     exports.cohort_extract,
     exports.export_salary_ranking,
@@ -118,6 +121,7 @@ BATCH_JOBS: dict[str, Callable] = {
 
 STREAMING_JOBS: dict[str, Callable] = {
     "stream_load_survey": loading.load_survey,
+    "stream_load_csv_files": loading.load_csv_files,
     "stream_cs_background_ratio": dashboards.cs_background_ratio,
     "stream_top_answers": dashboards.top_answers,
     "stream_salary_by_country": dashboards.salary_by_country,

@@ -7,7 +7,7 @@ from tallyloom.analyses import quality
 from tallyloom.jobs import disclosure, exports, incremental, intake
 from tallyloom.operators import records
 from tallyloom.sources.results import read_results
-from tallyloom.sources.snapshots import SnapshotTable
+from tallyloom.sources.snapshots import read_snapshot
 from tallyloom.sources.tables import read_fields, read_lines, read_responses, read_table
 from tallyloom.workspace import scratch_folder
 
@@ -58,7 +58,7 @@ def upsert_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "current-responses")
     for batch in incremental.arrival_batches(read_responses(spark, data_dir), 3):
         incremental.upsert_responses(batch, output)
-    current = SnapshotTable(spark, output).read()
+    current = read_snapshot(spark, output)
     return current.select("response_id", "respondent_id", "wave", "received_at", "country", "salary")
 
 

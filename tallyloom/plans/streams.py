@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.session import session_settings, shuffle_partitions
-from tallyloom.sources.snapshots import SnapshotTable
+from tallyloom.sources.snapshots import read_snapshot
 from tallyloom.sources.tables import read_table
 from tallyloom.streaming import dashboards, loading
 from tallyloom.streaming.inbox import replay_table
@@ -44,7 +44,7 @@ def stream_daily_fieldwork(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _dashboard(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery]) -> DataFrame:
-    return SnapshotTable(spark, _catch_up(spark, data_dir, "survey_responses", job)).read()
+    return read_snapshot(spark, _catch_up(spark, data_dir, "survey_responses", job))
 
 
 def _catch_up(spark: SparkSession, data_dir: str, table: str, job: Callable[..., StreamingQuery]) -> str:

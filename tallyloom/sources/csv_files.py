@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
 from tallyloom.operators.records import parse_all_fields, parse_records
 from tallyloom.sources.tables import replacing
-from tallyloom.sources.text_files import read_located_lines, read_numbered_lines, read_text_lines
+from tallyloom.sources.text_files import locate_lines, number_lines, read_text_lines
 
 # RFC 4180 with a header. Spark's defaults would trim values and escape quotes with a backslash.
 _EXTRACT_OPTIONS = {
@@ -55,12 +55,16 @@ def read_delivered_lines(spark: SparkSession, path: str, numbered: bool = True)
     Numbering the lines takes a copy of them. Without ``line_no`` this is a plain scan, in which a
     filter on ``landed_at`` skips whole files.
     """
+    located = locate_lines(spark.read.text(path))
+    return as_lines_table(number_lines(located, per="file") if numbered else located)
+
+
+def as_lines_table(located: DataFrame) -> DataFrame:
+    """Located lines under the columns of the lines table, with ``line_no`` if they are numbered."""
     # The name is part of a URI, where "+" is itself; url_decode would read it as a space.
-    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
-    landed_at = F.col("modified_at").alias("landed_at")
-    if numbered:
-        return read_numbered_lines(spark, path, per="file").select(name, "line_no", landed_at, "line")
-    return read_located_lines(spark, path).select(name, landed_at, "line")
+    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
+    number = ["line_no"] if "line_no" in located.columns else []
+    return located.select(name.alias("file_name"), *number, F.col("modified_at").alias("landed_at"), "line")
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:

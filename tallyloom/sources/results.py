@@ -11,7 +11,7 @@ from tallyloom.functions.numbers import double_text
 from tallyloom.functions.text import ColumnOrName
 from tallyloom.sources import filesystem
 from tallyloom.sources.tables import replacing
-from tallyloom.sources.text_files import read_numbered_lines
+from tallyloom.sources.text_files import locate_lines, number_lines
 
 
 class IncompleteResultError(RuntimeError):
@@ -45,7 +45,8 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     if not filesystem.exists(spark, f"{path}/_SUCCESS"):
         raise IncompleteResultError(f"{path} holds no complete result")
     value = F.substring_index("line", "\t", -1)
-    return read_numbered_lines(spark, path, per="folder", line_end="\n").select(
+    lines = locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))
+    return number_lines(lines, per="folder").select(
         F.regexp_extract("folder", "/analysis=([^/]*)$", 1).alias("analysis"),
         F.col("line_no").alias("place"),
         F.left("line", F.length("line") - F.length(value) - 1).alias("key"),

@@ -133,6 +133,11 @@ class SnapshotTable:
             self._own_folders.remove(superseded)
 
 
+def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
+    """The current rows of a table that a stream or an incremental job maintains."""
+    return SnapshotTable(spark, path).read()
+
+
 def _data_folders(manifest: dict) -> set[str]:
     return {folder.split("/")[0] for folder in manifest["folders"].values()}
 

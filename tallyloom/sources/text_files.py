@@ -29,9 +29,9 @@ def restore_csv_folder(spark: SparkSession, data_dir: str) -> str:
     return path
 
 
-def read_located_lines(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
-    """Every ``line`` below a folder, with its ``file`` (a URI), ``modified_at`` and the offset of its ``split``."""
-    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True).select(
+def locate_lines(text: DataFrame) -> DataFrame:
+    """From a text scan or stream: each ``line`` with its ``file`` (a URI), ``modified_at`` and ``split`` offset."""
+    return text.select(
         F.col("_metadata.file_path").alias("file"),
         F.col("_metadata.file_block_start").alias("split"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
@@ -39,21 +39,21 @@ def read_located_lines(spark: SparkSession, path: str, line_end: str | None = No
     )
 
 
-def read_numbered_lines(
-    spark: SparkSession, path: str, per: Literal["file", "folder"], line_end: str | None = None
-) -> DataFrame:
-    """``folder``, ``file`` (both URIs), ``modified_at``, ``line_no`` and ``line``.
+def number_lines(located: DataFrame, per: Literal["file", "folder"], fixed_splits: bool = False) -> DataFrame:
+    """Add the ``folder``, and a ``line_no`` from 1 in each file, or through each folder's files in name order.
 
-    Lines count from 1 in each file, or through the files of each folder in name order. Large files
-    are still read in parallel: each split counts its own lines, and starts after the splits before.
+    Large files are still read in parallel: each split counts its own lines, and starts after the
+    splits before it. That takes two reads which must split alike, so the lines are copied first,
+    unless they have ``fixed_splits``, as a stream's batch has.
     """
-    lines = materialize(read_located_lines(spark, path, line_end).withColumn("id", F.monotonically_increasing_id()))
+    lines = located.withColumn("id", F.monotonically_increasing_id())
+    lines = lines if fixed_splits else materialize(lines)
     earlier = Window.partitionBy(per).orderBy("file", "split").rowsBetween(Window.unboundedPreceding, -1)
-    splits = materialize(
+    splits = (
         lines.groupBy("file", "split")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("size"))
         .withColumn("folder", F.regexp_replace("file", "/[^/]*$", ""))
         .withColumn("shift", F.zeroifnull(F.sum("size").over(earlier)) + 1 - F.col("first_id"))
     )
-    line_no = (F.col("id") + F.col("shift")).alias("line_no")
-    return lines.join(splits, ["file", "split"]).select("folder", "file", "modified_at", line_no, "line")
+    numbered = lines.join(splits if fixed_splits else materialize(splits), ["file", "split"])
+    return numbered.select(*located.columns, "folder", (F.col("id") + F.col("shift")).alias("line_no"))

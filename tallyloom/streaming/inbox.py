@@ -1,21 +1,24 @@
-"""An inbox: a folder in which Parquet files of lines or responses land."""
+"""An inbox: a folder in which files land. Each must appear whole, for instance by being moved there."""
 
 from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyloom.sources.tables import SCHEMAS, read_table, table_path
 from tallyloom.workspace import scratch_folder
 
 
+def inbox_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """By default Spark ignores a file that is a week older than the newest. Here late files count."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def read_inbox(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The files that land in ``path``, as a stream with the declared schema of ``table``."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # By default Spark ignores a file that is a week older than the newest. Late files must count.
-    return reader.option("maxFileAge", "36500d").parquet(path)
+    """The Parquet files that land in ``path``, as a stream with the declared schema of ``table``."""
+    return inbox_reader(spark, files_per_batch).schema(SCHEMAS[table]).parquet(path)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, batches: int = 3) -> DataFrame:

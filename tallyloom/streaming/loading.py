@@ -3,10 +3,16 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tallyloom.jobs.intake import LoadedSurvey, route_lines, split_outcomes
 from tallyloom.layout import FIELD_NAMES
+from tallyloom.sources.csv_files import as_lines_table
+from tallyloom.sources.filesystem import require_apart
+from tallyloom.sources.snapshots import SnapshotTable
+from tallyloom.sources.text_files import locate_lines, number_lines
+from tallyloom.streaming.inbox import inbox_reader
 from tallyloom.streaming.runner import start
 
 
@@ -25,3 +31,28 @@ def read_loaded_survey(spark: SparkSession, output: str, names: Mapping[int, str
     """What has been committed so far. Read ``output`` itself: only there does the sink's log apply."""
     texts = ", ".join(f"`{name}` string" for name in (*names.values(), "bad_line", "outcome"))
     return split_outcomes(spark.read.schema(f"file_name string, line_no bigint, {texts}").parquet(output))
+
+
+def load_csv_files(
+    spark: SparkSession,
+    inbox: str,
+    output: str,
+    checkpoint: str,
+    names: Mapping[int, str] = FIELD_NAMES,
+    files_per_batch: int = 1_000,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Load raw CSV files exactly once as they land, into a snapshot table with a partition per batch.
+
+    Numbering the lines is a batch operation, which a file sink cannot run. A batch that is run again
+    replaces its own partition. :func:`~tallyloom.jobs.intake.split_outcomes` tells table from quarantine.
+    """
+    require_apart(spark, inbox, output)
+    table = SnapshotTable(spark, output, partition_by="batch")
+
+    def append(located: DataFrame, batch_id: int) -> None:
+        lines = as_lines_table(number_lines(located, per="file", fixed_splits=True))
+        table.replace(route_lines(lines, names).withColumn("batch", F.lit(batch_id)), [batch_id])
+
+    arrivals = locate_lines(inbox_reader(spark, files_per_batch).text(inbox))
+    return start(arrivals.writeStream.foreachBatch(append), checkpoint, every)

@@ -8,7 +8,6 @@ import pytest
 
 from tallyloom.cli import main
 from tallyloom.commands import BATCH_JOBS, STREAMING_JOBS
-from tallyloom.sources.snapshots import SnapshotTable
 from tests import awkward
 from tests.support import HEADER, assert_same_rows, csv_folder, csv_line, response, result_lines
 
@@ -64,7 +63,8 @@ def test_a_stream_catches_up_and_stops(spark, tmp_path):
     awkward.write_file(inbox / "1.parquet", "survey_responses", [response(1, professional="Student", major="Art")])
     options = ["--cohort", "Student", "--majors", "Art", "Music"]
     assert main(["stream_cs_background_ratio", str(inbox), str(output), str(checkpoint), *options]) == 0
-    assert_same_rows(SnapshotTable(spark, str(output)).read(), [(2024, 1, 1, 1.0)])
+    assert main(["read_snapshot", str(output), str(tmp_path / "current")]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "current")), [(2024, 1, 1, 1.0)])
 
 
 def test_every_job_explains_itself(capsys):

@@ -7,13 +7,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
+from tallyloom.jobs.intake import split_outcomes
 from tallyloom.plans import statements, streams
+from tallyloom.session import session_settings
 from tallyloom.sources.snapshots import SnapshotTable
 from tallyloom.sources.tables import read_responses
 from tallyloom.streaming import dashboards, loading
 from tallyloom.streaming.inbox import read_inbox
 from tests import awkward
-from tests.support import START, assert_matches_sql, assert_same_rows, csv_line, response, stop_at_commit
+from tests.support import START, assert_matches_sql, assert_same_rows, csv_folder, csv_line, response, stop_at_commit
 
 
 class Stream:
@@ -93,6 +95,24 @@ def test_lines_load_once_across_a_stop_however_late_they_land(spark, tmp_path):
     assert_same_rows(loaded.quarantine, [("a.csv", 2, '"open')])
 
 
+def test_raw_csv_files_load_once_and_keep_their_line_numbers(spark, tmp_path):
+    # Every tenth line has a made-up unclosed quote.
+    files = {name: [f"{name}{n}" if n % 10 else '"' for n in range(1, 300)] for name in ("a b.csv", "c.csv", "d.csv")}
+    paths = csv_folder(tmp_path / "inbox", files), str(tmp_path / "out"), str(tmp_path / "checkpoint")
+
+    def catch_up() -> None:
+        with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "700"}):
+            loading.load_csv_files(spark, *paths, {0: "form"}, files_per_batch=2).awaitTermination()
+
+    with stop_at_commit(1, after=True), pytest.raises(StreamingQueryException):
+        catch_up()
+    catch_up()
+    loaded = split_outcomes(SnapshotTable(spark, paths[1]).read())
+    expected = [(name, n, line) for name, lines in files.items() for n, line in enumerate(lines, 1)]
+    assert_same_rows(loaded.table.drop("batch"), [row for row in expected if row[1] % 10])
+    assert_same_rows(loaded.quarantine, [row for row in expected if not row[1] % 10])
+
+
 def test_a_table_of_many_files_is_streamed_where_it_lies(spark, awkward_dir, tmp_path):
     read_responses(spark, awkward_dir).repartition(7).write.parquet(str(tmp_path / "survey_responses.parquet"))
     result = streams.stream_cs_background_ratio(spark, str(tmp_path))

@@ -94,6 +94,13 @@ def escaped_fields(line: ColumnOrName) -> Column:
     return F.when(readable, F.transform(_split(line, _ESCAPED_FIELD), value))
 
 
+def doubled_escapes(line: ColumnOrName) -> Column:
+    """A line that may use backslash escapes, rewritten with RFC 4180 quoting. An unreadable one is a lone quote."""
+    line, quote = as_column(line), F.lit('"')
+    fields = F.transform(escaped_fields(line), lambda text: F.concat(quote, F.replace(text, quote, F.lit('""')), quote))
+    return F.when(line.contains("\\"), F.coalesce(F.array_join(fields, ","), quote)).otherwise(line)
+
+
 def _skip(fields: int) -> str:
     return f"(?:{_FIELD},?+){{{fields}}}+" if fields else ""
 

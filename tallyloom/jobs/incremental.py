@@ -46,7 +46,8 @@ def merge_salary_totals(lines: DataFrame, output: str, batch_id: int | None) ->
 def update_salary_totals(lines: DataFrame, output: str) -> list[tuple[int, DataFrame]]:
     """Merge all lines that landed since the last loaded batch, and return those batches.
 
-    After a stop, this resumes with the first batch that was not committed.
+    After a stop, this resumes with the first batch that was not committed. It relies on ``landed_at``
+    being the time of arrival: lines that turn up with a time already passed are taken as loaded.
     """
     table = SnapshotTable(lines.sparkSession, output)
     batches = yearly_batches(lines, max(table.loaded_batches(), default=None))
@@ -66,7 +67,7 @@ def read_salary_totals(spark: SparkSession, path: str, min_count: int = MIN_GROU
 def upsert_responses(responses: DataFrame, output: str) -> None:
     """Merge responses into the snapshot table of current ones.
 
-    A resubmission replaces the earlier response and never the other way round, so batches may come
+    A resubmission replaces the earlier response and is never replaced by it, so batches may come
     in any order, and more than once. Only the waves that occur in the batch are rewritten.
     """
     SnapshotTable(responses.sparkSession, output, partition_by="wave").merge(responses, latest_responses)

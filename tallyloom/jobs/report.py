@@ -10,18 +10,17 @@ from pyspark.sql import functions as F
 
 from tallyloom import layout
 from tallyloom.analyses import headline
-from tallyloom.sources.csv_files import read_survey
+from tallyloom.sources.csv_files import CsvOptions, read_survey
 from tallyloom.sources.filesystem import require_apart
 from tallyloom.sources.results import write_result_set, write_results
 from tallyloom.workspace import checkpoint, materialize
 
 
 @dataclass(frozen=True)
-class ReportOptions:
+class ReportOptions(CsvOptions):
     """What the headline analyses single out, and how they read their input.
 
-    ``strict`` fails the run on a blank or wrongly quoted line, on one with fewer than ``width``
-    fields, and on an unreadable salary that an analysis would use.
+    Here ``strict`` also fails the run on an unreadable salary that an analysis would use.
     """
 
     cohort: str = layout.PROFESSIONAL_DEVELOPER
@@ -30,9 +29,6 @@ class ReportOptions:
     top_languages: int = headline.TOP_LANGUAGES
     country: str = layout.UNITED_STATES
     min_count: int = layout.MIN_GROUP_SIZE
-    strict: bool = False
-    width: int = layout.FIELD_COUNT
-    line_end: str | None = None
 
 
 @dataclass(frozen=True)
@@ -80,7 +76,7 @@ def run_analysis(
     require_apart(spark, source, output)
     analysis = ANALYSES[name]
     selected = getattr(options, analysis.selects) if analysis.selects else None
-    result = analysis.compute(_read(spark, source, [name], options, selected), options)
+    result = analysis.compute(read_survey(spark, source, _fields_of([name]), options, selected), options)
     write_results(_placed(result), output, ["place"])
     return result
 
@@ -100,7 +96,7 @@ def run_report(
     if not analyses or not set(analyses) <= set(ANALYSES):
         raise ValueError(f"choose one or more analyses from {', '.join(ANALYSES)}")
     require_apart(spark, source, output)
-    survey = materialize(_read(spark, source, analyses, options))
+    survey = materialize(read_survey(spark, source, _fields_of(analyses), options))
 
     def compute(name: str) -> DataFrame:
         return _placed(ANALYSES[name].compute(survey, options))
@@ -110,19 +106,8 @@ def run_report(
     write_result_set({name: future.result() for name, future in running.items()}, output)
 
 
-def _read(
-    spark: SparkSession, source: str, analyses: Sequence[str], options: ReportOptions, containing: str | None = None
-) -> DataFrame:
-    names = layout.positions_of(*[field for name in analyses for field in ANALYSES[name].fields])
-    return read_survey(
-        spark,
-        source,
-        names,
-        strict=options.strict,
-        width=options.width,
-        line_end=options.line_end,
-        containing=None if options.strict else containing,
-    )
+def _fields_of(analyses: Sequence[str]) -> dict[int, str]:
+    return layout.positions_of(*[field for name in analyses for field in ANALYSES[name].fields])
 
 
 def _placed(result: DataFrame) -> DataFrame:

@@ -15,7 +15,8 @@ from tallyloom.workspace import scratch_folder
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable CSV line, headers included, as 154 positional text columns."""
-    return csv_files.scan_csv(spark, restore_csv_folder(spark, data_dir), line_end=ARCHIVE_LINE_END)
+    options = csv_files.CsvOptions(line_end=ARCHIVE_LINE_END)
+    return csv_files.scan_csv(spark, restore_csv_folder(spark, data_dir), options)
 
 
 def select_positions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,14 @@
 """Folders of CSV files: the positional survey export coming in, and extracts going out."""
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyloom.functions.csv import doubled_escapes
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
+from tallyloom.operators.cleaning import compute_once
 from tallyloom.operators.records import parse_all_fields, parse_records
 from tallyloom.sources.tables import replacing
 from tallyloom.sources.text_files import locate_lines, number_lines, read_text_lines
@@ -21,32 +24,42 @@ _EXTRACT_OPTIONS = {
 }
 
 
-def scan_csv(
-    spark: SparkSession, path: str, width: int = FIELD_COUNT, *, strict: bool = False, line_end: str | None = None
-) -> DataFrame:
+@dataclass(frozen=True)
+class CsvOptions:
+    """How to read survey CSV files.
+
+    ``strict`` fails on a blank or wrongly quoted line, and on one with fewer than ``width`` fields.
+    ``backslash_escapes`` also accepts an inner quote that is escaped by a backslash instead of doubled.
+    Without a ``line_end``, a line ends at LF, CR or CRLF.
+    """
+
+    strict: bool = False
+    width: int = FIELD_COUNT
+    backslash_escapes: bool = False
+    line_end: str | None = None
+
+
+def scan_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
     """The first ``width`` fields of every line, headers included, as text columns ``c0``, ``c1``, ..."""
-    return parse_all_fields(read_text_lines(spark, path, line_end), width, strict)
+    return parse_all_fields(_standard_lines(spark, path, options), options.width, options.strict)
 
 
 def read_survey(
     spark: SparkSession,
     path: str,
     names: Mapping[int, str] = FIELD_NAMES,
-    *,
-    strict: bool = False,
-    width: int = FIELD_COUNT,
-    line_end: str | None = None,
+    options: CsvOptions = CsvOptions(),
     containing: str | None = None,
 ) -> DataFrame:
     """One row per respondent. ``names`` is the schema: a text column for each position wanted.
 
     A caller that will keep only the records with some answer can pass it as ``containing``. Lines in
-    which that text occurs nowhere are then skipped unparsed, and so also unchecked.
+    which that text occurs nowhere are then skipped unparsed, unless a strict run has to check them.
     """
-    lines = read_text_lines(spark, path, line_end)
-    if containing:
+    lines = _standard_lines(spark, path, options)
+    if containing and not options.strict:
         lines = lines.where(F.col("line").contains(containing.replace('"', '""')))
-    return parse_records(lines, names, strict=strict, width=width)
+    return parse_records(lines, names, strict=options.strict, width=options.width)
 
 
 def read_delivered_lines(spark: SparkSession, path: str, numbered: bool = True) -> DataFrame:
@@ -75,3 +88,8 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     replacing(df, path).options(quoteAll=True, **_EXTRACT_OPTIONS).format("csv").save()
     reader = df.sparkSession.read.schema(df.schema).options(multiLine=True, **_EXTRACT_OPTIONS)
     return reader.csv(path).fillna("")
+
+
+def _standard_lines(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
+    lines = read_text_lines(spark, path, options.line_end)
+    return compute_once(lines, line=doubled_escapes("line")) if options.backslash_escapes else lines

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.plans import basics
 from tallyloom.session import session_settings
-from tallyloom.sources.csv_files import read_delivered_lines, scan_csv, write_csv
+from tallyloom.sources.csv_files import CsvOptions, read_delivered_lines, scan_csv, write_csv
 from tallyloom.sources.filesystem import publish_text, read_text
 from tallyloom.sources.results import read_results, write_results
 from tallyloom.sources.snapshots import SnapshotTable
@@ -28,7 +28,17 @@ def test_scan_csv_takes_windows_line_ends_byte_order_marks_and_gzip(spark, tmp_p
     (tmp_path / "a.csv").write_bytes('\ufeff"x, y","say ""hi"", ok",\r\nshort\r\n\r\n'.encode())
     (tmp_path / "b.csv.gz").write_bytes(gzip.compress(b"1,2,3,extra"))
     expected = [("x, y", 'say "hi", ok', ""), ("short", "", ""), ("1", "2", "3")]
-    assert_same_rows(scan_csv(spark, str(tmp_path), width=3), expected)
+    assert_same_rows(scan_csv(spark, str(tmp_path), CsvOptions(width=3)), expected)
+
+
+def test_scan_csv_takes_backslash_escapes_on_request(spark, tmp_path):
+    # Made up for the test: the first line is sound only with backslash escapes, and the second only without.
+    source = csv_folder(tmp_path, {"a.csv": ['"a \\"q\\", ""r""",b\\', '"open\\",x', "plain,"]})
+    assert_same_rows(scan_csv(spark, source, CsvOptions(width=2)), [("open\\", "x"), ("plain", "")])
+    escaped = scan_csv(spark, source, CsvOptions(width=2, backslash_escapes=True))
+    assert_same_rows(escaped, [('a "q", "r"', "b\\"), ("plain", "")])
+    with pytest.raises(PySparkException, match="wrongly quoted"):
+        scan_csv(spark, source, CsvOptions(width=2, backslash_escapes=True, strict=True)).collect()
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):

@@ -7,11 +7,12 @@ WITH step4 AS (
     FROM typed_once
   )
 ), step3 AS (
-  SELECT * REPLACE (
-    coalesce(shown, CASE WHEN count(*) OVER (PARTITION BY shown, wave, country, professional) >= 10 THEN 3 END) AS shown)
+  SELECT * REPLACE (coalesce(
+    shown, CASE WHEN count(*) OVER (PARTITION BY shown, wave, country, professional) >= 10 THEN 3 END) AS shown)
   FROM step4
 ), step2 AS (
-  SELECT * REPLACE (coalesce(shown, CASE WHEN count(*) OVER (PARTITION BY shown, wave, country) >= 10 THEN 2 END) AS shown)
+  SELECT * REPLACE (coalesce(
+    shown, CASE WHEN count(*) OVER (PARTITION BY shown, wave, country) >= 10 THEN 2 END) AS shown)
   FROM step3
 ), step1 AS (
   SELECT * REPLACE (coalesce(shown, CASE WHEN count(*) OVER (PARTITION BY shown, wave) >= 10 THEN 1 END) AS shown)

@@ -1,5 +1,6 @@
 WITH sections AS (
-  SELECT row_number() OVER (ORDER BY list(DISTINCT field_no ORDER BY field_no), section_name)::INT AS place, section_name
+  SELECT row_number() OVER (ORDER BY list(DISTINCT field_no ORDER BY field_no), section_name)::INT AS place,
+    section_name
   FROM survey_fields GROUP BY section_name
 ), answered AS (
   SELECT file_name, line_no, place, max(place) OVER (PARTITION BY file_name, line_no) AS last_place

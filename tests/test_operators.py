@@ -85,6 +85,14 @@ def test_running_totals_equal_a_plain_window(skewed):
     assert_same_rows(scans.running_totals(skewed, ["key"], [F.desc("id")], so_far=F.col("value")), rows_of(expected))
 
 
+def test_running_totals_survive_the_loss_of_all_shuffle_output(spark, skewed):
+    totals = scans.running_totals(skewed, ["key"], ["id"], so_far=F.col("value"))
+    before = totals.collect()
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(totals.collect(), before)
+
+
 @pytest.mark.parametrize("givers", ["value > 50", "id between 440 and 460", "false"])
 def test_nearest_value_equals_a_plain_window(skewed, givers):
     gift = F.when(F.expr(givers), F.col("id"))

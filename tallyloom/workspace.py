@@ -9,6 +9,7 @@ import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
+from tallyloom.session import session_settings
 from tallyloom.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -54,10 +55,12 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now, as a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column, and has a measured size by which a
-    join can decide whether to broadcast it.
+    join can decide whether to broadcast it. The shuffle files that led to it are released at once,
+    so a job of many steps needs the local disk of its largest step only.
     """
     path = scratch_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
+    with session_settings(df.sparkSession, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

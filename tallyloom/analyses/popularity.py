@@ -95,7 +95,8 @@ def language_loyalty(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> D
 def language_pull_rank(responses: DataFrame, damping: float = 0.85) -> DataFrame:
     """PageRank over the wishes that lead from each language used to each new language wanted."""
     lists = with_item_sets(responses, ["languages", "wanted_languages"])
-    wishes = lists.select("languages", F.explode(F.array_except("wanted_languages", "languages")).alias("target"))
-    edges = wishes.select(F.explode("languages").alias("source"), "target")
-    ranked = pagerank(edges.groupBy("source", "target").agg(F.count("*").alias("weight")), damping)
+    new = F.array_except("wanted_languages", "languages")
+    patterns = lists.groupBy(F.sort_array("languages").alias("used"), F.sort_array(new).alias("new")).count()
+    edges = patterns.withColumn("source", F.explode("used")).withColumn("target", F.explode("new"))
+    ranked = pagerank(edges.groupBy("source", "target").agg(F.sum("count").alias("weight")), damping)
     return ranked.withColumnRenamed("node", "language")

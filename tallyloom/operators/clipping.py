@@ -2,50 +2,34 @@
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numbers import is_finite
 from tallyloom.operators.aggregates import min_group_size
-from tallyloom.workspace import TASK_ROW_LIMIT, checkpoint, materialize
+from tallyloom.operators.joins import join_lookup
+from tallyloom.workspace import checkpoint, materialize
 
 # A value exactly on the limit stays. This keeps floating-point error from pushing it over.
 _SLACK = 1 + 1e-12
 
 
 def sigma_clip(
-    df: DataFrame,
-    key: str,
-    value: str,
-    deviations: float,
-    max_passes: int,
-    min_count: int = 1,
-    task_limit: int = TASK_ROW_LIMIT,
+    df: DataFrame, key: str, value: str, deviations: float, max_passes: int, min_count: int = 1
 ) -> DataFrame:
     """Per non-null text ``key`` with at least ``min_count`` values: ``n``, ``n_kept``, ``passes`` and ``mean``.
 
     A pass discards, for good, the values more than ``deviations`` (1 or more) population standard
     deviations from the mean of those remaining; ``passes`` counts the ones that discarded any.
-    Groups of up to ``task_limit`` distinct values finish in a task. Larger ones are never gathered:
-    each of their passes is an aggregation, and all that a group carries over is an interval.
+    No group is ever gathered: each pass is an aggregation, and all that a group carries over is an interval.
     """
     named = df.select(F.col(key).alias("key"), F.col(value).alias("value"))
     values = checkpoint(named.groupBy("key", "value").agg(F.count("*").alias("ties")))
-    groups = values.groupBy("key").agg(F.sum("ties").alias("n"), (F.count("*") > task_limit).alias("large"))
-    groups = materialize(min_group_size(groups, "n", min_count))
-    # There is at most one large group for every ``task_limit`` values, so their keys can be broadcast.
-    large = F.broadcast(groups.where("large").select("key"))
-    small = values.join(large, "key", "left_anti").join(groups, "key", "left_semi")
-    schema = "key string, n bigint, n_kept bigint, passes int, mean double"
-    results = [small.groupBy("key").applyInPandas(lambda group: _clip_in_task(group, deviations, max_passes), schema)]
-    if not large.isEmpty():
-        results += _clip_by_passes(values.join(large, "key", "left_semi"), deviations, max_passes)
+    results = _clip_by_passes(values, deviations, max_passes, min_count)
     return reduce(DataFrame.unionByName, results).withColumnRenamed("key", key)
 
 
-def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int) -> list[DataFrame]:
+def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int, min_count: int) -> list[DataFrame]:
     # Sums are taken about a rough median. About zero or the last mean they could cancel badly.
     extent = [
         F.sum("ties").alias("n_kept"),
@@ -64,10 +48,11 @@ def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int) -> li
     deviation = F.when(is_finite(deviation_in(1.0)), deviation_in(1.0)).otherwise(deviation_in(1e200))
     moments = [(F.first("pivot") + shift).alias("mean"), (deviations * _SLACK * deviation).alias("reach")]
 
-    active = values.groupBy("key").agg(*extent).withColumn("n", F.col("n_kept"))
-    finished = []
+    groups = values.groupBy("key").agg(*extent).withColumn("n", F.col("n_kept"))
+    active, finished = materialize(min_group_size(groups, "n", min_count)), []
+    inside = F.col("value").between(F.col("low"), F.col("high"))
     for done in range(max_passes + 1):
-        remaining = values.join(F.broadcast(active), "key").where(F.col("value").between(F.col("low"), F.col("high")))
+        remaining = join_lookup(values, active, ["key"], weight="n").where(inside)
         state = materialize(remaining.groupBy("key", "n").agg(F.first("n_kept").alias("before"), *extent, *moments))
         idle = (F.col("n_kept") == F.col("before")) & F.lit(done > 0)
         settled = idle | (F.col("low") == F.col("high")) | F.lit(done == max_passes)
@@ -81,18 +66,3 @@ def _clip_by_passes(values: DataFrame, deviations: float, max_passes: int) -> li
         if active.isEmpty():
             break
     return finished
-
-
-def _clip_in_task(group: pd.DataFrame, deviations: float, max_passes: int) -> pd.DataFrame:
-    values, ties = group["value"].to_numpy(), group["ties"].to_numpy()
-    passes = 0
-    while passes < max_passes and len(values) > 1:
-        distances = np.abs(values - np.average(values, weights=ties))
-        # Scaled to at most 1, so that the square of an absurd value cannot overflow.
-        distances /= distances.max()
-        far = distances > deviations * _SLACK * np.sqrt(np.average(distances**2, weights=ties))
-        if not far.any():
-            break
-        values, ties, passes = values[~far], ties[~far], passes + 1
-    row = (group["key"].iloc[0], group["ties"].sum(), ties.sum(), passes, np.average(values, weights=ties))
-    return pd.DataFrame([row], columns=["key", "n", "n_kept", "passes", "mean"])

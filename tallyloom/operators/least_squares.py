@@ -8,23 +8,20 @@ conjugate gradients, preconditioned by the level counts, on one row per combinat
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.workspace import TASK_ROW_LIMIT, materialize
+from tallyloom.workspace import materialize
 
 # The fit is done when no level's mean residual exceeds the tolerance.
 TOLERANCE = 1e-11
 MAX_ITERATIONS = 10_000
-_NOT_CONVERGED = f"the additive fit did not converge in {MAX_ITERATIONS} iterations"
 
 
 @dataclass(frozen=True)
 class AdditiveModel:
-    """An intercept, and a table of the ``by`` columns, ``factor``, ``level``, ``effect`` and ``support`` (a count)."""
+    """An intercept, and a table of the ``by`` columns, ``term`` (factor=level), ``effect`` and ``support``, a count."""
 
     intercept: float
     effects: DataFrame
@@ -35,78 +32,50 @@ class AdditiveModel:
         """Add ``fitted``. Effects are centred, so a level that was never seen counts as average."""
         df = df.withColumn("fitted", F.lit(self.intercept))
         for factor in self.factors:
-            levels = self.effects.where(F.col("factor") == factor).drop("factor").withColumnRenamed("level", factor)
-            df = join_lookup(df, levels, [*self.by, factor], weight="support", how="left")
-            df = df.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("effect", "support")
+            df = join_lookup(df.withColumn("term", _term(factor)), self.effects, [*self.by, "term"], "support", "left")
+            df = df.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("term", "effect", "support")
         return df
 
 
 def fit_additive(
-    cells: DataFrame, factors: Sequence[str], by: Sequence[str] = (), task_limit: int = TASK_ROW_LIMIT
+    cells: DataFrame, factors: Sequence[str], by: Sequence[str] = (), tolerance: float = TOLERANCE
 ) -> AdditiveModel:
     """Fit cells that have non-null text ``factors``, a count ``n`` and a ``mean``; one model per ``by``.
 
-    The cells are read many times, so pass a stored table. They are counted first: if no model has
-    more than ``task_limit``, each is solved in a task of its own, and otherwise all by joins.
+    The cells are read once per iteration, so pass a stored table. In the form of Chronopoulos and
+    Gear (1989), an iteration needs all its sums at the same time: it is one write and one aggregate.
     """
-    models = cells.groupBy(*by).agg(
-        F.count("*").alias("cells"), F.sum("n").alias("n"), F.sum(F.col("n") * F.col("mean")).alias("total")
-    )
-    size, intercept = models.select(F.zeroifnull(F.max("cells")), F.sum("total") / F.sum("n")).first()
-    centred = cells.select(*by, *factors, "n", (F.col("mean") - intercept).alias("mean"))
-    if size > task_limit:
-        effects = _solve_by_joins(centred, factors, by)
-    else:
-        kinds = [f"{name} {kind}" for name, kind in cells.select(*by).dtypes]
-        schema = ", ".join([*kinds, "factor string, level string, effect double, support bigint"])
-        effects = centred.groupBy(*by).applyInArrow(lambda group: _solve_in_task(group, factors, by), schema)
-    return AdditiveModel(intercept, materialize(effects), factors, by)
-
-
-def _solve_by_joins(cells: DataFrame, factors: Sequence[str], by: Sequence[str]) -> DataFrame:
-    keys = [*by, "factor", "level"]
-
-    def per_level(df: DataFrame, value: str, *sums: Column) -> DataFrame:
-        return df.unpivot([*by, "n", value], list(factors), "factor", "level").groupBy(*keys).agg(*sums)
-
-    n, residual, direction = F.col("n"), F.col("residual"), F.col("direction")
-    start = per_level(cells, "mean", F.sum(n).alias("n"), F.sum(n * F.col("mean")).alias("residual"))
-    state, previous = materialize(start.withColumns({"effect": F.lit(0.0), "direction": F.lit(0.0)})), 1.0
-    for _ in range(MAX_ITERATIONS):
-        norm, worst = state.select(F.sum(residual * residual / n), F.max(F.abs(residual / n))).first()
-        if worst < TOLERANCE:
-            return state.select(*keys, "effect", n.alias("support"))
-        state, previous = state.withColumn("direction", residual / n + norm / previous * direction), norm
-        directions = state.select(*keys, direction.alias("effect"), n.alias("support"))
-        trial = AdditiveModel(0.0, directions, factors, by).predict(cells)
-        state = materialize(state.join(per_level(trial, "fitted", F.sum(n * F.col("fitted")).alias("image")), keys))
-        step = norm / state.select(F.sum(direction * F.col("image"))).first()[0]
-        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * F.col("image")}
-        state = state.withColumns(moved).drop("image")
-    raise RuntimeError(_NOT_CONVERGED)
-
-
-def _solve_in_task(cells: pa.Table, factors: Sequence[str], by: Sequence[str]) -> pa.Table:
-    owners, levels, indexes = [], [], []
-    for factor in factors:
-        encoded = cells[factor].combine_chunks().dictionary_encode()
-        indexes.append(encoded.indices.to_numpy() + len(levels))
-        levels += encoded.dictionary.to_pylist()
-        owners += [factor] * len(encoded.dictionary)
-
-    def per_level(values: np.ndarray) -> np.ndarray:
-        return sum(np.bincount(index, values, len(levels)) for index in indexes)
-
-    n = cells["n"].to_numpy()
-    counts, residual = per_level(n), per_level(n * cells["mean"].to_numpy())
-    effect, direction, previous = np.zeros(len(levels)), np.zeros(len(levels)), 1.0
+    n, support, residual = F.col("n"), F.col("support"), F.col("residual")
+    keys = [*by, "term"]
+
+    def per_term(df: DataFrame, **values: Column) -> DataFrame:
+        terms = F.explode(F.array(*map(_term, factors))).alias("term")
+        return df.select(*by, terms, *[value.alias(name) for name, value in values.items()])
+
+    def add_up(df: DataFrame) -> DataFrame:
+        return materialize(df.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in df.drop(*keys).columns]))
+
+    (intercept,) = cells.select(F.zeroifnull(F.sum(n * F.col("mean")) / F.sum(n))).first()
+    state = add_up(per_term(cells, support=n, residual=n * (F.col("mean") - intercept)))
+    state = state.withColumns(dict.fromkeys(["effect", "direction", "image"], F.lit(0.0)))
+    mean_residual = residual / support
+    previous_norm, step = float("inf"), 1.0
     for _ in range(MAX_ITERATIONS):
-        if np.abs(residual / counts).max() < TOLERANCE:
-            solution = {"factor": owners, "level": levels, "effect": effect, "support": counts.astype(np.int64)}
-            return pa.table({key: pa.repeat(cells[key][0], len(levels)) for key in by} | solution)
-        norm = residual @ (residual / counts)
-        direction, previous = residual / counts + norm / previous * direction, norm
-        image = per_level(n * sum(direction[index] for index in indexes))
-        step = norm / (direction @ image)
-        effect, residual = effect + step * direction, residual - step * image
-    raise RuntimeError(_NOT_CONVERGED)
+        trial = AdditiveModel(0.0, state.select(*keys, mean_residual.alias("effect"), support), factors, by)
+        responses = per_term(trial.predict(cells), response=n * F.col("fitted"))
+        state = add_up(state.unionByName(responses, allowMissingColumns=True))
+        norm, curvature, worst = state.select(
+            F.sum(mean_residual * residual), F.sum(mean_residual * F.col("response")), F.max(F.abs(mean_residual))
+        ).first()
+        if worst is None or worst < tolerance:
+            return AdditiveModel(intercept, state.select(*keys, "effect", support), factors, by)
+        carried, previous_norm = norm / previous_norm, norm
+        step = norm / (curvature - carried * norm / step)
+        direction, image = mean_residual + carried * F.col("direction"), F.col("response") + carried * F.col("image")
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * image}
+        state = state.withColumns({**moved, "direction": direction, "image": image}).drop("response")
+    raise RuntimeError(f"the additive fit did not converge in {MAX_ITERATIONS} iterations")
+
+
+def _term(factor: str) -> Column:
+    return F.concat(F.lit(f"{factor}="), factor)

@@ -2,84 +2,81 @@
 
 import math
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.joins import join_lookup
-from tallyloom.workspace import TASK_ROW_LIMIT, materialize
+from tallyloom.session import shuffle_partitions
+from tallyloom.workspace import materialize
 
+# So many steps run as one query, before the scores are stored and tested for convergence.
+_STEPS_PER_ROUND = 5
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11, task_limit: int = TASK_ROW_LIMIT
-) -> DataFrame:
+# The links of one node are dealt into shards of about this size.
+_LINKS_PER_SHARD = 50_000
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``node``, ``in_weight``, ``out_weight`` and ``score``, from ``source``, ``target`` and a positive ``weight``.
 
     The walk follows an edge with probability ``damping``; otherwise, and always from a dead end, it
     jumps to any node. Iteration stops when the scores move by less than ``tolerance`` in all.
-    The edges are counted first: up to ``task_limit`` are iterated in one task, and more by joins.
+    The links are partitioned once and stay where they are; only scores travel, under integer ids.
     """
     edges = materialize(edges)
-    weight, zero = F.col("weight"), F.lit(0)
-    outgoing = edges.select(F.col("source").alias("node"), zero.alias("in_weight"), weight.alias("out_weight"))
-    nodes = (
-        outgoing.union(edges.select("target", weight, zero))
-        .groupBy("node")
-        .agg(F.sum("in_weight").alias("in_weight"), F.sum("out_weight").alias("out_weight"))
-    )
-    # Each step shrinks the error by the damping factor at least, so this many always suffice.
-    steps = math.ceil(math.log(tolerance / 2, damping))
-    if edges.count() > task_limit:
-        return _iterate_by_joins(edges, materialize(nodes), damping, tolerance, steps)
-    scores = edges.groupBy().applyInArrow(
-        lambda graph: _iterate_in_task(graph, damping, tolerance, steps), "node string, score double"
-    )
-    return nodes.join(scores, "node")
-
-
-def _iterate_by_joins(edges: DataFrame, nodes: DataFrame, damping: float, tolerance: float, steps: int) -> DataFrame:
-    """Nodes are numbered first, so that each step joins and shuffles integers instead of texts."""
-    numbered = materialize(nodes.withColumn("id", F.monotonically_increasing_id()))
-    sources = numbered.select(F.col("node").alias("source"), "id", "out_weight")
-    targets = numbered.select(F.col("node").alias("target"), F.col("id").alias("next_id"), "in_weight")
-    linked = join_lookup(join_lookup(edges, sources, ["source"], "out_weight"), targets, ["target"], "in_weight")
-    chance = damping * F.col("weight") / F.col("out_weight")
-    links = materialize(linked.select("id", "next_id", chance.alias("chance")))
+    nodes = materialize(_nodes(edges).withColumn("id", F.monotonically_increasing_id()))
+    size = nodes.count()
+    if not size:
+        return nodes.select("node", "in_weight", "out_weight", F.lit(0.0).alias("score"))
 
-    size = numbered.count()
     score = F.col("score")
-    jumping = 1 - damping * F.sum(F.when(F.col("out_weight") > 0, score))
-    state = numbered.select("id", "out_weight", F.lit(1 / size).alias("score"))
-    (jumps,) = state.select(jumping).first()
-    for _ in range(steps):
-        followed = join_lookup(links, state, ["id"], "out_weight")
-        inflows = followed.select(F.col("next_id").alias("id"), (score * F.col("chance")).alias("inflow"))
-        moved = materialize(
-            inflows.unionByName(state, allowMissingColumns=True)
+    total, linked = F.sum(score), F.sum(F.when(F.col("degree") > 0, score))
+    state = nodes.select("id", "degree", F.lit(1 / size).alias("score"))
+    mass, jumps = state.select(total, total - damping * linked).first()
+    links = _links(edges, nodes, damping).repartition(shuffle_partitions(edges.sparkSession), "id", "shard").persist()
+    try:
+        # Each round shrinks the error by the damping factor at least, so this many always suffice.
+        for _ in range(math.ceil(math.log(tolerance / 2, damping))):
+            state = materialize(_round(state, links, jumps / size))
+            moved = F.sum(F.abs(score - F.col("previous")))
+            mass, jumps, change = state.select(total, total - damping * linked, moved).first()
+            if change < tolerance * mass:
+                break
+    finally:
+        links.unpersist()
+    return nodes.join(state, "id").select("node", "in_weight", "out_weight", (score / mass).alias("score"))
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    zero, one = F.lit(0), F.lit(1)
+    ends = edges.select("source", zero, "weight", one).union(edges.select("target", "weight", zero, zero))
+    sums = ["in_weight", "out_weight", "degree"]
+    return ends.toDF("node", *sums).groupBy("node").agg(*[F.sum(name).alias(name) for name in sums])
+
+
+def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    sources = nodes.select(F.col("node").alias("source"), "id", "out_weight", "degree")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("next_id"), "in_weight")
+    linked = join_lookup(join_lookup(edges, sources, ["source"], "degree"), targets, ["target"], "in_weight")
+    shard = F.pmod(F.xxhash64("next_id"), _shards())
+    chance = damping * F.col("weight") / F.col("out_weight")
+    return linked.select("id", shard.alias("shard"), "next_id", chance.alias("chance"))
+
+
+def _round(state: DataFrame, links: DataFrame, arriving: float) -> DataFrame:
+    """Some steps in which the mass ``arriving`` at each node by jumps stays the same. That needs no sum in between."""
+    start = state.select("id", "degree", F.col("score").alias("previous"), F.lit(arriving).alias("score"))
+    for _ in range(_STEPS_PER_ROUND):
+        senders = state.where(F.col("degree") > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), _shards() - 1)))
+        flows = links.join(senders.hint("shuffle_hash"), ["id", "shard"])
+        inflows = flows.select(F.col("next_id").alias("id"), (F.col("score") * F.col("chance")).alias("score"))
+        state = (
+            start.unionByName(inflows, allowMissingColumns=True)
             .groupBy("id")
-            .agg(
-                F.max("out_weight").alias("out_weight"),
-                (F.zeroifnull(F.sum("inflow")) + jumps / size).alias("score"),
-                F.max(score).alias("previous"),
-            )
+            .agg(F.max("degree").alias("degree"), F.max("previous").alias("previous"), F.sum("score").alias("score"))
         )
-        state = moved.drop("previous")
-        jumps, change = moved.select(jumping, F.sum(F.abs(score - F.col("previous")))).first()
-        if change < tolerance:
-            break
-    return numbered.join(state.drop("out_weight"), "id").drop("id")
-
-
-def _iterate_in_task(edges: pa.Table, damping: float, tolerance: float, steps: int) -> pa.Table:
-    ends = pa.concat_arrays([*edges["source"].chunks, *edges["target"].chunks]).dictionary_encode()
-    nodes, (source, target) = ends.dictionary, ends.indices.to_numpy().reshape(2, -1)
-    weight = edges["weight"].to_numpy()
-    chance = damping * weight / np.bincount(source, weight)[source]
-    scores = np.full(len(nodes), 1 / len(nodes))
-    for _ in range(steps):
-        inflow = np.bincount(target, scores[source] * chance, len(nodes))
-        previous, scores = scores, inflow + (1 - inflow.sum()) / len(nodes)
-        if np.abs(scores - previous).sum() < tolerance:
-            break
-    return pa.table({"node": nodes, "score": scores})
+    return state
+
+
+def _shards() -> Column:
+    return F.ceil(F.col("degree") / _LINKS_PER_SHARD)

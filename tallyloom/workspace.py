@@ -14,9 +14,6 @@ from tallyloom.sources.filesystem import locate
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The most aggregated rows that an iterative operator hands to one task. Beyond it, it iterates by joins.
-TASK_ROW_LIMIT = 2_000_000
-
 # All scratch folders of this process, and nothing else, lie in a folder of this name.
 _RUN_FOLDER = f"tallyloom-{uuid.uuid4().hex}"
 

@@ -58,7 +58,7 @@ def build_parser() -> argparse.ArgumentParser:
         command = commands.add_parser(name, help=about.splitlines()[0].replace("%", "%%"), description=about)
         _add_arguments(command, job)
         if _only_returns(job):
-            command.add_argument("output", help="a new path, for a Parquet table")
+            command.add_argument("output", help="a path without a complete table, for a Parquet table")
     return parser
 
 

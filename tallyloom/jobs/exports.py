@@ -1,4 +1,4 @@
-"""Copies and extracts of the responses for other teams. A rerun replaces an extract; a copy needs a new path."""
+"""Copies and extracts of the responses for other teams. A rerun replaces its earlier output."""
 
 from collections.abc import Sequence
 
@@ -35,7 +35,7 @@ def clean_responses(responses: DataFrame, output: str, strict: bool = False) ->
     )
     status = F.when(F.col("salary").isNotNull(), "valid").when(F.col("unanswered"), "missing").otherwise("invalid")
     parsed = parse_number(typed, "salary", on_error="fail" if strict else "null")
-    return write_table(parsed.withColumn("salary_status", status).drop("unanswered"), output, ["wave"])
+    return write_table(parsed.withColumn("salary_status", status).drop("unanswered"), output, ["wave"], replace=True)
 
 
 def cohort_extract(

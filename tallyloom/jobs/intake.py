@@ -1,7 +1,7 @@
 """Taking in delivered CSV lines: checking them, setting faults aside and loading the rest.
 
 Each job takes the lines as ``file_name``, ``line_no``, ``landed_at`` and ``line``. A rerun replaces
-what was derived from them, but never an archive or a validation report, which need a new path.
+what was derived from them, but never a complete archive.
 """
 
 from collections.abc import Mapping
@@ -76,7 +76,7 @@ def validate_survey_files(lines: DataFrame, output: str, width: int = FIELD_COUN
             F.min(F.when(status.isin(*FAULT_STATUSES), F.col("line_no"))).alias("first_bad_line"),
         )
     )
-    report = write_table(per_file.withColumn("passed", F.col("first_bad_line").isNull()), output)
+    report = write_table(per_file.withColumn("passed", F.col("first_bad_line").isNull()), output, replace=True)
     if strict and (failed := report.where(~F.col("passed")).count()):
         raise ValidationError(f"{failed} file(s) did not pass; see the report in {output}")
     return report

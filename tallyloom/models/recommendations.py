@@ -18,7 +18,7 @@ from tallyloom.models.vectors import indicators
 from tallyloom.operators.cleaning import with_item_sets
 from tallyloom.operators.codebook import offered
 from tallyloom.operators.responses import distinct_responses
-from tallyloom.sources.tables import small_table
+from tallyloom.sources.tables import small_table, write_table
 from tallyloom.workspace import collect_bounded, materialize
 
 MAX_LANGUAGES = 1_000
@@ -38,7 +38,7 @@ def train_recommender(
     together, wanted = _normal_equations(users.where(~is_held_out()), languages)
     weights = np.linalg.solve(together + penalty * np.eye(len(together)), wanted)
     rows = [(used, *pair) for used, row in zip([*languages, None], weights.tolist()) for pair in zip(languages, row)]
-    small_table(responses.sparkSession, rows, _MODEL_SCHEMA).coalesce(1).write.parquet(f"{output}/model")
+    write_table(small_table(responses.sparkSession, rows, _MODEL_SCHEMA).coalesce(1), f"{output}/model", replace=True)
 
     most_wanted = [languages[index] for index in np.argsort(-wanted[-1], kind="stable")]
     test = _with_suggestions(users.where(is_held_out()), languages, weights, k)

@@ -43,9 +43,9 @@ def developer_segments(
 
     # K-means stops just short of its fixed point, so distances are taken from the members' exact means.
     means, column = np.zeros_like(centres), {feature: index for index, feature in enumerate(features)}
-    for row in collect_bounded(write_table(shares, f"{output}/profiles"), means.size, "segment shares"):
+    for row in collect_bounded(write_table(shares, f"{output}/profiles", replace=True), means.size, "segment shares"):
         means[row.segment, column[row.feature]] = row.share
-    return write_table(_assign(rows, features, centres, means).drop("tools"), f"{output}/members")
+    return write_table(_assign(rows, features, centres, means).drop("tools"), f"{output}/members", replace=True)
 
 
 def _common_tools(rows: DataFrame, min_percent: float) -> list[str]:

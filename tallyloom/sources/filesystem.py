@@ -6,6 +6,8 @@ from urllib.parse import unquote, urlsplit
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
+SUCCESS_MARKER = "_SUCCESS"
+
 # Data files, partition folders, markers and hidden files, from a finished or a stopped job.
 _JOB_FILES = "{part-*,*=*,_*,.*}"
 
@@ -21,6 +23,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether the job that wrote this folder has finished."""
+    return exists(spark, f"{folder}/{SUCCESS_MARKER}")
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden and marker files; none if it does not exist."""
     system, location = locate(spark, folder)
@@ -59,15 +66,22 @@ def require_apart(spark: SparkSession, first: str, second: str) -> None:
         raise ValueError(f"the paths {first} and {second} overlap")
 
 
-def require_replaceable(df: DataFrame, output: str) -> None:
-    """Fail unless ``output`` is new, or holds only what a Spark job leaves and nothing that ``df`` reads."""
-    spark = df.sparkSession
+def require_only(spark: SparkSession, output: str, names: str) -> None:
+    """Fail unless ``output`` is new, or a folder in which all names match the glob pattern ``names``."""
     system, location = locate(spark, output)
     if not system.exists(location):
         return
-    _, job_files = locate(spark, f"{output}/{_JOB_FILES}")
-    if not system.isDirectory(location) or len(system.globStatus(job_files)) < len(system.listStatus(location)):
+    _, expected = locate(spark, f"{output}/{names}")
+    if not system.isDirectory(location) or len(system.globStatus(expected) or []) < len(system.listStatus(location)):
         raise FileExistsError(f"{output} holds something other than earlier output, and will not be replaced")
+
+
+def require_replaceable(df: DataFrame, output: str) -> None:
+    """Fail unless ``output`` is new, or holds only what a Spark job leaves and nothing that ``df`` reads."""
+    spark = df.sparkSession
+    if not exists(spark, output):
+        return
+    require_only(spark, output, _JOB_FILES)
     prefix = _as_prefix(spark, output)
     if any(_normalized(uri).startswith(prefix) for uri in df.inputFiles()):
         raise ValueError(f"the output {output} and the input overlap")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.filesystem import require_replaceable
+from tallyloom.sources.filesystem import is_complete, require_replaceable
 
 SCHEMAS = {
     "survey_lines": "file_name string, line_no bigint, landed_at timestamp, line string",
@@ -80,7 +80,10 @@ def replacing(df: DataFrame, path: str) -> DataFrameWriter:
 
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), replace: bool = False) -> DataFrame:
-    """Store ``df`` as a Parquet table and return the stored rows. Without ``replace``, the path must be new."""
-    writer = replacing(df, path) if replace else df.write.option("path", path)
+    """Store ``df`` as a Parquet table and return the stored rows.
+
+    What a failed or stopped run left at ``path`` is always replaced, and a complete table only with ``replace``.
+    """
+    writer = replacing(df, path) if replace or not is_complete(df.sparkSession, path) else df.write.option("path", path)
     writer.partitionBy(*partition_by).format("parquet").save()
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)

@@ -13,22 +13,28 @@ from tallyloom.functions.text import in_set
 from tallyloom.layout import COMPUTING_MAJORS, MISSING, PROFESSIONAL_DEVELOPER
 from tallyloom.models.training import (
     ANSWER_COLUMNS,
+    HASH_WIDTH,
     TrainingRun,
     answer_tokens,
     report_quality,
     split_by_label,
+    store_model,
     training_vectors,
 )
 from tallyloom.operators.cleaning import filter_equals
 from tallyloom.operators.responses import distinct_responses
 from tallyloom.workspace import materialize
 
-# The precision of the normal prior on each standardized coefficient; the data outweigh it as they grow.
-_PRIOR_PRECISION = 300.0
+# The precision of the normal prior on each coefficient; the data outweigh it as they grow.
+_PRIOR_PRECISION = 20.0
 
 
 def train_major_model(
-    responses: DataFrame, output: str, cohort: str = PROFESSIONAL_DEVELOPER, majors: Sequence[str] = COMPUTING_MAJORS
+    responses: DataFrame,
+    output: str,
+    cohort: str = PROFESSIONAL_DEVELOPER,
+    majors: Sequence[str] = COMPUTING_MAJORS,
+    width: int = HASH_WIDTH,
 ) -> TrainingRun:
     """Store a new model in ``<output>/model``, and give every response of the cohort a ``probability``."""
     members = distinct_responses(filter_equals(responses, "professional", cohort), *ANSWER_COLUMNS)
@@ -38,10 +44,10 @@ def train_major_model(
             "response_id", "label", split_by_label().alias("split"), answer_tokens(without="major").alias("tokens")
         )
     )
-    with training_vectors(examples, neutral_labels=[0.0, 1.0]) as (vocabulary, vectors, size):
-        logistic = LogisticRegression(regParam=_PRIOR_PRECISION / size, maxIter=30, tol=1e-3)
-        model = PipelineModel([vocabulary, logistic.fit(vectors)])
-    model.save(f"{output}/model")
+    with training_vectors(examples, neutral_labels=[0.0, 1.0], width=width) as (encoder, vectors, size):
+        logistic = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=100, tol=1e-3)
+        model = PipelineModel([encoder, logistic.fit(vectors)])
+    store_model(responses.sparkSession, model, output)
     scored = materialize(_predict(model, examples))
     quality = _quality(scored.where(F.col("split") == "test"))
     return TrainingRun(scored.select("response_id", "split", "probability"), report_quality(quality, output))

@@ -9,33 +9,39 @@ from tallyloom.functions.numbers import decimal_number
 from tallyloom.functions.text import trim
 from tallyloom.models.training import (
     ANSWER_COLUMNS,
+    HASH_WIDTH,
     TrainingRun,
     answer_tokens,
     report_quality,
     split_by_label,
+    store_model,
     training_vectors,
 )
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.responses import distinct_responses
-from tallyloom.workspace import checkpoint, materialize
+from tallyloom.workspace import materialize
 
 # Beyond this magnitude, exp() leaves the range of a double.
 _MAX_LOG = 700.0
 
+# A join key for the null country, which no trimmed answer can equal.
+_NO_COUNTRY = " "
 
-def train_salary_model(responses: DataFrame, output: str) -> TrainingRun:
+
+def train_salary_model(responses: DataFrame, output: str, width: int = HASH_WIDTH) -> TrainingRun:
     """Store a new model in ``<output>/model``, and give every response a ``predicted_salary``."""
     labelled = distinct_responses(responses, *ANSWER_COLUMNS).withColumn("label", F.log(decimal_number("salary")))
     examples = materialize(
         labelled.select(
             "response_id",
-            trim("country").alias("country"),
+            F.coalesce(trim("country"), F.lit(_NO_COUNTRY)).alias("home"),
             "label",
             split_by_label().alias("split"),
             answer_tokens().alias("tokens"),
         )
     )
-    model = _fit(examples)
-    model.save(f"{output}/model")
+    model = _fit(examples, width)
+    store_model(responses.sparkSession, model, output)
     scored = materialize(_predict(model, examples))
     quality = report_quality(_quality(scored), output)
     return TrainingRun(scored.select("response_id", "split", "predicted_salary"), quality)
@@ -47,15 +53,15 @@ def predict_salaries(responses: DataFrame, model_dir: str) -> DataFrame:
     return _predict(PipelineModel.load(f"{model_dir}/model"), examples).distinct()
 
 
-def _fit(examples: DataFrame) -> PipelineModel:
+def _fit(examples: DataFrame, width: int) -> PipelineModel:
     """Fit twice: salaries given per month or in cents lie far off the first fit, and get Huber weights."""
-    with training_vectors(examples, neutral_labels=[0.0]) as (vocabulary, vectors, size):
-        ridge = LinearRegression(solver="normal", regParam=0.25 / size, standardization=False)
+    with training_vectors(examples, neutral_labels=[0.0], width=width) as (encoder, vectors, size):
+        ridge = LinearRegression(solver="l-bfgs", regParam=0.25 / size, standardization=False, tol=1e-3)
         rough = ridge.fit(vectors)
         typical = max(rough.summary.meanAbsoluteError, 1e-9)
         weight = typical / F.greatest(F.abs(F.col("label") - F.col("prediction")), F.lit(typical))
         weighted = rough.transform(vectors).select("features", "label", weight.alias("weight"))
-        return PipelineModel([vocabulary, ridge.setWeightCol("weight").fit(weighted)])
+        return PipelineModel([encoder, ridge.setWeightCol("weight").fit(weighted)])
 
 
 def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
@@ -66,11 +72,9 @@ def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
 def _quality(scored: DataFrame) -> DataFrame:
     """The mean absolute log error, beside that of guessing the country's geometric mean."""
     train, test = (scored.where(F.col("split") == split) for split in ("train", "test"))
-    countries = checkpoint(
-        train.groupBy(F.col("country").alias("home")).agg(F.sum("label").alias("logs"), F.count("*").alias("n"))
-    )
+    countries = materialize(train.groupBy("home").agg(F.sum("label").alias("logs"), F.count("*").alias("n")))
     guess = F.coalesce(F.col("logs") / F.col("n"), countries.select(F.sum("logs") / F.sum("n")).scalar())
-    guessed = test.join(countries, F.col("country").eqNullSafe(F.col("home")), "left").withColumn("guess", guess)
+    guessed = join_lookup(test, countries, ["home"], weight="n", how="left").withColumn("guess", guess)
     return guessed.agg(
         F.count("*").alias("n_test"),
         F.avg(F.abs(F.log("predicted_salary") - F.col("label"))).alias("log_error"),

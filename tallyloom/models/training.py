@@ -5,13 +5,15 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import NamedTuple
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
-from pyspark.sql import Column, DataFrame
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.lists import item_set, prefixed
 from tallyloom.functions.text import category
 from tallyloom.layout import LIST_QUESTIONS, SINGLE_QUESTIONS
+from tallyloom.sources.filesystem import require_only
 from tallyloom.sources.tables import small_table, write_table
 
 LOGGER = logging.getLogger(__name__)
@@ -19,12 +21,8 @@ LOGGER = logging.getLogger(__name__)
 ANSWER_COLUMNS = ("wave", "years_coding", *SINGLE_QUESTIONS, *LIST_QUESTIONS, "salary")
 MAX_YEARS_CODING = 70
 
-# An answer gets a coefficient of its own if it is among this many most common, and not too rare.
-VOCABULARY_SIZE = 1024
-MIN_ANSWER_COUNT = 3
-
-# Every response holds this token, so that the vocabulary is never empty.
-_COMMON_TOKEN = "response"
+# Every answer is hashed to one of this many coefficients, so no vocabulary is gathered and none is left out.
+HASH_WIDTH = 2**16
 
 
 class TrainingRun(NamedTuple):
@@ -53,15 +51,15 @@ def answer_tokens(without: str | None = None) -> Column:
     """A response's background and tools as ``question=answer`` tokens. Not answering is a token too."""
     singles = {question: category(question) for question in SINGLE_QUESTIONS if question != without}
     singles |= {"wave": F.col("wave").cast("string"), "experience": category(experience_band())}
-    tokens = F.array(F.lit(_COMMON_TOKEN), *[F.concat(F.lit(f"{name}="), answer) for name, answer in singles.items()])
+    tokens = F.array(*[F.concat(F.lit(f"{name}="), answer) for name, answer in singles.items()])
     return F.concat(tokens, *[prefixed(f"{question}=", item_set(question)) for question in LIST_QUESTIONS])
 
 
 @contextmanager
 def training_vectors(
-    examples: DataFrame, neutral_labels: Sequence[float]
-) -> Iterator[tuple[CountVectorizerModel, DataFrame, int]]:
-    """The vocabulary of the train rows, their cached ``features`` and ``label``, and their number.
+    examples: DataFrame, neutral_labels: Sequence[float], width: int
+) -> Iterator[tuple[HashingTF, DataFrame, int]]:
+    """The encoder of tokens, the cached ``features`` and ``label`` of the train rows, and their number.
 
     Before any response is labelled, ``neutral_labels`` stand in, which gives everyone the same score.
     """
@@ -69,19 +67,24 @@ def training_vectors(
     size = train.count()
     if not size:
         LOGGER.warning("there are no labelled responses to learn from; the model's scores mean nothing")
-        rows = [([_COMMON_TOKEN], label) for label in neutral_labels]
+        rows = [([], label) for label in neutral_labels]
         train, size = small_table(examples.sparkSession, rows, "tokens array<string>, label double"), len(rows)
-    encoder = CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True)
-    vocabulary = encoder.setMinDF(min(MIN_ANSWER_COUNT, size)).fit(train)
-    vectors = vocabulary.transform(train).select("features", "label").persist()
+    encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
+    vectors = encoder.transform(train).select("features", "label").persist()
     try:
-        yield vocabulary, vectors, size
+        yield encoder, vectors, size
     finally:
         vectors.unpersist()
 
 
+def store_model(spark: SparkSession, model: PipelineModel, output: str) -> None:
+    """Store the model in ``<output>/model``, in place of an earlier one."""
+    require_only(spark, f"{output}/model", "{metadata,stages}")
+    model.write().overwrite().save(f"{output}/model")
+
+
 def report_quality(quality: DataFrame, output: str) -> DataFrame:
     """Store the one-row report in ``<output>/quality``, and log it."""
-    stored = write_table(quality, f"{output}/quality")
+    stored = write_table(quality, f"{output}/quality", replace=True)
     LOGGER.info("quality of %s on the test rows: %s", output, stored.first().asDict())
     return stored

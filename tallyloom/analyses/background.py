@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.statistics import publishable_mean, sample_variance, wilson_interval
 from tallyloom.functions.text import in_set, known
 from tallyloom.layout import COMPUTING_MAJORS, MIN_GROUP_SIZE, PROFESSIONAL_DEVELOPER
-from tallyloom.operators.aggregates import conditional_share, min_group_size
+from tallyloom.operators.aggregates import conditional_share, min_group_size, with_group_totals
 from tallyloom.operators.cleaning import filter_equals, keep_known, parse_number
 from tallyloom.operators.responses import with_salary
 from tallyloom.workspace import checkpoint
@@ -61,6 +61,5 @@ def education_mobility(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) ->
             publishable_mean("salary", min_count).alias("avg_salary"),
         )
     )
-    origins = cells.groupBy("parents_education").agg(F.sum("n").alias("base"))
-    shares = cells.join(origins, "parents_education").withColumn("share", F.col("n") / F.col("base"))
-    return shares.select(*answers, "n", "share", "n_salaries", "avg_salary")
+    shares = with_group_totals(cells, ["parents_education"], F.sum("n").alias("base"))
+    return shares.select(*answers, "n", (F.col("n") / F.col("base")).alias("share"), "n_salaries", "avg_salary")

@@ -21,7 +21,7 @@ from tallyloom.operators.cleaning import (
     parse_number,
     trim_fields,
 )
-from tallyloom.operators.ordering import sort_by_key, sort_by_value, top_k
+from tallyloom.operators.ordering import sort_by_key, sort_by_value, top_k, with_short_places
 
 # The key of the one line that the background ratio is published as.
 RATIO_LABEL = "CSBG ratio"
@@ -52,7 +52,7 @@ def top_languages(survey: DataFrame, k: int = TOP_LANGUAGES) -> DataFrame:
 def salary_by_country(survey: DataFrame, min_count: int = MIN_GROUP_SIZE, strict: bool = False) -> DataFrame:
     """Known countries with enough salaries, highest mean first."""
     means = _mean_salaries(keep_known(survey, ["country"]), "country", min_count, strict)
-    return sort_by_value(means, "avg_salary", "country")
+    return with_short_places(sort_by_value(means, "avg_salary", "country"))
 
 
 def salary_by_education(
@@ -60,18 +60,19 @@ def salary_by_education(
 ) -> DataFrame:
     """One country's education levels, highest mean first. ``NA`` is a level."""
     residents = filter_equals(trim_fields(survey, ["country", "education"]), "country", country)
-    return sort_by_value(_mean_salaries(residents, "education", min_count, strict), "avg_salary", "education")
+    means = _mean_salaries(residents, "education", min_count, strict)
+    return with_short_places(sort_by_value(means, "avg_salary", "education"))
 
 
 def salary_by_country_all(survey: DataFrame, strict: bool = False) -> DataFrame:
     """Every country exactly as written, ``NA`` included and however small, in name order."""
-    return sort_by_key(_mean_salaries(survey, "country", 1, strict), "country")
+    return with_short_places(sort_by_key(_mean_salaries(survey, "country", 1, strict), "country"))
 
 
 def salary_by_parents_education(survey: DataFrame, strict: bool = False) -> DataFrame:
     """Worldwide means by the parents' education as written, without ``NA``, in name order."""
     answered = drop_missing(survey, ["parents_education"])
-    return sort_by_key(_mean_salaries(answered, "parents_education", 1, strict), "parents_education")
+    return with_short_places(sort_by_key(_mean_salaries(answered, "parents_education", 1, strict), "parents_education"))
 
 
 def _most_mentioned(survey: DataFrame, question: str, name: str, k: int) -> DataFrame:

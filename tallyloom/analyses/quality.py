@@ -9,6 +9,7 @@ from tallyloom.analyses.ratings import SCALE, rating_fields, with_ratings
 from tallyloom.functions import csv
 from tallyloom.functions.text import trim
 from tallyloom.layout import MIN_GROUP_SIZE, MISSING, SINGLE_QUESTIONS, positions_of
+from tallyloom.operators.aggregates import with_group_totals
 from tallyloom.operators.cleaning import compute_once, keep_known
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.records import parse_records, with_digest
@@ -88,10 +89,11 @@ def channel_comparison(
             F.count_if(~F.col("online")).alias("n_csv"), F.count_if("online").alias("n_online")
         )
     )
-    bases = counts.groupBy("question").agg(F.sum("n_csv").alias("base_csv"), F.sum("n_online").alias("base_online"))
+    bases = F.sum("n_csv").alias("base_csv"), F.sum("n_online").alias("base_online")
+    counts = with_group_totals(counts, ["question"], *bases)
     n, base = F.col("n_csv") + F.col("n_online"), F.col("base_csv") + F.col("base_online")
     csv_share, online_share = F.try_divide("n_csv", "base_csv"), F.try_divide("n_online", "base_online")
     error = F.sqrt(F.try_divide(n * (1 - n / base), F.col("base_csv").cast("double") * F.col("base_online")))
     z_value = F.try_divide(online_share - csv_share, error)
     measures = {"csv_share": csv_share, "online_share": online_share, "z_value": z_value}
-    return counts.where(n >= min_count).join(bases, "question").withColumns(measures).drop("base_csv", "base_online")
+    return counts.where(n >= min_count).withColumns(measures).drop("base_csv", "base_online")

@@ -8,10 +8,10 @@ from tallyloom.functions.numbers import is_finite
 from tallyloom.functions.statistics import publishable_mean, sample_variance
 from tallyloom.functions.text import category, known
 from tallyloom.layout import MIN_GROUP_SIZE
-from tallyloom.operators.aggregates import group_mean, min_group_size, tally_sets
+from tallyloom.operators.aggregates import group_mean, min_group_size, tally_sets, with_group_totals
 from tallyloom.operators.cleaning import parse_number, with_item_sets
 from tallyloom.operators.least_squares import fit_additive
-from tallyloom.operators.ordering import sort_by_value
+from tallyloom.operators.ordering import sort_by_value, with_short_places
 from tallyloom.operators.responses import with_salary
 from tallyloom.workspace import checkpoint
 
@@ -26,7 +26,7 @@ def salary_by_language(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) ->
         F.avg("salary").alias("avg_salary"),
         F.sqrt(sample_variance("salary")).alias("sd_salary"),
     )
-    return sort_by_value(min_group_size(languages, "n", min_count), "avg_salary", "language")
+    return with_short_places(sort_by_value(min_group_size(languages, "n", min_count), "avg_salary", "language"))
 
 
 def salary_by_language_stack(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
@@ -117,8 +117,8 @@ def salary_change_decomposition(responses: DataFrame) -> DataFrame:
     (Kitagawa, 1955). The rest comes from who answered, including countries in one wave only.
     """
     countries = checkpoint(group_mean(with_salary(responses, ["country"]), ["wave", "country"], "salary"))
-    waves = countries.groupBy("wave").agg(F.sum("n").alias("total"))
-    shares = countries.join(waves, "wave").withColumn("share", F.col("n") / F.col("total"))
+    shares = with_group_totals(countries, ["wave"], F.sum("n").alias("total"))
+    shares = shares.withColumn("share", F.col("n") / F.col("total"))
     history = Window.partitionBy("country").orderBy("wave")
     stayed = F.lag("wave").over(history) + 1 == F.col("wave")
     average_share = (F.col("share") + F.lag("share").over(history)) / 2

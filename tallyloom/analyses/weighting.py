@@ -36,7 +36,7 @@ def weighted_language_shares(responses: DataFrame, margins: DataFrame, min_count
         F.sum("users").alias("users"), F.sum(F.col("users") / F.col("base_users") * F.col("developers")).alias("weight")
     )
     shares = {"share": F.col("users") / F.col("base"), "weighted_share": F.col("weight") / F.col("population")}
-    published = min_group_size(languages, "users", min_count).join(waves, "wave")
+    published = join_lookup(min_group_size(languages, "users", min_count), materialize(waves), ["wave"], weight="base")
     return published.withColumns(shares).select("wave", "language", "users", *shares)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.layout import MIN_GROUP_SIZE
-from tallyloom.workspace import checkpoint
+from tallyloom.operators.joins import join_lookup
+from tallyloom.workspace import checkpoint, materialize
 
 
 def conditional_share(df: DataFrame, predicate: Column, by: Sequence[str] = ()) -> DataFrame:
@@ -41,4 +42,14 @@ def tally_sets(df: DataFrame, sets: str, name: str, by: Sequence[str] = (), **me
     held, bases = tallies.where(F.col(name).isNotNull()), tallies.where(F.col(name).isNull())
     if not by:
         return held.withColumns({f"base_{key}": bases.select(key).scalar() for key in measures})
-    return held.join(bases.select(*by, *[F.col(key).alias(f"base_{key}") for key in measures]), list(by))
+    totals = [F.max(F.when(F.col(name).isNull(), F.col(key))).alias(f"base_{key}") for key in measures]
+    return with_group_totals(held, by, *totals, over=tallies)
+
+
+def with_group_totals(rows: DataFrame, by: Sequence[str], *totals: Column, over: DataFrame | None = None) -> DataFrame:
+    """Add aggregates of each row's group, taken over ``rows`` or another stored table. The keys must not be null.
+
+    Unlike a window, this sends no group to one task.
+    """
+    groups = materialize((rows if over is None else over).groupBy(*by).agg(F.count("*").alias("_rows"), *totals))
+    return join_lookup(rows, groups, by, weight="_rows").drop("_rows")

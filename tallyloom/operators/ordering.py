@@ -45,7 +45,7 @@ def top_k_per_group(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrNa
         ranked = df.withColumn("place", F.row_number().over(Window.partitionBy(*by).orderBy(*order)))
     else:
         ranked = running_totals(df, by, order, place=F.lit(1)).drop("total_place")
-    return ranked.where(F.col("place") <= k).withColumn("place", F.col("place").cast("int"))
+    return with_short_places(ranked.where(F.col("place") <= k))
 
 
 def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
@@ -59,4 +59,9 @@ def number_rows(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     index = F.col("_id").bitwiseAND((1 << _INDEX_BITS) - 1)
     sizes = dict(ranged.groupBy(partition).count().collect()) if ranged.rdd.getNumPartitions() > 1 else {}
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    return ranged.select((F.get(F.lit(list(starts)), partition) + index).cast("int").alias("place"), *df.columns)
+    return ranged.select((F.get(F.lit(list(starts)), partition) + index).alias("place"), *df.columns)
+
+
+def with_short_places(ranking: DataFrame) -> DataFrame:
+    """``place`` as a 32-bit integer, which is how rankings of groups are published."""
+    return ranking.withColumn("place", F.col("place").cast("int"))

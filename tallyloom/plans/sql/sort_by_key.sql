@@ -1 +1 @@
-SELECT row_number() OVER (ORDER BY language)::INT AS place, * FROM count_values
+SELECT row_number() OVER (ORDER BY language) AS place, * FROM count_values

@@ -1 +1 @@
-SELECT row_number() OVER (ORDER BY mentions DESC, language)::INT AS place, * FROM count_values
+SELECT row_number() OVER (ORDER BY mentions DESC, language) AS place, * FROM count_values

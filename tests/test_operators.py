@@ -16,8 +16,6 @@ from tallyloom.session import session_settings
 from tallyloom.sources.tables import small_table
 from tests.support import assert_same_rows, rows_of
 
-in_a_task_and_by_joins = pytest.mark.parametrize("task_limit", [10_000, 0], ids=["in a task", "by joins"])
-
 
 @pytest.fixture
 def skewed(spark, as_if_large):
@@ -66,7 +64,7 @@ def test_tally_sets_counts_rows_without_members_in_the_base(spark):
 def test_number_rows_counts_through_the_partitions_in_order(skewed):
     order = [F.desc("value"), F.asc("id")]
     numbered = ordering.number_rows(skewed, order)
-    assert numbered.rdd.getNumPartitions() > 1
+    assert numbered.rdd.getNumPartitions() > 1 and numbered.dtypes[0] == ("place", "bigint")
     expected = skewed.select(F.row_number().over(Window.orderBy(*order)), "*")
     assert numbered.collect() == expected.collect()
 
@@ -110,19 +108,18 @@ def test_quantiles_equal_the_built_in_percentile(skewed):
     assert_same_rows(found, rows_of(expected))
 
 
-@in_a_task_and_by_joins
-def test_pagerank_solves_the_walk_with_dead_ends(spark, task_limit):
+def test_pagerank_solves_the_walk_with_dead_ends_and_sharded_links(spark, monkeypatch):
+    monkeypatch.setattr("tallyloom.operators.pagerank._LINKS_PER_SHARD", 2)
     weights = np.array([[0, 3, 1, 1], [2, 0, 2, 0], [1, 1, 0, 1], [0, 0, 0, 0]])
     edges = [("abcd"[i], "abcd"[j], int(weight)) for (i, j), weight in np.ndenumerate(weights) if weight]
     follow = weights / np.maximum(weights.sum(axis=1, keepdims=True), 1)
     scores = np.linalg.solve(np.eye(4) - 0.85 * follow.T, np.ones(4))
     graph = small_table(spark, edges, "source string, target string, weight bigint")
     expected = zip("abcd", weights.sum(axis=0).tolist(), weights.sum(axis=1).tolist(), (scores / scores.sum()).tolist())
-    assert_same_rows(pagerank(graph, task_limit=task_limit), expected)
+    assert_same_rows(pagerank(graph), expected)
 
 
-@in_a_task_and_by_joins
-def test_additive_fit_equals_dense_least_squares_per_group(spark, task_limit):
+def test_additive_fit_equals_dense_least_squares_per_group(spark):
     rng = random.Random(5)
     pairs = [("a", "x"), ("a", "y"), ("b", "x"), ("b", "y"), ("c", "y"), ("alone", "apart")]
     rows = [(group, *pair, rng.choice([1, 1000]), rng.uniform(5, 15)) for group in (1, 2) for pair in pairs]
@@ -131,13 +128,12 @@ def test_additive_fit_equals_dense_least_squares_per_group(spark, task_limit):
     root, means = np.sqrt([row[3] for row in rows]), np.array([row[4] for row in rows])
     fitted = design @ np.linalg.lstsq(design * root[:, None], means * root, rcond=None)[0]
     cells = small_table(spark, rows, "group int, first string, second string, n bigint, mean double")
-    model = fit_additive(cells, ["first", "second"], ["group"], task_limit)
+    model = fit_additive(cells, ["first", "second"], ["group"])
     found = model.predict(cells).select(*cells.columns, "fitted")
     assert_same_rows(found, [(*row, value) for row, value in zip(rows, fitted.tolist())])
 
 
-@in_a_task_and_by_joins
-def test_sigma_clip_at_its_edges(spark, task_limit):
+def test_sigma_clip_at_its_edges(spark):
     groups = {
         "all equal": [0.1] * 30,
         "exactly three deviations out": [0.3] * 9 + [70000.7],
@@ -156,4 +152,4 @@ def test_sigma_clip_at_its_edges(spark, task_limit):
         ("out of passes", 24, 21, 3, 5.0),
         ("equal once clipped", 21, 20, 1, 5.0),
     ]
-    assert_same_rows(sigma_clip(values, "name", "x", 3, 3, min_count=10, task_limit=task_limit), expected)
+    assert_same_rows(sigma_clip(values, "name", "x", 3, 3, min_count=10), expected)

@@ -21,9 +21,3 @@ def normal(seed: int, *keys: ColumnOrName) -> Column:
     """Standard normal, by the Box-Muller transform."""
     radius, angle = (uniform(seed, *keys, F.lit(part)) for part in ("radius", "angle"))
     return F.sqrt(-2 * F.log(radius)) * F.cos(2 * math.pi * angle)
-
-
-def gamma(shape: Column, seed: int, *keys: ColumnOrName) -> Column:
-    """Gamma with unit scale for a shape of 1 or more, by the Wilson-Hilferty approximation."""
-    root = 1 - 1 / (9 * shape) + normal(seed, *keys) / (3 * F.sqrt(shape))
-    return shape * F.abs(root) ** 3

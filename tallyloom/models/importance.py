@@ -9,16 +9,14 @@ from tallyloom.operators.cleaning import trim_fields
 from tallyloom.operators.codebook import cell_answers, cell_text
 from tallyloom.operators.joins import broadcast_if_small, join_lookup
 from tallyloom.operators.least_squares import fit_additive
-from tallyloom.operators.ordering import sort_by_value
+from tallyloom.operators.ordering import sort_by_value, with_short_places
+from tallyloom.operators.quantiles import percentile_rank, rank_values
 from tallyloom.operators.records import explode_cells, with_fields
 from tallyloom.operators.responses import with_salary
-from tallyloom.workspace import checkpoint, materialize
+from tallyloom.workspace import materialize
 
 CONTROLS = ("country", "education")
 
-# Log residuals are cut off here, so that pay given per month or in cents does not drown the rest.
-_MAX_RESIDUAL = 1.5
-
 # An answer's effect counts only as far as it stands out by more than this many standard errors.
 _NOISE_LEVEL = 2
 
@@ -26,6 +24,7 @@ _NOISE_LEVEL = 2
 def salary_drivers(lines: DataFrame, fields: DataFrame, folds: int = 5) -> DataFrame:
     """All questions, ranked by the share they explain of what country and education leave of log salary.
 
+    Residuals count by their percentile rank, so that pay given per month or in cents does not drown the rest.
     A question predicts a record's residual by the sum of its answers' mean residuals in the other
     folds; ``explained_share`` is the squared correlation of the two, or 0 if that is not positive.
     Being cross-validated, it does not reward a question for having many answers. Copies of a line
@@ -48,15 +47,21 @@ def salary_drivers(lines: DataFrame, fields: DataFrame, folds: int = 5) -> DataF
     )
     scores = questions.join(_explained(_predict(cells)), "field_name", "left").fillna(0)
     ranked = scores.select("field_name", "section_name", "kind", "n_answered", "explained_share")
-    return sort_by_value(ranked, "explained_share", "field_name")
+    return with_short_places(sort_by_value(ranked, "explained_share", "field_name"))
 
 
 def _residuals(lines: DataFrame) -> DataFrame:
     parsed = with_fields(lines, positions_of(*CONTROLS, "salary"))
     paid = trim_fields(with_salary(parsed.where(F.col("line_kind") == "record"), positive=True), CONTROLS)
-    cells = checkpoint(paid.groupBy(*CONTROLS).agg(F.count("*").alias("n"), F.avg(F.log("salary")).alias("mean")))
-    residual = F.greatest(F.least(F.log("salary") - F.col("fitted"), F.lit(_MAX_RESIDUAL)), F.lit(-_MAX_RESIDUAL))
-    return fit_additive(cells, CONTROLS).predict(paid).select("line", residual.alias("residual"))
+    keys, n = [*CONTROLS, "salary"], F.col("n")
+    salaries = materialize(paid.groupBy(*keys).agg(F.count("*").alias("n")))
+    mean = F.sum(n * F.log("salary")) / F.sum(n)
+    cells = materialize(salaries.groupBy(*CONTROLS).agg(F.sum(n).alias("n"), mean.alias("mean")))
+    # Rounded, so that residuals which differ by the error of the fit alone share a rank.
+    gap = F.round(F.log("salary") - F.col("fitted"), 8)
+    gaps = materialize(fit_additive(cells, CONTROLS).predict(salaries).select(*keys, n, gap.alias("gap")))
+    ranks = rank_values(gaps, [], "gap", weight="n").select("gap", (percentile_rank() - 0.5).alias("residual"))
+    return join_lookup(paid, materialize(gaps.join(ranks, "gap")), keys, weight="n").select("line", "residual")
 
 
 def _levels() -> Column:

@@ -5,35 +5,34 @@ imputation completes the data with random draws from a model that is itself draw
 posterior, and the spread between the imputations widens the interval (Rubin, 1987). This assumes
 that, given wave, country and background, withholding does not depend on the salary itself.
 
-The models are fitted on counts and means per combination of answers. Only the responses without
-a salary are copied per imputation, and they are added up in the task that draws them.
+Every positive salary enters the models, and every response can be a donor. Donors are drawn by the
+approximate Bayesian bootstrap (Rubin and Schenker, 1986), so their weights vary between imputations.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.functions.draws import gamma, normal, uniform
+from tallyloom.functions.draws import normal, uniform
 from tallyloom.functions.numbers import decimal_number
 from tallyloom.functions.statistics import t_critical_95
 from tallyloom.functions.text import known
-from tallyloom.layout import MIN_GROUP_SIZE
+from tallyloom.layout import MIN_GROUP_SIZE, MISSING
 from tallyloom.models.training import experience_band
 from tallyloom.operators.aggregates import min_group_size
 from tallyloom.operators.cleaning import keep_known
-from tallyloom.operators.joins import broadcast_if_small, join_lookup
+from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.least_squares import AdditiveModel, fit_additive
 from tallyloom.operators.responses import distinct_responses
-from tallyloom.workspace import collect_bounded, materialize
+from tallyloom.operators.scans import running_totals
+from tallyloom.workspace import materialize
 
 BACKGROUND = ("professional", "education", "experience")
 FACTORS = ("period", "country", *BACKGROUND)
 
-# A background answer given by under one response in this many is pooled with the other rare ones.
-_RARE = 200
-_OTHER = "(other)"
-
-# Residuals are drawn from this many quantiles of the country's own, which keeps their spread and shape.
-_RESIDUAL_POINTS = 200
+# In log salary, and far below the random shake that each model gets.
+_FIT_TOLERANCE = 1e-6
 
 
 def salary_multiple_imputation(
@@ -41,28 +40,31 @@ def salary_multiple_imputation(
 ) -> DataFrame:
     """Per country with ``min_count`` positive salaries: their mean, and the pooled mean of all responses.
 
-    ``low`` and ``high`` are its 95% interval, and ``missing_information`` is the share of its
-    variance that is due to non-response.
+    ``low`` and ``high`` are its 95% interval, taken on a log scale as befits a skewed positive mean.
+    ``missing_information`` is the share of its variance that is due to non-response.
     """
     if min(imputations, min_count) < 2:
         raise ValueError("variances need at least two imputations, and two salaries per country")
     rows = materialize(_typed(responses))
-    given = materialize(min_group_size(_moments(rows, ["country"], "given"), "n_given", min_count))
-    rows = _pool_rare_answers(join_lookup(rows, given.select("country", "n_given"), ["country"], weight="n_given"))
+    given = materialize(rows.groupBy("country").agg(*_moments("given"), F.avg(F.log("salary")).alias("mean_log")))
+    rows = materialize(_with_standing(join_lookup(rows, given, ["country"], weight="n_given")))
     copies = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
-    models, residuals = _draw_salary_models(rows.dropna(), copies, seed)
-
-    withheld = rows.where(F.col("salary").isNull())
-    patterns = materialize(withheld.groupBy(*BACKGROUND).agg(F.count("*").alias("n"))).withColumn("imputation", copies)
-    filled = _draw_background(withheld.withColumn("imputation", copies), patterns, seed)
-    point = F.floor(uniform(seed, "imputation", "response_id") * _RESIDUAL_POINTS)
-    expected = models.predict(filled).withColumn("point", point)
-    drawn = join_lookup(expected, residuals, ["country", "point"], weight="n", how="left")
-    drawn = drawn.withColumn("salary", F.exp(F.col("fitted") + F.zeroifnull("residual")))
-
-    keys = ["country", "imputation"]
-    completed = given.withColumn("imputation", copies).join(_moments(drawn, keys, "drawn"), keys, "left")
-    return _pool(completed.fillna(0), imputations)
+    filled = _draw_background(rows, copies, seed)
+
+    paid, withheld = filled.dropna(subset="salary"), filled.where(F.col("salary").isNull())
+    models = _draw_salary_models(paid, seed)
+    donor = ["imputation", "country", "rank"]
+    residuals = models.predict(paid).select(*donor, (F.log("salary") - F.col("fitted")).alias("residual"))
+    drawn = (
+        models.predict(min_group_size(withheld, "n_given", min_count))
+        .withColumn("rank", _donor_rank(F.col("n_given"), ["country"], "salary", seed))
+        .join(residuals, donor)
+        .withColumn("salary", F.exp(F.col("fitted") + F.col("residual")))
+        .groupBy("country", "imputation")
+        .agg(*_moments("drawn"))
+    )
+    published = min_group_size(given, "n_given", min_count).withColumn("imputation", copies)
+    return _pool(published.join(drawn, ["country", "imputation"], "left").fillna(0), imputations)
 
 
 def _typed(responses: DataFrame) -> DataFrame:
@@ -78,67 +80,60 @@ def _typed(responses: DataFrame) -> DataFrame:
     return rows.withColumn("salary", F.when(F.col("salary") > 0, F.col("salary")))
 
 
-def _pool_rare_answers(rows: DataFrame) -> DataFrame:
-    """Bound the number of background patterns, which write-ins would otherwise grow without end."""
-    counts = rows.unpivot([], list(BACKGROUND), "question", "answer").dropna().groupBy("question", "answer").count()
-    frequent = counts.where(F.col("count") * _RARE >= rows.select(F.count("*")).scalar())
-    common = collect_bounded(frequent, _RARE * len(BACKGROUND), "common answers")
-    for question in BACKGROUND:
-        answer = F.col(question)
-        kept = answer.isNull() | answer.isin([row.answer for row in common if row.question == question])
-        rows = rows.withColumn(question, F.when(kept, answer).otherwise(_OTHER))
-    return rows
-
-
-def _draw_salary_models(complete: DataFrame, copies: Column, seed: int) -> tuple[AdditiveModel, DataFrame]:
-    """One model of log salary per imputation, and each country's ``residual`` at each ``point`` of its distribution."""
-    cells = materialize(complete.groupBy(*FACTORS).agg(F.count("*").alias("n"), F.avg(F.log("salary")).alias("mean")))
-    residual = F.log("salary") - F.col("fitted")
-    levels = F.expr(f"array({', '.join(str((point + 0.5) / _RESIDUAL_POINTS) for point in range(_RESIDUAL_POINTS))})")
-    countries = materialize(
-        fit_additive(cells, FACTORS)
-        .predict(complete)
-        .groupBy("country")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(residual**2).alias("squares"),
-            F.percentile_approx(residual, levels, 5 * _RESIDUAL_POINTS).alias("residuals"),
-        )
-    )
-    # Refitting to cell means shaken by their standard errors draws the effects from their posterior.
-    sigma = countries.select(F.sqrt(F.sum("squares") / F.sum("n"))).scalar()
-    shake = sigma / F.sqrt("n") * normal(seed, "imputation", *FACTORS)
-    shaken = cells.withColumn("imputation", copies).withColumn("mean", F.col("mean") + shake)
-    residuals = materialize(countries.select("country", "n", F.posexplode("residuals").alias("point", "residual")))
-    return fit_additive(shaken, FACTORS, by=["imputation"]), residuals
+def _with_standing(rows: DataFrame) -> DataFrame:
+    """Add each salary's ``rank`` among its country's donors, and its ``standing``: a band of pay relative to them."""
+    band = F.floor(4 * (F.log("salary") - F.col("mean_log"))).cast("string")
+    rows = rows.select("response_id", *FACTORS, "salary", "n_given", F.coalesce(band, F.lit(MISSING)).alias("standing"))
+    is_donor = F.col("salary").isNotNull().cast("int")
+    return running_totals(rows, ["country"], ["response_id"], rank=is_donor).drop("total_rank")
+
 
+def _donor_rank(donors: Column, pool: Sequence[str], question: str, seed: int) -> Column:
+    """The rank, from 1, of a row's donor: a random place in this imputation's resample of its pool."""
+    place = F.floor(donors * uniform(seed, "imputation", F.lit(question), "response_id"))
+    return F.floor(donors * uniform(seed, "imputation", F.lit(question), *pool, place)) + 1
 
-def _draw_background(copies: DataFrame, patterns: DataFrame, seed: int) -> DataFrame:
-    """Draw each missing answer given those before it, with Dirichlet chances from the counted ``patterns``."""
+
+def _draw_background(rows: DataFrame, copies: Column, seed: int) -> DataFrame:
+    """Each row once per ``imputation``, with each missing answer taken from a donor.
+
+    The donor has the same standing, so that the draw keeps the answer's link with pay, and the same
+    earlier answers. Where there is no such donor, not answering stays a level of its own.
+    """
+    complete = F.size(F.array_compact(F.array(*BACKGROUND))) == len(BACKGROUND)
+    gaps = rows.where(~complete).withColumn("imputation", copies)
     for position, question in enumerate(BACKGROUND):
-        given = ["imputation", *BACKGROUND[:position]]
-        counts = patterns.dropna(subset=[*given, question]).groupBy(*given, question).agg(F.sum("n").alias("n"))
-        chances = counts.withColumn("chance", gamma(F.col("n"), seed, *given, question))
-        peers = Window.partitionBy(*given)
-        upto = F.sum("chance").over(peers.orderBy(question)) / F.sum("chance").over(peers)
-        ladders = (
-            chances.select(*given, F.struct(upto.alias("upto"), F.col(question).alias("answer")).alias("rung"))
-            .groupBy(*given)
-            .agg(F.sort_array(F.collect_list("rung")).alias("ladder"))
+        pool = ["standing", *BACKGROUND[:position]]
+        answers = rows.select(*pool, "response_id", F.col(question).alias("answer")).dropna()
+        donors = materialize(running_totals(answers, pool, ["response_id"], donor=F.lit(1)))
+        sizes = materialize(donors.where(F.col("donor") == 1).select(*pool, "total_donor"))
+        gaps = (
+            join_lookup(gaps, sizes, pool, weight="total_donor", how="left")
+            .withColumn("donor", _donor_rank(F.col("total_donor"), pool, question, seed))
+            .join(donors.select(*pool, "donor", "answer"), [*pool, "donor"], "left")
+            .withColumn(question, F.coalesce(question, "answer", F.lit(MISSING)))
+            .select(*gaps.columns)
+        )
+    return rows.where(complete).withColumn("imputation", copies).unionByName(materialize(gaps))
+
+
+def _draw_salary_models(paid: DataFrame, seed: int) -> AdditiveModel:
+    """One model of log salary per imputation. Shaking the cell means by their standard errors draws its effects."""
+    logs, n = F.log("salary"), F.col("n")
+    cells = materialize(
+        paid.groupBy("imputation", *FACTORS).agg(
+            F.count("*").alias("n"), F.avg(logs).alias("mean"), F.var_pop(logs).alias("variance")
         )
-        lots = copies.withColumn("lot", uniform(seed, "imputation", "response_id", F.lit(question)))
-        pick = F.get(F.filter("ladder", lambda rung: rung["upto"] >= F.col("lot")), 0)["answer"]
-        joined = lots.join(broadcast_if_small(ladders), given, "left")
-        copies = joined.withColumn(question, F.coalesce(question, pick)).drop("ladder")
-    return copies
-
-
-def _moments(rows: DataFrame, by: list[str], part: str) -> DataFrame:
-    return rows.groupBy(*by).agg(
-        F.count("salary").alias(f"n_{part}"),
-        F.avg("salary").alias(f"mean_{part}"),
-        F.var_pop("salary").alias(f"var_{part}"),
     )
+    within_cells = F.try_divide(F.sum(n * F.col("variance")), F.sum(n - 1))
+    (sigma,) = cells.select(F.sqrt(F.coalesce(within_cells, F.var_pop("mean"), F.lit(0)))).first()
+    shaken = cells.withColumn("mean", F.col("mean") + sigma / F.sqrt(n) * normal(seed, "imputation", *FACTORS))
+    return fit_additive(shaken, FACTORS, by=["imputation"], tolerance=_FIT_TOLERANCE)
+
+
+def _moments(part: str) -> list[Column]:
+    measures = {"n": F.count, "mean": F.avg, "var": F.var_pop}
+    return [measure("salary").alias(f"{name}_{part}") for name, measure in measures.items()]
 
 
 def _pool(completed: DataFrame, imputations: int) -> DataFrame:
@@ -159,5 +154,5 @@ def _pool(completed: DataFrame, imputations: int) -> DataFrame:
     )
     size, lost = F.col("n"), F.col("missing_information")
     dof = 1 / (lost * lost / (imputations - 1) + (size + 2) / size / (size - 1) / (1 - lost))
-    reach = t_critical_95(dof) * F.col("std_error")
-    return pooled.withColumns({"low": F.col("avg_salary") - reach, "high": F.col("avg_salary") + reach})
+    reach = F.exp(t_critical_95(dof) * F.col("std_error") / F.col("avg_salary"))
+    return pooled.withColumns({"low": F.col("avg_salary") / reach, "high": F.col("avg_salary") * reach})

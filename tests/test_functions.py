@@ -160,6 +160,6 @@ def test_t_critical_matches_the_tables(spark):
 
 
 def test_draws_have_the_right_moments(spark):
-    drawn = [draws.uniform(1, "id"), draws.normal(1, "id"), draws.gamma(F.lit(4), 1, "id")]
+    drawn = [draws.uniform(1, "id"), draws.normal(1, "id")]
     found = spark.range(200_000).select(*[moment(draw) for draw in drawn for moment in (F.avg, F.variance)]).first()
-    assert list(found) == pytest.approx([0.5, 1 / 12, 0, 1, 4, 4], rel=0.02, abs=0.007)
+    assert list(found) == pytest.approx([0.5, 1 / 12, 0, 1], rel=0.02, abs=0.007)

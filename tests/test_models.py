@@ -44,6 +44,17 @@ def test_salary_model_beats_the_country_mean_and_scores_again_from_disk(spark, m
     assert_same_rows(salary.predict_salaries(responses, str(tmp_path)), rows_of(run.scores.drop("split")))
 
 
+def test_salary_model_learns_thousands_of_countries(spark, tmp_path):
+    rng = random.Random(1)
+    levels, rows = [rng.gauss(10, 1) for _ in range(2000)], []
+    for number in range(60_000):
+        country, degree = rng.randrange(2000), rng.randrange(2)
+        pay = str(math.exp(levels[country] + 0.4 * degree))
+        rows.append(response(number, country=f"Land {country}", education=str(degree), salary=pay))
+    quality = salary.train_salary_model(responses_frame(spark, rows), str(tmp_path)).quality.first()
+    assert quality.log_error <= 0.3 * quality.baseline_log_error
+
+
 def test_major_model_ranks_well_is_calibrated_and_scores_again_from_disk(spark, medium_dir, tmp_path):
     responses = read_responses(spark, medium_dir)
     run = major.train_major_model(responses, str(tmp_path))
@@ -167,6 +178,23 @@ def test_imputation_removes_the_bias_of_selective_non_response(spark):
     assert_same_rows(reshuffled, map(tuple, pooled), tolerance=1e-3)
 
 
+def test_imputation_uses_salaries_with_gaps_in_the_background_and_keeps_long_tails(spark):
+    """40% withhold their salary at random. Nobody in Lowland tells their years; a few in Tailland earn a fortune."""
+    rng, rows, truth = random.Random(4), [], defaultdict(list)
+    for number in range(41_000):
+        country, years, usual = ("Lowland", None, 5000) if number < 1000 else ("Tailland", rng.randrange(9), 50_000)
+        pay = usual * rng.lognormvariate(0, 0.2) * (100 if years is not None and number % 1000 == 0 else 1)
+        truth[country].append(pay)
+        told = "NA" if rng.random() < 0.4 else str(pay)
+        rows.append(response(number, country=country, years_coding=years, salary=told))
+    pooled = imputation.salary_multiple_imputation(responses_frame(spark, rows)).collect()
+    assert len(pooled) == 2
+    for row in pooled:
+        assert 0 < row.low < statistics.mean(truth[row.country]) < row.high
+        assert row.avg_salary == pytest.approx(row.observed_salary, rel=0.015)
+        assert 0.1 < row.missing_information < 0.7
+
+
 def test_imputation_of_odd_rows_keeps_the_observed_figures(spark, awkward_dir):
     salaries = defaultdict(list)
     for row in plain.distinct_responses(awkward_dir):
@@ -175,17 +203,19 @@ def test_imputation_of_odd_rows_keeps_the_observed_figures(spark, awkward_dir):
     pooled = modelling.salary_multiple_imputation(spark, awkward_dir).collect()
     expected = [(key, len(salaries[key]), len(values), statistics.mean(values)) for key, values in given.items()]
     assert_same_rows([row[:4] for row in pooled], [row for row in expected if row[2] >= 10])
-    assert all(row.low < row.avg_salary < row.high and 0 <= row.missing_information < 1 for row in pooled)
+    assert all(0 < row.low < row.avg_salary < row.high and 0 <= row.missing_information < 1 for row in pooled)
 
 
-def test_planted_salary_effects_rank_first(spark):
+@pytest.mark.parametrize("in_cents", [range(0), range(0, 3000, 150)], ids=["clean", "some in cents"])
+def test_planted_salary_effects_rank_first(spark, in_cents):
     rng, lines = random.Random(6), []
     for number in range(3000):
         rich, remote, rust, years = rng.random() < 0.5, rng.random() < 0.5, rng.random() < 0.5, rng.randrange(1, 30)
         log_pay = 10 + 2 * rich + 0.8 * remote + 0.5 * rust + 0.2 * math.log(years) + rng.gauss(0, 0.3)
         answers = {0: str(number), 10: str(remote), 11: str(years), 12: str(rich), 13: f"remark {rng.randrange(1500)}"}
         languages = f"own{rng.randrange(50)}" + "; Rust" * rust
-        lines.append(csv_line(answers, country=str(rich), languages=languages, salary=str(math.exp(log_pay))))
+        pay = math.exp(log_pay) * (100 if number in in_cents else 1)
+        lines.append(csv_line(answers, country=str(rich), languages=languages, salary=str(pay)))
     kinds = [("id", 0, "id"), ("remote", 10, "single"), ("years", 11, "number"), ("languages", 88, "multi")]
     kinds += [("echo_of_country", 12, "single"), ("remark", 13, "text")]
     kinds += [("country", 3, "single"), ("salary", 152, "number")]

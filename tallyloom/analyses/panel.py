@@ -37,8 +37,16 @@ def panel_salary_growth(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -
 
 
 def panel_retention(responses: DataFrame) -> DataFrame:
-    """Of the accounts that first answered in each wave, how many answered in that and each later one."""
+    """Of the accounts that first answered in each wave, how many answered in that and each later one, even if none."""
     accounts = responses.select("respondent_id", "wave").dropna().distinct()
     joined = accounts.withColumn("first_wave", F.min("wave").over(Window.partitionBy("respondent_id")))
-    counts = joined.groupBy("first_wave", "wave").agg(F.count("*").alias("accounts"))
-    return counts.withColumn("retention", F.col("accounts") / F.max("accounts").over(Window.partitionBy("first_wave")))
+    counts = joined.groupBy("first_wave", "wave").count()
+    cohorts = counts.groupBy("first_wave").agg(F.map_from_entries(F.collect_list(F.struct("wave", "count"))).alias("n"))
+    returned = F.zeroifnull(F.try_element_at("n", "wave"))
+    return (
+        cohorts.withColumn("waves", responses.select(F.collect_set("wave")).scalar())
+        .withColumn("wave", F.explode("waves"))
+        .where(F.col("wave") >= F.col("first_wave"))
+        .withColumns({"accounts": returned, "retention": returned / F.try_element_at("n", "first_wave")})
+        .select("first_wave", "wave", "accounts", "retention")
+    )

@@ -24,7 +24,8 @@ def public_use_file(
 
     Where fewer than ``min_count`` responses share a combination, its last answer is blanked and it is
     pooled with the others so blanked, until the pool is large enough or nothing is left of it
-    (k-anonymity by local suppression). Salaries are given in bands, of which the last is open.
+    (k-anonymity by local suppression). If even the last pool is too small, its salaries are blanked too,
+    so that its rows tell nothing. Salaries are given in bands, of which the last is open.
     """
     salary = decimal_number("salary")
     salary_band = F.when(salary >= 0, F.floor(F.least(salary, F.lit(top_band)) / band) * band).cast("int")
@@ -37,8 +38,11 @@ def public_use_file(
         safe = materialize(pending.groupBy(*shown).agg(F.sum("count").alias("n")).where(F.col("n") >= min_count))
         released.append(pending.join(safe, shown, "left_semi"))
         pending = pending.join(safe, shown, "left_anti").drop(shown[-1])
-    cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*released, pending])
-    return write_table(_repeat(cells).select(*QUASI_IDENTIFIERS, "salary_band"), output)
+    last_pool = materialize(pending)
+    large_enough = last_pool.select(F.sum("count")).scalar() >= min_count
+    released.append(last_pool.withColumn("salary_band", F.when(large_enough, F.col("salary_band"))))
+    cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), released)
+    return write_table(_repeat(cells).select(*QUASI_IDENTIFIERS, "salary_band"), output, replace=True)
 
 
 def _repeat(cells: DataFrame, chunk: int = 100_000) -> DataFrame:

@@ -36,15 +36,18 @@ class Analysis:
     """A headline function, the fields that it needs, and the options that are its further arguments.
 
     If it looks only at records with a certain answer, ``selects`` names the option that holds it.
+    A function that ``sorts`` has stored its result already, in numbering the rows.
     """
 
     function: Callable[..., DataFrame]
     fields: Sequence[str]
     arguments: Sequence[str]
     selects: str | None = None
+    sorts: bool = False
 
     def compute(self, survey: DataFrame, options: ReportOptions) -> DataFrame:
-        return checkpoint(self.function(survey, *[getattr(options, name) for name in self.arguments]))
+        result = self.function(survey, *[getattr(options, name) for name in self.arguments])
+        return result if self.sorts else checkpoint(result)
 
 
 ANALYSES = {
@@ -53,15 +56,16 @@ ANALYSES = {
         Analysis(headline.cs_background_ratio, ["professional", "major"], ["cohort", "majors"], selects="cohort"),
         Analysis(headline.top_ides, ["ides"], ["top_ides"]),
         Analysis(headline.top_languages, ["languages"], ["top_languages"]),
-        Analysis(headline.salary_by_country, ["country", "salary"], ["min_count", "strict"]),
+        Analysis(headline.salary_by_country, ["country", "salary"], ["min_count", "strict"], sorts=True),
         Analysis(
             headline.salary_by_education,
             ["country", "education", "salary"],
             ["country", "min_count", "strict"],
             selects="country",
+            sorts=True,
         ),
-        Analysis(headline.salary_by_country_all, ["country", "salary"], ["strict"]),
-        Analysis(headline.salary_by_parents_education, ["parents_education", "salary"], ["strict"]),
+        Analysis(headline.salary_by_country_all, ["country", "salary"], ["strict"], sorts=True),
+        Analysis(headline.salary_by_parents_education, ["parents_education", "salary"], ["strict"], sorts=True),
     )
 }
 

@@ -20,5 +20,6 @@ WITH step4 AS (
 )
 SELECT CASE WHEN shown >= 1 THEN wave END AS wave, CASE WHEN shown >= 2 THEN country END AS country,
   CASE WHEN shown >= 3 THEN professional END AS professional, CASE WHEN shown >= 4 THEN education END AS education,
-  CASE WHEN salary >= 0 THEN (floor(least(salary, 300000) / 10000) * 10000)::INT END AS salary_band
+  CASE WHEN salary >= 0 AND count(*) OVER (PARTITION BY shown) >= 10
+    THEN (floor(least(salary, 300000) / 10000) * 10000)::INT END AS salary_band
 FROM step1

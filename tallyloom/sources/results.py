@@ -30,11 +30,16 @@ def write_results(df: DataFrame, path: str, order: Sequence[ColumnOrName], files
 def write_result_set(results: Mapping[str, DataFrame], path: str) -> None:
     """Write each result, ordered by its ``place``, to one file in ``<path>/analysis=<name>``.
 
-    A single Spark job writes them all, so they are committed, and marked complete, together.
+    A single Spark job writes them all. An empty result gets an empty file, and only then is the set marked complete.
     """
     named = [df.select(F.lit(name).alias("analysis"), "place", _line(df)) for name, df in results.items()]
     lines = reduce(DataFrame.unionByName, named).repartition("analysis").sortWithinPartitions("analysis", "place")
-    replacing(lines.drop("place"), path).partitionBy("analysis").format("text").save()
+    writer = replacing(lines.drop("place"), path).option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    writer.partitionBy("analysis").format("text").save()
+    spark = lines.sparkSession
+    for folder in {f"analysis={name}" for name in results}.difference(filesystem.list_names(spark, path)):
+        filesystem.publish_text(spark, f"{path}/{folder}", "part-00000.txt", "")
+    filesystem.publish_text(spark, path, filesystem.SUCCESS_MARKER, "")
 
 
 def read_results(spark: SparkSession, path: str) -> DataFrame:
@@ -42,7 +47,7 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
 
     The key is everything before a line's last tab. A folder without Spark's success marker is refused.
     """
-    if not filesystem.exists(spark, f"{path}/_SUCCESS"):
+    if not filesystem.is_complete(spark, path):
         raise IncompleteResultError(f"{path} holds no complete result")
     value = F.substring_index("line", "\t", -1)
     lines = locate_lines(spark.read.text(path, lineSep="\n", recursiveFileLookup=True))

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from tallyloom.jobs.report import ANALYSES, ReportOptions, run_analysis, run_report
 from tallyloom.layout import COMPUTING_MAJORS, FIELD_NAMES
 from tallyloom.sources.results import IncompleteResultError, read_results
-from tests.support import HEADER, csv_folder, csv_line, result_lines
+from tests.support import HEADER, csv_folder, csv_line, result_lines, stop_at_commit
 
 PD = "Professional developer"
 M1, M2, M3, M4 = COMPUTING_MAJORS
@@ -66,6 +66,21 @@ def test_report_publishes_the_same_results_together(spark, source, tmp_path):
         assert result_lines(tmp_path / "out" / f"analysis={name}") == expected_lines(name)
 
 
+def test_an_empty_result_has_its_own_empty_file(spark, tmp_path):
+    output = tmp_path / "out"
+    run_report(spark, csv_folder(tmp_path / "in", {"a.csv": [csv_line(ides="Vim")]}), str(output))
+    assert all(len(list((output / f"analysis={name}").glob("part-*"))) == 1 for name in ANALYSES)
+    assert [tuple(row) for row in read_results(spark, str(output)).collect()] == [("top_ides", 1, "Vim", "1")]
+
+
+def test_a_report_that_lacks_its_empty_files_is_not_complete(spark, tmp_path):
+    source, output = csv_folder(tmp_path / "in", {"a.csv": [csv_line(ides="Vim")]}), str(tmp_path / "out")
+    with stop_at_commit(1), pytest.raises(InterruptedError):
+        run_report(spark, source, output, ["top_ides", "top_languages"])
+    with pytest.raises(IncompleteResultError):
+        read_results(spark, output)
+
+
 def test_report_takes_its_parameters(spark, source, tmp_path):
     options = ReportOptions(cohort="Student", majors=["NA"], top_ides=1, country="France", min_count=9)
     chosen = ["cs_background_ratio", "top_ides", "salary_by_education"]

@@ -45,6 +45,12 @@ def parse_all_fields(lines: DataFrame, width: int = FIELD_COUNT, strict: bool =
     return split.selectExpr(*[f"coalesce(get(cells, {position}), '') AS c{position}" for position in range(width)])
 
 
+def parse_positions(lines: DataFrame, positions: Sequence[int], width: int, strict: bool) -> DataFrame:
+    """Like :func:`parse_all_fields`, but only the fields at ``positions`` are cut out and unquoted."""
+    names = {position: f"c{position}" for position in positions}
+    return parse_records(lines, names, strict=strict, width=width, header_texts={})
+
+
 def with_cells(
     lines: DataFrame, positions: Collection[int], header_texts: Mapping[int, str] = HEADER_TEXTS
 ) -> DataFrame:

@@ -12,16 +12,18 @@ from tallyloom.sources.tables import read_responses
 from tallyloom.sources.text_files import ARCHIVE_LINE_END, restore_csv_folder
 from tallyloom.workspace import scratch_folder
 
+_CSV_OPTIONS = csv_files.CsvOptions(line_end=ARCHIVE_LINE_END)
+
 
 def scan_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every readable CSV line, headers included, as 154 positional text columns."""
-    options = csv_files.CsvOptions(line_end=ARCHIVE_LINE_END)
-    return csv_files.scan_csv(spark, restore_csv_folder(spark, data_dir), options)
+    return csv_files.scan_csv(spark, restore_csv_folder(spark, data_dir), _CSV_OPTIONS)
 
 
 def select_positions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight named fields of every readable CSV line, headers included."""
-    return cleaning.select_positions(scan_csv(spark, data_dir), layout.FIELD_NAMES)
+    scanned = csv_files.scan_csv(spark, restore_csv_folder(spark, data_dir), _CSV_OPTIONS, list(layout.FIELD_NAMES))
+    return cleaning.select_positions(scanned, dict(enumerate(layout.FIELD_NAMES.values())))
 
 
 def drop_header_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Folders of CSV files: the positional survey export coming in, and extracts going out."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.csv import doubled_escapes
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
 from tallyloom.operators.cleaning import compute_once
-from tallyloom.operators.records import parse_all_fields, parse_records
+from tallyloom.operators.records import parse_all_fields, parse_positions, parse_records
 from tallyloom.sources.tables import replacing
 from tallyloom.sources.text_files import locate_lines, number_lines, read_text_lines
 
@@ -39,9 +39,17 @@ class CsvOptions:
     line_end: str | None = None
 
 
-def scan_csv(spark: SparkSession, path: str, options: CsvOptions = CsvOptions()) -> DataFrame:
-    """The first ``width`` fields of every line, headers included, as text columns ``c0``, ``c1``, ..."""
-    return parse_all_fields(_standard_lines(spark, path, options), options.width, options.strict)
+def scan_csv(
+    spark: SparkSession, path: str, options: CsvOptions = CsvOptions(), positions: Sequence[int] = ()
+) -> DataFrame:
+    """The first ``width`` fields of every line, headers included, as text columns ``c0``, ``c1``, ...
+
+    With ``positions``, only those columns are made, and the other fields are skipped without being split.
+    """
+    lines = _standard_lines(spark, path, options)
+    if positions:
+        return parse_positions(lines, positions, options.width, options.strict)
+    return parse_all_fields(lines, options.width, options.strict)
 
 
 def read_survey(
@@ -66,18 +74,22 @@ def read_delivered_lines(spark: SparkSession, path: str, numbered: bool = True)
     """A flat folder of CSV files in the shape of the lines table. A file landed when it was last modified.
 
     Numbering the lines takes a copy of them. Without ``line_no`` this is a plain scan, in which a
-    filter on ``landed_at`` skips whole files.
+    filter on ``file_name`` or ``landed_at`` skips whole files.
     """
     located = locate_lines(spark.read.text(path))
     return as_lines_table(number_lines(located, per="file") if numbered else located)
 
 
+def list_deliveries(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` and ``landed_at`` of each file of :func:`read_delivered_lines`, without opening any."""
+    files = spark.read.format("binaryFile").load(path)
+    return files.select(_file_name("_metadata.file_path"), F.col("modificationTime").alias("landed_at"))
+
+
 def as_lines_table(located: DataFrame) -> DataFrame:
     """Located lines under the columns of the lines table, with ``line_no`` if they are numbered."""
-    # The name is part of a URI, where "+" is itself; url_decode would read it as a space.
-    name = F.url_decode(F.replace(F.substring_index("file", "/", -1), F.lit("+"), F.lit("%2B")))
     number = ["line_no"] if "line_no" in located.columns else []
-    return located.select(name.alias("file_name"), *number, F.col("modified_at").alias("landed_at"), "line")
+    return located.select(_file_name("file"), *number, F.col("modified_at").alias("landed_at"), "line")
 
 
 def write_csv(df: DataFrame, path: str) -> DataFrame:
@@ -90,6 +102,11 @@ def write_csv(df: DataFrame, path: str) -> DataFrame:
     return reader.csv(path).fillna("")
 
 
+def _file_name(uri: str) -> Column:
+    # In a URI "+" is itself; url_decode would read it as a space.
+    return F.url_decode(F.replace(F.substring_index(uri, "/", -1), F.lit("+"), F.lit("%2B"))).alias("file_name")
+
+
 def _standard_lines(spark: SparkSession, path: str, options: CsvOptions) -> DataFrame:
     lines = read_text_lines(spark, path, options.line_end)
     return compute_once(lines, line=doubled_escapes("line")) if options.backslash_escapes else lines

@@ -18,7 +18,7 @@ from tallyloom.analyses import (
     weighting,
     write_ins,
 )
-from tallyloom.jobs import disclosure, exports, incremental, intake, report
+from tallyloom.jobs import channels, disclosure, exports, incremental, intake, refresh, report
 from tallyloom.models import hot_deck, importance, imputation, major, recommendations, salary, segments
 from tallyloom.operators import records
 from tallyloom.sources import snapshots
@@ -38,9 +38,11 @@ JOBS_WITH_LINE_NUMBERS = (
 
 _NAMED_AFTER_THEIR_FUNCTION = (
     *JOBS_WITH_LINE_NUMBERS,
-    incremental.update_salary_totals,
     incremental.read_salary_totals,
     incremental.upsert_responses,
+    incremental.read_current_responses,
+    channels.merge_survey_channels,
+    refresh.survey_refresh,
     snapshots.read_snapshot,
     exports.clean_responses,
     exports.cohort_extract,
@@ -116,6 +118,7 @@ def _headline_job(name: str) -> Callable:
 BATCH_JOBS: dict[str, Callable] = {
     **{name: _headline_job(name) for name in report.ANALYSES},
     "survey_report": report.run_report,
+    "update_salary_totals": incremental.update_salary_totals_from,
     **{job.__name__: job for job in _NAMED_AFTER_THEIR_FUNCTION},
 }
 

@@ -7,70 +7,88 @@ from tallyloom.functions.dates import utc_date
 from tallyloom.layout import MIN_GROUP_SIZE, positions_of
 from tallyloom.operators.records import parse_records
 from tallyloom.operators.responses import latest_responses, with_salary
-from tallyloom.sources.snapshots import SnapshotTable
-from tallyloom.workspace import collect_bounded
+from tallyloom.sources.csv_files import list_deliveries, read_delivered_lines
+from tallyloom.sources.deltas import DeltaTable, rows_with_keys
+from tallyloom.workspace import collect_bounded, materialize
 
 MAX_YEARS = 10_000
 
+# A file as it landed once. All its lines must come at the same time.
+DELIVERY = ["file_name", "landed_at"]
 
-def yearly_batches(lines: DataFrame, after: int | None = None) -> list[tuple[int, DataFrame]]:
-    """Cut the lines that landed after a batch into one batch per UTC year, oldest first.
+_TOTALS = ["country", "n", "salary_sum"]
 
-    A batch's id is its last ``landed_at`` in microseconds, so a year that is still open can be
-    continued by a later batch. Each is a range of ``landed_at``, which the scan uses to skip files.
-    """
 
-    def landed_after(batch_id: int | None) -> DataFrame:
-        return lines if batch_id is None else lines.where(F.col("landed_at") > F.timestamp_micros(F.lit(batch_id)))
+def update_salary_totals_from(spark: SparkSession, source: str, output: str) -> None:
+    """Add the new files of a CSV folder, or of a lines table whose path ends in .parquet, to the salary totals."""
+    if source.rstrip("/").endswith(".parquet"):
+        update_salary_totals(spark.read.parquet(source), output)
+    else:
+        # Listed first, so that a file which lands in between is not recorded without its lines.
+        deliveries = list_deliveries(spark, source)
+        update_salary_totals(read_delivered_lines(spark, source, numbered=False), output, deliveries)
 
-    years = landed_after(after).groupBy(F.year(utc_date("landed_at"))).agg(F.unix_micros(F.max("landed_at")))
-    ends = sorted(end for _, end in collect_bounded(years, MAX_YEARS, "years"))
-    return [
-        (end, landed_after(start).where(F.col("landed_at") <= F.timestamp_micros(F.lit(end))))
-        for start, end in zip([after, *ends], ends)
-    ]
 
+def update_salary_totals(lines: DataFrame, output: str, deliveries: DataFrame | None = None) -> list[DataFrame]:
+    """Merge the deliveries that are not loaded yet, in one batch per UTC year, and return those batches' deliveries.
 
-def merge_salary_totals(lines: DataFrame, output: str, batch_id: int | None) -> None:
-    """Add a batch's salaries to the stored count and sum of each country, unless it is loaded already."""
-    records = parse_records(lines, positions_of("country", "salary"))
-    salaries = with_salary(records, ["country"])
-    batch = salaries.select("country", F.lit(1).cast("bigint").alias("n"), F.col("salary").alias("salary_sum"))
+    A delivery is new if the stored list lacks it, however early it landed. After a stop, this resumes with the first
+    batch that was not committed. ``deliveries`` can list those of ``lines`` where that is cheaper than scanning them.
+    """
+    table = DeltaTable(lines.sparkSession, output)
+    new, year = _not_loaded(lines if deliveries is None else deliveries, table), F.year(utc_date("landed_at"))
+    years = sorted(collect_bounded(new.select(year).distinct(), MAX_YEARS, "years"))
+    batches = [new.where(year == number) for (number,) in years]
+    # Even without any delivery, the first run leaves a table to read.
+    for batch in batches or [new]:
+        merge_salary_totals(lines, batch, output)
+    return batches
 
-    def add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("country").agg(F.sum("n").alias("n"), F.sum("salary_sum").alias("salary_sum"))
 
-    SnapshotTable(lines.sparkSession, output).merge(batch, add_up, batch_id)
+def merge_salary_totals(lines: DataFrame, deliveries: DataFrame, output: str) -> None:
+    """Add the salaries of these deliveries, unless they are loaded already, and record them in the same commit."""
+    table = DeltaTable(lines.sparkSession, output)
+    new = _not_loaded(deliveries, table)
+    if table.exists() and new.isEmpty():
+        return
+    records = parse_records(lines_of(lines, new), positions_of("country", "salary"))
+    terms = with_salary(records, ["country"]).select("country", F.lit(1), "salary").toDF(*_TOTALS)
+    if table.exists():
+        terms = terms.union(table.summary().select(*_TOTALS))
+    table.append(new, terms.groupBy("country").agg(F.sum("n").alias("n"), F.sum("salary_sum").alias("salary_sum")))
 
 
-def update_salary_totals(lines: DataFrame, output: str) -> list[tuple[int, DataFrame]]:
-    """Merge all lines that landed since the last loaded batch, and return those batches.
+def lines_of(lines: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The lines of some stored deliveries. The scan is told their names and times, by which it skips other files."""
+    landed = F.unix_micros("landed_at")
+    first, last = deliveries.select(F.min(landed), F.max(landed)).first()
+    period = [F.timestamp_micros(F.lit(end).cast("bigint")) for end in (first, last)]
+    return rows_with_keys(lines.where(F.col("landed_at").between(*period)), deliveries, DELIVERY)
 
-    After a stop, this resumes with the first batch that was not committed. It relies on ``landed_at``
-    being the time of arrival: lines that turn up with a time already passed are taken as loaded.
-    """
-    table = SnapshotTable(lines.sparkSession, output)
-    batches = yearly_batches(lines, max(table.loaded_batches(), default=None))
-    for batch_id, batch in batches:
-        merge_salary_totals(batch, output, batch_id)
-    if not table.exists():
-        merge_salary_totals(lines.where(F.lit(False)), output, None)
-    return batches
+
+def _not_loaded(deliveries: DataFrame, table: DeltaTable) -> DataFrame:
+    offered = deliveries.select(*DELIVERY).distinct()
+    return materialize(offered.join(table.stored_rows(), DELIVERY, "left_anti") if table.exists() else offered)
 
 
 def read_salary_totals(spark: SparkSession, path: str, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
     """The stored totals, with the mean wherever it rests on enough salaries."""
     mean = F.when(F.col("n") >= min_count, F.col("salary_sum") / F.col("n"))
-    return SnapshotTable(spark, path).read().withColumn("avg_salary", mean)
+    return DeltaTable(spark, path).summary().select(*_TOTALS, mean.alias("avg_salary"))
 
 
 def upsert_responses(responses: DataFrame, output: str) -> None:
-    """Merge responses into the snapshot table of current ones.
+    """Add responses to the table of current ones, which ``read_current_responses`` reads.
 
     A resubmission replaces the earlier response and is never replaced by it, so batches may come
-    in any order, and more than once. Only the waves that occur in the batch are rewritten.
+    in any order, and more than once. A batch is appended, and merged only with others of its size.
     """
-    SnapshotTable(responses.sparkSession, output, partition_by="wave").merge(responses, latest_responses)
+    DeltaTable(responses.sparkSession, output, latest_responses).append(responses)
+
+
+def read_current_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The responses of an upserted table that no later one has replaced."""
+    return latest_responses(DeltaTable(spark, path).stored_rows())
 
 
 def arrival_batches(responses: DataFrame, count: int) -> list[DataFrame]:

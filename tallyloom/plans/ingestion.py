@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.analyses import quality
-from tallyloom.jobs import disclosure, exports, incremental, intake
+from tallyloom.jobs import channels, disclosure, exports, incremental, intake, refresh
 from tallyloom.operators import records
 from tallyloom.sources.results import read_results
-from tallyloom.sources.snapshots import read_snapshot
 from tallyloom.sources.tables import read_fields, read_lines, read_responses, read_table
 from tallyloom.workspace import scratch_folder
 
@@ -46,10 +45,9 @@ def answers_long_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_salary_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Salary totals per country, loaded year by year. The last batch is then retried, to no effect."""
-    output = scratch_folder(spark, "salary-totals")
-    loaded = incremental.update_salary_totals(read_table(spark, data_dir, "survey_lines"), output)
-    for batch_id, batch in loaded[-1:]:
-        incremental.merge_salary_totals(batch, output, batch_id)
+    lines, output = read_table(spark, data_dir, "survey_lines"), scratch_folder(spark, "salary-totals")
+    for batch in incremental.update_salary_totals(lines, output)[-1:]:
+        incremental.merge_salary_totals(lines, batch, output)
     return incremental.read_salary_totals(spark, output)
 
 
@@ -58,7 +56,7 @@ def upsert_latest_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     output = scratch_folder(spark, "current-responses")
     for batch in incremental.arrival_batches(read_responses(spark, data_dir), 3):
         incremental.upsert_responses(batch, output)
-    current = read_snapshot(spark, output)
+    current = incremental.read_current_responses(spark, output)
     return current.select("response_id", "respondent_id", "wave", "received_at", "country", "salary")
 
 
@@ -89,3 +87,16 @@ def resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def public_use_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses without ids or rare combinations of answers, stored for release."""
     return disclosure.public_use_file(read_responses(spark, data_dir), scratch_folder(spark, "public-use"))
+
+
+def merge_survey_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The respondents of the CSV files and of the online form, stored as one table."""
+    lines, responses = read_lines(spark, data_dir), read_responses(spark, data_dir)
+    return channels.merge_survey_channels(lines, responses, scratch_folder(spark, "all-channels"))
+
+
+def survey_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The control totals of a refresh that follows an unfinished one in the same folder."""
+    arguments = read_lines(spark, data_dir), read_responses(spark, data_dir), scratch_folder(spark, "refresh")
+    refresh.write_outputs(*arguments)
+    return refresh.survey_refresh(*arguments)

@@ -39,9 +39,9 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self._manifest()["version"] > 0
 
-    def loaded_batches(self) -> list[int]:
-        """The ids that batches were merged under, oldest first."""
-        return self._manifest()["batches"]
+    def partitions(self) -> list[int]:
+        """The partitions that hold rows, in ascending order."""
+        return sorted(map(int, self._manifest()["folders"]))
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The rows as of the last complete commit, of all partitions or of the given ones."""
@@ -54,19 +54,12 @@ class SnapshotTable:
         """Commit ``rows`` as the whole table, or as the new content of the given partitions."""
         self._commit(self._manifest(), rows, partitions)
 
-    def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> list[int] | None:
+    def merge(self, batch: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> list[int] | None:
         """Commit ``combine`` of the stored and the new rows, and return the partitions that it touched.
 
-        Other partitions are neither read nor written. If merging a batch twice would count it twice,
-        give it a ``batch_id``: the id is committed with the rows, and a known id is skipped.
+        Other partitions are neither read nor written.
         """
         manifest = self._manifest()
-        if batch_id is not None:
-            if batch_id in manifest["batches"]:
-                return []
-            manifest["batches"].append(batch_id)
         touched = self._partitions_of(batch)
         rows = self._read(manifest, touched).unionByName(batch) if manifest["version"] else batch
         self._commit(manifest, combine(rows), touched)
@@ -87,7 +80,7 @@ class SnapshotTable:
         while filesystem.exists(self.spark, f"{folder}/{_manifest_name(self._version + 1)}"):
             self._version += 1
         if not self._version:
-            return {"version": 0, "folders": {}, "batches": []}
+            return {"version": 0, "folders": {}}
         return json.loads(filesystem.read_text(self.spark, f"{folder}/{_manifest_name(self._version)}"))
 
     def _partitions_of(self, batch: DataFrame) -> list[int] | None:
@@ -123,7 +116,7 @@ class SnapshotTable:
             for partition, kept in manifest["folders"].items()
             if partitions is not None and int(partition) not in partitions
         }
-        manifest = {**manifest, "version": version, "schema": rows.schema.jsonValue(), "folders": untouched | written}
+        manifest = {"version": version, "schema": rows.schema.jsonValue(), "folders": untouched | written}
         filesystem.publish_text(self.spark, f"{self.path}/manifests", _manifest_name(version), json.dumps(manifest))
         self._own_folders.add(folder)
         self._recently_used.append(_data_folders(manifest))
@@ -134,7 +127,7 @@ class SnapshotTable:
 
 
 def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    """The current rows of a table that a stream or an incremental job maintains."""
+    """The current rows of a table that a stream maintains."""
     return SnapshotTable(spark, path).read()
 
 

@@ -19,10 +19,11 @@ from tallyloom.functions.text import category, in_set, trim
 from tallyloom.layout import COMPUTING_MAJORS, MIN_GROUP_SIZE, PROFESSIONAL_DEVELOPER, UNITED_STATES
 from tallyloom.operators.aggregates import conditional_share, count_values, group_mean, min_group_size
 from tallyloom.operators.cleaning import explode_questions, filter_equals
-from tallyloom.operators.ordering import highest_first, sort_by_value, top_k_per_group
+from tallyloom.operators.ordering import highest_first, sort_by_value, top_k_per_group, with_short_places
 from tallyloom.operators.responses import SUBMISSION_COLUMNS, latest_responses, with_salary
 from tallyloom.sources.snapshots import SnapshotTable
 from tallyloom.streaming.inbox import drop_redeliveries
+from tallyloom.streaming.revisions import RevisableMeans
 from tallyloom.streaming.runner import publish_batches
 
 LIST_LENGTHS = {"ides": TOP_IDES, "languages": TOP_LANGUAGES}
@@ -80,7 +81,7 @@ def salary_by_country(
     table = SnapshotTable(responses.sparkSession, output)
 
     def publish(current: DataFrame) -> None:
-        table.replace(sort_by_value(current, "avg_salary", "country"))
+        table.replace(with_short_places(sort_by_value(current, "avg_salary", "country")))
 
     return publish_batches(min_group_size(means, "n", min_count), "complete", publish, checkpoint, every, stage=True)
 
@@ -95,19 +96,17 @@ def revised_salary_by_education(
 ) -> StreamingQuery:
     """One country's mean salary per wave and education, where a resubmission takes back the earlier answers.
 
-    The state knows everyone's latest response. Those that count towards a mean are kept in a table
-    under ``<output>/counted``, and the means of the waves that a batch touched are taken from it
-    afresh: subtracting a withdrawn salary would leave its floating-point error behind.
+    The state knows everyone's latest response. Those that count towards a mean are logged under
+    ``<output>/counted`` with exact totals, which a batch revises by its own respondents alone.
     """
     salary = F.when(trim("country") == country, decimal_number("salary"))
     answers = responses.select(*SUBMISSION_COLUMNS, category("education").alias("education"), salary.alias("salary"))
-    counted = SnapshotTable(responses.sparkSession, f"{output}/counted", partition_by="wave")
-    table = SnapshotTable(responses.sparkSession, output, partition_by="wave")
+    counted = RevisableMeans(responses.sparkSession, f"{output}/counted", by=["wave", "education"])
+    table = SnapshotTable(responses.sparkSession, output)
 
     def publish(changed: DataFrame) -> None:
-        waves = counted.merge(changed, lambda rows: latest_responses(rows).where(F.col("salary").isNotNull()))
-        means = group_mean(counted.read(waves), ["wave", "education"], "salary")
-        table.replace(min_group_size(means, "n", min_count), waves)
+        counted.revise(changed)
+        table.replace(min_group_size(counted.means(), "n", min_count))
 
     return publish_batches(latest_responses(answers), "update", publish, checkpoint, every, stage=True)
 

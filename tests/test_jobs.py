@@ -6,10 +6,10 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import PySparkException
 
-from tallyloom.jobs import exports, incremental, intake
+from tallyloom.jobs import exports, incremental, intake, refresh
 from tallyloom.sources import filesystem
 from tallyloom.sources.csv_files import read_survey
-from tallyloom.sources.snapshots import SnapshotTable
+from tallyloom.sources.results import IncompleteResultError
 from tallyloom.sources.tables import read_fields
 from tests.support import (
     HEADER,
@@ -82,6 +82,36 @@ def test_salary_totals_resume_after_a_stop_and_continue_an_open_year(spark, tmp_
     assert_same_rows(incremental.read_salary_totals(spark, path), [("A, B", 12, 120.0, 10.0)])
 
 
+def test_salary_totals_count_files_with_an_equal_or_older_time_once(spark, tmp_path):
+    first, path = lines_frame(spark, [GOOD], "a.csv"), str(tmp_path)
+    late = lines_frame(spark, [GOOD], "b.csv").union(lines_frame(spark, [GOOD], "c.csv", START - timedelta(seconds=5)))
+    incremental.update_salary_totals(first, path)
+    (batch,) = incremental.update_salary_totals(first.union(late), path)
+    incremental.merge_salary_totals(first.union(late), batch, path)
+    assert_same_rows(incremental.read_salary_totals(spark, path), [("A, B", 3, 30.0, None)])
+
+
+def test_a_one_row_upsert_writes_one_row(spark, tmp_path):
+    wave, path = [response(number, respondent_id=number) for number in range(50)], str(tmp_path)
+    incremental.upsert_responses(responses_frame(spark, wave), path)
+    before = set(tmp_path.rglob("part-*"))
+    incremental.upsert_responses(responses_frame(spark, [response(99, respondent_id=0)]), path)
+    assert spark.read.parquet(*map(str, set(tmp_path.rglob("part-*")) - before)).count() == 1
+    assert_same_rows(incremental.read_current_responses(spark, path), [response(99, respondent_id=0), *wave[1:]])
+
+
+def test_a_failed_refresh_is_not_complete_and_a_rerun_replaces_it(spark, tmp_path):
+    lines, path = lines_frame(spark, [GOOD, BROKEN]), str(tmp_path)
+    responses = responses_frame(spark, [response(number, languages="Go", salary="5") for number in range(1, 11)])
+    totals = refresh.survey_refresh(lines, responses, path)
+    assert_same_rows(totals.drop("job"), [(1, 1), (10, 10), (10, 10), (10, 8), (1, 10)])
+    with pytest.raises(PySparkException):
+        refresh.survey_refresh(lines, responses.drop("years_coding"), path)
+    with pytest.raises(IncompleteResultError):
+        refresh.read_control_totals(spark, path)
+    assert_same_rows(refresh.survey_refresh(lines.limit(0), responses.limit(0), path).drop("job"), [(0, 0)] * 5)
+
+
 def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
     newest = response(5, respondent_id=1)
     others = [response(2), response(3), response(4, respondent_id=1, wave=2025)]
@@ -94,19 +124,19 @@ def test_upserts_give_the_same_table_in_any_order(spark, tmp_path):
         path = str(tmp_path / str(number))
         for batch in [*order, order[0]]:
             incremental.upsert_responses(responses_frame(spark, batch), path)
-        assert_same_rows(SnapshotTable(spark, path).read(), [newest, *others])
+        assert_same_rows(incremental.read_current_responses(spark, path), [newest, *others])
 
 
 def test_stopped_upsert_leaves_the_table_readable(spark, tmp_path):
     old, new = (response(number, respondent_id=1) for number in (1, 2))
-    table = SnapshotTable(spark, str(tmp_path))
-    incremental.upsert_responses(responses_frame(spark, [old]), table.path)
+    path = str(tmp_path)
+    incremental.upsert_responses(responses_frame(spark, [old]), path)
     with stop_at_commit(1), pytest.raises(InterruptedError):
-        incremental.upsert_responses(responses_frame(spark, [new]), table.path)
-    assert len(filesystem.list_names(spark, f"{table.path}/data")) == 2
-    assert_same_rows(table.read(), [old])
-    incremental.upsert_responses(responses_frame(spark, [new]), table.path)
-    assert_same_rows(table.read(), [new])
+        incremental.upsert_responses(responses_frame(spark, [new]), path)
+    assert len(filesystem.list_names(spark, f"{path}/data")) == 2
+    assert_same_rows(incremental.read_current_responses(spark, path), [old])
+    incremental.upsert_responses(responses_frame(spark, [new]), path)
+    assert_same_rows(incremental.read_current_responses(spark, path), [new])
 
 
 def test_clean_responses_by_wave_and_strictly(spark, tmp_path):
@@ -116,6 +146,7 @@ def test_clean_responses_by_wave_and_strictly(spark, tmp_path):
     unsound = responses_frame(spark, [*sound, response(3, salary="45k")])
     with pytest.raises(PySparkException, match="unreadable salary: '45k'"):
         exports.clean_responses(unsound, str(tmp_path / "b"), strict=True)
+    assert exports.clean_responses(unsound, str(tmp_path / "b")).count() == 3
 
 
 def test_cohort_extract_takes_its_parameters(spark, tmp_path):

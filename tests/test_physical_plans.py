@@ -1,20 +1,25 @@
 """Properties of the physical plans that the jobs rely on at scale."""
 
+import gzip
 import os
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
 from tallyloom.analyses import headline
-from tallyloom.jobs.incremental import read_salary_totals, update_salary_totals, yearly_batches
+from tallyloom.jobs import report
+from tallyloom.jobs.incremental import DELIVERY, lines_of, read_salary_totals, update_salary_totals_from
 from tallyloom.layout import positions_of
+from tallyloom.models import salary
+from tallyloom.operators.aggregates import tally_sets
 from tallyloom.operators.joins import BROADCAST_SETTING, join_lookup
 from tallyloom.operators.responses import latest_responses
 from tallyloom.operators.scans import running_totals
 from tallyloom.plans import basics, languages, respondents, salaries
 from tallyloom.session import session_settings
-from tallyloom.sources.csv_files import read_delivered_lines, read_survey
+from tallyloom.sources.csv_files import read_survey
 from tallyloom.sources.tables import read_responses, read_table, spread
 from tallyloom.workspace import materialize
 from tests.support import assert_same_rows, csv_folder, csv_line, physical_plan, rows_of
@@ -37,9 +42,10 @@ def test_scans_read_only_the_columns_they_need(spark, small_dir, query, columns)
 def test_filters_reach_the_scan(spark, small_dir):
     with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         cohort = physical_plan(respondents.cs_background_by_country(spark, small_dir))
-        _, last_year = yearly_batches(read_table(spark, small_dir, "survey_lines"))[-1]
+        lines = read_table(spark, small_dir, "survey_lines")
+        delivered = physical_plan(lines_of(lines, materialize(lines.select(*DELIVERY).limit(1))))
         assert "EqualTo(professional,Professional developer)" in cohort
-        assert "GreaterThan(landed_at" in physical_plan(last_year)
+        assert "GreaterThanOrEqual(landed_at" in delivered and "EqualTo(file_name" in delivered
 
 
 def test_a_headline_analysis_is_one_generated_stage_and_one_shuffle(spark, tmp_path):
@@ -82,14 +88,46 @@ def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark):
 
 
 def test_salary_totals_do_not_open_csv_files_that_are_loaded_already(spark, tmp_path):
-    source = csv_folder(tmp_path / "in", {"old.csv": [csv_line(country="X", salary="1")]})
-    os.utime(tmp_path / "in" / "old.csv", (1e9, 1e9))
-    update_salary_totals(read_delivered_lines(spark, source, numbered=False), str(tmp_path / "totals"))
-    # A made-up broken archive of the same age, which would fail any job that opened it.
-    csv_folder(tmp_path / "in", {"old.csv.gz": ["not gzip"], "new.csv": [csv_line(country="X", salary="2")]})
-    os.utime(tmp_path / "in" / "old.csv.gz", (1e9, 1e9))
-    update_salary_totals(read_delivered_lines(spark, source, numbered=False), str(tmp_path / "totals"))
-    assert_same_rows(read_salary_totals(spark, str(tmp_path / "totals")), [("X", 2, 3.0, None)])
+    source, totals = csv_folder(tmp_path / "in", {}), str(tmp_path / "totals")
+
+    def update() -> None:
+        for path in (tmp_path / "in").iterdir():
+            os.utime(path, (1e9, 1e9))
+        update_salary_totals_from(spark, source, totals)
+
+    (tmp_path / "in" / "old.csv.gz").write_bytes(gzip.compress(csv_line(country="X", salary="1").encode()))
+    update()
+    # Made up for the test: the loaded archive is now broken, and would fail any job that opened it.
+    csv_folder(tmp_path / "in", {"old.csv.gz": ["not gzip"], "new ü+.csv": [csv_line(country="X", salary="2")]})
+    update()
+    assert_same_rows(read_salary_totals(spark, totals), [("X", 2, 3.0, None)])
+
+
+@pytest.mark.parametrize("query", [basics.select_positions, basics.drop_header_rows])
+def test_picking_fields_does_not_split_the_others(spark, small_dir, query):
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = physical_plan(query(spark, small_dir))
+    assert "{80}" in plan and "lambdafunction" not in plan
+
+
+def test_group_totals_are_broadcast_while_small_and_salted_beyond(spark):
+    rows = spark.range(100).selectExpr("id % 2 as wave", "array(string(id)) as held")
+    for limit, expected in [("1000000", "BroadcastHashJoin"), ("-1", "_salt")]:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_SETTING: limit}):
+            assert expected in physical_plan(tally_sets(rows, "held", "item", ["wave"], n=F.count("*")))
+
+
+def test_the_salary_baseline_salts_a_hot_country(spark, as_if_large):
+    columns = "'A' home", "if(id < 6, 'train', 'test') split", "1d label", "3d predicted_salary"
+    assert "_salt" in physical_plan(salary._quality(materialize(spark.range(9).selectExpr(*columns))))
+
+
+@pytest.mark.parametrize("name", report.ANALYSES)
+def test_a_headline_result_is_stored_once(spark, tmp_path, name):
+    survey = read_survey(spark, csv_folder(tmp_path, {"a.csv": [csv_line()]}))
+    with mock.patch.object(type(survey), "checkpoint", autospec=True, side_effect=lambda df: df) as stores:
+        report.ANALYSES[name].compute(survey, report.ReportOptions())
+    assert stores.call_count == 1
 
 
 def test_a_scan_with_enough_splits_is_not_spread(spark):

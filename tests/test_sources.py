@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallyloom.plans import basics
 from tallyloom.session import session_settings
 from tallyloom.sources.csv_files import CsvOptions, read_delivered_lines, scan_csv, write_csv
+from tallyloom.sources.deltas import DeltaTable
 from tallyloom.sources.filesystem import publish_text, read_text
 from tallyloom.sources.results import read_results, write_results
 from tallyloom.sources.snapshots import SnapshotTable
@@ -72,6 +73,28 @@ def test_a_table_is_replaced_neither_unasked_nor_by_a_job_that_reads_it(spark, t
     assert stored.count() == 3
 
 
+def test_a_failed_or_stopped_write_can_be_retried(spark, tmp_path):
+    with pytest.raises(PySparkException):
+        write_table(spark.range(3).where(F.assert_true(F.col("id") < 2).isNull()), str(tmp_path))
+    csv_folder(tmp_path / "_temporary" / "0" / "task_1", {"part-00007.parquet": ["left by a stopped run"]})
+    assert_same_rows(write_table(spark.range(1), str(tmp_path)), [(0,)])
+
+
+def test_delta_table_keeps_few_segments_and_rewrites_rows_seldom(spark, tmp_path):
+    written = []
+
+    def count_rows(rows):
+        written.append(rows.count())
+        return rows
+
+    table = DeltaTable(spark, str(tmp_path), count_rows)
+    for number in range(12):
+        table.append(spark.range(number, number + 1, numPartitions=1))
+    assert_same_rows(table.stored_rows(), [(number,) for number in range(12)])
+    assert written == [1, 2, 3, 1, 5, 1, 2, 8, 1, 2, 3, 1]
+    assert len(SnapshotTable(spark, str(tmp_path)).partitions()) == 3
+
+
 def test_rerun_drops_old_partitions_even_if_the_session_overwrites_dynamically(spark, tmp_path):
     with session_settings(spark, {"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         for wave in (1, 2):
@@ -92,14 +115,12 @@ def test_snapshot_merge_rewrites_only_touched_partitions(spark, tmp_path):
 
 def test_snapshot_survives_a_failed_commit(spark, tmp_path):
     table = SnapshotTable(spark, str(tmp_path))
-    table.merge(spark.range(2), lambda rows: rows, batch_id=1)
+    table.merge(spark.range(2), lambda rows: rows)
     with pytest.raises(PySparkException):
-        table.merge(spark.range(2, 4), lambda rows: rows.where(F.assert_true(F.col("id") < 3).isNull()), batch_id=2)
+        table.merge(spark.range(2, 4), lambda rows: rows.where(F.assert_true(F.col("id") < 3).isNull()))
     assert_same_rows(table.read(), [(0,), (1,)])
-    for _ in range(2):
-        table.merge(spark.range(2, 4), lambda rows: rows, batch_id=2)
+    table.merge(spark.range(2, 4), lambda rows: rows)
     assert_same_rows(table.read(), [(0,), (1,), (2,), (3,)])
-    assert table.loaded_batches() == [1, 2]
     assert len(table.unused_folders()) == 2
 
 

@@ -80,6 +80,22 @@ def test_a_group_that_falls_under_ten_leaves_the_result(spark, tmp_path):
         assert_same_rows(stream.published(), expected)
 
 
+def test_one_resubmission_does_not_rewrite_its_wave(spark, tmp_path):
+    def answer(response_id: int, respondent_id: int | None, salary: str):
+        return response(response_id, respondent_id=respondent_id, country="United States", salary=salary)
+
+    stream = Stream(spark, tmp_path, dashboards.revised_salary_by_education)
+    stream.land([answer(number, number + 1 if number % 2 else None, "10") for number in range(100)])
+    stream.catch_up()
+    before = set(Path(stream.output).rglob("part-*"))
+    stream.land([answer(100, 2, "110")])
+    stream.catch_up()
+    written = spark.read.parquet(*map(str, set(Path(stream.output).rglob("part-*")) - before))
+    # The new answer, the totals for two powers of two, and the published mean.
+    assert written.count() == 4
+    assert_same_rows(stream.published(), [(2024, "NA", 100, 11.0)])
+
+
 def test_lines_load_once_across_a_stop_however_late_they_land(spark, tmp_path):
     stream = Stream(spark, tmp_path, loading.load_survey, "survey_lines")
     # The unclosed quote is made up for the test.

@@ -26,13 +26,20 @@ def broadcast_if_small(table: DataFrame) -> DataFrame:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
     """An inner or left join to a stored ``lookup`` that has one row per key.
 
-    A small lookup is broadcast. A large one is joined by shuffle with its hot keys salted, for which
-    its column ``weight`` must tell roughly how many of ``rows`` have each key. A key is hot if it
+    A small lookup is broadcast, and a large one goes through :func:`join_salted`.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_salted(rows, lookup, on, weight, how)
+
+
+def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
+    """Join by shuffle, with the hot keys of ``lookup`` salted.
+
+    Its column ``weight`` must tell roughly how many of ``rows`` have each key. A key is hot if it
     would more than fill an average partition, so there are fewer hot keys than partitions.
     """
     keys = list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
     partitions = shuffle_partitions(rows.sparkSession)
     shards = F.ceil(F.col(weight) / lookup.select(F.sum(weight)).scalar() * partitions).cast("int")
     hot = F.broadcast(lookup.select(*keys, shards.alias("_shards")).where(F.col("_shards") > 1))

@@ -1,7 +1,7 @@
 """Running NumPy kernels over texts, in Arrow batches of a bounded size."""
 
 import uuid
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -49,10 +49,10 @@ def add_columns(df: DataFrame, kernel: Callable[..., Sequence], schema: str, *in
 
 
 def bounded_batches(batch: pa.RecordBatch, limit: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
-    """Slices that hold at most ``limit`` bytes of text, or a single row."""
+    """Slices that hold at most ``limit`` bytes of text or binary data, or a single row."""
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:
-        if pa.types.is_string(column.type) or pa.types.is_large_string(column.type):
+        if column.type in (pa.string(), pa.large_string(), pa.binary(), pa.large_binary()):
             sizes += pc.binary_length(column).fill_null(0).to_numpy()
     for run in bounded_runs(sizes, limit):
         yield batch[run]
@@ -67,6 +67,19 @@ def bounded_runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def in_portions(items: Iterable, size_of: Callable[..., int], limit: int) -> Iterator[list]:
+    """Consecutive items, gathered until their sizes reach ``limit``."""
+    portion, size = [], 0
+    for item in items:
+        portion.append(item)
+        size += size_of(item)
+        if size >= limit:
+            yield portion
+            portion, size = [], 0
+    if portion:
+        yield portion
+
+
 def joined_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all values end to end, and the bounds between which each value lies."""
     texts = texts.cast(pa.large_binary())

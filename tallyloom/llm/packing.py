@@ -17,7 +17,7 @@ from tallyloom.llm.tokens import Encoder
 from tallyloom.operators.scans import running_totals
 from tallyloom.workspace import materialize
 
-_ID_BYTES = 4
+_ID = np.dtype("<u4")
 # Placing a document on the curve takes some tens of kilobytes, however short it is.
 _DOCUMENTS_AT_ONCE = 1000
 
@@ -40,9 +40,11 @@ def pack_documents(
     """
     if sequence_length < 1 or not 1 <= dimensions <= 31:
         raise ValueError("the sequence length must be positive, and there must be 1 to 31 dimensions")
-    tokenized = materialize(
-        _tokenize(docs, Encoder(tokenizer_file), end_id, dimensions).withColumn("row", F.monotonically_increasing_id())
-    )
+    encoder = Encoder(tokenizer_file)
+    # Until they are cut, ids are stored and shuffled in as few bytes as the vocabulary needs.
+    narrow = np.min_scalar_type(max(encoder.greatest_id, end_id))
+    tokenized = _tokenize(docs, encoder, end_id, narrow, dimensions)
+    tokenized = materialize(tokenized.withColumn("row", F.monotonically_increasing_id()))
     order = ["curve_key", "doc_id", "doc_tokens", "row"]
     ends = running_totals(tokenized.select(*order), [], order, end=F.col("doc_tokens")).select("row", "end")
 
@@ -52,19 +54,24 @@ def pack_documents(
     def piece(sequence: Column) -> Column:
         first = F.greatest(begin, sequence * sequence_length)
         length = F.least(end, (sequence + 1) * sequence_length) - first
-        ids = F.col("document").substr(((first - begin) * _ID_BYTES + 1).cast("int"), (length * _ID_BYTES).cast("int"))
+        skipped, taken = ((count * narrow.itemsize).cast("int") for count in (first - begin, length))
         return F.struct(
             (first - begin).alias("start"),
             length.alias("length"),
             sequence.alias("sequence_id"),
             (first % sequence_length).alias("offset"),
-            ids.alias("ids"),
+            F.col("document").substr(skipped + 1, taken).alias("ids"),
         )
 
+    def widen(packed: pa.Array) -> Sequence:
+        data, bounds = joined_bytes(packed)
+        return [split_bytes(data.view(narrow).astype(_ID), bounds // narrow.itemsize)]
+
     sequences = F.sequence(*[F.call_function("div", place, F.lit(sequence_length)) for place in (begin, end - 1)])
-    return tokenized.join(ends.hint("shuffle_hash"), "row").select(
+    pieces = tokenized.join(ends.hint("shuffle_hash"), "row").select(
         "doc_id", "doc_tokens", "curve_key", F.inline(F.transform(sequences, piece))
     )
+    return add_columns(pieces, widen, "ids binary", F.col("ids"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -75,7 +82,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
 
     def pad(packed: pa.Array) -> Sequence:
         data, bounds = joined_bytes(packed)
-        sequences = np.split(data.view("<u4").astype(np.int32), bounds[1:-1] // _ID_BYTES)
+        sequences = np.split(data.view(_ID).astype(np.int32), bounds[1:-1] // _ID.itemsize)
         missing = [0 if len(ids).bit_count() == 1 else sequence_length - len(ids) for ids in sequences]
         return [[np.pad(ids, (0, count), constant_values=pad_id) for ids, count in zip(sequences, missing)]]
 
@@ -86,12 +93,12 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 20
     )
 
 
-def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, dimensions: int) -> DataFrame:
+def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, narrow: np.dtype, dimensions: int) -> DataFrame:
     def tokenize(texts: pa.Array) -> Sequence:
         ids, bounds = encoder.encode(texts)
         groups = [bounds[start : start + _DOCUMENTS_AT_ONCE + 1] for start in range(0, len(texts), _DOCUMENTS_AT_ONCE)]
         keys = [curve_keys(ids[group[0] : group[-1]], np.diff(group), dimensions) for group in groups]
-        documents = split_bytes(np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
+        documents = split_bytes(np.insert(ids.astype(narrow), bounds[1:], end_id), bounds + np.arange(len(bounds)))
         return documents, np.diff(bounds) + 1, np.concatenate(keys)
 
     schema = "document binary, doc_tokens bigint, curve_key bigint"

@@ -26,6 +26,7 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(source)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self.greatest_id = max(self._tokenizer.get_vocab().values())
         self._by_word = _keeps_words_apart(json.loads(source))
         self._memo: dict[str, bytes] = {}
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import bounded_batches, joined_bytes, run_starts, split_bytes, unpack
+from tallyloom.llm.batches import bounded_batches, in_portions, joined_bytes, run_starts, split_bytes, unpack
 from tallyloom.session import shuffle_partitions
 from tallyloom.workspace import materialize
 
@@ -172,15 +172,7 @@ def _neighbour_classes(batch: pa.RecordBatch, side: str, assignment: np.ndarray,
 
 
 def _in_portions(parts: Iterable[Counts]) -> Iterator[list[Counts]]:
-    portion, size = [], 0
-    for part in parts:
-        portion.append(part)
-        size += len(part[0])
-        if size >= _MERGED_COUNTS:
-            yield portion
-            portion, size = [], 0
-    if portion:
-        yield portion
+    return in_portions(parts, lambda part: len(part[0]), _MERGED_COUNTS)
 
 
 def _merge(parts: list[Counts]) -> Counts:

@@ -105,8 +105,10 @@ def fit_languages(labelled: DataFrame, passages: int = 256, max_languages: int =
         .where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
         .withColumn("draw", F.xxhash64("text"))
     )
-    drawn = materialize(top_k_per_group(texts.select("lang", "draw").distinct(), ["lang"], ["draw"], passages))
-    collect_bounded(drawn.where(F.col("place") == 1), max_languages, "languages")
+    # The least draw of each bucket: a sample of bounded size that is cut down on the map side.
+    buckets = texts.groupBy("lang", F.pmod("draw", F.lit(4 * passages)))
+    drawn = materialize(buckets.agg(F.min("draw").alias("draw")).select("lang", "draw"))
+    collect_bounded(drawn.select("lang").distinct(), max_languages, "languages")
     cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_PASSAGE_CHARS}}}"), 0)
     shuffled = F.array_sort(F.transform(cut, lambda part: F.struct(F.xxhash64(part), part.alias("passage"))))
     candidates = (

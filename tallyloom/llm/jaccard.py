@@ -182,6 +182,7 @@ def _screen(rows: DataFrame, members: DataFrame, similarity: Similarity) -> Data
     may_link = similarity.is_reached(F.col("size") - F.col("private"), F.col("size"))
     return materialize(
         texts.join(count_private_shingles(rows, similarity.words, text_bytes), "text_key", "left")
+        .withColumn("size", F.col("size").cast("bigint"))
         .withColumns({"node": F.monotonically_increasing_id(), "alone": F.coalesce(~may_link, F.lit(False))})
         .drop("text_key", "private")
     )

@@ -4,8 +4,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, GroupedData
 
 from tallyloom.llm.batches import add_columns, bounded_batches, bounds_of, run_starts, split_bytes, unpack, whole_text
 from tallyloom.llm.words import hash_ngrams, split_words
@@ -16,6 +15,9 @@ _TEXT_BYTES = 16 << 20
 
 # A posting says that a text, with a set of this size, has a shingle. Size 0 says that several texts have it.
 _POSTING = {"shingle": np.int64, "text_key": np.int64, "size": np.int32}
+_TALLY = {"text_key": np.int64, "size": np.int32, "private": np.int32}
+
+Columns = dict[str, np.ndarray]
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -49,25 +51,32 @@ def count_private_shingles(texts: DataFrame, n: int, text_bytes: int) -> DataFra
     most texts unique; the range is cut into fragments that fit a task. Postings are combined before the shuffle,
     so even a shingle that all texts have sends one per batch.
     """
-    fragments = max(shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES)
+    partitions = shuffle_partitions(texts.sparkSession)
+    fragments = max(partitions, text_bytes // _TEXT_BYTES)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in bounded_batches(batch, _TEXT_BYTES):
-                yield _by_fragment(_combine(_postings(part, n)), fragments)
+                yield _pack(_combine(_postings(part, n)), "shingle", fragments)
+
+    def tally(fragment: pa.Table) -> pa.Table:
+        postings = _combine(_unpack(fragment, _POSTING))
+        private = {name: postings[name][postings["size"] > 0] for name in ("text_key", "size")}
+        counts = _sum_by_text(private | {"private": np.ones_like(private["size"])})
+        return pa.table(_pack(counts, "text_key", fragments))
+
+    def total(tallies: pa.Table) -> pa.Table:
+        return pa.table(_sum_by_text(_unpack(tallies, _TALLY)))
+
+    def by_fragment(packed: DataFrame) -> GroupedData:
+        return packed.repartitionById(partitions, "fragment").groupBy("fragment")
 
-    return (
-        texts.select("text_key", "text")
-        .mapInArrow(post, "fragment int, shingle binary, text_key binary, size binary")
-        .repartitionById(shuffle_partitions(texts.sparkSession), "fragment")
-        .groupBy("fragment")
-        .applyInArrow(_count_private, "text_key bigint, size int, private bigint")
-        .groupBy("text_key")
-        .agg(F.max("size").cast("bigint").alias("size"), F.sum("private").alias("private"))
-    )
+    postings = texts.select("text_key", "text").mapInArrow(post, _packed_schema(_POSTING))
+    tallies = by_fragment(postings).applyInArrow(tally, _packed_schema(_TALLY))
+    return by_fragment(tallies).applyInArrow(total, "text_key bigint, size int, private int")
 
 
-def _postings(batch: pa.RecordBatch, n: int) -> dict[str, np.ndarray]:
+def _postings(batch: pa.RecordBatch, n: int) -> Columns:
     parts = []
     for part in bounded_batches(batch):
         shingles, sizes = shingle_sets(part["text"], n)
@@ -76,7 +85,7 @@ def _postings(batch: pa.RecordBatch, n: int) -> dict[str, np.ndarray]:
     return dict(zip(_POSTING, map(np.concatenate, zip(*parts))))
 
 
-def _combine(postings: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+def _combine(postings: Columns) -> Columns:
     """One posting per shingle. They keep their order, in which those of a text lie together and compress well."""
     order = np.argsort(postings["shingle"])
     starts, keys = run_starts(postings["shingle"][order]), postings["text_key"][order]
@@ -87,16 +96,24 @@ def _combine(postings: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
     return {name: values[kept] for name, values in (postings | {"size": sizes}).items()}
 
 
-def _by_fragment(postings: dict[str, np.ndarray], fragments: int) -> pa.RecordBatch:
-    targets = ((postings["shingle"] >> 31) * fragments >> 32).astype(np.min_scalar_type(fragments))
+def _sum_by_text(tallies: Columns) -> Columns:
+    keys, first, owners = np.unique(tallies["text_key"], return_index=True, return_inverse=True)
+    private = np.bincount(owners, tallies["private"], len(keys)).astype(np.int32)
+    return {"text_key": keys, "size": tallies["size"][first], "private": private}
+
+
+def _pack(columns: Columns, key: str, fragments: int) -> pa.RecordBatch:
+    """One row of packed arrays per fragment of the hash ``key``, which spares Spark a row for every entry."""
+    targets = ((columns[key] >> 31 & 0xFFFFFFFF) * fragments >> 32).astype(np.min_scalar_type(fragments))
     order = np.argsort(targets, kind="stable")
     starts = run_starts(targets[order])
-    packed = {name: split_bytes(values[order], np.append(starts, len(order))) for name, values in postings.items()}
+    packed = {name: split_bytes(values[order], np.append(starts, len(order))) for name, values in columns.items()}
     return pa.record_batch({"fragment": targets[order[starts]].astype(np.int32), **packed})
 
 
-def _count_private(fragment: pa.Table) -> pa.Table:
-    postings = _combine({name: unpack(fragment[name], dtype) for name, dtype in _POSTING.items()})
-    private = pa.table(postings).filter(postings["size"] > 0)
-    counts = private.group_by(["text_key", "size"], use_threads=False).aggregate([([], "count_all")])
-    return counts.rename_columns({"count_all": "private"})
+def _unpack(packed: pa.Table, layout: dict[str, type]) -> Columns:
+    return {name: unpack(packed[name], dtype) for name, dtype in layout.items()}
+
+
+def _packed_schema(layout: dict[str, type]) -> str:
+    return ", ".join(["fragment int", *(f"{name} binary" for name in layout)])

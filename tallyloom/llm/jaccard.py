@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.batches import unused_name, whole_text
 from tallyloom.llm.components import connected_components, links_between, merge_components
 from tallyloom.llm.shingles import add_shingles, count_private_shingles
-from tallyloom.operators.joins import broadcast_if_small, join_lookup
+from tallyloom.operators.joins import broadcast_if_small, join_lookup, join_salted
 from tallyloom.workspace import materialize
 
 
@@ -195,7 +195,7 @@ def _in_global_order(shingled: DataFrame) -> DataFrame:
     rarity = F.least(F.floor(4 * F.log2("texts")), F.lit(127))
     rank = F.shiftleft(rarity, 56) + F.shiftrightunsigned("shingle", 8)
     return (
-        join_lookup(postings, frequencies, ["shingle"], "texts")
+        join_salted(postings, frequencies, ["shingle"], "texts")
         .groupBy("node", "size")
         .agg(F.sort_array(F.collect_list(rank)).alias("ranks"))
     )

@@ -1,23 +1,32 @@
 """Connected components of a graph that lies in a table."""
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.llm.batches import in_portions
+from tallyloom.llm.words import scramble
 from tallyloom.workspace import materialize
 
+_ROUNDS_PER_ORDER = 3
+_LINKS_AT_ONCE = 1_000_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of the stored links (``left``, ``right``) with its ``component``, named by one of its nodes.
 
-    In each round every node takes the name of its least neighbour, itself included, in a fresh random order, and
-    the links between equal names vanish. The nodes shrink by a constant factor per round whatever the graph's
-    shape (Bögeholz, Brand and Todor, 2020), and no step gathers a node's neighbours.
+    In each round every node takes the name of the least node, in a random order, that some task sees it connected
+    to, and the links between equal names vanish. A fresh order shrinks any graph by a constant factor (Bögeholz, Brand
+    and Todor, 2020); keeping it for a few rounds makes stars of any size collapse. No step gathers a node's links.
     """
     renamings = []
-    while not renamings or not links.isEmpty():
-        renamings.append(materialize(_least_neighbours(links, seed=len(renamings))))
+    while not links.isEmpty():
+        renamings.append(materialize(_least_connected(links, seed=len(renamings) // _ROUNDS_PER_ORDER)))
         links = materialize(links_between(links, renamings[-1]))
-    components = renamings.pop()
+    components = renamings.pop() if renamings else links.select("left", "right").toDF("node", "component").limit(0)
     for renaming in reversed(renamings):
         components = merge_components(renaming, components)
     return components
@@ -41,11 +50,25 @@ def merge_components(rows: DataFrame, mergers: DataFrame) -> DataFrame:
     return merged.select(*rows.columns)
 
 
-def _least_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = F.explode(F.array("left", "right"))
-    return (
-        links.withColumn("node", ends)
-        .withColumn("neighbour", ends)
-        .groupBy("node")
-        .agg(F.min_by("neighbour", F.xxhash64(F.lit(seed), "neighbour")).alias("component"))
-    )
+def _least_connected(links: DataFrame, seed: int) -> DataFrame:
+    def propose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in in_portions(batches, len, _LINKS_AT_ONCE):
+            ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(portion).columns])
+            draws = scramble(scramble(ends.view(np.uint64)) + np.uint64(seed)).view(np.int64)
+            draws, first, places = np.unique(draws, return_index=True, return_inverse=True)
+            nodes, least = ends[first], _least_reachable(*places.reshape(2, -1), len(draws))
+            yield pa.record_batch({"node": nodes, "component": nodes[least], "draw": draws[least]})
+
+    proposals = links.select("left", "right").mapInArrow(propose, "node bigint, component bigint, draw bigint")
+    return proposals.groupBy("node").agg(F.min_by("component", "draw").alias("component"))
+
+
+def _least_reachable(left: np.ndarray, right: np.ndarray, size: int) -> np.ndarray:
+    """For each of the numbers below ``size``, the least that it is linked to: hook roots, then jump to them."""
+    roots = np.arange(size)
+    while (left != right).any():
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        left, right = roots[left], roots[right]
+    return roots

@@ -4,20 +4,31 @@ Each document gets a key on a Hilbert curve through a projection of its token co
 range on that key, laid end to end, and cut into full sequences.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import add_columns, joined_bytes, split_bytes, whole_text
+from tallyloom.llm.batches import (
+    add_columns,
+    bounded_batches,
+    bounds_of,
+    expand_ranges,
+    joined_bytes,
+    split_bytes,
+    unpack,
+    whole_text,
+)
 from tallyloom.llm.hilbert import curve_keys
 from tallyloom.llm.tokens import Encoder
 from tallyloom.operators.scans import running_totals
 from tallyloom.workspace import materialize
 
 _ID = np.dtype("<u4")
+_CARRIED = ["doc_id", "doc_tokens", "curve_key"]
+
 # Placing a document on the curve takes some tens of kilobytes, however short it is.
 _DOCUMENTS_AT_ONCE = 1000
 
@@ -48,30 +59,14 @@ def pack_documents(
     order = ["curve_key", "doc_id", "doc_tokens", "row"]
     ends = running_totals(tokenized.select(*order), [], order, end=F.col("doc_tokens")).select("row", "end")
 
-    end = F.col("end")
-    begin = end - F.col("doc_tokens")
-
-    def piece(sequence: Column) -> Column:
-        first = F.greatest(begin, sequence * sequence_length)
-        length = F.least(end, (sequence + 1) * sequence_length) - first
-        skipped, taken = ((count * narrow.itemsize).cast("int") for count in (first - begin, length))
-        return F.struct(
-            (first - begin).alias("start"),
-            length.alias("length"),
-            sequence.alias("sequence_id"),
-            (first % sequence_length).alias("offset"),
-            F.col("document").substr(skipped + 1, taken).alias("ids"),
-        )
-
-    def widen(packed: pa.Array) -> Sequence:
-        data, bounds = joined_bytes(packed)
-        return [split_bytes(data.view(narrow).astype(_ID), bounds // narrow.itemsize)]
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_batches(batch):
+                yield _cut_into_pieces(part, narrow, sequence_length)
 
-    sequences = F.sequence(*[F.call_function("div", place, F.lit(sequence_length)) for place in (begin, end - 1)])
-    pieces = tokenized.join(ends.hint("shuffle_hash"), "row").select(
-        "doc_id", "doc_tokens", "curve_key", F.inline(F.transform(sequences, piece))
-    )
-    return add_columns(pieces, widen, "ids binary", F.col("ids"))
+    placed = tokenized.join(ends.hint("shuffle_hash"), "row").drop("row")
+    places = "start bigint, length bigint, sequence_id bigint, offset bigint"
+    return placed.mapInArrow(cut, f"{placed.select(*_CARRIED).schema.toDDL()}, {places}, ids binary")
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -103,3 +98,23 @@ def _tokenize(docs: DataFrame, encoder: Encoder, end_id: int, narrow: np.dtype,
 
     schema = "document binary, doc_tokens bigint, curve_key bigint"
     return add_columns(docs.select("doc_id", "text"), tokenize, schema, whole_text()).drop("text")
+
+
+def _cut_into_pieces(placed: pa.RecordBatch, narrow: np.dtype, sequence_length: int) -> pa.RecordBatch:
+    """Cut each ``document`` wherever a sequence ends, given where it itself ends among all ids."""
+    ends = placed["end"].to_numpy()
+    begins = ends - placed["doc_tokens"].to_numpy()
+    counts = (ends - 1) // sequence_length - begins // sequence_length + 1
+    owners, sequences = np.repeat(np.arange(len(ends)), counts), expand_ranges(begins // sequence_length, counts)
+    firsts = np.maximum(begins[owners], sequences * sequence_length)
+    lengths = np.minimum(ends[owners], (sequences + 1) * sequence_length) - firsts
+    return pa.record_batch(
+        {
+            **{name: placed[name].take(owners) for name in _CARRIED},
+            "start": firsts - begins[owners],
+            "length": lengths,
+            "sequence_id": sequences,
+            "offset": firsts % sequence_length,
+            "ids": split_bytes(unpack(placed["document"], narrow).astype(_ID), bounds_of(lengths)),
+        }
+    )

@@ -1,24 +1,31 @@
 """Token ids from a ``tokenizers`` file."""
 
 import json
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tallyloom.llm.batches import joined_bytes, split_bytes
+from tallyloom.llm.batches import bounds_of, joined_bytes, split_bytes
 
-# How many distinct words a task remembers, and the length from which a word is not worth remembering.
-_MEMO_WORDS, _MEMO_LENGTH = 400_000, 64
-# How many words go to the tokenizer in one call, which takes some hundred bytes of memory per token.
-_WORDS_PER_CALL = 2000
+# A task forgets the words that it has encoded when they and their ids fill this many bytes.
+_MEMO_BYTES = 24 << 20
+
+_SPACE, _LINE_FEED = b" \n"
+
+# A byte-level vocabulary spells printable bytes as themselves, and the others as U+0100 onwards.
+_BYTE_SPELLING = np.arange(256, dtype="<u2")
+_BYTE_SPELLING[[*range(0x21), *range(0x7F, 0xA1), 0xAD]] = np.arange(0x100, 0x144)
 
 
 class Encoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, but encodes a repeated word once.
 
-    The file is read where the encoder is made, so executors need no copy of it.
+    That shortcut holds for plain byte-level tokenizers; for others, each whole text is one "word". The file is read
+    where the encoder is made, so executors need no copy of it.
     """
 
     def __init__(self, path: str):
@@ -27,55 +34,83 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.greatest_id = max(self._tokenizer.get_vocab().values())
-        self._by_word = _keeps_words_apart(json.loads(source))
-        self._memo: dict[str, bytes] = {}
+        spec = json.loads(source)
+        self._by_word = _is_plain_byte_level(spec)
+        self._in_added_tokens = [byte for token in spec["added_tokens"] for byte in token["content"].encode()[1:]]
+        self._words = self._ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the bounds between which those of each text lie."""
         data, bounds = joined_bytes(texts)
-        is_cut = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            is_cut[1:-1] = _is_token_boundary(data[:-1], data[1:])
+        is_cut = self._token_boundaries(data, bounds) if self._by_word else np.zeros(len(data) + 1, bool)
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = split_bytes(data, cuts).dictionary_encode()
-        ids, id_bounds = joined_bytes(self._ids_of(words.dictionary.cast(pa.string()).to_pylist()).take(words.indices))
+        ids, id_bounds = joined_bytes(self._ids_of(words.dictionary).take(words.indices))
         return ids.view("<u4"), id_bounds[np.searchsorted(cuts, bounds)] // 4
 
-    def _ids_of(self, words: list[str]) -> pa.Array:
-        if len(self._memo) > _MEMO_WORDS:
-            self._memo.clear()
-        new = [word for word in words if word not in self._memo]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            some = new[start : start + _WORDS_PER_CALL]
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(some) + 1))
-            self._memo.update(zip(some, split_bytes(np.array(encoding.ids, "<u4"), bounds).to_pylist()))
-        ids = pa.array([self._memo[word] for word in words], pa.large_binary())
-        for word in new:
-            if len(word) > _MEMO_LENGTH:
-                del self._memo[word]
-        return ids
-
-
-def _keeps_words_apart(spec: dict) -> bool:
-    """Whether this is a plain byte-level tokenizer, for which :func:`_is_token_boundary` holds."""
+    def _token_boundaries(self, data: np.ndarray, text_bounds: np.ndarray) -> np.ndarray:
+        """Places where the byte-level pattern splits in any context: after a run of letters, and around its gap."""
+        letter, is_cut = _is_letter(data), np.zeros(len(data) + 1, bool)
+        ends = 1 + np.flatnonzero(letter[:-1] & ~letter[1:] & (data[1:] < 128))
+        is_cut[ends[~np.isin(data[ends], self._in_added_tokens)]] = True
+        continues = np.append(letter, False)
+        continues[text_bounds] = False
+        starts_line = (data == _LINE_FEED) & continues[1:]
+        is_cut[:-1] |= starts_line | ((data == _SPACE) & continues[1:])
+        is_cut[1:] |= starts_line
+        return is_cut
+
+    def _ids_of(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words, from memory where possible."""
+        if self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            self._words = self._ids = pa.array([], pa.binary())
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encode_anew(new)])
+        return self._ids.take(places)
+
+    def _encode_anew(self, words: pa.Array) -> pa.Array:
+        """Letters after an optional space are never split further, so they go straight to the tokenizer's model."""
+        data, bounds = joined_bytes(words)
+        allowed = _is_letter(data)
+        allowed[bounds[:-1]] |= data[bounds[:-1]] == _SPACE
+        direct = np.logical_and.reduceat(allowed, bounds[:-1]) & self._by_word
+        raw, spelled = data.tobytes(), _BYTE_SPELLING.take(data).tobytes().decode("utf-16-le")
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode_batch_fast
+        ids = [
+            [token.id for token in merge(spelled[start:stop])]
+            if is_direct
+            else encode([raw[start:stop].decode()], add_special_tokens=False)[0].ids
+            for start, stop, is_direct in zip(bounds.tolist(), bounds[1:].tolist(), direct.tolist())
+        ]
+        return split_bytes(np.fromiter(chain.from_iterable(ids), "<u4"), bounds_of(list(map(len, ids))))
+
+
+def _is_plain_byte_level(spec: dict) -> bool:
     splitter = spec.get("pre_tokenizer") or {}
+
+    def interferes(token: dict) -> bool:
+        looks_around = token["lstrip"] or token["rstrip"] or token["single_word"]
+        return looks_around or token["content"].isalpha() or any(map(str.isspace, token["content"]))
+
     return (
         spec.get("normalizer") is None
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(
-            token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
-            for token in spec.get("added_tokens", [])
-        )
+        and not any(map(interferes, spec["added_tokens"]))
     )
 
 
-def _is_token_boundary(before: np.ndarray, after: np.ndarray) -> np.ndarray:
-    """Places where the byte-level pattern always splits: where white space follows a visible ASCII character, and
-    where a full stop or comma follows a small letter."""
-    ends_word = (before > ord(" ")) & (before < 127) & ((after == ord(" ")) | (after == ord("\n")))
-    ends_clause = (before >= ord("a")) & (before <= ord("z")) & ((after == ord(".")) | (after == ord(",")))
-    return ends_word | ends_clause
+def _is_letter(data: np.ndarray) -> np.ndarray:
+    """Which UTF-8 bytes belong to A-Z, a-z, the letters from U+00C0 to U+023F, or U+0400 to U+047F."""
+    lower, first, second = data | 0x20, data[:-1], data[1:]
+    letter = (lower >= ord("a")) & (lower <= ord("z"))
+    is_sign = (first == 0xC3) & ((second == 0x97) | (second == 0xB7))
+    begins_pair = ((first >= 0xC3) & (first <= 0xC8) & ~is_sign) | (first == 0xD0) | (first == 0xD1)
+    letter[:-1] |= begins_pair
+    letter[1:] |= begins_pair
+    return letter

@@ -15,6 +15,9 @@ _STEPS_PER_ROUND = 5
 # The links of one node are dealt into shards of about this size.
 _LINKS_PER_SHARD = 50_000
 
+# The id of an extra node whose score is the mass that is about to jump. With it, a step needs no separate sum.
+_JUMPING = -1
+
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``node``, ``in_weight``, ``out_weight`` and ``score``, from ``source``, ``target`` and a positive ``weight``.
@@ -29,22 +32,20 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11)
     if not size:
         return nodes.select("node", "in_weight", "out_weight", F.lit(0.0).alias("score"))
 
-    score = F.col("score")
-    total, linked = F.sum(score), F.sum(F.when(F.col("degree") > 0, score))
+    nodes = nodes.withColumn("jump", F.when(F.col("degree") > 0, 1 - damping).otherwise(1.0))
     state = nodes.select("id", "degree", F.lit(1 / size).alias("score"))
-    mass, jumps = state.select(total, total - damping * linked).first()
-    links = _links(edges, nodes, damping).repartition(shuffle_partitions(edges.sparkSession), "id", "shard").persist()
+    state = materialize(state.union(nodes.select(F.lit(_JUMPING), F.lit(size), F.avg("jump"))))
+    links = _links(edges, nodes, size, damping)
+    links = links.repartition(shuffle_partitions(edges.sparkSession), "id", "shard").persist()
     try:
-        # Each round shrinks the error by the damping factor at least, so this many always suffice.
-        for _ in range(math.ceil(math.log(tolerance / 2, damping))):
-            state = materialize(_round(state, links, jumps / size))
-            moved = F.sum(F.abs(score - F.col("previous")))
-            mass, jumps, change = state.select(total, total - damping * linked, moved).first()
-            if change < tolerance * mass:
+        # Each step shrinks the error by the damping factor at least, so this many rounds always suffice.
+        for _ in range(math.ceil(math.log(tolerance / 2, damping) / _STEPS_PER_ROUND)):
+            state = materialize(_round(state, links))
+            if state.select(F.sum(F.abs(F.col("score") - F.col("previous")))).first()[0] < tolerance:
                 break
     finally:
         links.unpersist()
-    return nodes.join(state, "id").select("node", "in_weight", "out_weight", (score / mass).alias("score"))
+    return nodes.join(state, "id").select("node", "in_weight", "out_weight", "score")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -54,18 +55,21 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return ends.toDF("node", *sums).groupBy("node").agg(*[F.sum(name).alias(name) for name in sums])
 
 
-def _links(edges: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+def _links(edges: DataFrame, nodes: DataFrame, size: int, damping: float) -> DataFrame:
+    """A stored table of the share (``chance``) of its score that each ``id`` passes to a ``next_id`` in a step."""
     sources = nodes.select(F.col("node").alias("source"), "id", "out_weight", "degree")
-    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("next_id"), "in_weight")
+    targets = nodes.select(F.col("node").alias("target"), F.col("id").alias("next_id"), "in_weight", "jump")
     linked = join_lookup(join_lookup(edges, sources, ["source"], "degree"), targets, ["target"], "in_weight")
-    shard = F.pmod(F.xxhash64("next_id"), _shards())
-    chance = damping * F.col("weight") / F.col("out_weight")
-    return linked.select("id", shard.alias("shard"), "next_id", chance.alias("chance"))
+    chance = (damping * F.col("weight") / F.col("out_weight")).alias("chance")
+    landings = targets.select(F.lit(_JUMPING), F.lit(size), "next_id", F.lit(1 / size), "jump")
+    moves = linked.select("id", "degree", "next_id", chance, "jump").union(landings)
+    next_jumps = moves.groupBy("id", "degree").agg(F.lit(_JUMPING), F.sum(F.col("chance") * F.col("jump")))
+    shard = F.pmod(F.xxhash64("next_id"), _shards()).alias("shard")
+    return materialize(moves.drop("jump").union(next_jumps).select("id", shard, "next_id", "chance"))
 
 
-def _round(state: DataFrame, links: DataFrame, arriving: float) -> DataFrame:
-    """Some steps in which the mass ``arriving`` at each node by jumps stays the same. That needs no sum in between."""
-    start = state.select("id", "degree", F.col("score").alias("previous"), F.lit(arriving).alias("score"))
+def _round(state: DataFrame, links: DataFrame) -> DataFrame:
+    start = state.select("id", "degree", F.col("score").alias("previous"))
     for _ in range(_STEPS_PER_ROUND):
         senders = state.where(F.col("degree") > 0).withColumn("shard", F.explode(F.sequence(F.lit(0), _shards() - 1)))
         flows = links.join(senders.hint("shuffle_hash"), ["id", "shard"])

@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.llm.batches import add_columns, bounded_batches, bounds_of, joined_bytes, whole_text
+from tallyloom.llm.batches import add_columns, bounded_batches, bounds_of, in_portions, joined_bytes, whole_text
 from tallyloom.llm.word_classes import count_contexts, exchange_classes
 from tallyloom.llm.words import Words, scramble, split_words
 from tallyloom.operators.joins import broadcast_if_small
@@ -28,6 +28,9 @@ END = ""
 
 _ENDING_BYTES = 3
 
+# How many partial word counts a task merges before it hands them to Spark.
+_MERGED_WORDS = 250_000
+
 
 @dataclass(frozen=True)
 class Clustering:
@@ -200,15 +203,15 @@ def _tokenize(texts: pa.Array) -> Words:
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        parts = []
-        for part in bounded_batches(batch):
-            tokens = _tokenize(part["text"])
-            counts = np.bincount(tokens.codes)
-            parts.append(pa.table({"word": tokens.vocabulary, "count": counts}).filter(counts > 0))
-        if parts:
-            totals = pa.concat_tables(parts).group_by("word", use_threads=False).aggregate([("count", "sum")])
-            yield from totals.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
+    def count(texts: pa.Array) -> pa.Table:
+        tokens = _tokenize(texts)
+        counts = np.bincount(tokens.codes)
+        return pa.table({"word": tokens.vocabulary, "count": counts}).filter(counts > 0)
+
+    parts = (count(part["text"]) for batch in batches for part in bounded_batches(batch))
+    for portion in in_portions(parts, len, _MERGED_WORDS):
+        totals = pa.concat_tables(portion).group_by("word", use_threads=False).aggregate([("count", "sum")])
+        yield from totals.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
 
 def _with_classes(counts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray) -> DataFrame:

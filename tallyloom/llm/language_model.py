@@ -100,10 +100,7 @@ def fit_class_model(docs: DataFrame, clustering: Clustering = Clustering(), cach
     counts = materialize(
         texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     )
-    by_frequency = counts.orderBy(F.col("word") != END, F.desc("count"), "word")
-    frequent = by_frequency.limit(1 + max(cached_words, clustering.own_words)).toArrow()
-    if frequent.num_rows == 0:
-        frequent = pa.table({"word": [END], "count": [0]})
+    frequent = _most_frequent(counts, 1 + max(cached_words, clustering.own_words))
     words, numbers = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
     own = 1 + int((numbers[1 : 1 + clustering.own_words] >= clustering.min_count).sum())
     lexicon, units = Lexicon(words, numbers, own, clustering.endings), own + clustering.endings
@@ -214,6 +211,20 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from totals.select(["word", "count_sum"]).rename_columns(["word", "count"]).to_batches()
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The end token and then the most frequent words. A histogram of the counts keeps the long tail out of the sort."""
+    bands = counts.groupBy(F.floor(8 * F.log2("count"))).agg(F.min("count").alias("least"), F.count("*").alias("words"))
+    least, covered = 0, 0
+    for least, words in sorted(bands.select("least", "words").collect(), reverse=True):
+        covered += words
+        if covered >= size:
+            break
+    is_end = F.col("word") == END
+    contenders = counts.where(is_end | (F.col("count") >= least))
+    top = contenders.orderBy(~is_end, F.desc("count"), "word").limit(size).toArrow()
+    return top if top.num_rows else pa.table({"word": [END], "count": [0]})
+
+
 def _with_classes(counts: DataFrame, lexicon: Lexicon, unit_classes: np.ndarray) -> DataFrame:
     def classify(words: pa.Array) -> list[np.ndarray]:
         return [unit_classes[lexicon.look_up(words)[1]]]

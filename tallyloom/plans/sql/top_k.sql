@@ -1 +1 @@
-SELECT * FROM sort_by_value WHERE place <= 3
+SELECT * REPLACE (place::INT AS place) FROM sort_by_value WHERE place <= 3

@@ -36,15 +36,26 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
     """Join by shuffle, with the hot keys of ``lookup`` salted.
 
-    Its column ``weight`` must tell roughly how many of ``rows`` have each key. A key is hot if it
-    would more than fill an average partition, so there are fewer hot keys than partitions.
+    Its column ``weight`` must tell roughly how many of ``rows`` have each key.
     """
-    keys = list(on)
+    return join_skewed(rows, lookup, on, lookup.select(*on, weight), how)
+
+
+def join_skewed(
+    rows: DataFrame, other: DataFrame, on: Sequence[str], sizes: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """An inner or left join that spreads the hot keys of ``rows``, and copies their partners in ``other``.
+
+    ``sizes`` is a stored table with one row per value of some or all columns of ``on``, and last, roughly how many
+    of ``rows`` have it. A key is hot if it would more than fill an average partition, so there are fewer hot keys
+    than partitions.
+    """
+    *keys, weight = sizes.columns
     partitions = shuffle_partitions(rows.sparkSession)
-    shards = F.ceil(F.col(weight) / lookup.select(F.sum(weight)).scalar() * partitions).cast("int")
-    hot = F.broadcast(lookup.select(*keys, shards.alias("_shards")).where(F.col("_shards") > 1))
+    shards = F.ceil(F.col(weight) / sizes.select(F.sum(weight)).scalar() * partitions).cast("int")
+    hot = F.broadcast(sizes.select(*keys, shards.alias("_shards")).where(F.col("_shards") > 1))
     count = F.coalesce("_shards", F.lit(1))
     # Salted by partition and not by row, so that a task which is run again sends its rows the same way.
     salted = rows.join(hot, keys, "left").withColumn("_salt", F.spark_partition_id() % count)
-    copies = lookup.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
-    return salted.drop("_shards").join(copies.drop("_shards"), [*keys, "_salt"], how).drop("_salt")
+    copies = other.join(hot, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), count - 1)))
+    return salted.drop("_shards").join(copies.drop("_shards"), [*on, "_salt"], how).drop("_salt")

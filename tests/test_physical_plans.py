@@ -14,7 +14,7 @@ from tallyloom.jobs.incremental import DELIVERY, lines_of, read_salary_totals, u
 from tallyloom.layout import positions_of
 from tallyloom.models import salary
 from tallyloom.operators.aggregates import tally_sets
-from tallyloom.operators.joins import BROADCAST_SETTING, join_lookup
+from tallyloom.operators.joins import BROADCAST_SETTING, join_lookup, join_skewed
 from tallyloom.operators.responses import latest_responses
 from tallyloom.operators.scans import running_totals
 from tallyloom.plans import basics, languages, respondents, salaries
@@ -87,6 +87,14 @@ def test_a_lookup_is_broadcast_while_small_and_salted_beyond(spark):
             assert max(size for _, size in salted.groupBy(F.spark_partition_id()).count().collect()) < 2000
 
 
+def test_a_key_that_is_hot_in_one_column_is_spread_over_several_partners(spark, as_if_large):
+    rows = spark.range(6000, numPartitions=16).selectExpr("id", "if(id % 3 > 0, 0, id) as key", "0 as part")
+    other = spark.range(12_000).selectExpr("id div 4 as key", "id % 2 as part", "id as partner")
+    joined = join_skewed(rows, other, ["key", "part"], materialize(rows.groupBy("key").count()))
+    assert_same_rows(joined, rows_of(rows.join(other, ["key", "part"])))
+    assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000
+
+
 def test_salary_totals_do_not_open_csv_files_that_are_loaded_already(spark, tmp_path):
     source, totals = csv_folder(tmp_path / "in", {}), str(tmp_path / "totals")
 

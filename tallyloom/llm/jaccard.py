@@ -6,21 +6,30 @@
 3. Two sets are candidates if they share a shingle so early in the order that the rest could still link them.
 4. Each fragment counts the overlap of its segments for the candidates. The partial overlaps are summed per pair.
 
+A crowd of near copies makes its shingles and its most central text hot keys. Both are spread over many tasks.
+
 Shingles, and in step 1 the texts that own them, are told apart by 64-bit hashes; 56 bits of them remain in the order.
 """
 
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import unused_name, whole_text
 from tallyloom.llm.components import connected_components, links_between, merge_components
 from tallyloom.llm.shingles import add_shingles, count_private_shingles
-from tallyloom.operators.joins import broadcast_if_small, join_lookup, join_salted
+from tallyloom.operators.joins import broadcast_if_small, join_lookup, join_salted, join_skewed
+from tallyloom.session import shuffle_partitions
 from tallyloom.workspace import materialize
 
+# A rank holds a shingle's hash in these low bits, and above them its frequency, in this many steps per doubling.
+_HASH_BITS, _STEPS = 56, 4
+
+# The texts that share a shingle are dealt into shards of about this size, up to one shard per partition.
+_SHARD_TEXTS = 4096
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -130,24 +139,31 @@ class _Index:
         """Each ``rank`` that can be the first which a ``node`` shares with a partner.
 
         The overlap is then at most the number of ranks from there on. ``reach`` is the size of the largest partner
-        for which that is enough.
+        for which that is enough. The nodes of a frequent rank differ in ``shard``.
         """
         ratio, size = self.similarity.ratio, F.col("size")
         least_overlap = F.call_function("div", size * ratio.numerator + ratio.denominator - 1, F.lit(ratio.denominator))
         prefix = F.slice("ranks", 1, (_length("ranks") - least_overlap + 1).cast("int"))
         rest = (F.col("shared") - F.col("place")) * (ratio.numerator + ratio.denominator)
+        reach = F.call_function("div", rest, F.lit(ratio.numerator)) - size
+        shard = F.pmod(F.hash("node"), _shards_of_rank(self.sets.sparkSession))
         return self.sets.select(
             "node", "size", _length("ranks").alias("shared"), F.posexplode(prefix).alias("place", "rank")
-        ).select("rank", "node", "size", (F.call_function("div", rest, F.lit(ratio.numerator)) - size).alias("reach"))
+        ).select("rank", shard.alias("shard"), "node", "size", reach.alias("reach"))
 
     def links(self, candidates: DataFrame) -> DataFrame:
         """The candidates (``left``, ``right``, their added ``sizes``) that link, with ``overlap`` and ``jaccard``."""
         left, right = (self.segments.toDF(end, "fragment", f"{end}_ranks") for end in ("left", "right"))
         partial_overlap = F.size(F.array_intersect("left_ranks", "right_ranks"))
         union = F.col("sizes") - F.col("overlap")
+        candidates = materialize(candidates)
+        partners = materialize(candidates.unpivot([], ["left", "right"], "end", "node").groupBy("end", "node").count())
+        of_left, of_right = (
+            partners.where(F.col("end") == end).select(F.col("node").alias(end), "count") for end in ("left", "right")
+        )
+        with_left = join_skewed(candidates, left, ["left"], of_left)
         return materialize(
-            candidates.join(left, "left")
-            .join(right, ["right", "fragment"])
+            join_skewed(with_left, right, ["right", "fragment"], of_right)
             .groupBy("left", "right", "sizes")
             .agg(F.sum(partial_overlap).alias("overlap"))
             .where(self.similarity.is_reached(F.col("overlap"), union))
@@ -192,8 +208,8 @@ def _in_global_order(shingled: DataFrame) -> DataFrame:
     """Each set's shared shingles as sorted ``ranks``: the frequency on a log scale in the top byte, then the hash."""
     postings = shingled.select("node", "size", F.explode("shingles").alias("shingle"))
     frequencies = materialize(postings.groupBy("shingle").agg(F.count("*").alias("texts")).where(F.col("texts") > 1))
-    rarity = F.least(F.floor(4 * F.log2("texts")), F.lit(127))
-    rank = F.shiftleft(rarity, 56) + F.shiftrightunsigned("shingle", 8)
+    rarity = F.least(F.floor(_STEPS * F.log2("texts")), F.lit(127))
+    rank = F.shiftleft(rarity, _HASH_BITS) + F.shiftrightunsigned("shingle", 64 - _HASH_BITS)
     return (
         join_salted(postings, frequencies, ["shingle"], "texts")
         .groupBy("node", "size")
@@ -222,7 +238,7 @@ def _pairs_with_hubs(prefixes: DataFrame) -> DataFrame:
     hubs = _anchors(prefixes).groupBy("rank").agg(
         *[F.max_by(name, preference).alias(f"other_{name}") for name in ("node", "size", "reach")]
     )
-    return _candidates(prefixes.join(hubs, "rank"))
+    return _candidates(_join_by_rank(prefixes, hubs))
 
 
 def _pairs_across(prefixes: DataFrame) -> DataFrame:
@@ -231,17 +247,33 @@ def _pairs_across(prefixes: DataFrame) -> DataFrame:
     A set first meets one summary per rank and component, so the pairs within a component are never formed.
     """
     anchors = _anchors(prefixes).select(
-        "rank", *[F.col(name).alias(f"other_{name}") for name in ("component", "node", "size", "reach")]
+        "rank", *[F.col(name).alias(f"other_{name}") for name in ("component", "shard", "node", "size", "reach")]
     )
     summaries = anchors.groupBy("rank", "other_component").agg(
-        F.min("other_size").alias("least_size"), F.max("other_reach").alias("most_reach")
+        F.min("other_size").alias("least_size"),
+        F.max("other_reach").alias("most_reach"),
+        F.collect_set("other_shard").alias("other_shards"),
     )
     promising = (
-        prefixes.join(summaries, "rank")
+        _join_by_rank(prefixes, summaries)
         .where(F.col("component") != F.col("other_component"))
         .where((F.col("least_size") <= F.least("size", "reach")) & (F.col("size") <= F.col("most_reach")))
+        .withColumn("other_shard", F.explode("other_shards"))
     )
-    return _candidates(promising.join(anchors, ["rank", "other_component"]).where(F.col("other_size") <= F.col("size")))
+    meetings = promising.join(anchors, ["rank", "other_component", "other_shard"])
+    return _candidates(meetings.where(F.col("other_size") <= F.col("size")))
+
+
+def _join_by_rank(prefixes: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Join on ``rank``, with a copy of the summaries in each of its shards."""
+    shards = F.sequence(F.lit(0), _shards_of_rank(prefixes.sparkSession) - 1)
+    return prefixes.join(summaries.withColumn("shard", F.explode(shards)), ["rank", "shard"])
+
+
+def _shards_of_rank(spark: SparkSession) -> Column:
+    """A rank tells its own frequency, so both sides of a join agree on its shards without looking them up."""
+    texts = F.pow(2, F.shiftright("rank", _HASH_BITS) / _STEPS)
+    return F.least(F.ceil(texts / _SHARD_TEXTS), F.lit(shuffle_partitions(spark))).cast("int")
 
 
 def _anchors(prefixes: DataFrame) -> DataFrame:

@@ -44,7 +44,9 @@ def drifting_texts(count: int) -> list[str]:
     return [generator.choice(" \n").join(words) for words in texts]
 
 
-def test_groups_agree_with_brute_force(spark, as_if_large):
+@pytest.mark.parametrize("shard_texts", [jaccard._SHARD_TEXTS, 3])
+def test_groups_agree_with_brute_force(spark, as_if_large, monkeypatch, shard_texts):
+    monkeypatch.setattr(jaccard, "_SHARD_TEXTS", shard_texts)
     texts = drifting_texts(500)
     groups = list(range(len(texts)))
     for a, b, *_ in all_links(texts, Similarity()):
@@ -81,6 +83,17 @@ def test_crowds_and_shared_passages_give_few_candidates(spark, monkeypatch):
     assert sum(compared) < 5000
 
 
+def test_hot_shingles_are_split_and_lose_no_link(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(jaccard, "_SHARD_TEXTS", 10)
+    texts = [f"{prose(1, 40)} edit{n}" for n in range(120)]
+    index = jaccard._Index.build(documents(spark, texts), Similarity())
+    prefixes = index.prefixes()
+    assert max(row["count"] for row in prefixes.groupBy("rank").count().collect()) == len(texts)
+    assert max(row["count"] for row in prefixes.groupBy("rank", "shard").count().collect()) < len(texts) / 3
+    links = index.links(jaccard._pairs_across(prefixes.withColumn("component", prefixes["node"])))
+    assert links.count() == len(all_links(texts, Similarity()))
+
+
 def test_components_of_a_long_path_and_a_star(spark):
     links = [(n, n + 1) for n in range(60)] + [(1000, n) for n in range(1001, 1200)]
     rows = connected_components(small_table(spark, links, "left bigint, right bigint")).collect()

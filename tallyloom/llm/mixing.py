@@ -64,7 +64,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, epochs:
 
     Weights are scaled to add up to 1 over the sources that have documents. Rows of a source without weight are not
     selected, and have null from ``block`` to ``position``. A null source belongs to ``OTHERS``. Rows with equal or
-    null ids are documents of their own, in any order among themselves.
+    null ids are documents of their own, ordered by a hash of their contents, so a repeated task places them alike.
     """
     scheduled = _schedule(docs, weights, block_size, epochs, seed)
     added = scheduled.drop("row").columns
@@ -160,9 +160,10 @@ def _rank_within_sources(docs: DataFrame, names: Sequence[str | None], seed: int
         rows.groupBy("stream", "range").count().withColumn("before", F.sum("count").over(earlier) - F.col("count"))
     )
     sizes = dict(ranges.groupBy("stream").sum("count").collect())
+    in_range = Window.partitionBy("range", "stream").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
     ranked = (
         rows.repartitionById(partitions, "range")
-        .withColumn("number", F.row_number().over(Window.partitionBy("range", "stream").orderBy("draw")))
+        .withColumn("number", F.row_number().over(in_range))
         .join(broadcast_if_small(ranges), ["stream", "range"])
         .select("row", "stream", (F.col("before") + F.col("number") - 1).alias("rank"))
     )

@@ -62,6 +62,16 @@ def test_the_mix_follows_its_weights_until_a_source_runs_out(spark, as_if_large)
     assert_same_rows(mix_sources(docs.repartition(5), weights, block_size=2), map(tuple, rows))
 
 
+def test_rows_with_equal_ids_get_the_same_places_in_any_input_order(spark):
+    rows = [([7, None][n % 2], "web", f"text {n}", {"number": n}) for n in range(40)]
+
+    def places(ordered: list[tuple]):
+        docs = small_table(spark, ordered, "doc_id bigint, source string, text string, extra map<string, int>")
+        return mix_sources(docs, {"web": 1}).select("text", "position")
+
+    assert_same_rows(places(rows), map(tuple, places(rows[::-1]).collect()))
+
+
 def test_epochs_repeat_a_small_source(spark):
     mix = take_mix(sourced(spark, large=100, small=4), {"large": 1, "small": 1}, block_size=1, epochs=3).collect()
     assert [row.source for row in mix] == ["large", "small"] * 12 + ["large"]

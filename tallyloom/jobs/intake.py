@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallyloom.layout import FIELD_COUNT, FIELD_NAMES
 from tallyloom.operators.codebook import explode_line_answers
 from tallyloom.operators.records import FAULT_STATUSES, SOUND_STATUSES, classify_lines, with_digest, with_fields
-from tallyloom.sources.filesystem import require_apart
+from tallyloom.sources.filesystem import require_apart, require_replaceable
 from tallyloom.sources.tables import write_table
 from tallyloom.sources.text_files import write_text_lines
 from tallyloom.workspace import materialize
@@ -83,9 +83,14 @@ def validate_survey_files(lines: DataFrame, output: str, width: int = FIELD_COUN
 
 
 def quarantine_bad_lines(lines: DataFrame, accepted: str, quarantine: str, width: int = FIELD_COUNT) -> DataFrame:
-    """Copy the sound records to the CSV folder ``accepted``, and store and return the faulty lines."""
+    """Copy the sound records to the CSV folder ``accepted``, and store and return the faulty lines.
+
+    The input is parsed once, into a compressed table from which both outputs come, so they always fit together.
+    """
     require_apart(lines.sparkSession, accepted, quarantine)
-    classified = classify_lines(lines, width)
+    for output in (accepted, quarantine):
+        require_replaceable(lines, output)
+    classified = materialize(classify_lines(lines.select(*LINE_KEY, "line"), width))
     write_text_lines(classified.where(F.col("status") == "ok"), accepted)
     faults = classified.where(F.col("status").isin(*FAULT_STATUSES))
     reasons = faults.select(*LINE_KEY, F.col("status").alias("reason"), "n_fields", "line")

@@ -53,6 +53,26 @@ def test_every_line_is_accepted_a_header_or_quarantined(spark, tmp_path):
     assert_same_rows(faults, [("a.csv", 3, "bad_quoting", None, BROKEN), ("a.csv", 5, "too_short", 1, "x")])
 
 
+def test_a_strict_scan_reads_each_line_once(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            reads.add(batch.num_rows)
+            yield batch
+
+    lines = lines_frame(spark, [HEADER, GOOD, BROKEN])
+    intake.quarantine_bad_lines(lines.mapInArrow(counting, lines.schema), str(tmp_path / "ok"), str(tmp_path / "bad"))
+    assert reads.value == 3
+
+
+def test_a_strict_scan_does_not_replace_its_input(spark, tmp_path):
+    lines = intake.archive_lines(lines_frame(spark, [GOOD, BROKEN]), str(tmp_path / "lines"))
+    with pytest.raises(ValueError, match="overlap"):
+        intake.quarantine_bad_lines(lines, str(tmp_path / "ok"), str(tmp_path / "lines"))
+    assert lines.count() == 2 and not (tmp_path / "ok").exists()
+
+
 def test_originals_can_be_read_by_the_analyses(spark, tmp_path):
     first = lines_frame(spark, [HEADER, GOOD, GOOD], "z.csv")
     resent = lines_frame(spark, [GOOD, GOOD + " "], "a.csv", START + timedelta(days=1))

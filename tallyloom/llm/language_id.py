@@ -20,8 +20,9 @@ from tallyloom.workspace import collect_bounded, materialize
 
 UNDETERMINED = "und"
 
-# Texts are parsed in stretches of this many bytes, all side by side. Each stretch begins a new phrase.
-STRETCH = 256
+# Texts are parsed in stretches of this many bytes, all side by side, each after a run-up through the end of the one
+# before it. Neither length changes a result.
+STRETCH, _RUN_UP = 256, 48
 
 _PASSAGE_CHARS = 256
 _LETTER = r"\p{L}"
@@ -67,14 +68,38 @@ class SuffixAutomaton:
         edges = [(state, byte, target) for state, row in enumerate(moves) for byte, target in row.items()]
         return cls(np.array(edges, np.int32).reshape(-1, 3), len(moves), len(sample))
 
-    def count_phrases(self, stretches: np.ndarray) -> np.ndarray:
-        """Into how many longest matches each column of bytes falls. A byte that the sample lacks is one phrase."""
+    def count_phrases(self, stretches: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """How many longest matches begin in each column of bytes. A byte that the sample lacks is one phrase.
+
+        A column that ``continues`` a text starts in the state in which the one before it ends. Greedy parses from
+        different starts soon fall into step, so a short run-up nearly always finds that state. Where it turns out
+        not to have, the column is parsed again from the right one, which keeps the count exact and the time linear.
+        """
         symbols, table, first_restart = self._parsing_table()
-        states, phrases = np.zeros((2, stretches.shape[1]), np.int32)
-        states += first_restart
-        for row in stretches:
-            states = table.take(states + symbols.take(row))
-            phrases += states >= first_restart
+
+        def parse_all(states: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            begun = np.zeros_like(states)
+            for row in rows:
+                states = table.take(states + symbols.take(row))
+                begun += states >= first_restart
+            return states, begun
+
+        def parse_one(state: int, stretch: np.ndarray) -> tuple[int, int]:
+            steps, begun = memoryview(table), 0
+            for symbol in symbols.take(stretch).tolist():
+                state = steps[state + symbol]
+                begun += state >= first_restart
+            return state, begun
+
+        fresh = np.full(len(continues), first_restart, np.int32)
+        guesses, _ = parse_all(fresh, stretches[-_RUN_UP:])
+        entries = np.where(continues, np.roll(guesses, 1), fresh)
+        exits, phrases = parse_all(entries, stretches)
+        for column in np.flatnonzero(continues & (entries != np.roll(exits, 1))).tolist():
+            while column < len(continues) and continues[column] and entries[column] != exits[column - 1]:
+                entries[column] = exits[column - 1]
+                exits[column], phrases[column] = parse_one(int(entries[column]), stretches[:, column])
+                column += 1
         return phrases
 
     def _parsing_table(self) -> tuple[np.ndarray, np.ndarray, int]:
@@ -162,7 +187,9 @@ def cross_parse(data: np.ndarray, sizes: np.ndarray, automata: Sequence[SuffixAu
     filled[expand_ranges(bounds[:-1] * STRETCH, sizes)] = data
     stretches = np.ascontiguousarray(filled.reshape(-1, STRETCH).T)
     fillers = np.diff(bounds) * STRETCH - sizes
-    return np.column_stack([np.diff(bounds_of(one.count_phrases(stretches))[bounds]) - fillers for one in automata])
+    continues = np.isin(np.arange(bounds[-1]), bounds, invert=True)
+    counts = (automaton.count_phrases(stretches, continues) for automaton in automata)
+    return np.column_stack([np.diff(bounds_of(phrases)[bounds]) - fillers for phrases in counts])
 
 
 def _fold(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -8,7 +8,7 @@ from tallyloom.llm import queries
 from tallyloom.llm.language_id import STRETCH, SuffixAutomaton, cross_parse, fit_languages, identify_languages
 from tallyloom.llm.tables import read_documents
 from tallyloom.sources.tables import small_table
-from tests.llm.corpus import documents, in_id_order, no_documents, odd_documents
+from tests.llm.corpus import documents, in_id_order, no_documents, odd_documents, prose
 
 SAMPLES = {
     "en": "The weather is fine today, and the children are playing in the garden with their friends. ",
@@ -18,26 +18,39 @@ SAMPLES = {
 
 
 def plain_phrases(text: bytes, sample: bytes) -> int:
-    phrases = 0
-    for rest in (text[start : start + STRETCH] for start in range(0, len(text), STRETCH)):
-        while rest:
-            length = 1
-            while length < len(rest) and rest[: length + 1] in sample:
-                length += 1
-            rest, phrases = rest[length:], phrases + 1
+    start = phrases = 0
+    while start < len(text):
+        end = start + 1
+        while end < len(text) and text[start : end + 1] in sample:
+            end += 1
+        start, phrases = end, phrases + 1
     return phrases
 
 
+def parsed_phrases(texts: list[bytes], automaton: SuffixAutomaton) -> list[int]:
+    data, sizes = np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts)))
+    return cross_parse(data, sizes, [automaton])[:, 0].tolist()
+
+
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
 @given(st.text("abc", max_size=60), st.lists(st.text("abcd", max_size=40), min_size=1, max_size=4), st.integers(1, 20))
 def test_automaton_counts_the_greedy_longest_matches(sample, texts, repeats):
     texts = [text.encode() * repeats for text in texts]
     automaton = SuffixAutomaton.of(sample.encode())
-    phrases = cross_parse(np.frombuffer(b"".join(texts), np.uint8), np.array(list(map(len, texts))), [automaton])
-    assert phrases[:, 0].tolist() == [plain_phrases(text, sample.encode()) for text in texts]
+    assert parsed_phrases(texts, automaton) == [plain_phrases(text, sample.encode()) for text in texts]
     assert automaton.states <= max(2 * len(sample), 1)
 
 
+def test_a_phrase_runs_through_stretches_but_not_into_the_next_text():
+    sample = prose(1, 500).encode()
+    texts = [sample, b"", sample[: 2 * STRETCH], sample[2 * STRETCH :], sample + b"!" + sample]
+    assert parsed_phrases(texts, SuffixAutomaton.of(sample)) == [1, 0, 1, 1, 3]
+
+
+def test_a_periodic_text_whose_parses_never_fall_into_step():
+    assert parsed_phrases([b"x" * 700_000, b"x" * 701], SuffixAutomaton.of(b"x" * 7)) == [100_000, 101]
+
+
 def test_the_whole_text_decides(spark):
     labelled = small_table(spark, [*SAMPLES.items(), ("en-copy", SAMPLES["en"])], "lang string, text string")
     texts = ["THEIR garden!!!", "die Freunde spielen", "ДЕТИ В САДУ", SAMPLES["en"] * 50 + SAMPLES["de"] * 500]

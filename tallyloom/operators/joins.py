@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.session import shuffle_partitions
+from tallyloom.workspace import materialize
 
 # The largest stored table, in bytes, that is copied to every executor. The session can set another.
 BROADCAST_SETTING = "spark.tallyloom.broadcastBytes"
@@ -33,6 +34,18 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: s
     return join_salted(rows, lookup, on, weight, how)
 
 
+def join_counted(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], keys: DataFrame, how: str = "inner"
+) -> DataFrame:
+    """Like :func:`join_lookup`, for a ``lookup`` that does not tell its hot keys.
+
+    If it is too large to broadcast, they are counted in ``keys``: ``rows``, or the stored table that they come from.
+    """
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    return join_skewed(rows, lookup, on, materialize(keys.groupBy(*on).count()), how)
+
+
 def join_salted(rows: DataFrame, lookup: DataFrame, on: Sequence[str], weight: str, how: str = "inner") -> DataFrame:
     """Join by shuffle, with the hot keys of ``lookup`` salted.
 

@@ -10,6 +10,7 @@ from unittest import mock
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyloom.layout import FIELD_COUNT, FIELD_POSITIONS, HEADER_TEXTS
 from tallyloom.operators.joins import BROADCAST_SETTING
@@ -53,6 +54,11 @@ def csv_folder(folder: Path, files: dict[str, list[str]]) -> str:
     return str(folder)
 
 
+def largest_partition(df: DataFrame) -> int:
+    """The number of rows that the busiest task of the last stage produces."""
+    return df.select(F.spark_partition_id().alias("task")).groupBy("task").count().agg(F.max("count")).first()[0]
+
+
 def result_lines(folder: Path) -> list[str]:
     """The lines of all data files below ``folder``, in name order."""
     return [line for path in sorted(folder.rglob("part-*")) for line in path.read_text().splitlines()]

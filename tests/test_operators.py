@@ -8,13 +8,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tallyloom.operators import aggregates, cleaning, ordering, quantiles, scans
+from tallyloom.operators import aggregates, cleaning, joins, ordering, quantiles, scans
 from tallyloom.operators.clipping import sigma_clip
 from tallyloom.operators.least_squares import fit_additive
 from tallyloom.operators.pagerank import pagerank
 from tallyloom.session import session_settings
 from tallyloom.sources.tables import small_table
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, largest_partition, rows_of
 
 
 @pytest.fixture
@@ -61,6 +61,15 @@ def test_tally_sets_counts_rows_without_members_in_the_base(spark):
     assert_same_rows(aggregates.tally_sets(rows, "held", "item", n=F.count("*")), [("a", 2, 4), ("b", 2, 4)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_join_counted_finds_and_spreads_the_hot_key(spark, as_if_large, how):
+    rows = spark.range(0, 1600, 1, 8).withColumn("key", F.expr("if(id % 2 = 0, 0, nullif(id, 1))"))
+    lookup = spark.range(1200).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
+    joined = joins.join_counted(rows, lookup, ["key"], rows, how)
+    assert_same_rows(joined, rows_of(rows.join(lookup, "key", how)))
+    assert largest_partition(joined) < 800 <= largest_partition(rows.join(lookup, "key", how))
+
+
 def test_number_rows_counts_through_the_partitions_in_order(skewed):
     order = [F.desc("value"), F.asc("id")]
     numbered = ordering.number_rows(skewed, order)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import in_portions
 from tallyloom.llm.words import scramble
+from tallyloom.operators.joins import join_counted
 from tallyloom.workspace import materialize
 
 _ROUNDS_PER_ORDER = 3
@@ -16,7 +17,7 @@ _LINKS_AT_ONCE = 1_000_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Each ``node`` of the stored links (``left``, ``right``) with its ``component``, named by one of its nodes.
+    """A stored table: each ``node`` of the stored links (``left``, ``right``), and one that names its ``component``.
 
     In each round every node takes the name of the least node, in a random order, that some task sees it connected
     to, and the links between equal names vanish. A fresh order shrinks any graph by a constant factor (Bögeholz, Brand
@@ -28,26 +29,31 @@ def connected_components(links: DataFrame) -> DataFrame:
         links = materialize(links_between(links, renamings[-1]))
     components = renamings.pop() if renamings else links.select("left", "right").toDF("node", "component").limit(0)
     for renaming in reversed(renamings):
-        components = merge_components(renaming, components)
+        components = materialize(merge_components(renaming, components))
     return components
 
 
 def links_between(links: DataFrame, components: DataFrame) -> DataFrame:
-    """The distinct links between different components, given links between their nodes."""
+    """The distinct links between different components, from two stored tables. A hub's links are spread out."""
+    renamed = links
     for end in ("left", "right"):
-        links = links.join(components.select(F.col("node").alias(end), F.col("component").alias(f"new_{end}")), end)
+        names = components.select(F.col("node").alias(end), F.col("component").alias(f"new_{end}"))
+        renamed = join_counted(renamed, names, [end], links)
     return (
-        links.where(F.col("new_left") != F.col("new_right"))
+        renamed.where(F.col("new_left") != F.col("new_right"))
         .select(F.least("new_left", "new_right").alias("left"), F.greatest("new_left", "new_right").alias("right"))
         .distinct()
     )
 
 
 def merge_components(rows: DataFrame, mergers: DataFrame) -> DataFrame:
-    """Replace each ``component`` of ``rows`` that is a ``node`` of ``mergers`` by its ``component`` there."""
+    """Replace each ``component`` of ``rows`` that is a ``node`` of ``mergers`` by its ``component`` there.
+
+    Both tables are stored ones. The rows of a giant component are spread over many tasks.
+    """
     mergers = mergers.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    merged = rows.join(mergers, "component", "left").withColumn("component", F.coalesce("merged", "component"))
-    return merged.select(*rows.columns)
+    merged = join_counted(rows, mergers, ["component"], rows, "left")
+    return merged.withColumn("component", F.coalesce("merged", "component")).select(*rows.columns)
 
 
 def _least_connected(links: DataFrame, seed: int) -> DataFrame:

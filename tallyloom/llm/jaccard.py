@@ -177,13 +177,12 @@ def _group(index: _Index) -> DataFrame:
     Sets are first compared with one hub per shingle, which joins up a crowd of near copies in linear time. All
     candidates that are then still in different components follow, so no link that could matter is missed.
     """
-    prefixes = index.prefixes()
+    prefixes, group = index.prefixes(), F.coalesce("component", "node")
     around_hubs = connected_components(index.links(_pairs_with_hubs(prefixes)))
-    parts = materialize(merge_components(index.sets.select("node", F.col("node").alias("component")), around_hubs))
+    parts = materialize(index.sets.join(around_hubs, "node", "left").select("node", group.alias("component")))
     bridges = index.links(_pairs_across(prefixes.join(broadcast_if_small(parts), "node")))
     components = merge_components(parts, connected_components(materialize(links_between(bridges, parts))))
 
-    group = F.coalesce("component", "node")
     texts = materialize(index.texts.join(components, "node", "left").withColumn("group", group))
     least_ids = materialize(texts.groupBy("group").agg(F.min("text_id").alias("least_id"), F.count("*").alias("texts")))
     named = materialize(join_lookup(texts, least_ids, ["group"], "texts"))

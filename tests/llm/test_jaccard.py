@@ -5,7 +5,7 @@ from itertools import combinations
 import pytest
 
 from tallyloom.llm import jaccard, queries
-from tallyloom.llm.components import connected_components
+from tallyloom.llm.components import connected_components, links_between, merge_components
 from tallyloom.llm.jaccard import Similarity, drop_similar, similar_groups, similar_pairs
 from tallyloom.sources.tables import small_table
 from tests.llm.corpus import (
@@ -17,7 +17,7 @@ from tests.llm.corpus import (
     prose,
     words_of,
 )
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, largest_partition
 
 
 def shingles_of(text: str | None, n: int = 5) -> set[tuple]:
@@ -101,6 +101,22 @@ def test_components_of_a_long_path_and_a_star(spark):
     assert sorted(groups.values(), key=min) == [set(range(61)), set(range(1000, 1200))]
 
 
+def test_a_giant_component_is_renamed_by_many_tasks(spark, as_if_large):
+    rows = spark.range(0, 1600, 1, 8).selectExpr("id AS node", "if(id % 2 = 0, 0, id) AS component")
+    merged = merge_components(rows, small_table(spark, [(0, 3), (3, 3)], "node bigint, component bigint"))
+    assert_same_rows(merged, [(n, n if n % 2 else 3) for n in range(1600)])
+    assert largest_partition(merged) < 800
+
+
+def test_links_of_hubs_at_either_end_survive_the_salting(spark, as_if_large):
+    spokes = spark.range(1, 800, 1, 8)
+    links = spokes.selectExpr("0L AS left", "id AS right").union(spokes.selectExpr("id", "800L"))
+    components = spark.range(801).selectExpr("id AS node", "id - id % 100 AS component")
+    hundreds = range(100, 800, 100)
+    expected = [(0, 800), *((0, n) for n in hundreds), *((n, 800) for n in hundreds)]
+    assert_same_rows(links_between(links, components), expected)
+
+
 def test_odd_rows(spark):
     expected = [(1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, len(shingles_of(LONG_TEXT)), 5)]
     expected += [(6, 6, 6), (6, 6, 6), (7, 6, 6), (8, 1, 8), (8, 1, 8), (None, 1, None), (None, 0, None)]

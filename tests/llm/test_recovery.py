@@ -1,9 +1,10 @@
-"""Operators that number their rows give the same numbers when Spark has to compute a shuffle again."""
+"""Operators that shuffle their rows give the same results when Spark has to compute a shuffle again."""
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tallyloom.llm import mixing, packing
+from tallyloom.llm import hamming, jaccard, language_model, mixing, packing
 from tallyloom.llm.queries import END_ID, TOKENIZER
 from tallyloom.llm.tables import tokenizer_path
 from tallyloom.sources.tables import small_table
@@ -19,8 +20,22 @@ def packed(docs: DataFrame) -> DataFrame:
     return packing.pack_documents(docs, tokenizer_path(TOKENIZER), END_ID, sequence_length=64)
 
 
-@pytest.mark.parametrize("operator", [mixed, packed])
-def test_places_survive_the_loss_of_all_shuffle_output(spark, as_if_large, operator):
+def deduplicated(docs: DataFrame) -> DataFrame:
+    return jaccard.drop_similar(docs.union(docs.withColumn("text", F.concat("text", F.lit(" more")))))
+
+
+def searched(docs: DataFrame) -> DataFrame:
+    codes = docs.select("doc_id", F.unhex(F.md5("text").substr(1, 4)).alias("code"))
+    return hamming.nearest_codes(codes, codes, k=3, id_column="doc_id")
+
+
+def scored(docs: DataFrame) -> DataFrame:
+    clustering = language_model.Clustering(classes=4, own_words=10, endings=8, sweeps=1)
+    return language_model.score_documents(docs, language_model.fit_class_model(docs, clustering, cached_words=10))
+
+
+@pytest.mark.parametrize("operator", [mixed, packed, deduplicated, searched, scored])
+def test_results_survive_the_loss_of_all_shuffle_output(spark, as_if_large, operator):
     rows = [(n % 50, prose(n, 20), "web" if n % 3 else "books") for n in range(120)]
     result = operator(small_table(spark, rows, "doc_id bigint, text string, source string"))
     before = result.collect()

@@ -90,6 +90,8 @@ def _combine(postings: Columns) -> Columns:
     order = np.argsort(postings["shingle"])
     starts, keys = run_starts(postings["shingle"][order]), postings["text_key"][order]
     shared = np.minimum.reduceat(keys, starts) != np.maximum.reduceat(keys, starts)
+    # A posting that is already marked as shared carries the key of only one of its texts.
+    shared |= np.minimum.reduceat(postings["size"][order], starts) == 0
     sizes = postings["size"].copy()
     sizes[order[starts[shared]]] = 0
     kept = np.sort(order[starts])

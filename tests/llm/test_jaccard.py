@@ -67,6 +67,16 @@ def test_pairs_agree_with_brute_force(spark, similarity):
     assert_same_rows(members.select("doc_id", "text_id"), enumerate(first))
 
 
+def test_a_near_copy_links_to_a_text_with_copies_in_many_partitions(spark):
+    original = prose(1, 150)
+    texts = [original, f"{original} more"]
+    expected = [(0, 1000, both, likeness) for _, _, both, likeness in all_links(texts, Similarity())]
+    assert len(expected) == 1
+    docs = documents(spark, texts[:1] * 1000 + texts[1:]).repartition(30)
+    assert_same_rows(similar_pairs(docs)[0], expected)
+    assert_same_rows(drop_similar(docs).select("doc_id"), [(0,)])
+
+
 def test_crowds_and_shared_passages_give_few_candidates(spark, monkeypatch):
     original, passage = prose(1, 150).split(), prose(2, 100)
     near_copies = [" ".join([*original[: n % 150], f"edit{n}", *original[n % 150 + 1 :]]) for n in range(1000)]

@@ -5,14 +5,14 @@ released at slot floor(j / w) and is due before slot ceil((j + 1) / w). Every sl
 earliest deadline. All deadlines are met, so after any t slots each source is less than one block away from w * t.
 """
 
-import heapq
 import math
 from collections.abc import Mapping, Sequence
-from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyloom.llm.pfair import Tiers, timetable, window
 from tallyloom.operators.joins import broadcast_if_small
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.tables import small_table
@@ -21,9 +21,6 @@ from tallyloom.workspace import materialize
 # As a key of the weights: all sources that are not named, and the null source, taken together as one.
 OTHERS = None
 
-# The schedule repeats after at most this many slots. Weights that need a longer period are rounded.
-MAX_PERIOD = 100_000
-
 Weights = Mapping[str | None, float]
 
 
@@ -77,69 +74,55 @@ def take_mix(docs: DataFrame, weights: Weights, block_size: int = 4, epochs: int
 
 
 def _schedule(docs: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int) -> DataFrame:
-    """Each input ``row`` as a struct, with its place. One period is worked out here, and joined to the blocks."""
+    """Each input ``row`` as a struct, with its place. The blocks are scheduled apart, and joined to the rows."""
     if block_size < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
         raise ValueError("block_size and epochs must be positive, and weights finite and not negative")
     names = [*sorted(name for name in weights if name is not OTHERS), OTHERS]
     ranked, sizes = _rank_within_sources(docs, names, seed)
-    shares = integer_shares([weights.get(name, 0) if size else 0 for name, size in zip(names, sizes)])
-    period, slots = sum(shares), pfair_period(shares)
-    first_missing = [(divmod(-(-size * epochs // block_size), len(own)), own) for size, own in zip(sizes, slots) if own]
-    end = min((laps * period + own[turn] for (laps, turn), own in first_missing), default=0)
-    turns = [(stream, turn, slot) for stream, own in enumerate(slots) for turn, slot in enumerate(own)]
-    timetable = small_table(docs.sparkSession, turns, "stream int, turn bigint, slot_in_period bigint")
-
-    share = F.nullif(F.get(F.lit(shares), "stream"), F.lit(0))
+    streams = [stream for stream, name in enumerate(names) if sizes[stream] and weights.get(name, 0)]
+    total = math.fsum(weights[names[stream]] for stream in streams)
+    shares = [weights[name] / total if stream in streams else 0.0 for stream, name in enumerate(names)]
+    tiers = [(shares[stream], -(-sizes[stream] * epochs // block_size), 1, stream) for stream in streams]
+    slots, end = _place_blocks(docs.sparkSession, tiers, block_size)
+
+    weight = F.nullif(F.get(F.lit(shares), "stream"), F.lit(0.0))
     place = F.col("epoch") * F.get(F.lit(sizes), "stream").cast("bigint") + F.col("rank")
-    block = F.when(share.isNotNull(), _floor_divide(place, F.lit(block_size)))
-    slot = _floor_divide(block, share) * period + F.col("slot_in_period")
+    release, deadline = window(F.col("block"), weight)
     added = {
-        "weight": F.coalesce(F.try_divide(share, F.lit(period)), F.lit(0.0)),
+        "weight": F.coalesce(weight, F.lit(0.0)),
         "epoch": F.col("epoch"),
-        "block": block,
-        "release": _floor_divide(block * period, share),
-        "deadline": _floor_divide((block + 1) * period + share - 1, share),
-        "slot": slot,
-        "position": slot * block_size + place % block_size,
-        "selected": F.coalesce(slot < end, F.lit(False)),
+        "block": F.when(weight.isNotNull(), F.col("block")),
+        "release": release,
+        "deadline": deadline,
+        "slot": F.col("slot"),
+        "position": F.col("slot") * block_size + place % block_size,
+        "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
     return (
         ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
-        .withColumn("turn", block % share)
-        .join(F.broadcast(timetable), ["stream", "turn"], "left")
+        .withColumn("block", _floor_divide(place, F.lit(block_size)))
+        .join(broadcast_if_small(slots), ["stream", "block"], "left")
         .select("row", *[column.alias(name) for name, column in added.items()])
     )
 
 
-def integer_shares(weights: Sequence[float]) -> list[int]:
-    """Each source's slots in one period: in exact proportion if a period can hold that, else by largest remainders."""
-    total = sum(weights)
-    if total == 0:
-        return [0] * len(weights)
-    ratios = [Fraction(weight / total).limit_denominator(MAX_PERIOD) for weight in weights]
-    period = math.lcm(*(ratio.denominator for ratio in ratios))
-    if period <= MAX_PERIOD and sum(ratios) == 1:
-        return [int(ratio * period) for ratio in ratios]
-    quotas = [weight / total * MAX_PERIOD for weight in weights]
-    shares = [int(quota) for quota in quotas]
-    by_remainder = sorted(range(len(shares)), key=lambda source: shares[source] - quotas[source])
-    for source in by_remainder[: MAX_PERIOD - sum(shares)]:
-        shares[source] += 1
-    return shares
-
-
-def pfair_period(shares: Sequence[int]) -> list[list[int]]:
-    """Each source's slots in one period, by earliest deadline first. Ties go to the source that is listed first."""
-    period, slots = sum(shares), [[] for _ in shares]
-    unreleased, released = [(0, source) for source, share in enumerate(shares) if share], []
-    for slot in range(period):
-        while unreleased and unreleased[0][0] <= slot:
-            _, source = heapq.heappop(unreleased)
-            heapq.heappush(released, (-(-(len(slots[source]) + 1) * period // shares[source]), source))
-        _, source = heapq.heappop(released)
-        slots[source].append(slot)
-        heapq.heappush(unreleased, (len(slots[source]) * period // shares[source], source))
-    return slots
+def _place_blocks(spark: SparkSession, tiers: Sequence[tuple], block_size: int) -> tuple[DataFrame, int]:
+    """A stored table with the ``slot`` of each ``block`` of each ``stream``, and the slot at which the mix ends.
+
+    A tier is a weight, a number of blocks, how many consecutive streams have those, and the first of them. Every
+    stream is given one block more than it has, whose slot is the one at which it has run out.
+    """
+    if any((blocks + 1) * block_size >= weight * 2**62 for weight, blocks, *_ in tiers):
+        raise ValueError("a weight is so small that the positions of its source do not fit a bigint")
+    weights = np.array([tier[0] for tier in tiers], float)
+    blocks, members, _ = np.array([tier[1:] for tier in tiers], np.int64).reshape(-1, 3).T
+    layout = [(number, missing, first) for number, (_, missing, _, first) in enumerate(tiers)]
+    slots = materialize(
+        timetable(spark, Tiers(weights, blocks + 1, members), shuffle_partitions(spark))
+        .join(F.broadcast(small_table(spark, layout, "tier bigint, missing bigint, first bigint")), "tier")
+        .selectExpr("first + member AS stream", "block", "slot", "block = missing AS run_out")
+    )
+    return slots.drop("run_out"), slots.where("run_out").agg(F.min("slot")).first()[0] or 0
 
 
 def _rank_within_sources(docs: DataFrame, names: Sequence[str | None], seed: int) -> tuple[DataFrame, list[int]]:

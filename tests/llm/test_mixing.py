@@ -1,19 +1,12 @@
 from collections import Counter
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tallyloom.llm import queries
-from tallyloom.llm.mixing import (
-    MAX_PERIOD,
-    OTHERS,
-    integer_shares,
-    mix_sources,
-    pfair_period,
-    take_mix,
-    tempered_weights,
-)
+from tallyloom.llm import pfair, queries
+from tallyloom.llm.mixing import OTHERS, mix_sources, take_mix, tempered_weights
 from tallyloom.sources.tables import small_table
 from tests.llm.corpus import ODD_ROWS, no_documents, odd_documents
 from tests.support import assert_same_rows
@@ -34,6 +27,16 @@ def assert_proportionate(rows: list) -> None:
         assert all(abs(taken[name] - weight * (slot + 1)) < 1 for name, weight in weights.items())
 
 
+def pfair_period(shares: list[float], period: int | None = None) -> list[list[int]]:
+    """Each source's slots among the first ``period``, which is the sum of the shares unless it is given."""
+    sources, slots = np.flatnonzero(shares), [[] for _ in shares]
+    period = period or sum(shares)
+    tiers = pfair.Tiers(np.array(shares)[sources] / sum(shares), np.full_like(sources, period), np.ones_like(sources))
+    for tier, _, _, slot in tiers.run(0, period):
+        slots[sources[tier]].append(slot)
+    return slots
+
+
 @settings(max_examples=200, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.integers(0, 40), min_size=1, max_size=8))
 def test_every_block_of_a_period_lies_in_its_window(shares):
@@ -45,12 +48,45 @@ def test_every_block_of_a_period_lies_in_its_window(shares):
 
 
 def test_shares_are_exact_where_a_period_can_hold_them():
-    assert integer_shares([1, 1, 1]) == [1, 1, 1]
-    assert integer_shares([0.5, 0.3, 0, 0.2]) == [5, 3, 0, 2]
-    assert sum(integer_shares([2**0.5, 3**0.5, 5**0.5])) == MAX_PERIOD
+    assert pfair_period([1, 1, 1]) == [[0], [1], [2]]
+    assert pfair_period([0.5, 0.3, 0, 0.2], 10) == [[0, 2, 4, 6, 8], [1, 5, 7], [], [3, 9]]
     assert pfair_period([5, 3, 2]) == [[0, 2, 4, 6, 8], [1, 5, 7], [3, 9]]
 
 
+def test_weights_without_a_period_do_not_drift():
+    roots = [2**0.5, 3**0.5, 5**0.5]
+    slots = pfair_period(roots, 500_000)
+    assert sum(map(len, slots)) == 500_000
+    assert all(abs(len(own) - 500_000 * root / sum(roots)) < 1 for own, root in zip(slots, roots))
+
+
+@settings(max_examples=300, deadline=None, derandomize=True, database=None)
+@given(
+    st.lists(st.tuples(st.integers(1, 40), st.integers(1, 30), st.integers(1, 6)), min_size=1, max_size=8),
+    st.sampled_from([0.5, 1, 2, 9]),
+    st.integers(2, 60),
+)
+def test_stretches_give_the_slots_of_a_single_pass(rows, exponent, count):
+    shares, blocks, members = np.array(rows).T
+    tiers = pfair.Tiers(shares**exponent / (shares**exponent @ members), blocks, members)
+    turns, waiting = [], np.zeros_like(members)
+    for stretch in tiers.stretches(count):
+        turns += tiers.run(*stretch, waiting)
+        waiting = tiers.left_over(*stretch, waiting, tiers.left_alone(*stretch))
+    assert len(turns) == blocks @ members
+    assert turns == list(tiers.run(*tiers.stretches(1)[0]))
+
+
+def test_a_tiny_weight_is_scheduled_as_it_is(spark, monkeypatch):
+    monkeypatch.setattr(pfair, "_TASK_BLOCKS", 50)
+    rows = mix_sources(sourced(spark, web=1000, rare=48), {"web": 1 - 4e-6, "rare": 4e-6}).collect()
+    assert [row.weight for row in rows if row.source == "rare"] == pytest.approx([4e-6] * 48)
+    assert all(row.release <= row.slot < row.deadline for row in rows)
+    assert len({row.position for row in rows}) == 1048
+    assert sum(row.selected for row in rows if row.source == "web") == 1000
+    assert_proportionate(rows)
+
+
 def test_the_mix_follows_its_weights_until_a_source_runs_out(spark, as_if_large):
     docs, weights = sourced(spark, web=1000, books=60, code=200, spam=5), {"web": 5, "books": 3, "code": 2, "absent": 9}
     rows = mix_sources(docs, weights, block_size=2).collect()

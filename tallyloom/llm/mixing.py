@@ -6,7 +6,8 @@ earliest deadline. All deadlines are met, so after any t slots each source is le
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm.pfair import Tiers, timetable, window
 from tallyloom.operators.joins import broadcast_if_small
+from tallyloom.operators.ordering import number_rows
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.tables import small_table
 from tallyloom.workspace import materialize
@@ -21,30 +23,29 @@ from tallyloom.workspace import materialize
 # As a key of the weights: all sources that are not named, and the null source, taken together as one.
 OTHERS = None
 
-Weights = Mapping[str | None, float]
+# A mapping, or a table of ``source`` and ``weight``. A table pools nothing: its null source is only the null source.
+Weights = Mapping[str | None, float] | DataFrame
 
 
-def tempered_weights(
-    docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25, min_share: float = 0.001
-) -> dict[str | None, float]:
-    """Weights in proportion to each source's number of documents to the power ``exponent``, which evens them out.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, max_boost: float = 1.25) -> DataFrame:
+    """Every ``source`` with a ``weight`` in proportion to its size to the power ``exponent``, which evens them out.
 
-    No source gets more than ``max_boost`` times its own share, so a mix without repeats holds about 1 / max_boost
-    of the documents or more. Sources with less than ``min_share`` of them go to ``OTHERS``, which bounds the result.
+    No source gets more than ``max_boost`` times its own share, so a mix without repeats has room for about
+    1 / max_boost of the documents or more. Only the distinct sizes are fetched: n documents have fewer than sqrt(2n).
     """
-    if max_boost < 1 or min_share <= 0:
-        raise ValueError("max_boost must be at least 1, and min_share above 0")
-    counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count())
-    large = F.col("count") >= min_share * counts.select(F.sum("count")).scalar()
-    pooled = counts.select(F.when(large, F.col("source")).alias("name"), "count").groupBy("name").sum("count")
-    sizes = dict(pooled.orderBy("name").collect())
-    total, left, weights = sum(sizes.values()), 1.0, {}
-    waiting = sorted(sizes, key=lambda name: sizes[name] ** (1 - exponent))
-    for place, name in enumerate(waiting):
-        fair = left * sizes[name] ** exponent / sum(sizes[other] ** exponent for other in waiting[place:])
-        weights[name] = min(fair, max_boost * sizes[name] / total)
-        left -= weights[name]
-    return weights
+    if max_boost < 1:
+        raise ValueError("max_boost must be at least 1")
+    counts = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).agg(F.count("*").alias("size")))
+    sources = dict(counts.groupBy("size").count().collect())
+    total, left, weights = sum(size * number for size, number in sources.items()), 1.0, []
+    waiting = sorted(sources, key=lambda size: (size ** (1 - exponent), size))
+    claims = list(accumulate(sources[size] * size**exponent for size in reversed(waiting)))
+    for size, claimed in zip(waiting, reversed(claims)):
+        weight = min(left * size**exponent / claimed, max_boost * size / total)
+        weights.append((size, weight))
+        left -= weight * sources[size]
+    by_size = small_table(docs.sparkSession, weights, "size bigint, weight double")
+    return counts.join(F.broadcast(by_size), "size").select("source", "weight")
 
 
 def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, epochs: int = 1, seed: int = 0) -> DataFrame:
@@ -62,6 +63,7 @@ def mix_sources(docs: DataFrame, weights: Weights, block_size: int = 4, epochs:
     Weights are scaled to add up to 1 over the sources that have documents. Rows of a source without weight are not
     selected, and have null from ``block`` to ``position``. A null source belongs to ``OTHERS``. Rows with equal or
     null ids are documents of their own, ordered by a hash of their contents, so a repeated task places them alike.
+    After the end, the remaining blocks keep their windows, and slots that none of them can take stay empty.
     """
     scheduled = _schedule(docs, weights, block_size, epochs, seed)
     added = scheduled.drop("row").columns
@@ -75,18 +77,31 @@ def take_mix(docs: DataFrame, weights: Weights, block_size: int = 4, epochs: int
 
 def _schedule(docs: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int) -> DataFrame:
     """Each input ``row`` as a struct, with its place. The blocks are scheduled apart, and joined to the rows."""
-    if block_size < 1 or epochs < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("block_size and epochs must be positive, and weights finite and not negative")
-    names = [*sorted(name for name in weights if name is not OTHERS), OTHERS]
-    ranked, sizes = _rank_within_sources(docs, names, seed)
-    streams = [stream for stream, name in enumerate(names) if sizes[stream] and weights.get(name, 0)]
-    total = math.fsum(weights[names[stream]] for stream in streams)
-    shares = [weights[name] / total if stream in streams else 0.0 for stream, name in enumerate(names)]
-    tiers = [(shares[stream], -(-sizes[stream] * epochs // block_size), 1, stream) for stream in streams]
-    slots, end = _place_blocks(docs.sparkSession, tiers, block_size)
-
-    weight = F.nullif(F.get(F.lit(shares), "stream"), F.lit(0.0))
-    place = F.col("epoch") * F.get(F.lit(sizes), "stream").cast("bigint") + F.col("rank")
+    if block_size < 1 or epochs < 1:
+        raise ValueError("block_size and epochs must be positive")
+    spark, source = docs.sparkSession, F.col("source").cast("string")
+    stream = _stream(source)
+    if not isinstance(weights, DataFrame):
+        _check_weights(weights.values())
+        stream = _stream(F.when(source.isin([name for name in weights if name is not OTHERS]), source))
+        named = [(name, float(weight)) for name, weight in weights.items()]
+        weights = small_table(spark, named, "source string, weight double")
+    rows, ranges = _shuffle_within_streams(docs, stream, seed)
+    asked = weights.groupBy(_stream(source).alias("stream")).agg(F.sum("weight").cast("double").alias("weight"))
+    weighted = ranges.where("before = 0").select("stream", "size").join(asked.where("weight != 0"), "stream")
+    streams = materialize(number_rows(weighted, ["weight", "size", "stream"]).withColumnRenamed("place", "number"))
+    alike = streams.groupBy("weight", "size").agg(F.count("*"), F.min("number"), F.min("stream").alias("name"))
+    groups = sorted(alike.collect(), key=lambda group: group.name)
+    _check_weights(group.weight for group in groups)
+    total = math.fsum(weight * members for weight, _, members, *_ in groups) or 1.0
+    tiers = [
+        (weight / total, -(-size * epochs // block_size), members, first) for weight, size, members, first, _ in groups
+    ]
+    slots, end = _place_blocks(spark, tiers, block_size)
+    ranges = materialize(ranges.join(broadcast_if_small(streams.drop("size")), "stream", "left"))
+
+    weight = F.col("weight") / total
+    place = F.col("epoch") * F.col("size") + F.col("before") + F.col("rank")
     release, deadline = window(F.col("block"), weight)
     added = {
         "weight": F.coalesce(weight, F.lit(0.0)),
@@ -99,15 +114,16 @@ def _schedule(docs: DataFrame, weights: Weights, block_size: int, epochs: int, s
         "selected": F.coalesce(F.col("slot") < end, F.lit(False)),
     }
     return (
-        ranked.withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
+        rows.join(broadcast_if_small(ranges), ["stream", "range"])
+        .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(epochs - 1))))
         .withColumn("block", _floor_divide(place, F.lit(block_size)))
-        .join(broadcast_if_small(slots), ["stream", "block"], "left")
+        .join(broadcast_if_small(slots), ["number", "block"], "left")
         .select("row", *[column.alias(name) for name, column in added.items()])
     )
 
 
 def _place_blocks(spark: SparkSession, tiers: Sequence[tuple], block_size: int) -> tuple[DataFrame, int]:
-    """A stored table with the ``slot`` of each ``block`` of each ``stream``, and the slot at which the mix ends.
+    """A stored table with the ``slot`` of each ``block`` by stream ``number``, and the slot at which the mix ends.
 
     A tier is a weight, a number of blocks, how many consecutive streams have those, and the first of them. Every
     stream is given one block more than it has, whose slot is the one at which it has run out.
@@ -120,37 +136,38 @@ def _place_blocks(spark: SparkSession, tiers: Sequence[tuple], block_size: int)
     slots = materialize(
         timetable(spark, Tiers(weights, blocks + 1, members), shuffle_partitions(spark))
         .join(F.broadcast(small_table(spark, layout, "tier bigint, missing bigint, first bigint")), "tier")
-        .selectExpr("first + member AS stream", "block", "slot", "block = missing AS run_out")
+        .selectExpr("first + member AS number", "block", "slot", "block = missing AS run_out")
     )
     return slots.drop("run_out"), slots.where("run_out").agg(F.min("slot")).first()[0] or 0
 
 
-def _rank_within_sources(docs: DataFrame, names: Sequence[str | None], seed: int) -> tuple[DataFrame, list[int]]:
-    """Each ``row`` with its source's index in ``names`` (``stream``) and its ``rank``; and the sources' sizes.
+def _shuffle_within_streams(docs: DataFrame, stream: Column, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``stream``, its ``range`` and its ``rank`` in that; and a stored table of the ranges.
 
-    A random order is uniform, so equal ranges of the hash split even the largest source evenly. The ranges are
-    counted from the ids alone, and the rows themselves are shuffled once.
+    The table tells how many rows come ``before`` each range, and its stream's ``size``. A random order is uniform, so
+    equal ranges of the hash split even the largest source evenly. The ranges are counted from the ids alone.
     """
     partitions = shuffle_partitions(docs.sparkSession)
-    stream = F.array_position(F.lit(names[:-1]).cast("array<string>"), F.col("source").cast("string")) - 1
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.when(stream >= 0, stream).otherwise(len(names) - 1).cast("int").alias("stream"),
+        stream.alias("stream"),
         F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1).alias("draw"),
     ).withColumn("range", F.shiftright(F.shiftright("draw", 31) * partitions, 32).cast("int"))
-    earlier = Window.partitionBy("stream").orderBy("range")
-    ranges = materialize(
-        rows.groupBy("stream", "range").count().withColumn("before", F.sum("count").over(earlier) - F.col("count"))
-    )
-    sizes = dict(ranges.groupBy("stream").sum("count").collect())
+    whole = Window.partitionBy("stream")
+    sums = {"before": F.sum("count").over(whole.orderBy("range")) - F.col("count"), "size": F.sum("count").over(whole)}
+    ranges = materialize(rows.groupBy("stream", "range").count().withColumns(sums).drop("count"))
     in_range = Window.partitionBy("range", "stream").orderBy("draw", F.xxhash64(F.col("row").cast("string")))
-    ranked = (
-        rows.repartitionById(partitions, "range")
-        .withColumn("number", F.row_number().over(in_range))
-        .join(broadcast_if_small(ranges), ["stream", "range"])
-        .select("row", "stream", (F.col("before") + F.col("number") - 1).alias("rank"))
-    )
-    return ranked, [sizes.get(number, 0) for number in range(len(names))]
+    return rows.repartitionById(partitions, "range").withColumn("rank", F.row_number().over(in_range) - 1), ranges
+
+
+def _stream(source: Column) -> Column:
+    """A join key that is never null, and that sorts by name with the null source last."""
+    return F.coalesce(F.concat(F.lit("="), source), F.lit("~"))
+
+
+def _check_weights(weights: Iterable[float]) -> None:
+    if not all(0 <= weight < math.inf for weight in weights):
+        raise ValueError("weights must be finite and not negative")
 
 
 def _floor_divide(dividend: Column, divisor: Column) -> Column:

@@ -114,12 +114,28 @@ def test_epochs_repeat_a_small_source(spark):
     assert sorted(Counter(row.doc_id for row in mix).values()) == [1] * 13 + [3] * 4
 
 
-def test_tempered_weights_are_capped_and_pool_small_sources(spark):
+def test_tempered_weights_are_capped_and_keep_small_sources_apart(spark):
     docs = sourced(spark, a=900, b=100)
-    assert tempered_weights(docs, max_boost=9) == pytest.approx({"a": 0.75, "b": 0.25})
-    assert tempered_weights(docs) == pytest.approx({"a": 0.875, "b": 0.125})
-    pooled = tempered_weights(sourced(spark, a=96, b=2, c=2), exponent=1, min_share=0.03)
-    assert pooled == pytest.approx({"a": 0.96, OTHERS: 0.04})
+    assert dict(tempered_weights(docs, max_boost=9).collect()) == pytest.approx({"a": 0.75, "b": 0.25})
+    assert dict(tempered_weights(docs).collect()) == pytest.approx({"a": 0.875, "b": 0.125})
+    apart = tempered_weights(sourced(spark, a=9996, b=2, c=2), exponent=1)
+    assert dict(apart.collect()) == pytest.approx({"a": 0.9996, "b": 0.0002, "c": 0.0002})
+
+
+def test_a_long_tail_is_tempered_source_by_source(spark, as_if_large):
+    docs = sourced(spark, hot=8000, **{f"small{n}": 8 for n in range(2000)})
+    rows = [row for row in mix_sources(docs, tempered_weights(docs)).collect() if row.selected]
+    taken = Counter(row.source for row in rows)
+    assert abs(taken.pop("hot") - 3200) <= 4
+    assert list(taken.values()) == [8] * 2000
+    assert [row.weight for row in rows if row.source != "hot"] == pytest.approx([1 / 2400] * 16000)
+    assert_proportionate(rows)
+
+
+def test_sources_are_pooled_on_request(spark):
+    rows = mix_sources(sourced(spark, a=96, b=2, c=2), {"a": 24, OTHERS: 1}, block_size=1).collect()
+    assert {row.source: row.weight for row in rows} == pytest.approx({"a": 0.96, "b": 0.04, "c": 0.04})
+    assert sorted(row.block for row in rows if row.source != "a") == [0, 1, 2, 3]
 
 
 def test_odd_rows_and_empty_tables(spark):

@@ -34,10 +34,10 @@ _MERGED_WORDS = 250_000
 
 @dataclass(frozen=True)
 class Clustering:
-    """Of the ``own_words`` most frequent words, those seen ``min_count`` times move alone; all others by ending."""
+    """Words seen ``min_count`` times move alone, all others by ending. ``own_words``, if given, limits the former."""
 
     classes: int = 64
-    own_words: int = 30_000
+    own_words: int | None = None
     min_count: int = 10
     endings: int = 2048
     sweeps: int = 3
@@ -70,7 +70,7 @@ class Lexicon:
 
 @dataclass(frozen=True)
 class ClassModel:
-    """``counts`` is a stored table of every ``word`` with its ``count``; the size of the other parts is bounded."""
+    """``counts`` is a stored table of every ``word`` with its ``count``. Words that move alone are held in memory."""
 
     counts: DataFrame
     lexicon: Lexicon
@@ -100,9 +100,10 @@ def fit_class_model(docs: DataFrame, clustering: Clustering = Clustering(), cach
     counts = materialize(
         texts.mapInArrow(_count_words, "word string, count bigint").groupBy("word").agg(F.sum("count").alias("count"))
     )
-    frequent = _most_frequent(counts, 1 + max(cached_words, clustering.own_words))
+    eligible = counts.where((F.col("word") != END) & (F.col("count") >= clustering.min_count)).count()
+    own = 1 + (eligible if clustering.own_words is None else min(eligible, clustering.own_words))
+    frequent = _most_frequent(counts, max(1 + cached_words, own))
     words, numbers = frequent["word"].combine_chunks(), frequent["count"].to_numpy()
-    own = 1 + int((numbers[1 : 1 + clustering.own_words] >= clustering.min_count).sum())
     lexicon, units = Lexicon(words, numbers, own, clustering.endings), own + clustering.endings
     movers = replace(lexicon, words=words.take(np.arange(own)), counts=numbers[:own])
 

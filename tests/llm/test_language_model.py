@@ -72,6 +72,14 @@ def test_classes_follow_the_grammar_and_scores_the_word_order(spark):
     assert fluent["perplexity"] < 4 and scrambled["perplexity"] > 1000
 
 
+def test_every_word_that_is_frequent_enough_moves_alone(spark):
+    words = [f"w{n}" for n in range(31_000)]
+    docs = documents(spark, [" ".join(words)] * 10 + ["rare"] * 9)
+    lexicon = fit_class_model(docs, Clustering(classes=4, sweeps=1), cached_words=100).lexicon
+    assert sorted(lexicon.look_up(pa.array(words))[1].tolist()) == list(range(1, 31_001))
+    assert lexicon.own == 31_001 <= lexicon.look_up(pa.array(["rare"]))[1][0]
+
+
 def test_odd_rows_score_by_the_formulas_when_counts_are_joined(spark, as_if_large):
     training = [row[1] for row in ODD_ROWS if row[0] != 8]
     docs = odd_documents(spark)

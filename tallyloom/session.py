@@ -1,15 +1,17 @@
 """The Spark session that the command line runs its jobs in, and temporary changes to any session."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 SETTINGS = {
     # Split a hot join key even where that costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Tables have few partitions (waves, sections), so writers can skip sorting by them.
-    "spark.sql.maxConcurrentOutputFileWriters": "16",
+    _OPEN_FILES: "16",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -40,3 +42,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.unset(key)
             else:
                 spark.conf.set(key, value)
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """In this block a task keeps one file open per table partition, unless the session has its own setting for that.
+
+    Spark's default is to sort the task's rows by partition instead, which spills many times the size of the table.
+    """
+    return session_settings(spark, {_OPEN_FILES: spark.conf.get(_OPEN_FILES, SETTINGS[_OPEN_FILES])})

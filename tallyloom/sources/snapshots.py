@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.session import unsorted_writes
 from tallyloom.sources import filesystem
 from tallyloom.workspace import collect_bounded
 
@@ -109,7 +110,8 @@ class SnapshotTable:
             rows.write.parquet(target)
             written = {"0": folder}
         else:
-            rows.withColumn("partition", F.expr(self.partition_by)).write.partitionBy("partition").parquet(target)
+            with unsorted_writes(rows.sparkSession):
+                rows.withColumn("partition", F.expr(self.partition_by)).write.partitionBy("partition").parquet(target)
             written = {name.split("=")[1]: f"{folder}/{name}" for name in filesystem.list_names(self.spark, target)}
         untouched = {
             partition: kept

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tallyloom.session import unsorted_writes
 from tallyloom.sources.filesystem import is_complete, require_replaceable
 
 SCHEMAS = {
@@ -84,6 +85,8 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), repl
 
     What a failed or stopped run left at ``path`` is always replaced, and a complete table only with ``replace``.
     """
-    writer = replacing(df, path) if replace or not is_complete(df.sparkSession, path) else df.write.option("path", path)
-    writer.partitionBy(*partition_by).format("parquet").save()
-    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+    spark = df.sparkSession
+    writer = replacing(df, path) if replace or not is_complete(spark, path) else df.write.option("path", path)
+    with unsorted_writes(spark):
+        writer.partitionBy(*partition_by).format("parquet").save()
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)

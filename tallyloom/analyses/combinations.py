@@ -2,6 +2,7 @@
 
 import math
 
+from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,9 @@ from tallyloom.operators.ordering import highest_first
 from tallyloom.sources.tables import small_table
 from tallyloom.workspace import checkpoint, materialize
 
+# How many mentions of tools one task caches and builds its prefix trees from.
+_TASK_MENTIONS = 4_000_000
+
 
 def language_pairs(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
     """The pairs of languages that enough respondents use together, with lift and Jaccard similarity.
@@ -42,17 +46,28 @@ def language_pairs(responses: DataFrame, min_count: int = MIN_GROUP_SIZE) -> Dat
 
 
 def frequent_tool_sets(responses: DataFrame, min_percent: float = 1, min_count: int = MIN_GROUP_SIZE) -> DataFrame:
-    """All combinations of languages and editors, of any size, that reach both thresholds (FP-growth)."""
+    """All combinations of languages and editors, of any size, that reach both thresholds (FP-growth).
+
+    FP-growth caches its input as objects, which as texts are hundreds of times their stored size. So it gets numbers,
+    of the tools that are frequent alone, and as many tasks as their mentions call for.
+    """
+    spark = responses.sparkSession
     baskets = compute_once(responses, tools=tool_set("languages", "ides")).where(F.size("tools") > 0)
     baskets = materialize(baskets.select("tools"))
     total = baskets.count()
     needed = max(min_count, math.ceil(total * min_percent / 100))
+    users = baskets.select(F.explode("tools").alias("tool")).groupBy("tool").count()
+    common = dict(min_group_size(users, "count", needed).collect())
+    if not common:
+        return small_table(spark, [], "tools string, n_tools int, n bigint, support double")
+    names = sorted(common)
+    vectors = CountVectorizerModel.from_vocabulary(names, inputCol="tools", outputCol="held").transform(baskets)
+    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(sum(common.values()) / _TASK_MENTIONS))
+    numbered = checkpoint(vectors.select(F.unwrap_udt("held")["indices"].alias("tools")).repartition(tasks))
     # FP-growth takes the ceiling of share × total; aiming half a row short lands on ``needed`` exactly.
-    support = min(1.0, (needed - 0.5) / max(total, 1))
-    partitions = responses.sparkSession.sparkContext.defaultParallelism
-    found = FPGrowth(itemsCol="tools", minSupport=support, numPartitions=partitions).fit(baskets).freqItemsets
-    return min_group_size(found, "freq", needed).select(
-        set_label("items").alias("tools"),
+    growth = FPGrowth(itemsCol="tools", minSupport=(needed - 0.5) / total, numPartitions=min(tasks, len(names)))
+    return min_group_size(growth.fit(numbered).freqItemsets, "freq", needed).select(
+        set_label(F.transform("items", lambda number: F.lit(names)[number])).alias("tools"),
         F.size("items").alias("n_tools"),
         F.col("freq").alias("n"),
         (F.col("freq") / total).alias("support"),

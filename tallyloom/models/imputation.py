@@ -25,7 +25,7 @@ from tallyloom.operators.cleaning import keep_known
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.least_squares import AdditiveModel, fit_additive
 from tallyloom.operators.responses import distinct_responses
-from tallyloom.operators.scans import running_totals
+from tallyloom.operators.scans import line_up, with_ranges
 from tallyloom.workspace import materialize
 
 BACKGROUND = ("professional", "education", "experience")
@@ -45,25 +45,39 @@ def salary_multiple_imputation(
     """
     if min(imputations, min_count) < 2:
         raise ValueError("variances need at least two imputations, and two salaries per country")
+    every = F.sequence(F.lit(1), F.lit(imputations))
     rows = materialize(_typed(responses))
     given = materialize(rows.groupBy("country").agg(*_moments("given"), F.avg(F.log("salary")).alias("mean_log")))
-    rows = materialize(_with_standing(join_lookup(rows, given, ["country"], weight="n_given")))
-    copies = F.explode(F.sequence(F.lit(1), F.lit(imputations)))
-    filled = _draw_background(rows, copies, seed)
-
-    paid, withheld = filled.dropna(subset="salary"), filled.where(F.col("salary").isNull())
-    models = _draw_salary_models(paid, seed)
-    donor = ["imputation", "country", "rank"]
-    residuals = models.predict(paid).select(*donor, (F.log("salary") - F.col("fitted")).alias("residual"))
+    rows = _with_standing(join_lookup(with_ranges(rows, "response_id", "id_range"), given, ["country"], "n_given"))
+    rows = materialize(rows)
+    donors, countries = line_up(rows.dropna(subset="salary"), ["country"], "response_id", "id_range")
+    takers = min_group_size(rows.where(F.col("salary").isNull()), "n_given", min_count)
+    columns = ["response_id", *FACTORS, "standing"]
+    donors = materialize(donors.select(*columns, "salary", "place"))
+    filled = _draw_background(donors.unionByName(takers.select(*columns), allowMissingColumns=True), rows, every, seed)
+
+    paid, withheld = filled.where(F.col("salary").isNotNull()), filled.where(F.col("salary").isNull())
+    models = _draw_salary_models(paid, every, seed)
+    paid, withheld = (
+        models.predict_each(join_lookup(part, countries, ["country"], "size"), _imputations_of_row(every), imputations)
+        for part in (paid, withheld)
+    )
+    # This join has a row per response and imputation, so it carries only numbers: one for the donor in an
+    # imputation, and ``before`` for the country.
+    own, chosen = (
+        (place * imputations + F.col("imputation")).alias("donor")
+        for place in (F.col("place"), _donor_place(["country"], "salary", seed))
+    )
+    residuals = paid.select(own, "before", "imputation", (F.log("salary") - F.col("fitted")).alias("residual"))
     drawn = (
-        models.predict(min_group_size(withheld, "n_given", min_count))
-        .withColumn("rank", _donor_rank(F.col("n_given"), ["country"], "salary", seed))
-        .join(residuals, donor)
+        withheld.select(chosen, "fitted")
+        .join(residuals.hint("merge"), "donor")
         .withColumn("salary", F.exp(F.col("fitted") + F.col("residual")))
-        .groupBy("country", "imputation")
+        .groupBy("before", "imputation")
         .agg(*_moments("drawn"))
+        .join(countries, "before")
     )
-    published = min_group_size(given, "n_given", min_count).withColumn("imputation", copies)
+    published = min_group_size(given, "n_given", min_count).withColumn("imputation", F.explode(every))
     return _pool(published.join(drawn, ["country", "imputation"], "left").fillna(0), imputations)
 
 
@@ -81,49 +95,59 @@ def _typed(responses: DataFrame) -> DataFrame:
 
 
 def _with_standing(rows: DataFrame) -> DataFrame:
-    """Add each salary's ``rank`` among its country's donors, and its ``standing``: a band of pay relative to them."""
+    """Add each salary's ``standing``: a band of pay relative to the others of its country."""
     band = F.floor(4 * (F.log("salary") - F.col("mean_log"))).cast("string")
-    rows = rows.select("response_id", *FACTORS, "salary", "n_given", F.coalesce(band, F.lit(MISSING)).alias("standing"))
-    is_donor = F.col("salary").isNotNull().cast("int")
-    return running_totals(rows, ["country"], ["response_id"], rank=is_donor).drop("total_rank")
+    standing = F.coalesce(band, F.lit(MISSING)).alias("standing")
+    return rows.select("response_id", "id_range", *FACTORS, "salary", "n_given", standing)
+
 
+def _imputations_of_row(every: Column) -> Column:
+    """A row that is the same in ``every`` imputation is held once, with a null ``imputation``."""
+    return F.when(F.col("imputation").isNull(), every).otherwise(F.array("imputation"))
 
-def _donor_rank(donors: Column, pool: Sequence[str], question: str, seed: int) -> Column:
-    """The rank, from 1, of a row's donor: a random place in this imputation's resample of its pool."""
-    place = F.floor(donors * uniform(seed, "imputation", F.lit(question), "response_id"))
-    return F.floor(donors * uniform(seed, "imputation", F.lit(question), *pool, place)) + 1
 
+def _donor_place(pool: Sequence[str], question: str, seed: int) -> Column:
+    """Where a row's donor stands in the line-up: a random member of this imputation's resample of its pool."""
+    member = F.floor(F.col("size") * uniform(seed, "imputation", F.lit(question), "response_id"))
+    return F.col("before") + F.floor(F.col("size") * uniform(seed, "imputation", F.lit(question), *pool, member)) + 1
 
-def _draw_background(rows: DataFrame, copies: Column, seed: int) -> DataFrame:
-    """Each row once per ``imputation``, with each missing answer taken from a donor.
+
+def _draw_background(rows: DataFrame, everyone: DataFrame, every: Column, seed: int) -> DataFrame:
+    """Complete rows once, and the others once per ``imputation``, with each missing answer taken from a donor.
 
     The donor has the same standing, so that the draw keeps the answer's link with pay, and the same
     earlier answers. Where there is no such donor, not answering stays a level of its own.
     """
-    complete = F.size(F.array_compact(F.array(*BACKGROUND))) == len(BACKGROUND)
-    gaps = rows.where(~complete).withColumn("imputation", copies)
+    rows = rows.withColumn("imputation", F.lit(None).cast("int"))
     for position, question in enumerate(BACKGROUND):
         pool = ["standing", *BACKGROUND[:position]]
-        answers = rows.select(*pool, "response_id", F.col(question).alias("answer")).dropna()
-        donors = materialize(running_totals(answers, pool, ["response_id"], donor=F.lit(1)))
-        sizes = materialize(donors.where(F.col("donor") == 1).select(*pool, "total_donor"))
-        gaps = (
-            join_lookup(gaps, sizes, pool, weight="total_donor", how="left")
-            .withColumn("donor", _donor_rank(F.col("total_donor"), pool, question, seed))
-            .join(donors.select(*pool, "donor", "answer"), [*pool, "donor"], "left")
-            .withColumn(question, F.coalesce(question, "answer", F.lit(MISSING)))
-            .select(*gaps.columns)
+        donors, pools = line_up(everyone.dropna(subset=[*pool, question]), pool, "response_id", "id_range")
+        answers = donors.select(F.col("place").alias("donor"), F.col(question).alias("answer"))
+        drawn = (
+            join_lookup(rows.where(F.col(question).isNull()), pools, pool, weight="size", how="left")
+            .withColumn("imputation", F.explode(_imputations_of_row(every)))
+            # Rows without a pool ask for places that nobody has, which spreads them over the tasks.
+            .withColumn("donor", F.coalesce(_donor_place(pool, question, seed), F.hash("response_id") - 2**32))
+            .join(answers.hint("merge"), "donor", "left")
+            .withColumn(question, F.coalesce("answer", F.lit(MISSING)))
         )
-    return rows.where(complete).withColumn("imputation", copies).unionByName(materialize(gaps))
+        rows = rows.where(F.col(question).isNotNull()).unionByName(materialize(drawn.select(*rows.columns)))
+    return rows
 
 
-def _draw_salary_models(paid: DataFrame, seed: int) -> AdditiveModel:
+def _draw_salary_models(paid: DataFrame, every: Column, seed: int) -> AdditiveModel:
     """One model of log salary per imputation. Shaking the cell means by their standard errors draws its effects."""
     logs, n = F.log("salary"), F.col("n")
+    parts = paid.groupBy("imputation", *FACTORS).agg(
+        F.count("*").alias("n"), F.avg(logs).alias("mean"), F.var_pop(logs).alias("variance")
+    )
+    # A cell has two parts at most: its complete rows, and those that the imputation put there.
+    size, gap = F.sum(n), F.max("mean") - F.min("mean")
+    squares = F.sum(n * F.col("variance")) + gap * gap * F.min(n) * (size - F.min(n)) / size
     cells = materialize(
-        paid.groupBy("imputation", *FACTORS).agg(
-            F.count("*").alias("n"), F.avg(logs).alias("mean"), F.var_pop(logs).alias("variance")
-        )
+        parts.withColumn("imputation", F.explode(_imputations_of_row(every)))
+        .groupBy("imputation", *FACTORS)
+        .agg(size.alias("n"), (F.sum(n * F.col("mean")) / size).alias("mean"), (squares / size).alias("variance"))
     )
     within_cells = F.try_divide(F.sum(n * F.col("variance")), F.sum(n - 1))
     (sigma,) = cells.select(F.sqrt(F.coalesce(within_cells, F.var_pop("mean"), F.lit(0)))).first()

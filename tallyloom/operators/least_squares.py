@@ -36,6 +36,25 @@ class AdditiveModel:
             df = df.withColumn("fitted", F.col("fitted") + F.zeroifnull("effect")).drop("term", "effect", "support")
         return df
 
+    def predict_each(self, df: DataFrame, models: Column, count: int) -> DataFrame:
+        """Like :meth:`predict`, but once for each number in the row's array ``models``, which becomes its ``by``.
+
+        The models must be numbered from 1 to ``count``. A row looks up its levels once, whatever their number.
+        """
+        (by,) = self.by
+        levels = self.effects.groupBy("term").agg(
+            F.map_from_entries(F.collect_list(F.struct(by, "effect"))).alias("effects"),
+            F.sum("support").alias("support"),
+        )
+        in_order = F.transform(F.sequence(F.lit(1), F.lit(count)), lambda number: F.try_element_at("effects", number))
+        levels = materialize(levels.withColumn("effects", in_order))
+        names, fitted = [f"_effects_{factor}" for factor in self.factors], F.lit(self.intercept)
+        for factor, name in zip(self.factors, names):
+            df = join_lookup(df.withColumn("term", _term(factor)), levels, ["term"], "support", "left")
+            df = df.withColumnRenamed("effects", name).drop("term", "support")
+            fitted += F.zeroifnull(F.get(name, F.col(by) - 1))
+        return df.withColumn(by, F.explode(models)).withColumn("fitted", fitted).drop(*names)
+
 
 def fit_additive(
     cells: DataFrame, factors: Sequence[str], by: Sequence[str] = (), tolerance: float = TOLERANCE

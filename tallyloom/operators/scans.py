@@ -5,17 +5,29 @@ rows. Here the rows are first cut by range into evenly sized *blocks*, and the w
 each block. A group that crosses blocks gets what it needs of its other blocks from a summary.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ColumnOrName
-from tallyloom.workspace import checkpoint
+from tallyloom.operators.joins import join_lookup
+from tallyloom.session import shuffle_partitions
+from tallyloom.workspace import checkpoint, materialize
 
 _BLOCK = "_block"
 
 
+class LineUp(NamedTuple):
+    """The rows, each with its ``place``, and a stored table of each group's ``size`` and the rows ``before`` it."""
+
+    rows: DataFrame
+    groups: DataFrame
+
+
 def running_totals(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], **amounts: Column) -> DataFrame:
     """Add, per amount, its sum up to and including the row, and its group's sum as ``total_<name>``.
 
@@ -64,6 +76,30 @@ def nearest_value(df: DataFrame, by: Sequence[str], order: Sequence[str], value:
     return _with_carried(blocks, ends, by, carried).select(*df.columns, nearest.alias(name))
 
 
+def with_ranges(df: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of the row's range of the numeric ``key``. Ranges ascend, and are about equally full."""
+    count = shuffle_partitions(df.sparkSession)
+    cuts = df.approxQuantile(key, [number / count for number in range(count)], 0.25 / count)
+    ranges = Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=key, outputCol=name)
+    return ranges.transform(df).withColumn(name, F.coalesce(F.col(name).cast("int"), F.lit(-1)))
+
+
+def line_up(df: DataFrame, by: Sequence[str], key: str, key_range: str) -> LineUp:
+    """Number the rows of a stored table from 1, group after group and by ``key`` within each. ``by`` has no nulls.
+
+    The blocks are the ``key_range`` of :func:`with_ranges`, so one cut serves any number of groupings. Only the
+    counts per group and block are sorted by group; the rows are shuffled once, and sorted by two numbers.
+    """
+    parts = [*by, key_range]
+    ends = running_totals(materialize(df.groupBy(*parts).agg(F.count("*").alias("_n"))), [], parts, _end=F.col("_n"))
+    starts = materialize(ends.select(*parts, "_n", (F.col("_end") - F.col("_n")).alias("_start")))
+    place = F.col("_start") + F.row_number().over(Window.partitionBy("_start").orderBy(key))
+    return LineUp(
+        join_lookup(df, starts, parts, weight="_n").select(*df.columns, place.alias("place")),
+        materialize(starts.groupBy(*by).agg(F.sum("_n").alias("size"), F.min("_start").alias("before"))),
+    )
+
+
 def _cut_into_blocks(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """The ranges come from a random sample, so the checkpoint is what gives all readers the same cut."""
     return checkpoint(df.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))

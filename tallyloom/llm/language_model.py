@@ -107,7 +107,8 @@ def fit_class_model(docs: DataFrame, clustering: Clustering = Clustering(), cach
     lexicon, units = Lexicon(words, numbers, own, clustering.endings), own + clustering.endings
     movers = replace(lexicon, words=words.take(np.arange(own)), counts=numbers[:own])
 
-    contexts = count_contexts(texts, movers.units_of, units)
+    (tokens,) = counts.select(F.zeroifnull(F.sum("count"))).first()
+    contexts = count_contexts(texts, movers.units_of, units, tokens)
     unit_classes, transitions = exchange_classes(contexts, units, clustering.classes, clustering.sweeps)
     sizes = dict(_with_classes(counts, movers, unit_classes).groupBy("word_class").count().collect())
     words_per_class = np.array([sizes.get(number, 0) for number in range(clustering.classes)])

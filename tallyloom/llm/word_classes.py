@@ -23,20 +23,28 @@ _TURNS = 3
 _SIDES = ("next", "previous")
 _CONTEXTS = "unit int, next_units binary, next_counts binary, previous_units binary, previous_counts binary"
 
-# How many bigram counts a task merges at once, how many one shard can have, and how many gains are held.
+# How many bigram counts a task merges at once, how many an average shard can have, and how many gains are held.
 _MERGED_COUNTS, _SHARD_CELLS, _GAIN_CELLS = 1_000_000, 4_000_000, 500_000
 
+# Enough shards for hashing to deal them evenly to the tasks.
+_MIN_SHARDS = 1024
+
 Counts = tuple[np.ndarray, np.ndarray]
 
 
-def count_contexts(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], units: int) -> DataFrame:
+def shard_count(units: int, tokens: int, partitions: int) -> int:
+    """Into how many shards the bigrams are cut. There are no more distinct ones than tokens, or than pairs of units."""
+    return min(units, max(_MIN_SHARDS, partitions, 2 * min(tokens, units * units) // _SHARD_CELLS))
+
+
+def count_contexts(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray], units: int, tokens: int) -> DataFrame:
     """A stored table with each ``unit``, the units that follow it and that precede it, and how often they do.
 
-    ``units_of`` gives the units of a batch of texts end to end, each text followed by ``BOUNDARY``. Counts are summed
-    as they stream by, before the shuffle and after it, so no task's memory grows with the corpus.
+    ``units_of`` gives the units of a batch of texts end to end, each text followed by ``BOUNDARY``: ``tokens`` in all.
+    Counts are summed as they stream by, before the shuffle and after it, so no task's memory grows with the corpus.
     """
-    partitions = shuffle_partitions(texts.sparkSession)
-    shards = min(units, max(partitions, 2 * units * units // _SHARD_CELLS))
+    shards = shard_count(units, tokens, shuffle_partitions(texts.sparkSession))
+    cell_type = np.int32 if 2 * (units // shards + 1) * units < 2**31 else np.int64
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[Counts]:
         for batch in batches:
@@ -51,23 +59,23 @@ def count_contexts(texts: DataFrame, units_of: Callable[[pa.Array], np.ndarray],
                 row, shard = np.divmod(unit, shards)
                 order = np.argsort(shard.astype(np.min_scalar_type(shards)), kind="stable")
                 starts = run_starts(shard[order])
-                cells = ((2 * row + side) * units + neighbour).astype(np.int32)
+                cells = ((2 * row + side) * units + neighbour).astype(cell_type)
                 packed = [split_bytes(values[order], np.append(starts, len(order))) for values in (cells, counts)]
                 yield pa.record_batch([shard[order[starts]].astype(np.int32), *packed], ["shard", "cells", "counts"])
 
     def total(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = ((unpack(batch["cells"], np.int32), unpack(batch["counts"], np.int64)) for batch in batches)
+        parts = ((unpack(batch["cells"], cell_type), unpack(batch["counts"], np.int64)) for batch in batches)
         merged = []
         for portion in _in_portions(parts):
             merged = [_merge(merged + portion)]
         cells, counts = merged[0]
         rows, sides = np.divmod(cells // units, 2)
         present = rows[run_starts(rows)]
-        columns = {"unit": present * shards + key[0].as_py()}
+        columns = {"unit": (present * shards + key[0].as_py()).astype(np.int32)}
         for number, side in enumerate(_SIDES):
             own = sides == number
             bounds = np.append(np.searchsorted(rows[own], present), own.sum())
-            columns[f"{side}_units"] = split_bytes(cells[own] % units, bounds)
+            columns[f"{side}_units"] = split_bytes((cells[own] % units).astype(np.int32), bounds)
             columns[f"{side}_counts"] = split_bytes(counts[own], bounds)
         yield pa.record_batch(columns)
 
@@ -116,7 +124,12 @@ def exchange_gains(
     without[units, current, current] -= repeats
     sizes = transitions.sum(axis=1) - occurrences * (diagonal == current[:, None])
 
-    as_first, as_second = _growth(without, following[:, None, :]), _growth(without, preceding[:, :, None])
+    # Most units have neighbours in a few classes only, and the other classes gain nothing.
+    as_first, as_second = np.zeros_like(without), np.zeros_like(without)
+    unit, other = np.nonzero(following)
+    as_first[unit, :, other] = _growth(without[unit, :, other], following[unit, other, None])
+    unit, other = np.nonzero(preceding)
+    as_second[unit, other, :] = _growth(without[unit, other, :], preceding[unit, other, None])
     as_first[:, diagonal, diagonal] = _growth(without[:, diagonal, diagonal], following + preceding + repeats[:, None])
     as_second[:, diagonal, diagonal] = 0
     return as_first.sum(axis=2) + as_second.sum(axis=1) - 2 * _growth(sizes, occurrences)

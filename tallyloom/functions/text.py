@@ -18,8 +18,16 @@ def as_column(column: ColumnOrName) -> Column:
 
 
 def trim(text: ColumnOrName) -> Column:
-    """Strip outer characters up to U+0020. Spark's own ``trim`` would leave tabs."""
-    return F.regexp_extract(text, _UNPADDED, 0)
+    """Strip outer characters up to U+0020. Spark's own ``trim`` would leave tabs.
+
+    Few answers are padded, so the ends of a named column are looked at first. An expression is evaluated only once.
+    """
+    stripped = F.regexp_extract(text, _UNPADDED, 0)
+    if not isinstance(text, str):
+        return stripped
+    raw, visible = F.col(text).cast("string").cast("binary"), F.lit(b"!")
+    is_bare = (raw >= visible) & (F.substring(raw, -1, 1) >= visible) & F.is_valid_utf8(text)
+    return F.when(is_bare, F.col(text).cast("string")).otherwise(stripped)
 
 
 def known(answer: ColumnOrName) -> Column:

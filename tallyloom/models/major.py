@@ -15,7 +15,8 @@ from tallyloom.models.training import (
     ANSWER_COLUMNS,
     HASH_WIDTH,
     TrainingRun,
-    answer_tokens,
+    apply_model,
+    model_answers,
     report_quality,
     split_by_label,
     store_model,
@@ -40,9 +41,7 @@ def train_major_model(
     members = distinct_responses(filter_equals(responses, "professional", cohort), *ANSWER_COLUMNS)
     labelled = members.withColumn("label", F.when(F.col("major") != MISSING, in_set("major", majors).cast("double")))
     examples = materialize(
-        labelled.select(
-            "response_id", "label", split_by_label().alias("split"), answer_tokens(without="major").alias("tokens")
-        )
+        labelled.select("response_id", "label", split_by_label().alias("split"), *model_answers(without="major"))
     )
     with training_vectors(examples, neutral_labels=[0.0, 1.0], width=width) as (encoder, vectors, size):
         logistic = LogisticRegression(regParam=_PRIOR_PRECISION / size, standardization=False, maxIter=100, tol=1e-3)
@@ -56,13 +55,13 @@ def train_major_model(
 def predict_majors(responses: DataFrame, model_dir: str, cohort: str = PROFESSIONAL_DEVELOPER) -> DataFrame:
     """Score the cohort's new responses with a stored model."""
     members = filter_equals(responses, "professional", cohort)
-    examples = members.select("response_id", answer_tokens(without="major").alias("tokens"))
+    examples = members.select("response_id", *model_answers(without="major"))
     return _predict(PipelineModel.load(f"{model_dir}/model"), examples).distinct()
 
 
 def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     chance = F.get(vector_to_array(F.col("probability")), 1)
-    return model.transform(examples).select(*examples.drop("tokens").columns, chance.alias("probability"))
+    return apply_model(model, examples).withColumn("probability", chance).drop("rawPrediction", "prediction")
 
 
 def _quality(test: DataFrame) -> DataFrame:

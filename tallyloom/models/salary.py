@@ -11,14 +11,15 @@ from tallyloom.models.training import (
     ANSWER_COLUMNS,
     HASH_WIDTH,
     TrainingRun,
-    answer_tokens,
+    apply_model,
+    model_answers,
     report_quality,
     split_by_label,
     store_model,
     training_vectors,
 )
 from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.responses import distinct_responses
+from tallyloom.operators.responses import distinct_wide_responses
 from tallyloom.workspace import materialize
 
 # Beyond this magnitude, exp() leaves the range of a double.
@@ -30,14 +31,14 @@ _NO_COUNTRY = " "
 
 def train_salary_model(responses: DataFrame, output: str, width: int = HASH_WIDTH) -> TrainingRun:
     """Store a new model in ``<output>/model``, and give every response a ``predicted_salary``."""
-    labelled = distinct_responses(responses, *ANSWER_COLUMNS).withColumn("label", F.log(decimal_number("salary")))
+    labelled = distinct_wide_responses(responses, *ANSWER_COLUMNS).withColumn("label", F.log(decimal_number("salary")))
     examples = materialize(
         labelled.select(
             "response_id",
             F.coalesce(trim("country"), F.lit(_NO_COUNTRY)).alias("home"),
             "label",
             split_by_label().alias("split"),
-            answer_tokens().alias("tokens"),
+            *model_answers(),
         )
     )
     model = _fit(examples, width)
@@ -49,7 +50,7 @@ def train_salary_model(responses: DataFrame, output: str, width: int = HASH_WIDT
 
 def predict_salaries(responses: DataFrame, model_dir: str) -> DataFrame:
     """Score new responses with a stored model."""
-    examples = responses.select("response_id", answer_tokens().alias("tokens"))
+    examples = responses.select("response_id", *model_answers())
     return _predict(PipelineModel.load(f"{model_dir}/model"), examples).distinct()
 
 
@@ -66,7 +67,7 @@ def _fit(examples: DataFrame, width: int) -> PipelineModel:
 
 def _predict(model: PipelineModel, examples: DataFrame) -> DataFrame:
     salary = F.exp(F.greatest(F.least("prediction", F.lit(_MAX_LOG)), F.lit(-_MAX_LOG)))
-    return model.transform(examples).withColumn("predicted_salary", salary).drop("tokens", "features", "prediction")
+    return apply_model(model, examples).withColumn("predicted_salary", salary).drop("prediction")
 
 
 def _quality(scored: DataFrame) -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.lists import item_set, prefixed
 from tallyloom.functions.text import category
-from tallyloom.layout import LIST_QUESTIONS, SINGLE_QUESTIONS
+from tallyloom.layout import LIST_QUESTIONS, MISSING, SINGLE_QUESTIONS
+from tallyloom.models.features import hash_answers
 from tallyloom.sources.filesystem import require_only
 from tallyloom.sources.tables import small_table, write_table
 
@@ -47,12 +47,23 @@ def experience_band() -> Column:
     return F.when(years.between(0, MAX_YEARS_CODING), F.floor(2 * F.sqrt(years)).cast("string"))
 
 
-def answer_tokens(without: str | None = None) -> Column:
-    """A response's background and tools as ``question=answer`` tokens. Not answering is a token too."""
+def model_answers(without: str | None = None) -> list[Column]:
+    """A response's background and tools, as the models read them. Not answering is an answer too."""
     singles = {question: category(question) for question in SINGLE_QUESTIONS if question != without}
-    singles |= {"wave": F.col("wave").cast("string"), "experience": category(experience_band())}
-    tokens = F.array(*[F.concat(F.lit(f"{name}="), answer) for name, answer in singles.items()])
-    return F.concat(tokens, *[prefixed(f"{question}=", item_set(question)) for question in LIST_QUESTIONS])
+    singles |= {"wave": F.col("wave").cast("string"), "experience": F.coalesce(experience_band(), F.lit(MISSING))}
+    return [*[answer.alias(name) for name, answer in singles.items()], *map(F.col, LIST_QUESTIONS)]
+
+
+def with_features(examples: DataFrame, width: int) -> DataFrame:
+    """Replace the columns of :func:`model_answers` by ``features``."""
+    singles = [name for name in (*SINGLE_QUESTIONS, "wave", "experience") if name in examples.columns]
+    return hash_answers(examples, singles, LIST_QUESTIONS, width)
+
+
+def apply_model(model: PipelineModel, examples: DataFrame) -> DataFrame:
+    """Replace the columns of :func:`model_answers` by the model's outputs."""
+    encoder, predictor = model.stages
+    return predictor.transform(with_features(examples, encoder.getNumFeatures())).drop("features")
 
 
 @contextmanager
@@ -65,12 +76,14 @@ def training_vectors(
     """
     train = examples.where(F.col("split") == "train")
     size = train.count()
-    if not size:
-        LOGGER.warning("there are no labelled responses to learn from; the model's scores mean nothing")
-        rows = [([], label) for label in neutral_labels]
-        train, size = small_table(examples.sparkSession, rows, "tokens array<string>, label double"), len(rows)
     encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    vectors = encoder.transform(train).select("features", "label").persist()
+    if size:
+        encoded = with_features(train, width)
+    else:
+        LOGGER.warning("there are no labelled responses to learn from; the model's scores mean nothing")
+        rows, size = [([], label) for label in neutral_labels], len(neutral_labels)
+        encoded = encoder.transform(small_table(examples.sparkSession, rows, "tokens array<string>, label double"))
+    vectors = encoded.select("features", "label").persist()
     try:
         yield encoder, vectors, size
     finally:

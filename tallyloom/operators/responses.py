@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ColumnOrName
 from tallyloom.operators.cleaning import drop_missing, keep_known, parse_number
+from tallyloom.operators.joins import fits_broadcast
+from tallyloom.workspace import materialize
 
 SUBMISSION_COLUMNS = ("response_id", "respondent_id", "wave", "received_at")
 
@@ -27,6 +29,19 @@ def distinct_responses(responses: DataFrame, *columns: ColumnOrName) -> DataFram
     return responses.select("response_id", *columns).distinct()
 
 
+def distinct_wide_responses(responses: DataFrame, *columns: ColumnOrName) -> DataFrame:
+    """The rows of :func:`distinct_responses`, for many columns. Runs a job that counts the ids.
+
+    Only the rows whose id repeats are then shuffled, unless those ids are too many to broadcast.
+    """
+    key = F.zeroifnull("response_id")
+    repeated = materialize(responses.groupBy(key.alias("_id")).count().where(F.col("count") > 1).select("_id"))
+    if not fits_broadcast(repeated):
+        return distinct_responses(responses, *columns)
+    once, more = (responses.join(F.broadcast(repeated), key == F.col("_id"), how) for how in ("anti", "semi"))
+    return once.select("response_id", *columns).union(distinct_responses(more, *columns))
+
+
 def latest_responses(responses: DataFrame) -> DataFrame:
     """Each respondent's last response of each wave, and every anonymous response, once.
 

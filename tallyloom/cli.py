@@ -2,6 +2,7 @@
 
 A command mirrors its job's signature. Parameters without a default are paths, given in order, and
 the others are options. A job that only returns a DataFrame has it written to a last ``output`` path.
+Keyword-only parameters hand work from one job to another, and are not offered.
 """
 
 import argparse
@@ -66,7 +67,7 @@ def _add_arguments(command: argparse.ArgumentParser, job: Callable) -> None:
     for name, parameter in inspect.signature(job).parameters.items():
         kind, flag = parameter.annotation, "--" + name.replace("_", "-")
         option = {"default": argparse.SUPPRESS, "help": f"default: {parameter.default}"}
-        if kind is SparkSession:
+        if kind is SparkSession or parameter.kind is parameter.KEYWORD_ONLY:
             continue
         if is_dataclass(kind):
             _add_arguments(command, kind)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numbers import decimal_number
 from tallyloom.functions.text import category
 from tallyloom.layout import MIN_GROUP_SIZE
-from tallyloom.operators.responses import distinct_wide_responses
+from tallyloom.operators.responses import Deliveries, distinct_wide_responses
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import materialize
@@ -18,7 +18,13 @@ QUASI_IDENTIFIERS = ("wave", "country", "professional", "education")
 
 
 def public_use_file(
-    responses: DataFrame, output: str, min_count: int = MIN_GROUP_SIZE, band: int = 10_000, top_band: int = 300_000
+    responses: DataFrame,
+    output: str,
+    min_count: int = MIN_GROUP_SIZE,
+    band: int = 10_000,
+    top_band: int = 300_000,
+    *,
+    deliveries: Deliveries | None = None,
 ) -> DataFrame:
     """Store one row per response, without ids, in which no combination of background answers is rare.
 
@@ -30,7 +36,7 @@ def public_use_file(
     salary = decimal_number("salary")
     salary_band = F.when(salary >= 0, F.floor(F.least(salary, F.lit(top_band)) / band) * band).cast("int")
     answers = [category(question).alias(question) for question in QUASI_IDENTIFIERS[1:]]
-    rows = distinct_wide_responses(responses, "wave", *answers, salary_band.alias("salary_band"))
+    rows = distinct_wide_responses(responses, "wave", *answers, salary_band.alias("salary_band"), deliveries=deliveries)
     # From here on only counts are handled, and the rows are made from them anew. So not even their order leaks.
     pending, released = materialize(rows.groupBy(*QUASI_IDENTIFIERS, "salary_band").count()), []
     for depth in range(len(QUASI_IDENTIFIERS), 0, -1):

@@ -11,7 +11,7 @@ from tallyloom.functions.text import in_set, known
 from tallyloom.layout import COMPUTING_MAJORS, MIN_GROUP_SIZE, MISSING, PROFESSIONAL_DEVELOPER, SINGLE_QUESTIONS
 from tallyloom.operators.cleaning import drop_missing, filter_equals, parse_number
 from tallyloom.operators.ordering import highest_first
-from tallyloom.operators.responses import distinct_wide_responses, with_salary
+from tallyloom.operators.responses import Deliveries, distinct_wide_responses, with_salary
 from tallyloom.session import shuffle_partitions
 from tallyloom.sources.csv_files import write_csv
 from tallyloom.sources.results import write_results
@@ -20,12 +20,15 @@ from tallyloom.sources.tables import write_table
 _LISTS = ("languages", "ides")
 
 
-def clean_responses(responses: DataFrame, output: str, strict: bool = False) -> DataFrame:
+def clean_responses(
+    responses: DataFrame, output: str, strict: bool = False, *, deliveries: Deliveries | None = None
+) -> DataFrame:
     """Store a typed copy, partitioned by wave: trimmed answers, real nulls, arrays and a numeric salary.
 
     ``salary_status`` tells a missing salary from an unreadable one; ``strict`` fails on the latter.
     """
-    typed = distinct_wide_responses(responses, "wave", *SINGLE_QUESTIONS, *_LISTS, "salary").select(
+    rows = distinct_wide_responses(responses, "wave", *SINGLE_QUESTIONS, *_LISTS, "salary", deliveries=deliveries)
+    typed = rows.select(
         "response_id",
         "wave",
         *[known(answer).alias(answer) for answer in SINGLE_QUESTIONS],

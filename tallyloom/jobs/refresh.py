@@ -8,6 +8,7 @@ from tallyloom.jobs.disclosure import public_use_file
 from tallyloom.jobs.exports import clean_responses
 from tallyloom.jobs.intake import validate_survey_files
 from tallyloom.models.salary import train_salary_model
+from tallyloom.operators.responses import split_deliveries
 from tallyloom.sources.filesystem import is_complete
 from tallyloom.sources.results import IncompleteResultError
 from tallyloom.sources.tables import small_table, write_table
@@ -37,9 +38,10 @@ def write_outputs(lines: DataFrame, responses: DataFrame, output: str) -> None:
     """Mark the folder as incomplete, and replace each job's output in it."""
     _set_status(lines.sparkSession, output, complete=False)
     validate_survey_files(lines, f"{output}/validate_survey_files")
-    clean_responses(responses, f"{output}/clean_responses")
-    public_use_file(responses, f"{output}/public_use_file")
-    predictions = train_salary_model(responses, f"{output}/salary_model").scores
+    deliveries = split_deliveries(responses, store=True)
+    clean_responses(responses, f"{output}/clean_responses", deliveries=deliveries)
+    public_use_file(responses, f"{output}/public_use_file", deliveries=deliveries)
+    predictions = train_salary_model(responses, f"{output}/salary_model", deliveries=deliveries).scores
     write_table(predictions, f"{output}/salary_prediction", replace=True)
     write_table(salary_by_language(responses), f"{output}/salary_by_language", replace=True)
 

@@ -19,7 +19,7 @@ from tallyloom.models.training import (
     training_vectors,
 )
 from tallyloom.operators.joins import join_lookup
-from tallyloom.operators.responses import distinct_wide_responses
+from tallyloom.operators.responses import Deliveries, distinct_wide_responses
 from tallyloom.workspace import materialize
 
 # Beyond this magnitude, exp() leaves the range of a double.
@@ -29,9 +29,12 @@ _MAX_LOG = 700.0
 _NO_COUNTRY = " "
 
 
-def train_salary_model(responses: DataFrame, output: str, width: int = HASH_WIDTH) -> TrainingRun:
+def train_salary_model(
+    responses: DataFrame, output: str, width: int = HASH_WIDTH, *, deliveries: Deliveries | None = None
+) -> TrainingRun:
     """Store a new model in ``<output>/model``, and give every response a ``predicted_salary``."""
-    labelled = distinct_wide_responses(responses, *ANSWER_COLUMNS).withColumn("label", F.log(decimal_number("salary")))
+    rows = distinct_wide_responses(responses, *ANSWER_COLUMNS, deliveries=deliveries)
+    labelled = rows.withColumn("label", F.log(decimal_number("salary")))
     examples = materialize(
         labelled.select(
             "response_id",

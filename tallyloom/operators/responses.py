@@ -6,6 +6,7 @@ raw rows, so a shared kiosk account or a storm of copies shrinks on the map side
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,13 @@ from tallyloom.workspace import materialize
 SUBMISSION_COLUMNS = ("response_id", "respondent_id", "wave", "received_at")
 
 
+class Deliveries(NamedTuple):
+    """All rows of a responses table: those whose id is known to come only ``once``, and the ``others``."""
+
+    once: DataFrame
+    others: DataFrame
+
+
 def with_salary(responses: DataFrame, known: Sequence[str] = (), positive: bool = False) -> DataFrame:
     """The rows with a valid ``salary``, now a number, that also answer the ``known`` columns, now trimmed."""
     paid = parse_number(drop_missing(responses, ["salary"]), "salary", on_error="drop")
@@ -29,17 +37,29 @@ def distinct_responses(responses: DataFrame, *columns: ColumnOrName) -> DataFram
     return responses.select("response_id", *columns).distinct()
 
 
-def distinct_wide_responses(responses: DataFrame, *columns: ColumnOrName) -> DataFrame:
-    """The rows of :func:`distinct_responses`, for many columns. Runs a job that counts the ids.
+def distinct_wide_responses(
+    responses: DataFrame, *columns: ColumnOrName, deliveries: Deliveries | None = None
+) -> DataFrame:
+    """The rows of :func:`distinct_responses`, for many columns.
+
+    Only the rows whose id repeats are shuffled, unless those ids are too many to broadcast. Finding them runs a job,
+    which is saved by passing the :func:`split_deliveries` of the same ``responses``.
+    """
+    once, others = deliveries or split_deliveries(responses)
+    return once.select("response_id", *columns).union(distinct_responses(others, *columns))
+
+
+def split_deliveries(responses: DataFrame, store: bool = False) -> Deliveries:
+    """Count the ids, and set apart the rows whose id repeats; all rows, if those ids are too many to broadcast.
 
-    Only the rows whose id repeats are then shuffled, unless those ids are too many to broadcast.
+    With ``store`` the repeated rows are picked out now, so that several readers need not each scan for them.
     """
     key = F.zeroifnull("response_id")
     repeated = materialize(responses.groupBy(key.alias("_id")).count().where(F.col("count") > 1).select("_id"))
     if not fits_broadcast(repeated):
-        return distinct_responses(responses, *columns)
+        return Deliveries(responses.limit(0), responses)
     once, more = (responses.join(F.broadcast(repeated), key == F.col("_id"), how) for how in ("anti", "semi"))
-    return once.select("response_id", *columns).union(distinct_responses(more, *columns))
+    return Deliveries(once, materialize(more) if store else more)
 
 
 def latest_responses(responses: DataFrame) -> DataFrame:

hot_deck_salaries: number donor blocks without a shuffle

Symptom: 0.06 GB of responses caused 161 MB of shuffle writes and 215 MB of reads.
Evidence: Every row was shuffled three times: to drop copies (54 MB, read twice to sample ranges), by range only to learn its block number (50 MB), and for the window (55 MB), since a checkpoint hides its partitioning from the planner.
Fix: nearest_value shuffles only the range sample, broadcasts one cut per shuffle partition and looks up each row's block where it lies. All rows then go straight to the window, and a hot group is still spread over many tasks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 305 -> 328 s, shuffle 1.48 -> 1.01 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1163 -> 1216 s, shuffle 8.90 -> 6.08 GB, spill 0.00 -> 0.00 GB, read 1.36 -> 1.36 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 295 -> 312 s, shuffle 1.48 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 268 -> 268 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.text import ColumnOrName
 from tallyloom.operators.joins import join_lookup
-from tallyloom.session import shuffle_partitions
+from tallyloom.session import PLANNING_SHARE, session_settings, shuffle_partitions
 from tallyloom.workspace import checkpoint, materialize
 
 _BLOCK = "_block"
@@ -55,25 +55,28 @@ def nearest_value(df: DataFrame, by: Sequence[str], order: Sequence[str], value:
 
     ``order`` lists ascending columns that tell the rows of a group apart.
     """
-    blocks = _cut_into_blocks(df, by, order).withColumn(name, value)
-    position = F.when(F.col(name).isNotNull(), F.struct(*order))
-    ends = blocks.groupBy(*by, _BLOCK).agg(
-        F.min_by(name, position).alias("_first"), F.max_by(name, position).alias("_last")
+    blocks = _number_blocks(checkpoint(df), by, order)
+    position = F.when(value.isNotNull(), F.struct(*order))
+    ends = (
+        blocks.where(F.col("_is_cut"))
+        .groupBy(*by, _BLOCK)
+        .agg(F.min_by(value, position).alias("_first"), F.max_by(value, position).alias("_last"))
     )
     group = Window.partitionBy(*by).orderBy(_BLOCK)
     everywhere = (Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = {
-        "_last_before": F.last("_last", True).over(group.rowsBetween(Window.unboundedPreceding, -1)),
-        "_first_of_group": F.first("_first", True).over(group.rowsBetween(*everywhere)),
-    }
+    carried = F.coalesce(
+        F.last("_last", True).over(group.rowsBetween(Window.unboundedPreceding, -1)),
+        F.first("_first", True).over(group.rowsBetween(*everywhere)),
+    )
     local = Window.partitionBy(_BLOCK, *by).orderBy(*order)
     nearest = F.coalesce(
-        F.last(name, True).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
-        "_last_before",
-        "_first_of_group",
-        F.first(name, True).over(local.rowsBetween(*everywhere)),
+        F.last(value, True).over(local.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+        "_carried",
+        F.first(value, True).over(local.rowsBetween(*everywhere)),
     )
-    return _with_carried(blocks, ends, by, carried).select(*df.columns, nearest.alias(name))
+    # Left to the window, the shuffle would hold ``value`` beside the columns that it is made from.
+    rows = _with_carried(blocks, ends, by, {"_carried": carried}).repartition(_BLOCK, *by)
+    return rows.select(*df.columns, nearest.alias(name))
 
 
 def with_ranges(df: DataFrame, key: str, name: str) -> DataFrame:
@@ -105,6 +108,30 @@ def _cut_into_blocks(df: DataFrame, by: Sequence[str], order: Sequence[ColumnOrN
     return checkpoint(df.repartitionByRange(*by, *order).withColumn(_BLOCK, F.spark_partition_id()))
 
 
+def _number_blocks(df: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Add each row's block within its group, and whether the group ``_is_cut`` at all, without moving the rows.
+
+    Only a sample is shuffled by range, and the first row of each of its blocks is a cut. So the broadcast holds one
+    cut per shuffle partition. Where the cuts fall decides how even the blocks are, and never a result.
+    """
+    spark, position = df.sparkSession, F.struct(*order)
+    # The sample needs as many blocks as the whole table, however small it is.
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sample = _cut_into_blocks(df.select(*by, *order).sample(PLANNING_SHARE, seed=0), by, order)
+    firsts = sample.groupBy(_BLOCK).agg(F.min(F.struct(*by, *order)).alias("_first")).select("_first.*")
+    keys = [F.col(key).alias(f"_cut_{key}") for key in by]
+    cuts = checkpoint(firsts.groupBy(*keys).agg(F.sort_array(F.collect_list(position)).alias("_cuts")))
+
+    rows = df.join(F.broadcast(cuts), [F.col(key).eqNullSafe(F.col(f"_cut_{key}")) for key in by] or None, "left")
+    rows = rows.withColumn(_BLOCK, F.lit(0))
+    # A binary search for the number of cuts up to the row.
+    for bit in reversed(range(shuffle_partitions(spark).bit_length())):
+        further = F.col(_BLOCK) + 2**bit
+        reached = F.try_element_at("_cuts", further) <= position
+        rows = rows.withColumn(_BLOCK, F.when(reached, further).otherwise(F.col(_BLOCK)))
+    return rows.select(*df.columns, _BLOCK, F.col("_cuts").isNotNull().alias("_is_cut"))
+
+
 def _with_carried(blocks: DataFrame, summaries: DataFrame, by: Sequence[str], carried: dict[str, Column]) -> DataFrame:
     """Attach ``carried`` to the rows of the groups that cross blocks; it is null for all others.
 

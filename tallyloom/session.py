@@ -18,6 +18,9 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The share of a table's rows from which an operator works out how to spread all of them over its tasks.
+PLANNING_SHARE = 0.01
+
 
 def build_session(name: str = "tallyloom", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create a session. Master, memory and ``spark.checkpoint.dir`` come from spark-submit."""

@@ -1,7 +1,9 @@
 """Comparing results, and building small inputs."""
 
 import math
-from collections.abc import Iterable, Iterator
+import uuid
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -125,6 +127,26 @@ def physical_plan(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter:
+    """Run ``action``, and count the rows that its tasks have ``read`` from tables, ``shuffled`` and ``fetched``."""
+    context, tag = spark.sparkContext, uuid.uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker, rows = context._jsc.sc(), context.statusTracker(), Counter()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = engine.statusTracker().getJobIdsForTag(tag)
+    for number in {number for job in jobs for number in tracker.getJobInfo(job).stageIds}:
+        if tracker.getStageInfo(number):
+            stage = engine.statusStore().lastStageAttempt(number)
+            rows.update(
+                read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), fetched=stage.shuffleReadRecords()
+            )
+    return rows
+
+
 def _sort_key(row: tuple) -> tuple:
     others = [value for value in row if not isinstance(value, float)]
     exact = [repr(value.timestamp() if isinstance(value, datetime) else value) for value in others]

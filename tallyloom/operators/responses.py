panel_salary_growth: pair a respondent's waves in one shuffle

Symptom: 0.06 GB of responses caused 88 MB of shuffle writes and 92 MB of reads.
Evidence: The rows were shuffled by respondent and wave to pick the latest response (50 MB), then by respondent alone to pair the waves (30 MB), and sorted three times.
Fix: consecutive_waves shuffles once, by respondent, for both steps. Accounts that would fill a partition are found first and still shrink on the map side. panel_language_changes uses the same plan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 202 -> 225 s, shuffle 0.89 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.65 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 170 -> 168 MB; at 6 GB of input CPU 528 -> 511 s, shuffle 5.28 -> 3.08 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 3.90 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 277 -> 268 MB; with hot keys, at 1 GB of input CPU 200 -> 276 s, shuffle 0.88 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.64 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 170 -> 168 MB.

@@ -14,10 +14,14 @@ from pyspark.sql import functions as F
 from tallyloom.functions.text import ColumnOrName
 from tallyloom.operators.cleaning import drop_missing, keep_known, parse_number
 from tallyloom.operators.joins import fits_broadcast
+from tallyloom.session import PLANNING_SHARE, shuffle_partitions
 from tallyloom.workspace import materialize
 
 SUBMISSION_COLUMNS = ("response_id", "respondent_id", "wave", "received_at")
 
+# Fewer sampled rows than this do not show that an account is busy.
+_MIN_SAMPLED = 10
+
 
 class Deliveries(NamedTuple):
     """All rows of a responses table: those whose id is known to come only ``once``, and the ``others``."""
@@ -79,10 +83,30 @@ def consecutive_waves(responses: DataFrame, answers: Sequence[str]) -> DataFrame
     """One row per respondent and wave in which they returned after the wave just before.
 
     Has ``respondent_id``, ``wave``, each answer, and the earlier wave's as ``previous_<answer>``.
+
+    One shuffle by respondent serves both to pick the latest responses and to pair them. So that no task gets all rows
+    of a shared account, a job first looks for such accounts, and theirs shrink to one per wave beforehand.
     """
     identified = responses.where(F.col("respondent_id").isNotNull()).select(*SUBMISSION_COLUMNS, *answers)
+    # One stage does the work of two, so it gets the partitions of both. That keeps each task's sort small.
+    partitions = 2 * shuffle_partitions(responses.sparkSession)
+    is_busy = F.col("respondent_id").isin(_busy_accounts(identified, partitions))
+    together = identified.where(~is_busy).union(latest_responses(identified.where(is_busy)))
+    latest = latest_responses(together.repartition(partitions, "respondent_id"))
     # By now a respondent has one row per wave, which bounds the window.
     history = Window.partitionBy("respondent_id").orderBy("wave")
     previous = {f"previous_{column}": F.lag(column).over(history) for column in ("wave", *answers)}
-    returning = latest_responses(identified).withColumns(previous).where(F.col("previous_wave") + 1 == F.col("wave"))
+    returning = latest.withColumns(previous).where(F.col("previous_wave") + 1 == F.col("wave"))
     return returning.drop("response_id", "received_at", "previous_wave")
+
+
+def _busy_accounts(responses: DataFrame, partitions: int) -> list[int]:
+    """The accounts that would more than fill an average partition, so there are fewer of them than partitions.
+
+    They are told from a sample, which decides how rows are shuffled and never a result.
+    """
+    sample = responses.select("respondent_id").sample(PLANNING_SHARE, seed=0)
+    counts = materialize(sample.groupBy("respondent_id").count())
+    average = counts.select(F.sum("count")).scalar() / partitions
+    busy = counts.where((F.col("count") > average) & (F.col("count") >= _MIN_SAMPLED))
+    return [row.respondent_id for row in busy.collect()]

@@ -43,10 +43,9 @@ def public_use_file(
         shown = list(QUASI_IDENTIFIERS[:depth])
         safe = materialize(pending.groupBy(*shown).agg(F.sum("count").alias("n")).where(F.col("n") >= min_count))
         released.append(pending.join(safe, shown, "left_semi"))
-        pending = pending.join(safe, shown, "left_anti").drop(shown[-1])
-    last_pool = materialize(pending)
-    large_enough = last_pool.select(F.sum("count")).scalar() >= min_count
-    released.append(last_pool.withColumn("salary_band", F.when(large_enough, F.col("salary_band"))))
+        pending = materialize(pending.join(safe, shown, "left_anti").drop(shown[-1]))
+    large_enough = pending.select(F.sum("count")).scalar() >= min_count
+    released.append(pending.withColumn("salary_band", F.when(large_enough, F.col("salary_band"))))
     cells = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), released)
     return write_table(_repeat(cells).select(*QUASI_IDENTIFIERS, "salary_band"), output, replace=True)
 

@@ -20,7 +20,8 @@ from tallyloom.models.training import (
 )
 from tallyloom.operators.joins import join_lookup
 from tallyloom.operators.responses import Deliveries, distinct_wide_responses
-from tallyloom.workspace import materialize
+from tallyloom.sources.tables import write_table
+from tallyloom.workspace import materialize, scratch_folder
 
 # Beyond this magnitude, exp() leaves the range of a double.
 _MAX_LOG = 700.0
@@ -46,7 +47,8 @@ def train_salary_model(
     )
     model = _fit(examples, width)
     store_model(responses.sparkSession, model, output)
-    scored = materialize(_predict(model, examples))
+    # Stored by split, so that each part of the quality report reads only its own rows.
+    scored = write_table(_predict(model, examples), scratch_folder(responses.sparkSession, "scores"), ["split"])
     quality = report_quality(_quality(scored), output)
     return TrainingRun(scored.select("response_id", "split", "predicted_salary"), quality)
 

@@ -74,18 +74,16 @@ def training_vectors(
 
     Before any response is labelled, ``neutral_labels`` stand in, which gives everyone the same score.
     """
-    train = examples.where(F.col("split") == "train")
-    size = train.count()
     encoder = HashingTF(inputCol="tokens", outputCol="features", numFeatures=width, binary=True)
-    if size:
-        encoded = with_features(train, width)
-    else:
-        LOGGER.warning("there are no labelled responses to learn from; the model's scores mean nothing")
-        rows, size = [([], label) for label in neutral_labels], len(neutral_labels)
-        encoded = encoder.transform(small_table(examples.sparkSession, rows, "tokens array<string>, label double"))
-    vectors = encoded.select("features", "label").persist()
+    vectors = with_features(examples.where(F.col("split") == "train"), width).select("features", "label").persist()
     try:
-        yield encoder, vectors, size
+        if size := vectors.count():
+            yield encoder, vectors, size
+        else:
+            LOGGER.warning("there are no labelled responses to learn from; the model's scores mean nothing")
+            rows = [([], label) for label in neutral_labels]
+            neutral = small_table(examples.sparkSession, rows, "tokens array<string>, label double")
+            yield encoder, encoder.transform(neutral).select("features", "label"), len(rows)
     finally:
         vectors.unpersist()
 

@@ -14,7 +14,16 @@ from tallyloom.models.salary import train_salary_model
 from tallyloom.operators.joins import BROADCAST_SETTING
 from tallyloom.session import session_settings
 from tallyloom.sources.tables import write_table
-from tests.support import assert_same_rows, csv_line, lines_frame, physical_plan, response, responses_frame, rows_of
+from tests.support import (
+    assert_same_rows,
+    csv_line,
+    lines_frame,
+    physical_plan,
+    response,
+    responses_frame,
+    rows_of,
+    work_done,
+)
 
 PLAIN = [response(number, country="A", languages="Go", salary="5") for number in range(12)]
 ODD = [
@@ -61,6 +70,22 @@ def test_a_refresh_looks_for_repeated_responses_once(spark, tmp_path, limit, sca
         assert_same_rows(stored.select(*rows.columns), rows_of(rows))
 
 
+def test_the_salary_model_reads_its_stored_rows_only_to_learn_score_and_judge(spark, tmp_path):
+    size = 1000
+    responses = responses_frame(spark, [response(number, salary="5" if number % 2 else "NA") for number in range(size)])
+    rows = work_done(spark, lambda: train_salary_model(responses.coalesce(1), str(tmp_path)))
+    # All rows to learn and to score, and the labelled half for the quality report.
+    assert 2.5 * size <= rows["read"] < 3 * size
+
+
+def test_the_public_file_sets_each_pool_aside_once(spark, tmp_path):
+    responses = responses_frame(spark, PLAIN + ODD)
+    with stored_plans(type(responses)) as plans:
+        released = public_use_file(responses, str(tmp_path))
+    assert max(plan.count("LeftAnti") for plan in plans) == 1
+    assert_same_rows(released, [(2024, "A", "NA", "NA", 0)] * 13 + [(None,) * 5] * 2)
+
+
 @pytest.mark.parametrize("job", ["clean_responses", "public_use_file", "train_salary_model"])
 def test_shared_work_is_not_a_command_line_option(job):
     _, unknown = build_parser().parse_known_args([job, "in", "out", "--deliveries"])
